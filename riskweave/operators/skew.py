@@ -30,12 +30,12 @@ class Spread:
     """Into how many shares the rows of each join key are split.
 
     One side of a join sends each row to one share of its key and the other side sends each row to all of
-    them, so every pair still meets exactly once. ``hot`` maps the hash of a key to its number of shares;
-    all other keys have ``base`` shares.
+    them, so every pair still meets exactly once. ``hot`` lists, per number of shares, the hashes of the keys
+    that have so many; all other keys have ``base`` shares.
     """
 
     key: Sequence[str]
-    hot: Mapping[int, int] = field(default_factory=dict)
+    hot: Mapping[int, Sequence[int]] = field(default_factory=dict)
     base: int = 1
 
     @classmethod
@@ -48,8 +48,11 @@ class Spread:
         counts = sample.groupBy(F.xxhash64(*key).alias("key_hash")).count()
         slots_filled = F.col("count") * slots / counts.agg(F.sum("count")).scalar()
         hot = counts.where((slots_filled > base) & (F.col("count") >= MIN_PROBE_ROWS))
-        found = hot.select("key_hash", slots_filled).collect()
-        return cls(key, {key_hash: math.ceil(filled) for key_hash, filled in found}, base)
+        by_shares: dict[int, list[int]] = {}
+        for key_hash, filled in hot.select("key_hash", slots_filled).collect():
+            # Powers of two leave few sets of keys to test each row against.
+            by_shares.setdefault(2 ** math.ceil(math.log2(filled)), []).append(key_hash)
+        return cls(key, by_shares, base)
 
     def one_share(self, *row_id: Column | str) -> Column:
         """The share of a row. ``row_id`` must be the same when a lost task is run again."""
@@ -66,12 +69,9 @@ class Spread:
         return split.join(repeated, [*self.key, _SHARE], how).drop(_SHARE)
 
     def _shares(self) -> Column:
-        if not self.hot:
-            return F.lit(self.base)
         key_hash = F.xxhash64(*self.key)
-        shares = F.create_map(*(F.lit(number) for pair in self.hot.items() for number in pair))
-        # A map literal is searched entry by entry, whereas isin is a hash lookup.
-        return F.when(key_hash.isin(*self.hot), shares[key_hash]).otherwise(self.base)
+        of_hot_keys = (F.when(key_hash.isin(hashes), shares) for shares, hashes in self.hot.items())
+        return F.coalesce(*of_hot_keys, F.lit(self.base))
 
 
 def lookup(facts: DataFrame, table: DataFrame | Staged, *key: str, how: str = "inner") -> DataFrame:

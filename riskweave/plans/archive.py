@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.dates import month_start
 from riskweave.functions.text import digest
 from riskweave.operators import decode, encode
-from riskweave.operators.skew import lookup
+from riskweave.operators.skew import lookup, repeat_rows
 from riskweave.plans.matching import pair_with_records
 from riskweave.schemas import ARCHIVE_LINE, RISK_EVENT, ddl
 from riskweave.sources.recording import Recording
@@ -76,12 +76,7 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 def insert_new_payloads(history: Table, messages: DataFrame, origin: str) -> None:
     """Add the readings whose payload, byte for byte, the history does not hold yet."""
-    distinct = (
-        decode.readings(messages)
-        .groupBy(digest(F.col("msg_value")).alias("digest"), "customer", "riskDate")
-        .agg(F.first("score").alias("score"))
-    )
-    new = distinct.join(history.read().select("digest"), "digest", "left_anti")
+    new = _payloads_not_in(decode.readings(messages), history.read().select("digest"))
     history.append(new.withColumn("origin", F.lit(origin)))
 
 
@@ -96,13 +91,12 @@ def risk_history_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def all_result_messages(archive: DataFrame, risk: DataFrame, store: DataFrame) -> DataFrame:
     """The result messages, with their ``riskDate``, of the topic and of the archive lines it lacks."""
-    payload_digest = digest(F.col("msg_value")).alias("digest")
     archived = decode.customer_events(decode.archive_messages(archive.distinct()), "score", "riskDate")
-    only_archived = lookup(
-        archived.select(payload_digest, *RISK_EVENT), risk.select(payload_digest).distinct(), "digest", how="left_anti"
-    )
+    in_topic = risk.select(digest(F.col("msg_value")).alias("digest")).distinct()
+    lacking = stage(_payloads_not_in(archived, in_topic).drop("digest"), most=F.max("copies"))
+    only_archived = repeat_rows(lacking.rows, "copies", lacking.measures["most"] or 0)
     live = decode.customer_events(risk, "score", "riskDate")
-    events = live.select(*RISK_EVENT).union(only_archived.select(*RISK_EVENT))
+    events = live.select(*RISK_EVENT).unionByName(only_archived)
     return pair_with_records(events, store).select("riskDate", *encode.result_message())
 
 
@@ -111,3 +105,15 @@ def risk_result_backfill(spark: SparkSession, data_dir: str, output: str | None
     recording = Recording(spark, data_dir)
     messages = all_result_messages(recording.archive, recording.risk, recording.store)
     return publish(messages, output, ByValue("riskDate"))
+
+
+def _payloads_not_in(events: DataFrame, digests: DataFrame) -> DataFrame:
+    """One row, with its number of ``copies``, per distinct payload that is not among the digests.
+
+    Copies are merged before the shuffle, and the join reuses that shuffle.
+    """
+    return (
+        events.groupBy(digest(F.col("msg_value")).alias("digest"))
+        .agg(*(F.first(name).alias(name) for name in RISK_EVENT), F.count("*").alias("copies"))
+        .join(digests, "digest", "left_anti")
+    )

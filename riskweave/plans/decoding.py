@@ -29,6 +29,20 @@ def customer_risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sorted_set_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes and entries per key and condition, and the entries that the feeds skip, by SQL over the view."""
+    register_store_views(Recording(spark, data_dir).store)
+    return spark.sql(
+        """
+        SELECT key, existType, count(*) AS changes, sum(size(zSetEntries)) AS entries,
+            sum(greatest(size(zSetEntries) - 1, 0)) AS unread_entries,
+            count_if(get(zSetEntries, 0).element IS NULL) AS without_element
+        FROM SortedSetChanges
+        GROUP BY key, existType
+        """
+    )
+
+
 def envelopes(store: DataFrame) -> DataFrame:
     """Each change with its flags and all its entries, still encoded."""
     return decode.changes(store).select(*MESSAGE_ID, *STORE_CHANGE)

@@ -68,7 +68,8 @@ def monthly_outlook(risk: DataFrame, month: date) -> DataFrame:
     day = F.datediff("riskDate", first_day)
 
     def period(name: str, within: Column) -> list[Column]:
-        return [F.count_if(within).alias(f"{name}_readings"), F.avg(F.when(within, F.col("score"))).alias(f"{name}_mean")]
+        score = F.when(within, F.col("score"))
+        return [F.count(score).alias(f"{name}_readings"), F.avg(score).alias(f"{name}_mean")]
 
     customers = stage(
         decode.readings(risk)
@@ -123,7 +124,11 @@ def care_segments(risk: DataFrame, segments: int = 4, min_readings: int = 5) ->
     customers = stage(
         decode.readings(risk)
         .groupBy("customer")
-        .agg(F.count("*").alias("readings"), F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("sd_score"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("score").alias("mean_score"),
+            F.stddev_pop("score").alias("sd_score"),
+        )
         .where(F.col("readings") >= min_readings),
         **{axis: F.array(F.avg(name), F.stddev_pop(name)) for axis, name in axes.items()},
     )

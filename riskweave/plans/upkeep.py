@@ -7,9 +7,9 @@ from riskweave.functions.dates import month_start, utc_date
 from riskweave.functions.ordering import last_in_log
 from riskweave.operators import decode
 from riskweave.operators.skew import lookup
-from riskweave.schemas import CUSTOMER_SET, LOG_ORDER, MESSAGE_ID, RISK_EVENT, ddl
+from riskweave.schemas import CUSTOMER_SET, LOG_ORDER, RISK_EVENT, ddl
 from riskweave.sources.recording import Recording
-from riskweave.storage.table import ByHash, ByValue, Load, Table, publish
+from riskweave.storage.table import ByHash, ByValue, Load, Table
 from riskweave.storage.workspace import new_folder, scratch, stage
 
 # A sketch of 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
@@ -21,18 +21,6 @@ _DAILY_TOTALS = (
 )
 
 
-def rejected_messages(risk: DataFrame) -> DataFrame:
-    """The messages that are no reading, with their raw bytes and the first check they fail."""
-    rejects = decode.checked_events(risk).where(F.col("reason").isNotNull())
-    return rejects.select(*LOG_ORDER, "msg_key", "msg_value", "reason")
-
-
-def risk_event_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the unusable messages for repair and replay, and list them."""
-    quarantine = publish(rejected_messages(Recording(spark, data_dir).risk), output)
-    return quarantine.select(*MESSAGE_ID, "reason", F.length("msg_value").alias("payload_bytes"))
-
-
 def daily_totals_table(spark: SparkSession, path: str) -> Table:
     """The table of score totals, with one partition per ``riskDate``."""
     return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate"))

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.schemas import ARCHIVE_LINE, EXPORT_ROW
+from riskweave.sources.text_files import read_numbered_lines
 from riskweave.sources.topics import FolderTopic
+from riskweave.storage.files import Files
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -47,8 +49,11 @@ class Recording:
 
     @property
     def archive(self) -> DataFrame:
-        """The lines of the archived risk files."""
-        return self.spark.read.schema(ARCHIVE_LINE).parquet(self._path("risk_archive"))
+        """The lines of the archived risk files, from their table or else from the folder ``risk_archive``."""
+        table = self._path("risk_archive")
+        if Files(self.spark).exists(table):
+            return self.spark.read.schema(ARCHIVE_LINE).parquet(table)
+        return read_numbered_lines(self.spark, table.removesuffix(".parquet"))
 
     def _path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"

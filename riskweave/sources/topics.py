@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol, Self
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,6 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    connector: ClassVar[str] = "kafka"
-
     @classmethod
     def at(cls, address: str, options: Mapping[str, str] | None = None) -> Self:
         """The topic at ``kafka://host:port[,host:port]/name``."""
@@ -42,10 +40,10 @@ class KafkaTopic:
         return cls(brokers, name, options or {})
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.readStream.load(format=self.connector, **self._read_options()))
+        return _as_messages(spark.readStream.load(format="kafka", **self._read_options()))
 
     def backlog(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.read.load(format=self.connector, **self._read_options()))
+        return _as_messages(spark.read.load(format="kafka", **self._read_options()))
 
     def connection(self) -> dict[str, str]:
         """The connector options that readers and writers share."""
@@ -84,11 +82,13 @@ class FolderTopic:
         messages.write.mode("append").parquet(self.path)
 
 
-def open_topic(address: str, kafka_options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    address: str, kafka_options: Mapping[str, str] | None = None, files_per_batch: int | None = None
+) -> Topic:
     """The topic at a ``kafka://`` address, or in the folder that any other address names."""
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopic.at(address, kafka_options)
-    return FolderTopic(address)
+    return FolderTopic(address, files_per_batch)
 
 
 def _as_messages(kafka_rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ A table has one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,17 @@ class ByHash:
 
 @dataclass(frozen=True)
 class _Commit:
+    schema: dict[str, Any]
     buckets: int
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def latest(cls, files: Files, path: str) -> Self | None:
+        names = files.names(f"{path}/_commits")
+        return cls(**files.read_json(f"{path}/_commits/{names[-1]}")) if names else None
+
     def versions(self) -> set[str]:
         return {version for versions in self.folders.values() for version in versions}
 
@@ -80,7 +87,16 @@ class Table:
         self._layout = layout
         self._files = Files(spark)
         self._written: list[OwnFolder] = []
-        self._commit = self._latest_commit()
+        empty = _Commit(self.schema.jsonValue(), buckets=shuffle_partitions(spark))
+        self._commit = _Commit.latest(self._files, self.path) or empty
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """A table that some job has written, for reading."""
+        commit = _Commit.latest(Files(spark), path)
+        if commit is None:
+            raise FileNotFoundError(f"There is no table at {path}")
+        return cls(spark, path, StructType.fromJson(commit.schema))
 
     @property
     def version(self) -> int:
@@ -139,7 +155,7 @@ class Table:
         for name in self._write(rows, target.path):
             folders[name] = [*folders.get(name, []), target.name]
         loads = {**before.loads, load.series: load.number} if load else before.loads
-        after = _Commit(before.buckets, before.version + 1, folders, loads)
+        after = replace(before, version=before.version + 1, folders=folders, loads=loads)
         self._files.create_json(f"{self.path}/_commits/{after.version:010}.json", asdict(after))
         self._commit = after
         self._written.append(target)
@@ -181,18 +197,13 @@ class Table:
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> list[str]:
-        return [""] if self._layout is None else self._files.names(folder)
+        """Files that lie directly in a version's folder form the one nameless partition."""
+        return sorted({name if "=" in name else "" for name in self._files.names(folder)})
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
         stored = self._commit.folders
         return [f"{self.path}/{version}/{name}" for name in partitions for version in stored.get(name, [])]
 
-    def _latest_commit(self) -> _Commit:
-        commits = self._files.names(f"{self.path}/_commits")
-        if not commits:
-            return _Commit(buckets=shuffle_partitions(self.spark))
-        return _Commit(**self._files.read_json(f"{self.path}/_commits/{commits[-1]}"))
-
     def _remove_own_folders(self, keep: set[str]) -> None:
         for folder in self._written:
             if folder.name not in keep:

@@ -59,6 +59,7 @@ class Staged:
     """Rows that were written once and can be read again cheaply, with what was measured on the way."""
 
     rows: DataFrame
+    path: str
     count: int
     size_bytes: int
     measures: dict[str, Any]
@@ -84,7 +85,7 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     rows.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
     seen = observation.get
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Staged(written, seen.pop("count"), seen.pop("size_bytes") or 0, seen)
+    return Staged(written, path, seen.pop("count"), seen.pop("size_bytes") or 0, seen)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -69,9 +69,10 @@ class CustomerBoard(TableJob):
         self.board = Table(spark, f"{folder}/board", schema, ByHash("customer"))
 
     def build(self) -> DataFrame:
-        scores = decode.readings(self.risk).select("customer", F.lit(1).alias("readings"), stamped(F.col("score")).alias("score"))
-        years = dated_years(self.store).select("customer", F.lit(0).alias("readings"), stamped(F.col("birthYear")).alias("year"))
-        return scores.unionByName(years, allowMissingColumns=True)
+        scores = decode.readings(self.risk).select("customer", stamped(F.col("score")).alias("score"))
+        years = dated_years(self.store).select("customer", stamped(F.col("birthYear")).alias("year"))
+        both = scores.unionByName(years, allowMissingColumns=True)
+        return both.withColumn("readings", F.col("score").isNotNull().cast("int"))
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         def combine(rows: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def _pool_summaries(summaries: DataFrame) -> DataFrame:
 def _figures_per_year(summaries: DataFrame) -> DataFrame:
     count, is_year = F.col("count"), F.col("birthYear").isNotNull()
     years = summaries.where(is_year).select("customer", "birthYear", count.alias("records"))
-    shares = summaries.where(~is_year).drop("birthYear").join(years, "customer").withColumn("count", count * F.col("records"))
+    scores = summaries.where(~is_year).drop("birthYear")
+    shares = scores.join(years, "customer").withColumn("count", count * F.col("records"))
     # One row per year of the calendar at most.
     means = F.broadcast(shares.groupBy("birthYear").agg(weighted_mean(F.col("mean"), count).alias("pooled_mean")))
     return (

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.operators import decode
+from riskweave.operators.skew import lookup
 from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.sources.topics import FolderTopic
+from riskweave.storage.files import Files
 from riskweave.storage.table import Load, Table
-from riskweave.storage.workspace import new_folder, stage
+from riskweave.storage.workspace import new_folder
 from riskweave.streaming.feeds import ResultFeed
 from riskweave.streaming.job import DEFAULT_LATENESS, Inputs
 from riskweave.streaming.joins import TimeBoundedJoin
@@ -31,6 +33,8 @@ class _Rehearsal:
 
     def __init__(self, spark: SparkSession, folder: str | None, lateness: timedelta = DEFAULT_LATENESS):
         self.folder = folder or new_folder(spark, "drill")
+        if Files(spark).names(self.folder):
+            raise FileExistsError(f"A drill starts from nothing, but {self.folder} is not empty")
         self._risk, self._store = FolderTopic(f"{self.folder}/risk"), FolderTopic(f"{self.folder}/store")
         self.inputs = Inputs(self._risk, self._store, lateness=lateness)
 
@@ -107,7 +111,7 @@ def stream_late_drop_report(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    lateness: timedelta = timedelta(hours=1),
+    lateness: timedelta = timedelta(minutes=1),
     deliveries: int = 3,
 ) -> DataFrame:
     """Run the time-bounded join with a tight lateness limit and list the events and records it drops.
@@ -140,7 +144,6 @@ def _in_deliveries(messages: DataFrame, deliveries: int) -> DataFrame:
     first, last = messages.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
     period = F.floor((sent - first) / (last - first + 1) * deliveries)
     starts = (F.min(F.when(period >= number, F.col("msg_offset"))) for number in range(deliveries))
-    # One row per topic partition.
-    partitions = stage(messages.groupBy("source", "partition_id").agg(F.array(*starts).alias("starts"))).rows
+    partitions = messages.groupBy("source", "partition_id").agg(F.array(*starts).alias("starts"))
     delivery = F.size(F.filter("starts", lambda start: start <= F.col("msg_offset"))) - 1
-    return messages.join(F.broadcast(partitions), ["source", "partition_id"]).withColumn("delivery", delivery).drop("starts")
+    return lookup(messages, partitions, "source", "partition_id").withColumn("delivery", delivery).drop("starts")

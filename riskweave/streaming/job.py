@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +22,20 @@ from riskweave.streaming.sinks import BatchSink, FolderSink, Sink
 
 DEFAULT_LATENESS = timedelta(days=10)
 
-# Used where the session says nothing else. RocksDB keeps state on disk, so it may outgrow the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# These settings apply where the session says nothing else.
+_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# RocksDB keeps state on disk, so it may outgrow the heap. Join format 3 needs one store per task, not four.
+_ROCKSDB_SETTINGS = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a mounted file system Spark's usual manager starts a shell process for every rename.
+# On a mounted file system Spark's usual manager starts a shell process for every rename, and Hadoop already
+# keeps a checksum of every file.
 _MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -43,8 +46,8 @@ _MOUNTED_SETTINGS = {
 class Inputs:
     """What jobs read. ``lateness`` is how far a message's time may lag behind messages that came before it."""
 
-    risk: Topic
-    store: Topic
+    risk: Topic | None = None
+    store: Topic | None = None
     export: DataFrame | None = None
     lateness: timedelta = DEFAULT_LATENESS
 
@@ -53,6 +56,13 @@ class Inputs:
         """The topics and the export of a recording."""
         return cls(recording.risk_topic, recording.store_topic, recording.export)
 
+    def needed(self, name: Literal["risk", "store", "export"]) -> Any:
+        """An input that the job at hand cannot do without."""
+        given = getattr(self, name)
+        if given is None:
+            raise ValueError(f"The job needs the input {name!r}, which was not given")
+        return given
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its outputs under one folder.
@@ -118,19 +128,17 @@ class StreamJob(ABC):
     @property
     def risk(self) -> DataFrame:
         """The stream of risk messages."""
-        return self.inputs.risk.stream(self.spark)
+        return self.inputs.needed("risk").stream(self.spark)
 
     @property
     def store(self) -> DataFrame:
         """The stream of store messages."""
-        return self.inputs.store.stream(self.spark)
+        return self.inputs.needed("store").stream(self.spark)
 
     @property
     def export(self) -> DataFrame:
         """The customer export."""
-        if self.inputs.export is None:
-            raise ValueError(f"{self.name} needs the customer export")
-        return self.inputs.export
+        return self.inputs.needed("export")
 
     def on_time(self, rows: DataFrame, time: str = "msg_ts") -> DataFrame:
         """Declare the lateness limit. Spark drops what lies on the watermark, hence the extra second."""
@@ -143,7 +151,12 @@ class StreamJob(ABC):
         return self.spark.read.format("statestore").load(self.checkpoint())
 
     def _settings(self, checkpoint: str) -> dict[str, str]:
-        return _STATE_SETTINGS | (_MOUNTED_SETTINGS if Files(self.spark).is_mounted(checkpoint) else {})
+        settings = dict(_SETTINGS)
+        if self.spark.conf.get(_STATE_PROVIDER, None) is None:
+            settings |= _ROCKSDB_SETTINGS
+        if Files(self.spark).is_mounted(checkpoint):
+            settings |= _MOUNTED_SETTINGS
+        return settings
 
 
 class AppendJob(StreamJob):

@@ -67,7 +67,8 @@ class DistinctYearsJoin(JoinJob):
         records, (_, of_records) = recorded_years(self.store), self.spreads
         if of_records.hot:
             # Thin out the repeats share by share, so that they do not all pass through one task.
-            records = records.select("customer", "birthYear", of_records.one_share(*MESSAGE_ID).alias("share")).distinct()
+            share = of_records.one_share(*MESSAGE_ID).alias("share")
+            records = records.select("customer", "birthYear", share).distinct()
         years = records.select("customer", "birthYear").distinct()
         return self.join(events, years).select(*events.columns, "birthYear")
 

@@ -46,7 +46,8 @@ class InOrderJob(TableJob):
     def apply(self, batch: DataFrame, load: Load) -> None:
         settled = stage(batch)
         if settled.count:
-            self.advance(settled.rows, load)
+            # The batch's own session has adaptive execution switched off, so go on in the job's.
+            self.advance(self.spark.read.schema(batch.schema).parquet(settled.path), load)
 
     def waiting(self) -> DataFrame:
         """The rows that the watermark has not passed yet."""

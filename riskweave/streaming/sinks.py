@@ -51,7 +51,7 @@ class KafkaSink:
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         if "value" not in rows.columns:
             rows = rows.select(compact_json(*map(F.col, rows.columns)).alias("value"))
-        return rows.writeStream.format(self.topic.connector).options(topic=self.topic.name, **self.topic.connection())
+        return rows.writeStream.format("kafka").options(topic=self.topic.name, **self.topic.connection())
 
 
 @dataclass(frozen=True)

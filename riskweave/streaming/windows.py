@@ -78,7 +78,11 @@ class FeedHealth(WindowJob):
         )
         return (
             messages.groupBy("source", F.window("msg_ts", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("messages"), F.sum("bytes").alias("payload_bytes"), F.count_if("is_broken").alias("broken"))
+            .agg(
+                F.count("*").alias("messages"),
+                F.sum("bytes").alias("payload_bytes"),
+                F.count_if("is_broken").alias("broken"),
+            )
             .select(
                 "source",
                 F.col("window.start").alias("window_start"),
