@@ -4,19 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utf8_text(data: Column) -> Column:
-    """Bytes as text, with U+FFFD in place of whatever is not UTF-8."""
-    return F.make_valid_utf8(data.cast("string"))
-
-
 def from_base64(encoded: Column) -> Column:
-    """Decode base64 to text. White space is ignored and padding is optional."""
+    """Decode base64 to text. White space is ignored, padding is optional, and bad UTF-8 becomes U+FFFD."""
 
     def attempt(text: Column) -> Column:
         return F.try_to_binary(text, F.lit("base64"))
 
     # Spark skips white space everywhere but inside the padding, so the second attempt is rarely reached.
-    return utf8_text(F.coalesce(attempt(encoded), attempt(F.regexp_replace(encoded, r"\s", ""))))
+    decoded = F.coalesce(attempt(encoded), attempt(F.regexp_replace(encoded, r"\s", "")))
+    return F.make_valid_utf8(decoded.cast("string"))
 
 
 def to_base64(text: Column) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.numbers import is_finite
-from riskweave.functions.text import from_base64, is_json_object, utf8_text
+from riskweave.functions.text import from_base64, is_json_object
 from riskweave.schemas import CUSTOMER, CUSTOMER_SET, RISK_EVENT, STORE_CHANGE, Fields, ddl, only
 
 ELEMENT_LIST = "array<struct<element: string>>"
+KEY_AND_ELEMENTS: Fields = {"key": "string", "zSetEntries": ELEMENT_LIST}
 
 _TEXT = "_json_text"
 _FLAWED_TEXT = "_flawed_text"
@@ -24,13 +25,11 @@ _PARSER_OPTIONS = {
 
 
 def payload_text() -> Column:
-    """A message's payload as text."""
-    return utf8_text(F.col("msg_value"))
+    """A message's payload for Spark's JSON functions, which read bytes that are not UTF-8 as U+FFFD."""
+    return F.col("msg_value").cast("string")
 
 
-def with_json_fields(
-    rows: DataFrame, text: Column, fields: Fields, names: Sequence[str] | None = None
-) -> DataFrame:
+def with_json_fields(rows: DataFrame, text: Column, fields: Fields, names: Sequence[str] | None = None) -> DataFrame:
     """Add the fields of a JSON object as columns, under ``names`` if given.
 
     A missing or wrong-typed field is null and the others survive. Anything but a complete object gives
@@ -60,9 +59,14 @@ def customer_events(risk: DataFrame, *fields: str) -> DataFrame:
     return events(risk, "customer", *fields).where(F.col("customer").isNotNull())
 
 
+def is_reading() -> Column:
+    """Whether an event has a customer, a finite score and a date."""
+    return F.col("customer").isNotNull() & is_finite(F.col("score")) & F.col("riskDate").isNotNull()
+
+
 def readings(risk: DataFrame) -> DataFrame:
-    """The events that have a customer, a finite score and a date."""
-    return events(risk).dropna(subset=["customer", "riskDate"]).where(is_finite(F.col("score")))
+    """The events that are readings."""
+    return events(risk).where(is_reading())
 
 
 def checked_events(risk: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def changes(store: DataFrame, fields: Fields = STORE_CHANGE) -> DataFrame:
 
 def keyed_changes(store: DataFrame) -> DataFrame:
     """Changes with only their key and the elements of their entries."""
-    return changes(store, {"key": "string", "zSetEntries": ELEMENT_LIST})
+    return changes(store, KEY_AND_ELEMENTS)
 
 
 def set_name() -> Column:
@@ -111,6 +115,11 @@ def with_customer(rows: DataFrame, element: Column) -> DataFrame:
     return with_json_fields(rows, from_base64(element), CUSTOMER)
 
 
+def first_members(store: DataFrame) -> DataFrame:
+    """Every store message, change or not, with the customer fields of its first entry if it has one."""
+    return with_customer(with_json_fields(store, payload_text(), KEY_AND_ELEMENTS), first_element())
+
+
 def customers_in(rows: DataFrame, element: Column) -> DataFrame:
     """The rows whose base64 member has at least one customer field, with those fields."""
     return with_customer(rows, element).dropna(how="all", subset=list(CUSTOMER))

@@ -19,8 +19,8 @@ _ROUNDING_ALLOWANCE = 1e-12
 
 
 def exact_percentiles(tally: DataFrame, group: str, fractions: Mapping[str, float]) -> DataFrame:
-    """One row per group with its ``total`` weight and a linearly interpolated percentile per name."""
-    timeline = Timeline.of(tally, [group], ["value"])
+    """One row per group of a stored tally, with its ``total`` weight and an interpolated percentile per name."""
+    timeline = Timeline.of_stored(tally, [group], ["value"])
     totals = timeline.rows.groupBy(group).agg(F.sum("weight").alias("total"))
     ranked = timeline.with_sum_before(below=F.col("weight")).rows.join(F.broadcast(totals), group)
 
@@ -42,37 +42,39 @@ def clipped_moments(tally: DataFrame, group: str, deviations: float) -> DataFram
     the ``mean`` and population deviation ``sd`` of what is kept. What is kept is always an interval, so a
     pass needs only two bounds per group.
     """
+    value, weight, kept, centre = F.col("value"), F.col("weight"), F.col("kept"), F.col("centre")
     values = stage(tally).rows
-    figures = stage(_moments(values, group).withColumns({"total": F.col("kept"), "passes": F.lit(0)})).rows
-    value, limit = F.col("value"), F.col("sd") * (deviations * (1 + _ROUNDING_ALLOWANCE))
+    unclipped = {"total": kept, "passes": F.lit(0), "sd": F.lit(None).cast("double")}
+    figures = values.groupBy(group).agg(*_kept_range()).withColumns(unclipped)
+
+    # One aggregation gives the new mean and the squares around the old one. Where the mean has moved by more
+    # than a deviation those would cancel, so `sd` stays null and the group is measured again before it is clipped.
+    moved = square(F.col("mean") - centre)
+    variance = F.col("mean_square") - moved
+    dropped_any = kept < F.col("kept_before")
+    limit = F.col("sd") * (deviations * (1 + _ROUNDING_ALLOWANCE))
+    survives = value.between(F.col("low"), F.col("high")) & (limit.isNull() | (F.abs(value - centre) <= limit))
     while True:
-        survivors = values.join(F.broadcast(figures), group).where(
-            value.between(F.col("low"), F.col("high")) & (F.abs(value - F.col("mean")) <= limit)
-        )
-        before = figures.select(group, "total", "passes", F.col("kept").alias("kept_before"))
-        dropped_any = F.col("kept") < F.col("kept_before")
+        before = figures.withColumnsRenamed({"mean": "centre", "kept": "kept_before"})
         after = stage(
-            _moments(survivors.select(*values.columns), group)
-            .join(F.broadcast(before), group)
+            values.join(F.broadcast(before), group)
+            .where(survives)
+            .groupBy(group, "total", "passes", "kept_before", "centre", limit.isNull().alias("only_measured"))
+            .agg(*_kept_range(), weighted_mean(square(value - centre), weight).alias("mean_square"))
+            .withColumn("sd", F.when(moved <= variance, F.sqrt(variance)))
             .withColumn("passes", F.col("passes") + dropped_any.cast("int")),
-            unsettled=F.count_if(dropped_any),
+            unsettled=F.count_if(dropped_any | F.col("only_measured") | F.col("sd").isNull()),
         )
-        figures = after.rows
+        figures = after.rows.select(*figures.columns)
         if not after.measures["unsettled"]:
             return figures.select(group, "total", "kept", "passes", "mean", "sd")
 
 
-def _moments(tally: DataFrame, group: str) -> DataFrame:
-    """Deviations are summed around the finished mean, since a sum of squares would cancel."""
+def _kept_range() -> list[Column]:
     value, weight = F.col("value"), F.col("weight")
-    centres = tally.groupBy(group).agg(weighted_mean(value, weight).alias("mean"))
-    return (
-        tally.join(F.broadcast(centres), group)
-        .groupBy(group, "mean")
-        .agg(
-            F.sum(weight).alias("kept"),
-            F.sqrt(weighted_mean(square(value - F.col("mean")), weight)).alias("sd"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
-    )
+    return [
+        F.sum(weight).alias("kept"),
+        weighted_mean(value, weight).alias("mean"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    ]

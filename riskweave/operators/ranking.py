@@ -11,13 +11,13 @@ HEATS = 64
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int) -> DataFrame:
     """The first ``size`` rows of each group in a total ``order``, numbered from 1 in column ``place``.
 
-    Rows compete in heats first and only the leaders of the heats meet in the final. Spark applies each
-    limit on the map side as well.
+    Spark applies the limit within each input partition before the shuffle. The partitions' leaders then
+    compete in heats, and only the leaders of the heats meet in the final.
     """
 
     def leaders(entrants: DataFrame, *contest: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*contest).orderBy(*order))
         return entrants.withColumn("place", place).where(F.col("place") <= size)
 
-    in_heats = rows.withColumn("_heat", F.pmod(F.hash(*rows.columns), F.lit(HEATS)))
+    in_heats = rows.withColumn("_heat", F.spark_partition_id() % HEATS)
     return leaders(leaders(in_heats, *group, "_heat").drop("_heat", "place"), *group)

@@ -34,24 +34,14 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
-        """Store the rows and cut them into segments.
-
-        Randomly chosen rows become the cuts, so a key gets cuts in proportion to its size, however its rows
-        are spread in time. Their number follows the shuffle partitions, not the data, which bounds
-        everything that is broadcast here.
-        """
+        """Store the rows and cut them into segments."""
         stored = stage(rows)
-        segments = SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        segment_rows = max(MIN_SEGMENT_ROWS, stored.count / segments)
-        if stored.count <= segment_rows:
-            return cls(stored.rows.withColumn(SEGMENT, F.lit(None).cast("int")), key, order)
-        chosen = stored.rows.sample(1 / segment_rows, seed=0)
-        cuts = stage(
-            chosen.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
-            most=F.max(F.size("_cuts")),
-        )
-        with_cuts = stored.rows.join(F.broadcast(cuts.rows), list(key), "left")
-        return cls(_number_segments(with_cuts, order, cuts.measures["most"] or 0), key, order)
+        return cls(_in_segments(stored.rows, stored.count, key, order), key, order)
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut rows into segments that come straight from files, and so are cheap to read several times."""
+        return cls(_in_segments(rows, rows.count(), key, order), key, order)
 
     @property
     def window(self) -> WindowSpec:
@@ -114,6 +104,23 @@ class Timeline:
         return self.rows.where(F.col(SEGMENT).isNotNull())
 
 
+def _in_segments(rows: DataFrame, count: int, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Randomly chosen rows become the cuts, so a key gets cuts in proportion to its size.
+
+    The number of cuts follows the shuffle partitions, not the data, which bounds all that a timeline broadcasts.
+    """
+    segments = SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    segment_rows = max(MIN_SEGMENT_ROWS, count / segments)
+    if count <= segment_rows:
+        return rows.withColumn(SEGMENT, F.lit(None).cast("int"))
+    chosen = rows.sample(1 / segment_rows, seed=0)
+    cuts = stage(
+        chosen.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
+        most=F.max(F.size("_cuts")),
+    )
+    return _number_segments(rows.join(F.broadcast(cuts.rows), list(key), "left"), order, cuts.measures["most"] or 0)
+
+
 def _number_segments(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into one projection per step."""
     position, passed = F.struct(*order), F.col("_passed")

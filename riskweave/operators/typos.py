@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.session import shuffle_partitions
+
 # Texts up to this length get one hole per character. Longer ones get wider holes, so work stays linear.
 MOST_HOLES = 64
 
@@ -30,4 +32,6 @@ def _hole_keys(texts: DataFrame, text: str) -> DataFrame:
     before = F.floor(hole * length / holes).cast("int")
     after = (length - F.floor((hole + 1) * length / holes)).cast("int")
     key = F.xxhash64(length, hole, F.left(text, before), F.right(text, after))
-    return texts.withColumn("hole", F.explode(F.sequence(F.lit(0), holes - 1))).select(text, key.alias("hole_key"))
+    # The keys far outnumber the texts, so even a table that is read by one task is worth dealing out.
+    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), text)
+    return dealt.withColumn("hole", F.explode(F.sequence(F.lit(0), holes - 1))).select(text, key.alias("hole_key"))

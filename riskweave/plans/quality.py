@@ -26,9 +26,7 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY"
 
 def decode_outcomes(store: DataFrame) -> DataFrame:
     """Count the store messages per kind of key by how far they get towards a complete customer."""
-    envelope = {"key": "string", "zSetEntries": decode.ELEMENT_LIST}
-    element = decode.first_element()
-    decoded = decode.with_customer(decode.with_json_fields(store, decode.payload_text(), envelope), element)
+    decoded, element = decode.first_members(store), decode.first_element()
     filled = sum(F.col(name).isNotNull().cast("int") for name in CUSTOMER)
     is_object = F.col("key").isNotNull() | is_json_object(decode.payload_text())
     outcome = (

@@ -23,7 +23,7 @@ _DAILY_TOTALS = (
 
 def daily_totals_table(spark: SparkSession, path: str) -> Table:
     """The table of score totals, with one partition per ``riskDate``."""
-    return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate"))
+    return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate", small=True))
 
 
 def load_monthly_increments(totals: Table, risk: DataFrame) -> None:
@@ -108,7 +108,7 @@ def events_table(spark: SparkSession, path: str) -> Table:
 
 def removed_customers(store: DataFrame) -> DataFrame:
     """Each ``customer`` whom the store removed and has not saved since, and the time ``removed_at``."""
-    fields = {"key": "string", "zSetEntries": decode.ELEMENT_LIST, "members": "array<string>"}
+    fields = {**decode.KEY_AND_ELEMENTS, "members": "array<string>"}
     is_removal = F.col("zSetEntries").isNull()
     elements = F.when(~is_removal, F.array(decode.first_element())).when(
         decode.set_name() == CUSTOMER_SET, F.col("members")

@@ -22,6 +22,7 @@ MESSAGE = "partition_id bigint, msg_offset bigint, msg_ts timestamp, msg_key bin
 EXPORT_ROW = "member_id bigint, customer_name string, email string, phone string, birth_day date"
 ARCHIVE_LINE = "file_name string, line_no bigint, line_text string"
 
+LINE_ID = ("file_name", "line_no")
 MESSAGE_ID = ("partition_id", "msg_offset")
 LOG_ORDER = ("msg_ts", *MESSAGE_ID)
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SIZE_UNITS = "kmgtp"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A named session that logs only warnings and worse. Master and resources come from spark-submit."""
@@ -21,7 +23,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes the session allows to be broadcast; negative when broadcasts are switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    if size[-1] in _SIZE_UNITS:
+        return int(size[:-1]) * 1024 ** (_SIZE_UNITS.index(size[-1]) + 1)
+    return int(size)
 
 
 @contextmanager

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.schemas import ARCHIVE_LINE, EXPORT_ROW
+from riskweave.schemas import ARCHIVE_LINE, EXPORT_ROW, LINE_ID, MESSAGE_ID
+from riskweave.sources.small_files import dealt_out
 from riskweave.sources.text_files import read_numbered_lines
 from riskweave.sources.topics import FolderTopic
 from riskweave.storage.files import Files
@@ -35,12 +36,12 @@ class Recording:
     @property
     def risk(self) -> DataFrame:
         """The messages of the risk topic."""
-        return self.risk_topic.backlog(self.spark)
+        return self._messages(self.risk_topic)
 
     @property
     def store(self) -> DataFrame:
         """The messages of the store topic."""
-        return self.store_topic.backlog(self.spark)
+        return self._messages(self.store_topic)
 
     @property
     def export(self) -> DataFrame:
@@ -52,8 +53,11 @@ class Recording:
         """The lines of the archived risk files, from their table or else from the folder ``risk_archive``."""
         table = self._path("risk_archive")
         if Files(self.spark).exists(table):
-            return self.spark.read.schema(ARCHIVE_LINE).parquet(table)
+            return dealt_out(self.spark.read.schema(ARCHIVE_LINE).parquet(table), table, LINE_ID)
         return read_numbered_lines(self.spark, table.removesuffix(".parquet"))
 
+    def _messages(self, topic: FolderTopic) -> DataFrame:
+        return dealt_out(topic.backlog(self.spark), topic.path, MESSAGE_ID)
+
     def _path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"

@@ -7,10 +7,13 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.schemas import MESSAGE
+from riskweave.schemas import MESSAGE, MESSAGE_ID
+from riskweave.sources.small_files import dealt_out
 from riskweave.storage.files import Files
 
 KAFKA_SCHEME = "kafka://"
+# The connector reads a partition in one task unless it is told to cut a long stretch of offsets.
+KAFKA_MESSAGES_PER_TASK = 1_000_000
 
 
 class Topic(Protocol):
@@ -50,7 +53,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
     def _read_options(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self.connection()}
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(KAFKA_MESSAGES_PER_TASK),
+            **self.connection(),
+        }
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,7 @@ class FolderTopic:
             return reader.parquet(self.path)
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         folder, separator, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}{separator}{{{name}}}")
+        return dealt_out(reader.parquet(f"{folder}{separator}{{{name}}}"), self.path, MESSAGE_ID)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).parquet(self.path)

@@ -28,6 +28,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a plain file."""
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def is_mounted(self, path: str) -> bool:
         """Whether the path is on a file system of the operating system rather than a remote store."""
         system, _ = self._locate(path)
@@ -52,14 +57,19 @@ class Files:
 
     def create_json(self, path: str, content: Any) -> None:
         """Create a small JSON file that readers see whole or not at all."""
-        system, location = self._locate(path)
-        draft = self._path(location.getParent(), f"_draft-{uuid4().hex}")
-        stream = system.create(draft)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        system, location = self._locate(draft)
+        stream = system.create(location)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its final name, which must be free."""
+        system, location = self._locate(path)
+        if system.exists(location) or not system.rename(self._path(draft), location):
             raise FileExistsError(f"{path} was created by another writer")
 
 

@@ -10,9 +10,9 @@ file that lists the folders now in force::
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +36,15 @@ class Load:
 
 @dataclass(frozen=True)
 class ByValue:
-    """One partition per value of a date or integer column, or of an expression given that name."""
+    """One partition per value of a date or integer column, or of an expression given that name.
+
+    ``small`` promises that no partition can outgrow a task. Writing is then bound by the number of files
+    rather than by their size, and is shared among all tasks.
+    """
 
     name: str
     expression: Column | None = None
+    small: bool = False
 
     def value(self, _buckets: int) -> Column:
         """The partition of a row."""
@@ -51,7 +56,8 @@ class ByHash:
     """Hash buckets of a key, as many as the session had shuffle partitions at the table's first write."""
 
     key: str
-    name: str = "bucket"
+    name: ClassVar[str] = "bucket"
+    small: ClassVar[bool] = False
 
     def value(self, buckets: int) -> Column:
         """The partition of a row."""
@@ -65,6 +71,7 @@ class _Commit:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, files: Files, path: str) -> Self | None:
@@ -103,6 +110,16 @@ class Table:
         """How many changes the table has had."""
         return self._commit.version
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold rows."""
+        return list(self._commit.folders)
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """The small facts that were saved along with the rows."""
+        return self._commit.notes
+
     def has_loaded(self, load: Load | None) -> bool:
         """Whether the named change is already in the table."""
         return load is not None and self._commit.loads.get(load.series, -1) >= load.number
@@ -116,7 +133,7 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of the whole table."""
-        folders = self._folders(self._commit.folders if partitions is None else partitions)
+        folders = self._folders(self.partitions if partitions is None else partitions)
         reader = self.spark.read.schema(self.schema)
         if folders:
             reader = reader.option("basePath", self.path)
@@ -128,11 +145,9 @@ class Table:
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Put rows in place of everything stored."""
-        self.rewrite(self._commit.folders, rows, load)
+        self.rewrite(self.partitions, rows, load)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Fold changes into the partitions they fall in; ``combine`` reduces old and new rows together."""
         self._update(changes, lambda stored, new: combine(stored.unionByName(new, allowMissingColumns=True)), load)
 
@@ -145,8 +160,8 @@ class Table:
 
         self._update(changes, overlay, None)
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None) -> None:
-        """Drop the named partitions and add ``rows``, in one step."""
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None, **notes: Any) -> None:
+        """Drop the named partitions, add ``rows`` and save ``notes``, in one step."""
         if self.has_loaded(load):
             return
         before, dropped = self._commit, set(partitions)
@@ -155,7 +170,7 @@ class Table:
         for name in self._write(rows, target.path):
             folders[name] = [*folders.get(name, []), target.name]
         loads = {**before.loads, load.series: load.number} if load else before.loads
-        after = replace(before, version=before.version + 1, folders=folders, loads=loads)
+        after = replace(before, version=before.version + 1, folders=folders, loads=loads, notes=before.notes | notes)
         self._files.create_json(f"{self.path}/_commits/{after.version:010}.json", asdict(after))
         self._commit = after
         self._written.append(target)
@@ -170,7 +185,7 @@ class Table:
             if version.startswith("table_version=")
             for partition in self._partitions_in(f"{self.path}/{version}")
         }
-        return sorted(present - set(self._folders(self._commit.folders)))
+        return sorted(present - set(self._folders(self.partitions)))
 
     def _update(
         self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None
@@ -178,7 +193,7 @@ class Table:
         if self.has_loaded(load):
             return
         touched: list[str] = []
-        if self._commit.folders:
+        if self.partitions:
             staged = stage(changes, touched=F.collect_set(self.partition_name()))
             if not staged.count:
                 return
@@ -192,8 +207,12 @@ class Table:
         else:
             name = self._layout.name
             placed = rows.withColumn(name, self._layout.value(self._commit.buckets))
-            # Rebalancing gathers a partition into few files but splits one that is too large for a task.
-            placed.hint("rebalance", name).write.partitionBy(name).parquet(folder)
+            if self._layout.small:
+                gathered = placed.repartition(shuffle_partitions(self.spark), self.partition_name())
+            else:
+                # Rebalancing gathers a partition into few files but splits one that is too large for a task.
+                gathered = placed.hint("rebalance", name)
+            gathered.write.partitionBy(name).parquet(folder)
         return self._partitions_in(folder)
 
     def _partitions_in(self, folder: str) -> list[str]:

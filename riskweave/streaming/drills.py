@@ -17,7 +17,7 @@ from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.sources.topics import FolderTopic
 from riskweave.storage.files import Files
-from riskweave.storage.table import Load, Table
+from riskweave.storage.table import Load
 from riskweave.storage.workspace import new_folder
 from riskweave.streaming.feeds import ResultFeed
 from riskweave.streaming.job import DEFAULT_LATENESS, Inputs
@@ -84,11 +84,11 @@ def risk_result_crash_delivery(
     message arrives at least once, and only those of the interrupted batch twice.
     """
     recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output)
-    topic = Table(spark, f"{rehearsal.folder}/results", _RESULT_WITH_RUN)
+    results = f"{rehearsal.folder}/results"
 
     def run_feed(run: int, crash: bool = False) -> None:
         def publish(batch: DataFrame, _load: Load) -> None:
-            topic.append(batch.withColumn("run", F.lit(run)))
+            batch.withColumn("run", F.lit(run)).write.mode("append").parquet(results)
             if crash:
                 raise PlannedCrash
 
@@ -104,7 +104,7 @@ def risk_result_crash_delivery(
     rehearsal.deliver(recording.risk, recording.store, ~early)
     run_feed(2, crash=True)
     run_feed(3)
-    return topic.read()
+    return spark.read.schema(_RESULT_WITH_RUN).parquet(results)
 
 
 def stream_late_drop_report(

@@ -9,7 +9,6 @@ from riskweave.operators import decode, encode
 from riskweave.operators.customers import recorded_years
 from riskweave.schemas import CUSTOMER, MESSAGE_ID
 from riskweave.sources.recording import Recording
-from riskweave.storage.table import Table
 from riskweave.storage.workspace import new_folder
 from riskweave.streaming.job import AppendJob, Inputs, run_together
 from riskweave.streaming.joins import JoinJob
@@ -31,10 +30,10 @@ class ConsoleFeed(AppendJob):
     def replay(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """Run the feed over a recording, to the console, and return every row that went there."""
         feed = cls(spark, Inputs.of(Recording(spark, data_dir)), new_folder(spark, cls.name))
-        transcript = Table(spark, f"{feed.folder}/transcript", feed.rows.schema)
+        transcript = f"{feed.folder}/transcript"
         feed.sink = ConsoleSink(transcript=transcript)
         feed.drain()
-        return transcript.read()
+        return spark.read.schema(feed.rows.schema).parquet(transcript).drop("batch")
 
 
 class ScoreFeed(ConsoleFeed):

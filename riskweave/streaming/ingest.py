@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import digest
 from riskweave.operators import decode
 from riskweave.schemas import MESSAGE_ID, RISK_EVENT, ddl
-from riskweave.storage.table import Load, Table
+from riskweave.storage.batches import BatchFolder
+from riskweave.storage.table import Load
 from riskweave.streaming.job import AppendJob, Inputs, TableJob
 from riskweave.streaming.sinks import FolderSink, Sink
 
@@ -63,7 +64,7 @@ class ResendFilter(TableJob):
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
         super().__init__(spark, inputs, folder)
-        self.events = Table(spark, f"{folder}/events", ddl(RISK_EVENT))
+        self.events = BatchFolder(spark, f"{folder}/events", ddl(RISK_EVENT))
 
     def build(self) -> DataFrame:
         # In a stream this is the time saved with the batch, so it names the batch even when that is redone.
@@ -77,9 +78,7 @@ class ResendFilter(TableJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        if self.events.has_loaded(load):
-            batch.write.format("noop").mode("append").save()
-        self.events.append(batch, load)
+        self.events.append(batch, load.number)
 
     def result(self) -> DataFrame:
         return self.events.read()

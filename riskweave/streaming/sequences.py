@@ -1,13 +1,13 @@
 """Jobs whose outcome depends on the order of messages, although those arrive out of order.
 
 State keyed by customer would have to buffer a busy account's last ten days in one row. These jobs instead
-hold each message under its own position until the watermark passes it. Batches then follow one another in
-time, and each continues from a small stored summary per customer.
+keep messages in a waiting room until nothing earlier can arrive. What it releases follows in time on what it
+released before, so each release continues from a small stored summary per customer.
 """
 
 from abc import abstractmethod
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from operator import and_
 
@@ -17,51 +17,50 @@ from pyspark.sql import functions as F
 from riskweave.functions.dates import elapsed
 from riskweave.functions.ordering import stamp_type, stamped
 from riskweave.operators import decode
-from riskweave.operators.customers import recorded_years
 from riskweave.operators.ranking import top_per_group
 from riskweave.operators.skew import lookup
 from riskweave.operators.timeline import SEGMENT, Timeline
 from riskweave.schemas import LOG_ORDER, MESSAGE_ID
+from riskweave.storage.batches import BatchFolder
 from riskweave.storage.table import ByHash, Load, Table
 from riskweave.storage.workspace import stage
 from riskweave.streaming.job import Inputs, TableJob
+from riskweave.streaming.waiting import WaitingRoom
 
-_POSITION = "partition_id bigint, msg_offset bigint"
+_SENDER = "partition_id bigint, msg_offset bigint, customer string"
+_READING = f"{_SENDER}, msg_ts timestamp, score float"
 
 
-class InOrderJob(TableJob):
-    """A job that sees a message only once nothing earlier can arrive any more."""
+class ScoreSequenceJob(TableJob):
+    """A job over each customer's scores in log order.
 
-    @abstractmethod
-    def arrivals(self) -> DataFrame:
-        """A stream with a watermark on ``msg_ts``: log position, ``customer``, and one ``value``."""
+    A reading that exceeds the lateness limit and has been overtaken is set aside in ``too_late``.
+    """
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
+        super().__init__(spark, inputs, folder)
+        self.waiting = WaitingRoom(spark, f"{folder}/waiting", _READING, inputs.lateness)
+        self.too_late = BatchFolder(spark, f"{folder}/too_late", _READING)
 
     @abstractmethod
     def advance(self, settled: DataFrame, load: Load) -> None:
-        """Update the tables with rows that are later than all rows before."""
+        """Update the tables with stored readings that are later than all readings before."""
 
     def build(self) -> DataFrame:
-        return self.arrivals().groupBy(*LOG_ORDER, "customer").agg(F.max("value").alias("value"))
+        # Messages that are no readings stay, without a customer, to tell the time.
+        customer = F.when(decode.is_reading(), F.col("customer")).alias("customer")
+        return decode.events(self.risk).select(*LOG_ORDER, customer, "score")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        settled = stage(batch)
-        if settled.count:
-            # The batch's own session has adaptive execution switched off, so go on in the job's.
-            self.advance(self.spark.read.schema(batch.schema).parquet(settled.path), load)
-
-    def waiting(self) -> DataFrame:
-        """The rows that the watermark has not passed yet."""
-        state = self.open_state()
-        if state is None:
-            return self.spark.createDataFrame([], self.rows.schema)
-        return state.select("key.*", "value.*").toDF(*self.rows.columns)
-
-
-class ScoreSequenceJob(InOrderJob):
-    """A job over each customer's scores in log order."""
-
-    def arrivals(self) -> DataFrame:
-        return decode.readings(self.on_time(self.risk)).withColumnRenamed("score", "value")
+        if self.waiting.has_loaded(load):
+            return
+        is_reading, overtaken = F.col("customer").isNotNull(), self.waiting.is_overtaken()
+        arrived = stage(batch, clock=F.max(F.unix_seconds("msg_ts")), too_late=F.count_if(is_reading & overtaken))
+        readings = arrived.rows.where(is_reading)
+        if arrived.measures["too_late"]:
+            self.too_late.append(readings.where(overtaken), load.number)
+        in_time = readings.where(~overtaken)
+        self.waiting.admit(in_time, arrived.measures["clock"], partial(self.advance, load=load), load)
 
 
 class DeclineAlerts(ScoreSequenceJob):
@@ -72,28 +71,35 @@ class DeclineAlerts(ScoreSequenceJob):
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
         super().__init__(spark, inputs, folder)
-        reading = f"{_POSITION}, customer string, msg_ts timestamp"
-        self.alerts = Table(spark, f"{folder}/alerts", f"{reading}, from_score float, score float")
-        self.recent = Table(spark, f"{folder}/recent", f"{reading}, value float", ByHash("customer"))
+        alert = f"{_SENDER}, msg_ts timestamp, from_score float, score float"
+        self.alerts = BatchFolder(spark, f"{folder}/alerts", alert)
+        self.recent = Table(spark, f"{folder}/recent", _READING, ByHash("customer"))
 
     def advance(self, settled: DataFrame, load: Load) -> None:
+        judged = stage(self._judged(settled).where(F.col("is_alert") | F.col("is_recent"))).rows
         # Alerts go first: they are worked out from the recent readings as they were before this batch.
-        self.alerts.append(self._alerts_among(settled), load)
-        newest_first = [F.desc(name) for name in LOG_ORDER]
-        self.recent.merge(settled, lambda rows: top_per_group(rows, ["customer"], newest_first, self.falls + 1), load)
+        self.alerts.append(judged.where("is_alert"), load.number)
+        self.recent.merge(judged.where("is_recent").select(*settled.columns), self._most_recent, load)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().unionByName(self._alerts_among(self.waiting()))
-
-    def _alerts_among(self, readings: DataFrame) -> DataFrame:
-        continued = readings.withColumn("is_new", F.lit(True)).unionByName(self.recent.read(), allowMissingColumns=True)
-        timeline = Timeline.of(continued, ["customer"], LOG_ORDER)
-        rows = timeline.with_previous("previous", F.col("value"), self.falls + 1).rows.where("is_new")
-        scores = [F.col("value"), *(F.col("previous")[n] for n in range(self.falls + 1))]
+        pending = self._judged(self.waiting.rows()).where("is_alert")
+        return self.alerts.read().union(pending.to(self.alerts.schema))
+
+    def _judged(self, readings: DataFrame) -> DataFrame:
+        """Mark the readings that raise an alert, and those that may be among their customer's last."""
+        continued = self.recent.read().unionByName(readings.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        timeline, depth = Timeline.of_stored(continued, ["customer"], LOG_ORDER), self.falls + 1
+        scores = [F.col("score"), *(F.col("previous")[n] for n in range(depth))]
         *in_run, before_run = (later < earlier for later, earlier in pairwise(scores))
-        return rows.where(reduce(and_, in_run) & ~before_run.eqNullSafe(True)).select(
-            *MESSAGE_ID, "customer", "msg_ts", scores[self.falls].alias("from_score"), scores[0].alias("score")
-        )
+        marks = {
+            "is_alert": reduce(and_, in_run) & ~before_run.eqNullSafe(True),
+            "from_score": scores[self.falls],
+            "is_recent": F.lead("score", depth).over(timeline.window).isNull(),
+        }
+        return timeline.with_previous("previous", F.col("score"), depth).rows.withColumns(marks).where("is_new")
+
+    def _most_recent(self, readings: DataFrame) -> DataFrame:
+        return top_per_group(readings, ["customer"], [F.desc(name) for name in LOG_ORDER], self.falls + 1)
 
 
 def stream_decline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,19 +126,19 @@ class SmoothedScores(ScoreSequenceJob):
         self.levels.merge(self._stretches(settled), self._chain, load)
 
     def result(self) -> DataFrame:
-        whole = self._chain(self.levels.read().unionByName(self._stretches(self.waiting())))
+        whole = self._chain(self.levels.read().unionByName(self._stretches(self.waiting.rows())))
         # Starting from the first score is right because that reading leaves such a level unchanged.
         level = F.pow(self.retained, "readings") * F.col("first.value") + F.col("added")
         return whole.select("customer", "readings", level.alias("smoothed_score"), "last_ts")
 
     def _stretches(self, readings: DataFrame) -> DataFrame:
-        timeline = Timeline.of(readings, ["customer"], LOG_ORDER)
+        timeline = Timeline.of_stored(readings, ["customer"], LOG_ORDER)
         weight = (1 - self.retained) * F.pow(self.retained, timeline.place_from_end() - 1)
         return (
-            timeline.rows.withColumn("added", weight * F.col("value"))
+            timeline.rows.withColumn("added", weight * F.col("score"))
             .groupBy("customer", SEGMENT)
             .agg(
-                F.min(stamped(F.col("value"))).alias("first"),
+                F.min(stamped(F.col("score"))).alias("first"),
                 F.count("*").alias("readings"),
                 F.sum("added").alias("added"),
                 F.max("msg_ts").alias("last_ts"),
@@ -160,12 +166,12 @@ def stream_smoothed_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return SmoothedScores.replay(spark, data_dir)
 
 
-class UnmatchedTimeouts(InOrderJob):
+class UnmatchedTimeouts(TableJob):
     """Raises an alert for each event whose customer still has no record a day after it was sent.
 
     An event waits under its deadline rather than its own time, so every record that could answer it is
-    settled no later. ``value`` says whether a row is a record. Per customer only the time of the first
-    record is kept.
+    released no later. Only the store topic moves the clock: while it lags, no alert is raised. Per customer
+    only the time of the first record is kept.
     """
 
     name = "stream_unmatched_timeouts"
@@ -173,27 +179,33 @@ class UnmatchedTimeouts(InOrderJob):
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
         super().__init__(spark, inputs, folder)
-        self.alerts = Table(spark, f"{folder}/alerts", f"{_POSITION}, customer string, deadline timestamp")
+        held = f"{_SENDER}, msg_ts timestamp, from_store boolean"
+        self.waiting = WaitingRoom(spark, f"{folder}/waiting", held, inputs.lateness)
+        self.alerts = BatchFolder(spark, f"{folder}/alerts", f"{_SENDER}, deadline timestamp")
         self.known = Table(spark, f"{folder}/known", "customer string, known_since timestamp", ByHash("customer"))
 
-    def arrivals(self) -> DataFrame:
+    def build(self) -> DataFrame:
         due = self.risk.withColumn("msg_ts", F.col("msg_ts") + elapsed(self.patience))
-        events = decode.customer_events(self.on_time(due)).select(*LOG_ORDER, "customer", F.lit(False).alias("value"))
-        records = recorded_years(self.on_time(self.store)).select(*LOG_ORDER, "customer", F.lit(True).alias("value"))
-        return events.union(records)
+        events = decode.customer_events(due).select(*LOG_ORDER, "customer", F.lit(False).alias("from_store"))
+        return events.union(decode.first_members(self.store).select(*LOG_ORDER, "email", F.lit(True)))
 
-    def advance(self, settled: DataFrame, load: Load) -> None:
-        self.known.merge(_records_among(settled), _earliest, load)
-        self.alerts.append(_overdue(settled, self.known.read()), load)
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        def raise_alerts(settled: DataFrame) -> None:
+            self.known.merge(_records_among(settled), _earliest, load)
+            self.alerts.append(_overdue(settled, self.known.read()), load.number)
+
+        if not self.waiting.has_loaded(load):
+            arrived = stage(batch, clock=F.max(F.when(F.col("from_store"), F.unix_seconds("msg_ts"))))
+            self.waiting.admit(arrived.rows.dropna(subset="customer"), arrived.measures["clock"], raise_alerts, load)
 
     def result(self) -> DataFrame:
-        waiting = stage(self.waiting()).rows
+        waiting = self.waiting.rows()
         known = _earliest(self.known.read().union(_records_among(waiting)))
         return self.alerts.read().unionByName(_overdue(waiting, known))
 
 
 def _records_among(rows: DataFrame) -> DataFrame:
-    return rows.where("value").select("customer", F.col("msg_ts").alias("known_since"))
+    return rows.where("from_store").select("customer", F.col("msg_ts").alias("known_since"))
 
 
 def _earliest(known: DataFrame) -> DataFrame:
@@ -201,7 +213,7 @@ def _earliest(known: DataFrame) -> DataFrame:
 
 
 def _overdue(rows: DataFrame, known: DataFrame) -> DataFrame:
-    events = rows.where(~F.col("value")).select(*MESSAGE_ID, "customer", F.col("msg_ts").alias("deadline"))
+    events = rows.where(~F.col("from_store")).select(*MESSAGE_ID, "customer", F.col("msg_ts").alias("deadline"))
     unanswered = F.col("known_since").isNull() | (F.col("known_since") > F.col("deadline"))
     return lookup(events, known, "customer", how="left").where(unanswered).select(*events.columns)
 

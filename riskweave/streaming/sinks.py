@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from riskweave.functions.text import compact_json
 from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic
-from riskweave.storage.table import Load, Table
+from riskweave.storage.table import Load
 from riskweave.storage.workspace import scratch
 
 
@@ -24,20 +24,22 @@ class Sink(Protocol):
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the first rows of each batch, and keeps all of them in ``transcript`` if one is given.
+    """Prints the first rows of each batch, and keeps all of them in the folder ``transcript`` if one is given.
 
     Spark's own console sink gathers a whole batch in one process before it prints as few.
     """
 
     shown_rows: int = 20
-    transcript: Table | None = None
+    transcript: str | None = None
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self._print)
 
     def _print(self, batch: DataFrame, batch_id: int) -> None:
         if self.transcript:
-            self.transcript.append(batch)
+            kept = f"{self.transcript}/batch={batch_id}"
+            batch.write.parquet(kept)
+            batch = batch.sparkSession.read.schema(batch.schema).parquet(kept)
         print(f"Batch {batch_id}")
         batch.show(self.shown_rows, truncate=False)
 

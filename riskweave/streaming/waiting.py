@@ -1,0 +1,73 @@
+"""Holding rows back until nothing earlier can arrive any more.
+
+Ten days of messages are too many for Spark's state store, which looks at every held row in every batch to
+find the expired ones. Here they wait in a table by day, and a batch opens only the days that have come due.
+"""
+
+from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskweave.functions.dates import SECONDS_PER_DAY, utc_date
+from riskweave.storage.table import ByValue, Load, Table
+
+# The horizon moves in steps of this share of the lateness limit, so that most batches only add files.
+STEP_SHARE = 0.1
+
+_DAY = "due_day"
+_BEGINNING = int(datetime.min.replace(tzinfo=UTC).timestamp())
+
+
+class WaitingRoom:
+    """Rows whose ``msg_ts`` is not yet the lateness limit behind the newest message."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, lateness: timedelta):
+        self._table = Table(spark, path, f"{schema}, {_DAY} int", ByValue(_DAY))
+        self._lateness = int(lateness.total_seconds())
+
+    def has_loaded(self, load: Load) -> bool:
+        """Whether a batch was admitted before."""
+        return self._table.has_loaded(load)
+
+    def rows(self) -> DataFrame:
+        """Everything that is waiting."""
+        return self._table.read().drop(_DAY)
+
+    def is_overtaken(self) -> Column:
+        """Whether a row lies before the horizon, so that later rows may have been released already."""
+        return _is_before(self._horizon)
+
+    def admit(self, rows: DataFrame, clock: int | None, release: Callable[[DataFrame], None], load: Load) -> None:
+        """Take in stored rows, and hand all that have come due to ``release``.
+
+        ``clock`` is the time of the batch's newest message, in seconds since 1970. The room is saved last,
+        so after a crash the same rows are released again.
+        """
+        horizon = self._horizon_at(clock)
+        if horizon <= self._horizon:
+            # The horizon's day is opened at the next step, which sorts these rows into their own days.
+            self._table.append(rows.withColumn(_DAY, F.lit(self._horizon // SECONDS_PER_DAY)), load)
+            return
+        opened = [name for name in self._table.partitions if _day_of(name) <= horizon // SECONDS_PER_DAY]
+        candidates = self._table.read(opened).drop(_DAY).unionByName(rows)
+        release(candidates.where(_is_before(horizon)))
+        staying = candidates.where(~_is_before(horizon)).withColumn(_DAY, F.unix_date(utc_date("msg_ts")))
+        self._table.rewrite(opened, staying, load, horizon=horizon)
+
+    @property
+    def _horizon(self) -> int:
+        return self._table.notes.get("horizon", _BEGINNING)
+
+    def _horizon_at(self, clock: int | None) -> int:
+        step = max(1, int(self._lateness * STEP_SHARE))
+        return _BEGINNING if clock is None else (clock - self._lateness) // step * step
+
+
+def _is_before(seconds: int) -> Column:
+    return F.unix_seconds("msg_ts") < seconds
+
+
+def _day_of(partition: str) -> int:
+    return int(partition.removeprefix(f"{_DAY}="))

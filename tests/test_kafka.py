@@ -29,7 +29,13 @@ def test_a_topic_is_read_by_name_from_its_earliest_message(spark, method, reader
 
     topic = open_topic(ADDRESS, {"kafka.security.protocol": "SSL"})
     messages = getattr(topic, method)(SimpleNamespace(**{reader: SimpleNamespace(load=load)}))
-    assert asked == {"format": "kafka", "subscribe": "risk-events", "startingOffsets": "earliest", **CONNECTION}
+    assert asked == {
+        "format": "kafka",
+        "subscribe": "risk-events",
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "1000000",
+        **CONNECTION,
+    }
     assert messages.columns == ["partition_id", "msg_offset", "msg_ts", "msg_key", "msg_value"]
     assert rows_of(messages) == [(3, 7, datetime(2024, 1, 1), b"k", b"v")]
 
