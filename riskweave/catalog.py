@@ -4,7 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from riskweave.plans import archive, cohorts, decoding, matching, models, progress, quality, quarantine, store, upkeep
+from riskweave.plans import (
+    archive,
+    arrival,
+    cohorts,
+    decoding,
+    matching,
+    models,
+    progress,
+    quality,
+    quarantine,
+    store,
+    upkeep,
+)
 from riskweave.streaming import boards, drills, feeds, ingest, joins, sequences, windows
 from riskweave.streaming.job import StreamJob
 
@@ -36,10 +48,12 @@ REPORTS = _by_name(
     quality.entry_list_mismatches,
     quality.incomplete_customers,
     quality.conflicting_birth_years,
-    quality.topic_offset_audit,
-    quality.lateness_limit_losses,
-    quality.arrival_delay_profile,
     quality.heavy_customers,
+    arrival.topic_offset_audit,
+    arrival.lateness_limit_losses,
+    arrival.arrival_delay_profile,
+    arrival.resend_gap_profile,
+    arrival.join_state_growth,
     cohorts.score_percentiles_by_age,
     cohorts.approx_score_quantiles,
     cohorts.score_histogram_by_decade,
@@ -72,8 +86,10 @@ BATCH_JOBS = _by_name(
     upkeep.daily_score_restatement,
     upkeep.approx_active_customers,
     upkeep.removed_customer_purge,
+    feeds.run_all_feeds,
     drills.risk_result_restart,
     drills.risk_result_crash_delivery,
+    drills.risk_result_delivery_audit,
     drills.stream_late_drop_report,
 )
 
@@ -100,3 +116,6 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
         boards.RiskGraph,
     )
 }
+
+# All of the above as functions of (spark, data_dir). A streaming job is run over the recording to its end.
+QUERIES: dict[str, Query] = REPORTS | BATCH_JOBS | {name: job.replay for name, job in STREAM_JOBS.items()}

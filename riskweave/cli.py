@@ -4,21 +4,26 @@ import argparse
 import inspect
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
+from riskweave.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS, Query
 from riskweave.plans.decoding import register_risk_view, register_store_views
+from riskweave.plans.delivery import delivery_balance
 from riskweave.session import build_session
-from riskweave.sources.recording import Recording, read_export
-from riskweave.sources.topics import open_topic
+from riskweave.sources.recording import Recording
+from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic, open_topic
 from riskweave.storage.table import Table
 from riskweave.storage.workspace import scratch
 from riskweave.streaming.feeds import CORE_FEEDS
-from riskweave.streaming.job import DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
+from riskweave.streaming.job import DEFAULT_EVENT_SHARES, DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
+from riskweave.streaming.recorder import recorders
 from riskweave.streaming.sinks import open_sink
 
+_ADDRESS = "kafka://host:port/topic or a folder"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
@@ -27,21 +32,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    address = "kafka://host:port/topic or a folder"
     pairs = {"type": _pair, "action": "append", "default": []}
-
-    job_options = argparse.ArgumentParser(add_help=False)
-    job_options.add_argument("--risk", help=f"the risk topic: {address}")
-    job_options.add_argument("--store", help=f"the store's change topic: {address}")
-    job_options.add_argument("--export", help="the Parquet table of exported customers")
-    job_options.add_argument("--folder", required=True, help="where each job keeps its progress and tables")
-    job_options.add_argument("--sink", metavar="JOB=ADDRESS", help=f"where a job delivers: {address}", **pairs)
-    job_options.add_argument("--kafka-option", metavar="NAME=VALUE", help="passed to the connector", **pairs)
-    job_options.add_argument("--files-per-batch", type=int, help="the rate limit for topics in folders")
-    job_options.add_argument("--lateness-hours", type=_hours, default=DEFAULT_LATENESS, help="default: 240")
-    recorded = argparse.ArgumentParser(add_help=False)
+    kafka, topics, job, running, recorded, query, shown = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    kafka.add_argument("--kafka-option", metavar="NAME=VALUE", help="passed to the connector", **pairs)
+    topics.add_argument("--risk", help=f"the risk topic: {_ADDRESS}")
+    topics.add_argument("--store", help=f"the store's change topic: {_ADDRESS}")
+    topics.add_argument("--files-per-batch", type=int, help="the rate limit for topics in folders")
+    job.add_argument("--export", help="the Parquet table of exported customers")
+    job.add_argument("--folder", required=True, help="where each job keeps its progress and tables")
+    job.add_argument("--sink", metavar="JOB=ADDRESS", help=f"where a job delivers: console[:rows], {_ADDRESS}", **pairs)
+    job.add_argument("--lateness-hours", type=_hours, default=DEFAULT_LATENESS, help="default: 240")
+    job.add_argument("--event-shares", type=int, default=DEFAULT_EVENT_SHARES, help="how far a join splits any account")
+    running.add_argument("--interval-seconds", type=int, default=0, help="the least time between batches")
+    running.add_argument("--until-drained", action="store_true", help="end when the input is used up")
     recorded.add_argument("--data-dir", required=True, help="the folder of recorded tables")
-    shown = argparse.ArgumentParser(add_help=False)
+    query.add_argument("--set", metavar="NAME=VALUE", help="a parameter: an ISO date or time, hours, a number", **pairs)
     shown.add_argument("--save-to", help="write the result to this new Parquet folder, not to the console")
 
     parser = argparse.ArgumentParser(prog="riskweave", description=__doc__)
@@ -53,16 +58,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(_list)
-    stream = add(_stream, job_options)
+    stream = add(_stream, topics, kafka, job, running)
     stream.add_argument("jobs", nargs="*", type=_job_kind, help="job names; by default the three core feeds")
-    stream.add_argument("--interval-seconds", type=int, default=0, help="the least time between batches")
-    stream.add_argument("--until-drained", action="store_true", help="end when the input is used up")
-    add(_result, job_options, shown).add_argument("job", type=_job_kind)
-    add(_report, recorded, shown).add_argument("name", choices=REPORTS, metavar="name")
+    add(_result, topics, kafka, job, shown).add_argument("job", type=_job_kind)
+    add(_record, topics, kafka, recorded, running)
+    add(_report, recorded, query, shown).add_argument("name", choices=REPORTS, metavar="name")
     add(_sql, recorded, shown).add_argument("statement")
-    batch = add(_batch, recorded, shown)
+    batch = add(_batch, recorded, query, shown)
     batch.add_argument("name", choices=BATCH_JOBS, metavar="name")
     batch.add_argument("--folder", required=True, help="where the job keeps its tables")
+    add(_audit, recorded, kafka, shown).add_argument("results", help=f"the result feed's sink: {_ADDRESS}")
     add(_table, shown).add_argument("path")
     add(_superseded).add_argument("path")
     return parser
@@ -85,6 +90,16 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _parameters(query: Query, options: argparse.Namespace) -> dict[str, Any]:
+    """The values given with ``--set``, each read as the type of the parameter's default."""
+    readers = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: _hours}
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    known = {name: readers[type(default)] for name, default in defaults.items() if type(default) in readers}
+    if unknown := dict(options.set).keys() - known.keys():
+        raise SystemExit(f"{options.name} has no parameter {min(unknown)!r}; it has: {', '.join(known) or 'none'}")
+    return {name: known[name](text) for name, text in options.set}
+
+
 def _list(_options: argparse.Namespace) -> None:
     """Say what can be run."""
     for command, runnables in {"stream": STREAM_JOBS, "report": REPORTS, "batch": BATCH_JOBS}.items():
@@ -96,8 +111,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Run streaming jobs side by side until stopped."""
     kinds = options.jobs or list(CORE_FEEDS)
     with _session(*(kind.name for kind in kinds)) as spark:
-        interval = timedelta(seconds=options.interval_seconds)
-        run_together(_jobs(spark, kinds, options), options.until_drained, interval)
+        _run(_jobs(spark, kinds, options), options)
 
 
 def _result(options: argparse.Namespace) -> None:
@@ -107,10 +121,18 @@ def _result(options: argparse.Namespace) -> None:
         _present(job.result(), options)
 
 
+def _record(options: argparse.Namespace) -> None:
+    """Copy both topics into a recording, for the reports and batch jobs to read."""
+    with _session("record") as spark:
+        _run(recorders(_inputs(options), Recording(spark, options.data_dir)), options)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Compute a report from a recording."""
+    report = REPORTS[options.name]
+    parameters = _parameters(report, options)
     with _session(options.name) as spark:
-        _present(REPORTS[options.name](spark, options.data_dir), options)
+        _present(report(spark, options.data_dir, **parameters), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -124,8 +146,23 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _batch(options: argparse.Namespace) -> None:
     """Run a job that keeps tables, from a recording."""
+    job = BATCH_JOBS[options.name]
+    parameters = _parameters(job, options)
     with _session(options.name) as spark:
-        _present(BATCH_JOBS[options.name](spark, options.data_dir, options.folder), options)
+        _present(job(spark, options.data_dir, options.folder, **parameters), options)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    """List the customers whose published results differ from what a recording calls for."""
+    with _session("audit") as spark:
+        if options.results.startswith(KAFKA_SCHEME):
+            messages = KafkaTopic.at(options.results, dict(options.kafka_option)).backlog(spark)
+            published = messages.withColumnsRenamed({"msg_key": "key", "msg_value": "value"})
+        else:
+            published = spark.read.parquet(options.results)
+        recording = Recording(spark, options.data_dir)
+        balance = delivery_balance(published, recording.risk, recording.store)
+        _present(balance.where("missing > 0 OR surplus > 0"), options)
 
 
 def _table(options: argparse.Namespace) -> None:
@@ -148,20 +185,26 @@ def _session(*work: str) -> Iterator[SparkSession]:
         yield spark
 
 
+def _inputs(options: argparse.Namespace, **more: Any) -> Inputs:
+    risk, store = (
+        address and open_topic(address, dict(options.kafka_option), options.files_per_batch)
+        for address in (options.risk, options.store)
+    )
+    return Inputs(risk, store, **more)
+
+
 def _jobs(spark: SparkSession, kinds: Sequence[type[StreamJob]], options: argparse.Namespace) -> list[StreamJob]:
-    kafka_options = dict(options.kafka_option)
-    sinks = {name: {"sink": open_sink(address, kafka_options)} for name, address in options.sink}
+    sinks = {name: {"sink": open_sink(address, dict(options.kafka_option))} for name, address in options.sink}
     if misplaced := sinks.keys() - {kind.name for kind in kinds if issubclass(kind, AppendJob)}:
         raise SystemExit(f"--sink names no chosen job that appends to a sink: {', '.join(sorted(misplaced))}")
-    inputs = Inputs(
-        risk=options.risk and open_topic(options.risk, kafka_options, options.files_per_batch),
-        store=options.store and open_topic(options.store, kafka_options, options.files_per_batch),
-        export=options.export and read_export(spark, options.export),
-        lateness=options.lateness_hours,
-    )
+    inputs = _inputs(options, export=options.export, lateness=options.lateness_hours, event_shares=options.event_shares)
     return [kind(spark, inputs, f"{options.folder}/{kind.name}", **sinks.get(kind.name, {})) for kind in kinds]
 
 
+def _run(jobs: Sequence[StreamJob], options: argparse.Namespace) -> None:
+    run_together(jobs, options.until_drained, timedelta(seconds=options.interval_seconds))
+
+
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save_to:
         result.write.parquet(options.save_to)

@@ -24,9 +24,7 @@ def register_store_views(store: DataFrame) -> None:
 def customer_risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events with their date, selected by SQL from the registered view."""
     register_risk_view(Recording(spark, data_dir).risk)
-    return spark.sql(
-        "SELECT e.partition_id, e.msg_offset, e.customer, e.score, e.riskDate FROM CustomerRisk AS e"
-    )
+    return spark.sql("SELECT e.partition_id, e.msg_offset, e.customer, e.score, e.riskDate FROM CustomerRisk AS e")
 
 
 def sorted_set_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +41,11 @@ def sorted_set_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_scores(risk: DataFrame) -> DataFrame:
+    """Customer and score of every risk message; both are null where the payload is broken."""
+    return decode.events(risk, "customer", "score").select("customer", "score")
+
+
 def envelopes(store: DataFrame) -> DataFrame:
     """Each change with its flags and all its entries, still encoded."""
     return decode.changes(store).select(*MESSAGE_ID, *STORE_CHANGE)
@@ -89,6 +92,12 @@ def customer_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_birth_years(Recording(spark, data_dir).store)
 
 
+def complete_birth_years(store: DataFrame) -> DataFrame:
+    """Email and birth year, as four-digit text, of every record that has all its fields."""
+    complete = decode.records(store).dropna(subset=list(CUSTOMER))
+    return complete.select("email", F.format_string("%04d", F.year("birthDay")).alias("birthYear"))
+
+
 def every_entry_customers(store: DataFrame) -> DataFrame:
     """The customer in each entry of each change, with the entry's position from 0."""
     entries = decode.keyed_changes(store).select(

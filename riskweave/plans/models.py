@@ -1,7 +1,7 @@
 """Models of the scores. Each reduces the readings to one row per customer and learns by aggregating those."""
 
 import calendar
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +93,9 @@ def forecasts(risk: DataFrame, month: date, min_readings: int = 5) -> DataFrame:
     return outlook.select("customer", "history_readings", "predicted", F.col("target_mean").alias("actual"))
 
 
-def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's forecast for March 2024."""
-    return forecasts(Recording(spark, data_dir).risk, DEFAULT_TARGET_MONTH)
+def score_forecast(spark: SparkSession, data_dir: str, month: date = DEFAULT_TARGET_MONTH) -> DataFrame:
+    """Each customer's forecast for a month."""
+    return forecasts(Recording(spark, data_dir).risk, month)
 
 
 def decline_risks(risk: DataFrame, month: date, drop: float = 2.0, min_readings: int = 3) -> DataFrame:
@@ -112,10 +112,11 @@ def decline_risks(risk: DataFrame, month: date, drop: float = 2.0, min_readings:
     return outlook.select("customer", "previous_mean", probability.alias("probability"), declined.alias("declined"))
 
 
-def decline_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whose score will drop markedly in March 2024, so that carers can act early."""
-    risks = decline_risks(Recording(spark, data_dir).risk, DEFAULT_TARGET_MONTH)
-    return risks.withColumnRenamed("previous_mean", "february_mean")
+def decline_prediction(spark: SparkSession, data_dir: str, month: date = DEFAULT_TARGET_MONTH) -> DataFrame:
+    """Whose score will drop markedly in a month, so that carers can act early."""
+    month_before = month.replace(day=1) - timedelta(days=1)
+    risks = decline_risks(Recording(spark, data_dir).risk, month)
+    return risks.withColumnRenamed("previous_mean", f"{month_before:%B}_mean".lower())
 
 
 def care_segments(risk: DataFrame, segments: int = 4, min_readings: int = 5) -> DataFrame:

@@ -1,24 +1,18 @@
-"""Audits of the two feeds: what is broken, missing, late or out of proportion."""
+"""Audits of what the two feeds say: what is broken, incomplete, contradictory or out of proportion."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.dates import utc_date
 from riskweave.functions.ordering import last_in_log
 from riskweave.functions.text import from_base64, is_json_object
 from riskweave.operators import decode
 from riskweave.operators.customers import dated_years
 from riskweave.operators.skew import lookup
-from riskweave.operators.timeline import Timeline
-from riskweave.schemas import CUSTOMER, LOG_ORDER, MESSAGE_ID, RISK_EVENT, STORE_CHANGE, Fields
+from riskweave.schemas import CUSTOMER, MESSAGE_ID, RISK_EVENT, STORE_CHANGE, Fields
 from riskweave.sources.recording import Recording
 from riskweave.storage.workspace import stage
 
 HEAVY_SHARE = 0.002
-LATENESS_LIMITS = tuple(timedelta(minutes=minutes) for minutes in (0, 1, 10, 60, 360, 1_440, 4_320, 14_400))
 
 # How Spark names the types of JSON values. Every other name is some kind of number.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
@@ -138,73 +132,6 @@ def conflicting_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return birth_year_conflicts(recording.risk, recording.store)
 
 
-def offset_audit(risk: DataFrame, store: DataFrame) -> DataFrame:
-    """Per topic partition: the offsets that are missing, and how far times fall behind earlier messages."""
-    skipped = F.zeroifnull(F.col("msg_offset") - F.col("previous_offset") - 1)
-    by_partition = _in_arrival_order(risk, store).groupBy("source", "partition_id")
-    return by_partition.agg(
-        F.count("*").alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.sum(skipped).alias("missing_offsets"),
-        F.count_if(skipped > 0).alias("gaps"),
-        F.count_if(F.col("micros_behind") > 0).alias("behind"),
-        F.expr("max(micros_behind) div 1000").alias("max_behind_ms"),
-    )
-
-
-def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the topics are complete, and how long jobs must wait for late messages."""
-    recording = Recording(spark, data_dir)
-    return offset_audit(recording.risk, recording.store)
-
-
-def losses_by_limit(risk: DataFrame, store: DataFrame, limits: Sequence[timedelta] = LATENESS_LIMITS) -> DataFrame:
-    """Per topic and limit, the messages that lag further than that behind an earlier one of their partition."""
-    seconds = [int(limit.total_seconds()) for limit in limits]
-    late_counts = F.array(*(F.count_if(F.col("micros_behind") > limit * 1_000_000) for limit in seconds))
-    return (
-        _in_arrival_order(risk, store)
-        .groupBy("source")
-        .agg(F.count("*").alias("messages"), F.map_from_arrays(F.lit(seconds), late_counts).alias("late"))
-        .select("source", F.explode("late").alias("limit_seconds", "late_messages"), "messages")
-        .withColumn("late_share", F.col("late_messages") / F.col("messages"))
-    )
-
-
-def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each lateness limit up to ten days would cost a live job, to choose one by."""
-    recording = Recording(spark, data_dir)
-    return losses_by_limit(recording.risk, recording.store)
-
-
-def _in_arrival_order(risk: DataFrame, store: DataFrame) -> DataFrame:
-    """Each message with the ``previous_offset`` of its partition and its ``micros_behind`` the newest before."""
-    positions = decode.both_topics(risk, store).select("source", *LOG_ORDER)
-    timeline = Timeline.of(positions, ["source", "partition_id"], ["msg_offset"])
-    seen = timeline.with_max_before(previous_offset=F.col("msg_offset"), newest_ts=F.col("msg_ts")).rows
-    return seen.withColumn("micros_behind", F.greatest(F.unix_micros("newest_ts") - F.unix_micros("msg_ts"), F.lit(0)))
-
-
-def sending_delays(risk: DataFrame) -> DataFrame:
-    """Per day of sending, the events by days since measuring and the share with that delay or less."""
-    sent_date = utc_date("msg_ts")
-    counts = (
-        decode.events(risk, "riskDate")
-        .where(F.col("riskDate").isNotNull())
-        .groupBy(sent_date.alias("sent_date"), F.datediff(sent_date, "riskDate").alias("delay_days"))
-        .agg(F.count("*").alias("events"))
-    )
-    day = Window.partitionBy("sent_date")
-    share = F.sum("events").over(day.orderBy("delay_days")) / F.sum("events").over(day)
-    return counts.withColumn("cumulative_share", share)
-
-
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long it takes until a day's figures are complete."""
-    return sending_delays(Recording(spark, data_dir).risk)
-
-
 def dominant_senders(risk: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The customers with at least ``share`` of all events that name one. The counts are exact."""
     counts = stage(

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.schemas import ARCHIVE_LINE, EXPORT_ROW, LINE_ID, MESSAGE_ID
+from riskweave.schemas import ARCHIVE_LINE, EXPORT_ROW, LINE_ID, LOG_ORDER, MESSAGE_ID
 from riskweave.sources.small_files import dealt_out
 from riskweave.sources.text_files import read_numbered_lines
 from riskweave.sources.topics import FolderTopic
@@ -43,10 +43,20 @@ class Recording:
         """The messages of the store topic."""
         return self._messages(self.store_topic)
 
+    @property
+    def positions(self) -> list[DataFrame]:
+        """Time, partition and offset of the risk and of the store messages, for work that parses no payload."""
+        return [topic.backlog(self.spark).select(*LOG_ORDER) for topic in (self.risk_topic, self.store_topic)]
+
+    @property
+    def export_path(self) -> str:
+        """Where the export lies."""
+        return self._path("customer_export")
+
     @property
     def export(self) -> DataFrame:
         """The customers exported before the topics began."""
-        return read_export(self.spark, self._path("customer_export"))
+        return read_export(self.spark, self.export_path)
 
     @property
     def archive(self) -> DataFrame:

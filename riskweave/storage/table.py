@@ -158,7 +158,10 @@ class Table:
             same_key = [stored[name].eqNullSafe(new[name]) for name in key]
             return stored.join(new, same_key, "left_anti").unionByName(new)
 
-        self._update(changes, overlay, None)
+        if self.partitions:
+            self._update(changes, overlay, None)
+        else:
+            self.append(changes)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None, **notes: Any) -> None:
         """Drop the named partitions, add ``rows`` and save ``notes``, in one step."""

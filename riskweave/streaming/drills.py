@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.operators import decode
 from riskweave.operators.skew import lookup
+from riskweave.plans.delivery import delivery_balance
 from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.sources.topics import FolderTopic
@@ -107,6 +108,14 @@ def risk_result_crash_delivery(
     return spark.read.schema(_RESULT_WITH_RUN).parquet(results)
 
 
+def risk_result_delivery_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
+    """Crash and resume the result feed, and report per customer how many messages were lost or repeated."""
+    recording = Recording(spark, data_dir)
+    return delivery_balance(risk_result_crash_delivery(spark, data_dir, output, cut), recording.risk, recording.store)
+
+
 def stream_late_drop_report(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +130,8 @@ def stream_late_drop_report(
     does no harm, so more deliveries come closer to a live job and drop more.
     """
     recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output, lateness)
-    arrivals = _in_deliveries(decode.both_topics(recording.risk, recording.store), deliveries)
+    messages = decode.both_topics(recording.risk_topic.backlog(spark), recording.store_topic.backlog(spark))
+    arrivals = _in_deliveries(messages, deliveries)
     is_risk = F.col("source") == "risk_topic"
     watermarks = [F.lit(None).cast("timestamp")]
     for delivery in range(deliveries):

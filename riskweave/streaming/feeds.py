@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import decode, encode
 from riskweave.operators.customers import recorded_years
-from riskweave.schemas import CUSTOMER, MESSAGE_ID
+from riskweave.plans.decoding import complete_birth_years, event_scores
+from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.storage.workspace import new_folder
 from riskweave.streaming.job import AppendJob, Inputs, run_together
@@ -42,7 +43,7 @@ class ScoreFeed(ConsoleFeed):
     name = "risk_score_feed"
 
     def build(self) -> DataFrame:
-        return decode.events(self.risk, "customer", "score").select("customer", "score")
+        return event_scores(self.risk)
 
 
 def risk_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,7 @@ class BirthYearFeed(ConsoleFeed):
     name = "birth_year_feed"
 
     def build(self) -> DataFrame:
-        complete = decode.records(self.store).dropna(subset=list(CUSTOMER))
-        return complete.select("email", F.format_string("%04d", F.year("birthDay")).alias("birthYear"))
+        return complete_birth_years(self.store)
 
 
 def birth_year_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,9 @@ def risk_result_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 CORE_FEEDS = {ScoreFeed: "customer", BirthYearFeed: "email", ResultFeed: "key"}
 
 
-def run_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the three feeds side by side, each into its own folder, and count what each delivered."""
-    inputs, folder = Inputs.of(Recording(spark, data_dir)), new_folder(spark, "feeds")
+    inputs, folder = Inputs.of(Recording(spark, data_dir)), output or new_folder(spark, "feeds")
     feeds = [
         feed(spark, inputs, f"{folder}/{feed.name}", FolderSink(f"{folder}/{feed.name}/output")) for feed in CORE_FEEDS
     ]

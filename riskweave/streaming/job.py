@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskweave.functions.dates import duration_text
 from riskweave.session import default_settings
-from riskweave.sources.recording import Recording
+from riskweave.sources.recording import Recording, read_export
 from riskweave.sources.topics import Topic
 from riskweave.storage.files import Files
 from riskweave.storage.table import Load
@@ -21,6 +21,7 @@ from riskweave.storage.workspace import new_folder
 from riskweave.streaming.sinks import BatchSink, FolderSink, Sink
 
 DEFAULT_LATENESS = timedelta(days=10)
+DEFAULT_EVENT_SHARES = 4
 
 # These settings apply where the session says nothing else.
 _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -44,17 +45,22 @@ _MOUNTED_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """What jobs read. ``lateness`` is how far a message's time may lag behind messages that came before it."""
+    """The topics and the path of the export that jobs read, and what they must expect of them.
+
+    ``lateness`` is how far a message's time may lag behind messages that came before it. The joins split the
+    events of every customer into ``event_shares``, in case an account grows busy only after their first start.
+    """
 
     risk: Topic | None = None
     store: Topic | None = None
-    export: DataFrame | None = None
+    export: str | None = None
     lateness: timedelta = DEFAULT_LATENESS
+    event_shares: int = DEFAULT_EVENT_SHARES
 
     @classmethod
     def of(cls, recording: Recording) -> Self:
         """The topics and the export of a recording."""
-        return cls(recording.risk_topic, recording.store_topic, recording.export)
+        return cls(recording.risk_topic, recording.store_topic, recording.export_path)
 
     def needed(self, name: Literal["risk", "store", "export"]) -> Any:
         """An input that the job at hand cannot do without."""
@@ -138,7 +144,7 @@ class StreamJob(ABC):
     @property
     def export(self) -> DataFrame:
         """The customer export."""
-        return self.inputs.needed("export")
+        return read_export(self.spark, self.inputs.needed("export"))
 
     def on_time(self, rows: DataFrame, time: str = "msg_ts") -> DataFrame:
         """Declare the lateness limit. Spark drops what lies on the watermark, hence the extra second."""

@@ -16,8 +16,6 @@ from riskweave.storage.workspace import stage
 from riskweave.streaming.job import AppendJob, StreamJob
 
 KEY = ("customer",)
-# Every customer's events are split this far, in case an account grows busy after the first start.
-BASE_EVENT_SHARES = 4
 
 
 class JoinJob(AppendJob):
@@ -37,7 +35,7 @@ class JoinJob(AppendJob):
         if not files.exists(path):
             events = decode.customer_events(probe(self.inputs.risk.backlog(self.spark)))
             records = recorded_years(probe(self.inputs.store.backlog(self.spark)))
-            measured = [Spread.measure(events, KEY, BASE_EVENT_SHARES), Spread.measure(records, KEY)]
+            measured = [Spread.measure(events, KEY, self.inputs.event_shares), Spread.measure(records, KEY)]
             files.create_json(path, [{"hot": list(side.hot.items()), "base": side.base} for side in measured])
         of_events, of_records = (Spread(KEY, dict(side["hot"]), side["base"]) for side in files.read_json(path))
         return of_events, of_records

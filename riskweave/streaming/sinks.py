@@ -1,5 +1,6 @@
 """Where streams deliver their rows."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -86,7 +87,9 @@ class BatchSink:
 
 
 def open_sink(address: str, kafka_options: Mapping[str, str] | None = None) -> Sink:
-    """The topic at a ``kafka://`` address, or the folder that any other address names."""
+    """The topic at a ``kafka://`` address, the ``console[:rows]``, or the folder that any other address names."""
+    if console := re.fullmatch(r"console(?::(\d+))?", address):
+        return ConsoleSink(int(console[1] or ConsoleSink.shown_rows))
     if address.startswith(KAFKA_SCHEME):
         return KafkaSink(KafkaTopic.at(address, kafka_options))
     return FolderSink(address)

@@ -15,9 +15,13 @@ from tests.made_up import MadeUpRecording, awkward_recording
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         # The tests are many and short, so the optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.session.timeZone": "UTC",
@@ -59,13 +63,25 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
 
+def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
+    patch.setattr(skew, "PROBE_FRACTION", 1.0)
+    patch.setattr(skew, "COPIES_PER_STEP", 3)
+    patch.setattr(timeline, "MIN_SEGMENT_ROWS", 3)
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch) -> None:
     """Sends small inputs down the paths that large ones take: no broadcasts, split keys, cut timelines."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "COPIES_PER_STEP", 3)
-    monkeypatch.setattr(timeline, "MIN_SEGMENT_ROWS", 3)
+    lower_size_limits(monkeypatch)
+
+
+@pytest.fixture(scope="class")
+def hard_settings() -> Iterator[dict[str, str]]:
+    """Like ``as_if_large`` for a class whose tests make their own sessions, and in an unusual time zone."""
+    with pytest.MonkeyPatch.context() as patch:
+        lower_size_limits(patch)
+        yield {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
 
 
 @pytest.fixture

@@ -2,37 +2,63 @@
 
 import pytest
 
-from riskweave.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
+from riskweave.catalog import QUERIES, STREAM_JOBS
 from riskweave.sql import statements
 from tests.compare import assert_same_rows, by_sql
 from tests.made_up import MadeUpRecording
+from tests.side_by_side import side_by_side
 
-BATCH_QUERIES = REPORTS | BATCH_JOBS
-QUERIES = BATCH_QUERIES | {name: job.replay for name, job in STREAM_JOBS.items()}
 EXACT = sorted(QUERIES.keys() & statements().keys())
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_recorded_data(spark, recorded_dir, name):
-    expected = by_sql(name, recorded_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, recorded_dir), expected)
+def results_for(request, data_dir, settings):
+    return side_by_side(request, lambda spark, name: QUERIES[name](spark, data_dir).toArrow(), settings)
 
 
-@pytest.mark.parametrize("name", [name for name in EXACT if name in BATCH_QUERIES])
-def test_on_awkward_data_with_split_keys_in_another_time_zone(spark, awkward_dir, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    expected = by_sql(name, awkward_dir)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+def test_every_statement_belongs_to_a_query():
+    assert EXACT == sorted(statements())
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, configure, tmp_path, name):
-    configure("spark.sql.shuffle.partitions", "1")
-    data_dir = MadeUpRecording().write(tmp_path)
-    result = QUERIES[name](spark, data_dir)
-    if name in EXACT:
-        assert_same_rows(result, by_sql(name, data_dir))
-    else:
-        assert result.isEmpty()
+class TestOnRecordedData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, recorded_dir):
+        return results_for(request, recorded_dir, {})
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_equals_sql(self, results, recorded_dir, name):
+        expected = by_sql(name, recorded_dir)
+        assert expected.num_rows
+        assert_same_rows(results[name].result(), expected)
+
+
+class TestOnAwkwardDataWithSplitKeysInAnotherTimeZone:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, awkward_dir, hard_settings):
+        return results_for(request, awkward_dir, hard_settings)
+
+    @pytest.mark.parametrize("name", [name for name in EXACT if name not in STREAM_JOBS])
+    def test_equals_sql(self, results, awkward_dir, name):
+        expected = by_sql(name, awkward_dir)
+        assert expected.num_rows
+        assert_same_rows(results[name].result(), expected)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def empty_dir(cls, tmp_path_factory):
+        return MadeUpRecording().write(tmp_path_factory.mktemp("empty"))
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, empty_dir):
+        return results_for(request, empty_dir, {"spark.sql.shuffle.partitions": "1"})
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_equals_sql_or_is_empty(self, results, empty_dir, name):
+        if name in EXACT:
+            assert_same_rows(results[name].result(), by_sql(name, empty_dir))
+        else:
+            assert not results[name].result().num_rows

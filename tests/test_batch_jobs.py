@@ -27,7 +27,13 @@ def small_recording() -> MadeUpRecording:
 
 @pytest.mark.parametrize(
     "name",
-    ["archive_file_ingest", "risk_history_merge", "risk_result_backfill", "daily_score_restatement", "customer_history"],
+    [
+        "archive_file_ingest",
+        "risk_history_merge",
+        "risk_result_backfill",
+        "daily_score_restatement",
+        "customer_history",
+    ],
 )
 def test_a_second_run_changes_nothing(spark, record, tmp_path, name):
     data_dir = record(small_recording()).folder

@@ -2,9 +2,10 @@
 
 import pytest
 
-from riskweave.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS
+from riskweave.catalog import BATCH_JOBS, QUERIES, REPORTS, STREAM_JOBS
 from riskweave.cli import main
-from tests.compare import rows_of
+from riskweave.sources.recording import Recording
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import MadeUpRecording, change, event, member
 
 
@@ -15,6 +16,10 @@ def recording(record, configure):
     return record(made_up.send("store", change(member("a", "0049-01-02"))))
 
 
+def topics_of(recording):
+    return ["--risk", recording.risk_topic.path, "--store", recording.store_topic.path]
+
+
 def test_list_describes_everything(capsys):
     main(["list"])
     listed = [line.split()[1].rstrip(":") for line in capsys.readouterr().out.splitlines()]
@@ -22,8 +27,7 @@ def test_list_describes_everything(capsys):
 
 
 def test_stream_runs_the_three_feeds_by_default(spark, recording, tmp_path, capsys):
-    options = ["--risk", recording.risk_topic.path, "--store", recording.store_topic.path, "--folder", str(tmp_path)]
-    options += ["--sink", f"risk_result_feed={tmp_path}/results"]
+    options = [*topics_of(recording), "--folder", str(tmp_path), "--sink", f"risk_result_feed={tmp_path}/results"]
     main(["stream", "--until-drained", *options])
     printed = capsys.readouterr().out
     assert "-1.4" in printed and "0049" in printed
@@ -45,6 +49,36 @@ def test_report_saves_its_result(spark, recording, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("customer", "birthYear")) == [("a", 49)]
 
 
+def test_a_report_takes_parameters(recording, capsys):
+    report = ["report", "decline_prediction", "--data-dir", recording.folder, "--set"]
+    main([*report, "month=2024-01-01"])
+    assert "december_mean" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="it has: month"):
+        main([*report, "year=2024"])
+
+
+def test_any_appending_job_can_be_watched_on_the_console(recording, tmp_path, capsys):
+    sink = "stream_join_distinct_years=console:5"
+    options = [*topics_of(recording), "--folder", str(tmp_path), "--sink", sink, "--event-shares", "2"]
+    main(["stream", "stream_join_distinct_years", "--until-drained", *options])
+    assert capsys.readouterr().out.count("-1.4") == 1
+
+
+def test_record_copies_each_message_once(spark, recording, tmp_path):
+    for _ in range(2):
+        main(["record", *topics_of(recording), "--data-dir", str(tmp_path), "--until-drained"])
+    copy = Recording(spark, str(tmp_path))
+    assert_same_rows(copy.risk, recording.risk)
+    assert_same_rows(copy.store, recording.store)
+    assert QUERIES["risk_result_feed"](spark, copy.folder).count() == 1
+
+
+def test_audit_lists_lost_and_unexpected_results(spark, recording, tmp_path):
+    spark.createDataFrame([("a", "{}"), ("b", "{}")], "key string, value string").write.parquet(f"{tmp_path}/results")
+    main(["audit", f"{tmp_path}/results", "--data-dir", recording.folder, "--save-to", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("a", 1, 1, 1, 1), ("b", 0, 1, 0, 1)]
+
+
 def test_sql_sees_both_topics(recording, capsys):
     statement = "SELECT score, birthDay FROM CustomerRisk JOIN CustomerRecords ON customer = email"
     main(["sql", statement, "--data-dir", recording.folder])

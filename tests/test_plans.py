@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.operators import decode
 from riskweave.operators.customers import current_years
 from riskweave.plans import decoding, matching
+from riskweave.sources import small_files
 from riskweave.sources.recording import Recording
 
 
@@ -49,3 +50,10 @@ def test_beyond_the_broadcast_limit_the_join_is_salted(spark, awkward_dir, confi
     plan = plan_of(matching.risk_by_birth_year(spark, awkward_dir))
     assert "Broadcast" not in plan
     assert re.search(r"hashpartitioning\(customer#\d+, _share", plan)
+
+
+def test_only_a_small_lone_file_is_dealt_out_before_parsing(spark, recorded_dir, plan_of, monkeypatch):
+    several_cores = spark.sparkContext.defaultParallelism > 1
+    assert ("Exchange" in plan_of(Recording(spark, recorded_dir).risk)) == several_cores
+    monkeypatch.setattr(small_files, "SMALL_BYTES_PER_CORE", 100)
+    assert "Exchange" not in plan_of(Recording(spark, recorded_dir).risk)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from riskweave.session import broadcast_limit
 from riskweave.sources.recording import Recording
+from riskweave.storage.batches import BatchFolder
 from riskweave.storage.table import ByValue, Load, Table
 from riskweave.storage.workspace import scratch, shared_folder, stage
 from tests.compare import rows_of
@@ -67,6 +69,17 @@ def test_a_writer_removes_only_outdated_versions_of_its_own(spark, tmp_path):
     assert versions == ["table_version=1", "table_version=3", "table_version=4"]
 
 
+def test_a_batch_appears_once_and_only_when_it_is_whole(spark, tmp_path):
+    folder, rows = BatchFolder(spark, f"{tmp_path}/out", SCHEMA), spark.createDataFrame([(NEW, 1)], SCHEMA)
+    assert folder.read().isEmpty()
+    with pytest.raises(SparkRuntimeException):
+        folder.append(rows.withColumn("total", F.raise_error("disk full")), 0)
+    assert folder.read().isEmpty()
+    for batch_id, total in ((0, 1), (0, 2), (1, 3)):
+        folder.append(rows.withColumn("total", F.lit(total)), batch_id)
+    assert rows_of(folder.read()) == [(NEW, 1), (NEW, 3)]
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scratch_ends(spark):
     with scratch(spark):
         staged = stage(spark.range(5), most=F.max("id"))
@@ -81,6 +94,12 @@ def test_broadcast_check_counts_uncompressed_bytes(spark):
     assert not stage(spark.range(20).select(F.repeat(F.lit("a"), 1_000_000).alias("text"))).fits_broadcast
 
 
+@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("100", 100), ("100b", 100), ("2k", 2048), ("1GB", 2**30)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, configure, setting, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", setting)
+    assert broadcast_limit(spark) == limit
+
+
 def test_a_cluster_must_name_its_shared_folder():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

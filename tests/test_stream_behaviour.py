@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskweave.sources.recording import Recording
-from riskweave.streaming import drills, joins
+from riskweave.streaming import drills
 from riskweave.streaming.feeds import BirthYearFeed, ResultFeed, ScoreFeed
 from riskweave.streaming.job import Inputs, run_together
 from riskweave.streaming.joins import TimeBoundedJoin
-from riskweave.streaming.sequences import DeclineAlerts, UnmatchedTimeouts
+from riskweave.streaming.sequences import DeclineAlerts, SmoothedScores, UnmatchedTimeouts
 from riskweave.streaming.sinks import BatchSink
 from riskweave.streaming.windows import SilentCustomers, Sittings
 from tests.compare import assert_same_rows, by_sql, rows_of
@@ -115,7 +115,7 @@ def test_the_bounded_join_keeps_its_limits_for_ten_days_and_then_forgets(live):
     assert job.result().count() == 2
     assert_same_rows(job.result(), by_sql(job.name, str(live.data_dir)))
     forgotten = sum(batch.stateOperators[0].numRowsRemoved for batch in live.progress)
-    assert forgotten == 1 + len(saved) * joins.BASE_EVENT_SHARES
+    assert forgotten == 1 + len(saved) * job.inputs.event_shares
 
 
 def test_a_reading_ten_days_late_merges_two_sittings(live):
@@ -139,6 +139,29 @@ def test_a_run_of_falls_is_carried_from_batch_to_batch(live):
     assert rows_of(job.alerts.read().select("from_score", "score")) == [(9.0, 6.0)]
 
 
+def test_a_reading_beyond_the_lateness_limit_is_set_aside(live):
+    live.run(SmoothedScores, ("risk", event(score=10)), *clock_at(12 * DAY))
+    job = live.run(SmoothedScores, ("risk", event(score=99), 2 * DAY - INSTANT), ("risk", event(score=0), 2 * DAY))
+    assert rows_of(job.too_late.read().select("score")) == [(99.0,)]
+    assert rows_of(job.result().select("readings", "smoothed_score")) == [(2, pytest.approx(8.0))]
+
+
+def test_waiting_days_are_left_alone_until_they_come_due(live):
+    first = live.run(SmoothedScores, *(("risk", event(), day * DAY) for day in (11, 15, 20)))
+    before = set(first.waiting.rows().inputFiles())
+    job = live.run(SmoothedScores, *clock_at(23 * DAY))
+    assert rows_of(job.levels.read().select("readings")) == [(1,)]
+    assert job.waiting.rows().count() == 2
+    assert set(job.waiting.rows().inputFiles()) < before
+
+
+def test_no_alert_is_raised_while_the_store_topic_lags(live):
+    job = live.run(UnmatchedTimeouts, ("risk", event("a")), ("risk", event("b"), 50 * DAY), ("store", None))
+    assert job.alerts.read().isEmpty()
+    job = live.run(UnmatchedTimeouts, ("store", change(member("a")), HOUR), ("store", None, 70 * DAY))
+    assert rows_of(job.alerts.read().select("customer")) == [("b",)]
+
+
 def test_a_late_record_from_the_deadline_itself_prevents_the_alert(live):
     live.run(UnmatchedTimeouts, ("risk", event("in time")), ("risk", event("too late")), *clock_at(11 * DAY))
     records = [("store", change(member("in time")), DAY), ("store", change(member("too late")), DAY + INSTANT)]

@@ -10,6 +10,7 @@ from riskweave.streaming.feeds import ConsoleFeed
 from riskweave.streaming.job import Inputs
 from riskweave.streaming.sinks import FolderSink
 from tests.compare import assert_same_rows, by_sql
+from tests.side_by_side import side_by_side
 
 DELIVERIES = 3
 
@@ -22,26 +23,34 @@ def forget_last_commit(checkpoint: str) -> None:
     (commits / f".{last}.crc").unlink()
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_late_deliveries_restarts_and_a_batch_done_twice(spark, awkward, as_if_large, configure, tmp_path, name):
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    configure("spark.sql.shuffle.partitions", "4")
-    # Without batches that only move the watermark, the batch done twice is sure to have input and output.
-    configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    kind, data_dir = STREAM_JOBS[name], tmp_path / "data"
-    sink = [FolderSink(str(tmp_path / "sink"))] if issubclass(kind, ConsoleFeed) else []
-
-    def run():
-        job = kind(spark, Inputs.of(Recording(spark, str(data_dir))), str(tmp_path / "job"), *sink)
-        job.drain()
-        return job
-
+def run_in_deliveries(spark, kind, made_up, folder: Path):
+    """Start the job anew for each delivery, let it crash after the second, and return its final result."""
+    sink = [FolderSink(str(folder / "sink"))] if issubclass(kind, ConsoleFeed) else []
     for delivery in range(DELIVERIES):
-        awkward.write(data_dir, delivery, of=DELIVERIES)
-        job = run()
+        data_dir = made_up.write(folder / "data", delivery, of=DELIVERIES)
+        job = kind(spark, Inputs.of(Recording(spark, data_dir)), str(folder / "job"), *sink)
+        job.drain()
         if delivery == 1:
             forget_last_commit(job.checkpoint())
-
-    expected = by_sql(name, str(data_dir))
-    assert expected.num_rows
-    assert_same_rows(job.result(), expected)
+    return job.result().toArrow()
+
+
+class TestLateDeliveriesRestartsAndABatchDoneTwice:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, awkward, hard_settings, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("restarts")
+        settings = hard_settings | {
+            "spark.sql.shuffle.partitions": "4",
+            # Without batches that only move the watermark, the batch done twice is sure to have input and output.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        return side_by_side(
+            request, lambda spark, name: run_in_deliveries(spark, STREAM_JOBS[name], awkward, folder / name), settings
+        )
+
+    @pytest.mark.parametrize("name", STREAM_JOBS)
+    def test_equals_sql(self, results, awkward_dir, name):
+        expected = by_sql(name, awkward_dir)
+        assert expected.num_rows
+        assert_same_rows(results[name].result(), expected)
