@@ -18,7 +18,7 @@ from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic, open_topic
 from riskweave.storage.table import Table
 from riskweave.storage.workspace import scratch
 from riskweave.streaming.feeds import CORE_FEEDS
-from riskweave.streaming.job import DEFAULT_EVENT_SHARES, DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
+from riskweave.streaming.job import DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
 from riskweave.streaming.recorder import recorders
 from riskweave.streaming.sinks import open_sink
 
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--folder", required=True, help="where each job keeps its progress and tables")
     job.add_argument("--sink", metavar="JOB=ADDRESS", help=f"where a job delivers: console[:rows], {_ADDRESS}", **pairs)
     job.add_argument("--lateness-hours", type=_hours, default=DEFAULT_LATENESS, help="default: 240")
-    job.add_argument("--event-shares", type=int, default=DEFAULT_EVENT_SHARES, help="how far a join splits any account")
+    job.add_argument("--event-shares", type=int, default=1, help="how far a join divides any account's state")
     running.add_argument("--interval-seconds", type=int, default=0, help="the least time between batches")
     running.add_argument("--until-drained", action="store_true", help="end when the input is used up")
     recorded.add_argument("--data-dir", required=True, help="the folder of recorded tables")

@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR = timedelta(hours=1)
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
@@ -13,6 +15,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def hour_end(timestamp: Column | str) -> Column:
+    """The next full hour in UTC after a timestamp."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR) + 1) * SECONDS_PER_HOUR)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")
@@ -30,5 +37,5 @@ def duration_text(duration: timedelta) -> str:
 
 def elapsed(duration: timedelta) -> Column:
     """An interval that moves a timestamp by exactly this much time."""
-    hours, seconds = divmod(int(duration.total_seconds()), 3600)
+    hours, seconds = divmod(int(duration.total_seconds()), SECONDS_PER_HOUR)
     return F.make_interval(hours=F.lit(hours), secs=F.lit(seconds))

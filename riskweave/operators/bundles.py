@@ -1,0 +1,49 @@
+"""Packing the rows that share a key into one row of arrays, before a shuffle.
+
+A stream cannot be aggregated ahead of a join without waiting for its watermark. This is the map-side half
+of such an aggregation: it merges what happens to lie in the same task and keeps no state.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+# How much of its input a task holds at a time.
+BUFFER_BYTES = 32 * 1024 * 1024
+
+
+def bundled(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``key`` columns, with arrays of the other columns. A key may still have several bundles.
+
+    Which rows end up together can differ when a lost task is run again, so route bundles by their key only.
+    """
+    key, buffer_bytes = list(key), BUFFER_BYTES
+    packed = [field for field in rows.schema if field.name not in key]
+    names = [*key, *(field.name for field in packed)]
+
+    def pack(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(batches).group_by(key, use_threads=False)
+        return groups.aggregate([(field.name, "list") for field in packed]).rename_columns(names).to_batches()
+
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            held_bytes += batch.nbytes
+            if held_bytes >= buffer_bytes:
+                yield from pack(held)
+                held, held_bytes = [], 0
+        if held:
+            yield from pack(held)
+
+    # The key fields are taken over whole, so that a watermark on one of them stays in force.
+    fields = [*(rows.schema[name] for name in key), *(StructField(one.name, ArrayType(one.dataType)) for one in packed)]
+    return rows.mapInArrow(pack_task, StructType(fields))
+
+
+def unbundled(bundles: DataFrame, packed: Sequence[str]) -> DataFrame:
+    """One row again for each position in the ``packed`` arrays."""
+    return bundles.select(*bundles.drop(*packed).columns, F.inline(F.arrays_zip(*packed)))

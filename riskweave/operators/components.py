@@ -27,10 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = lookup(moved, joined.renamed("other", "new_other"), "other")
         edges = _distinct_edges(moved.select("new_one", "new_other").toDF("one", "other"))
 
-    labels = steps[0].rows.toDF("node", "component")
-    for joined in steps[1:]:
-        followed = lookup(labels, joined.renamed("component", "larger"), "component", how="left")
-        labels = followed.select("node", F.coalesce("larger", "component").alias("component"))
+    # Going from the smallest step back to the first touches each node only once.
+    labels = steps.pop().rows.toDF("node", "component")
+    for joined in reversed(steps):
+        followed = lookup(joined.rows, labels.withColumnRenamed("node", "joins"), "joins", how="left")
+        labels = followed.select("node", F.coalesce("component", "joins").alias("component"))
     return labels
 
 

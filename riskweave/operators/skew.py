@@ -16,6 +16,7 @@ PROBE_FRACTION = 0.01
 MIN_PROBE_ROWS = 20
 SHARES_PER_TASK = 4
 COPIES_PER_STEP = 4096
+HASH_TABLE_BYTES = 32 * 1024 * 1024
 
 _SHARE = "_share"
 
@@ -45,13 +46,15 @@ class Spread:
         A key is hot if it fills more than one of the slots, so there are fewer hot keys than slots.
         """
         slots = SHARES_PER_TASK * shuffle_partitions(sample.sparkSession)
-        counts = sample.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-        slots_filled = F.col("count") * slots / counts.agg(F.sum("count")).scalar()
-        hot = counts.where((slots_filled > base) & (F.col("count") >= MIN_PROBE_ROWS))
+        counts = sample.select(F.xxhash64(*key).alias("key_hash")).rollup("key_hash").count()
+        largest = dict(counts.orderBy(F.desc("count")).limit(slots + 1).collect())
+        total = largest.pop(None, 0)
         by_shares: dict[int, list[int]] = {}
-        for key_hash, filled in hot.select("key_hash", slots_filled).collect():
-            # Powers of two leave few sets of keys to test each row against.
-            by_shares.setdefault(2 ** math.ceil(math.log2(filled)), []).append(key_hash)
+        for key_hash, count in largest.items():
+            slots_filled = count * slots / total
+            if slots_filled > base and count >= MIN_PROBE_ROWS:
+                # Powers of two leave few sets of keys to test each row against.
+                by_shares.setdefault(2 ** math.ceil(math.log2(slots_filled)), []).append(key_hash)
         return cls(key, by_shares, base)
 
     def one_share(self, *row_id: Column | str) -> Column:
@@ -62,10 +65,15 @@ class Spread:
         """Each row once for every share of its key, numbered in column ``name``."""
         return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self._shares() - 1)))
 
-    def join(self, facts: DataFrame, table: DataFrame, how: str, row_id: Sequence[str]) -> DataFrame:
-        """An inner or left (outer, semi, anti) join that splits the facts and repeats the table's rows."""
+    def join(self, facts: DataFrame, table: Staged, how: str, row_id: Sequence[str]) -> DataFrame:
+        """An inner or left (outer, semi, anti) join that splits the facts and repeats the table's rows.
+
+        The facts are sorted only if a task's part of the table is too large to hold in memory.
+        """
+        bytes_per_task = table.size_bytes * self.base / shuffle_partitions(facts.sparkSession)
+        strategy = "shuffle_hash" if bytes_per_task <= HASH_TABLE_BYTES else "merge"
         split = facts.withColumn(_SHARE, self.one_share(*row_id))
-        repeated = self.with_every_share(table, _SHARE).hint("merge")
+        repeated = self.with_every_share(table.rows, _SHARE).hint(strategy)
         return split.join(repeated, [*self.key, _SHARE], how).drop(_SHARE)
 
     def _shares(self) -> Column:
@@ -85,7 +93,7 @@ def lookup(facts: DataFrame, table: DataFrame | Staged, *key: str, how: str = "i
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(key), how)
     stored = stage(facts).rows
-    return Spread.measure(probe(stored), key).join(stored, table.rows, how, row_id=["_metadata.row_index"])
+    return Spread.measure(probe(stored), key).join(stored, table, how, row_id=["_metadata.row_index"])
 
 
 def repeat_rows(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:

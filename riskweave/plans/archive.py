@@ -47,8 +47,8 @@ class ArchiveLoader:
             lines = stage(checked.withColumns(kept))
             if not lines.count:
                 return
-            self.readings.rewrite([f"load_no={load_no}"], lines.rows.where(usable))
-            self.quarantine.rewrite([f"load_no={load_no}"], lines.rows.where(~usable))
+            self.readings.rewrite([f"load_no={load_no}"], lines.rows.where(usable), shuffle=False)
+            self.quarantine.rewrite([f"load_no={load_no}"], lines.rows.where(~usable), shuffle=False)
             self.ledger.append(
                 lines.rows.groupBy("file_name").agg(
                     F.count("*").alias("line_count"),

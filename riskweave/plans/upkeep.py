@@ -140,7 +140,8 @@ def purge_customers(events: Table, customers: DataFrame) -> DataFrame:
     )
     if buckets := deleted.measures["buckets"]:
         with scratch(events.spark):
-            events.rewrite(buckets, lookup(events.read(buckets), gone, "customer", how="left_anti"))
+            kept = lookup(events.read(buckets), gone, "customer", how="left_anti")
+            events.rewrite(buckets, kept, shuffle=not gone.fits_broadcast)
     return gone.rows.join(deleted.rows, "customer", "left").fillna({"deleted_events": 0})
 
 

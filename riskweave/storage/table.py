@@ -163,17 +163,27 @@ class Table:
         else:
             self.append(changes)
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, load: Load | None = None, **notes: Any) -> None:
-        """Drop the named partitions, add ``rows`` and save ``notes``, in one step."""
+    def rewrite(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        load: Load | None = None,
+        notes: Mapping[str, Any] | None = None,
+        shuffle: bool = True,
+    ) -> None:
+        """Drop the named partitions, add ``rows`` and save ``notes``, in one step.
+
+        Rows that already lie together by partition need no ``shuffle``.
+        """
         if self.has_loaded(load):
             return
         before, dropped = self._commit, set(partitions)
         target = OwnFolder(self.spark, self.path, f"table_version={before.version + 1}")
         folders = {name: versions for name, versions in before.folders.items() if name not in dropped}
-        for name in self._write(rows, target.path):
+        for name in self._write(rows, target.path, shuffle):
             folders[name] = [*folders.get(name, []), target.name]
         loads = {**before.loads, load.series: load.number} if load else before.loads
-        after = replace(before, version=before.version + 1, folders=folders, loads=loads, notes=before.notes | notes)
+        after = replace(before, version=before.version + 1, folders=folders, loads=loads, notes=notes or before.notes)
         self._files.create_json(f"{self.path}/_commits/{after.version:010}.json", asdict(after))
         self._commit = after
         self._written.append(target)
@@ -203,21 +213,21 @@ class Table:
             changes, touched = staged.rows, staged.measures["touched"]
         self.rewrite(touched, apply(self.read(touched), changes), load)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, shuffle: bool) -> list[str]:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self._layout is None:
             rows.write.parquet(folder)
         else:
-            name = self._layout.name
-            placed = rows.withColumn(name, self._layout.value(self._commit.buckets))
-            if self._layout.small:
-                gathered = placed.repartition(shuffle_partitions(self.spark), self.partition_name())
-            else:
-                # Rebalancing gathers a partition into few files but splits one that is too large for a task.
-                gathered = placed.hint("rebalance", name)
-            gathered.write.partitionBy(name).parquet(folder)
+            placed = rows.withColumn(self._layout.name, self._layout.value(self._commit.buckets))
+            (self._gathered(placed) if shuffle else placed).write.partitionBy(self._layout.name).parquet(folder)
         return self._partitions_in(folder)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if self._layout.small:
+            return rows.repartition(shuffle_partitions(self.spark), self.partition_name())
+        # Rebalancing gathers a partition into few files but splits one that is too large for a task.
+        return rows.hint("rebalance", self._layout.name)
+
     def _partitions_in(self, folder: str) -> list[str]:
         """Files that lie directly in a version's folder form the one nameless partition."""
         return sorted({name if "=" in name else "" for name in self._files.names(folder)})

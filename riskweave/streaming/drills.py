@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskweave.functions.dates import hour_end
 from riskweave.operators import decode
 from riskweave.operators.skew import lookup
 from riskweave.plans.delivery import delivery_balance
@@ -125,9 +126,9 @@ def stream_late_drop_report(
 ) -> DataFrame:
     """Run the time-bounded join with a tight lateness limit and list the events and records it drops.
 
-    The recording arrives in offset order, in deliveries that span equal times. A message is dropped if it is
-    not newer than the ``watermark`` that the job had reached before its delivery. Lateness within a delivery
-    does no harm, so more deliveries come closer to a live job and drop more.
+    The recording arrives in offset order, in deliveries that span equal times. A record is dropped if it is
+    not newer than the ``watermark`` that the job had reached before its delivery, and an event if its whole
+    hour is not. Lateness within a delivery does no harm, so more deliveries come closer to a live job.
     """
     recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output, lateness)
     messages = decode.both_topics(recording.risk_topic.backlog(spark), recording.store_topic.backlog(spark))
@@ -140,7 +141,7 @@ def stream_late_drop_report(
         watermarks.append(F.lit(query.lastProgress.eventTime.get("watermark")).cast("timestamp"))
 
     late = arrivals.withColumn("watermark", F.array(*watermarks)[F.col("delivery")]).where(
-        F.col("msg_ts") <= F.col("watermark")
+        F.when(is_risk, hour_end("msg_ts")).otherwise(F.col("msg_ts")) <= F.col("watermark")
     )
     late_by = (F.unix_millis("watermark") - F.unix_millis("msg_ts")).alias("late_by_ms")
     report = ["source", *MESSAGE_ID, "customer", "msg_ts", "delivery", "watermark", late_by]

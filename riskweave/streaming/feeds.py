@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from riskweave.operators import decode, encode
 from riskweave.operators.customers import recorded_years
 from riskweave.plans.decoding import complete_birth_years, event_scores
-from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.storage.workspace import new_folder
 from riskweave.streaming.job import AppendJob, Inputs, run_together
-from riskweave.streaming.joins import JoinJob
+from riskweave.streaming.joins import JoinJob, log_block
 from riskweave.streaming.sinks import ConsoleSink, FolderSink, Sink
 
 
@@ -74,7 +73,7 @@ class ResultFeed(JoinJob):
     name = "risk_result_feed"
 
     def build(self) -> DataFrame:
-        events = decode.customer_events(self.risk, "score").select(*MESSAGE_ID, "customer", "score")
+        events = decode.customer_events(self.risk, "score").select(log_block(), "customer", "score")
         records = recorded_years(self.store).drop("msg_ts")
         return self.join(events, records).select(*encode.result_message())
 

@@ -21,7 +21,6 @@ from riskweave.storage.workspace import new_folder
 from riskweave.streaming.sinks import BatchSink, FolderSink, Sink
 
 DEFAULT_LATENESS = timedelta(days=10)
-DEFAULT_EVENT_SHARES = 4
 
 # These settings apply where the session says nothing else.
 _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -47,15 +46,15 @@ _MOUNTED_SETTINGS = {
 class Inputs:
     """The topics and the path of the export that jobs read, and what they must expect of them.
 
-    ``lateness`` is how far a message's time may lag behind messages that came before it. The joins split the
-    events of every customer into ``event_shares``, in case an account grows busy only after their first start.
+    ``lateness`` is how far a message's time may lag behind messages that came before it. The joins divide the
+    state of every customer into ``event_shares``, for accounts that grow busy only after the first start.
     """
 
     risk: Topic | None = None
     store: Topic | None = None
     export: str | None = None
     lateness: timedelta = DEFAULT_LATENESS
-    event_shares: int = DEFAULT_EVENT_SHARES
+    event_shares: int = 1
 
     @classmethod
     def of(cls, recording: Recording) -> Self:
@@ -146,9 +145,12 @@ class StreamJob(ABC):
         """The customer export."""
         return read_export(self.spark, self.inputs.needed("export"))
 
-    def on_time(self, rows: DataFrame, time: str = "msg_ts") -> DataFrame:
-        """Declare the lateness limit. Spark drops what lies on the watermark, hence the extra second."""
-        return rows.withWatermark(time, duration_text(self.inputs.lateness + timedelta(seconds=1)))
+    def on_time(self, rows: DataFrame, time: str = "msg_ts", ahead: timedelta = timedelta(0)) -> DataFrame:
+        """Declare the lateness limit on a column that may run ``ahead`` of the messages' own time.
+
+        Spark drops what lies on the watermark, hence the extra second.
+        """
+        return rows.withWatermark(time, duration_text(self.inputs.lateness + ahead + timedelta(seconds=1)))
 
     def open_state(self) -> DataFrame | None:
         """``key`` and ``value`` of the groups that the job's aggregation still holds; none before a batch."""

@@ -2,29 +2,44 @@
 
 from datetime import timedelta
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.dates import elapsed
+from riskweave.functions.dates import HOUR, elapsed, hour_end
 from riskweave.operators import decode
+from riskweave.operators.bundles import bundled, unbundled
 from riskweave.operators.customers import exported_years, recorded_years
 from riskweave.operators.skew import Spread, probe
 from riskweave.schemas import MESSAGE_ID
+from riskweave.session import shuffle_partitions
 from riskweave.storage.files import Files
 from riskweave.storage.workspace import stage
 from riskweave.streaming.job import AppendJob, StreamJob
 
 KEY = ("customer",)
+# A block spans 2^14 offsets of one partition, which bounds the size of a bundle.
+_BLOCK_BITS = 14
+
+
+def log_block() -> Column:
+    """Names the stretch of its partition in which a message lies."""
+    return F.xxhash64("partition_id", F.shiftright("msg_offset", _BLOCK_BITS)).alias("block")
 
 
 class JoinJob(AppendJob):
     """A job that joins the two streams on the customer's email, keeping both sides as state.
 
-    Spark does not rebalance a streaming join, so a busy account would put its state and its work on one
-    task. Each side is therefore split into shares, and each row is sent to all shares of the other side.
+    Spark does not rebalance a streaming join, and pays for every row of state. A customer's events of one
+    block therefore pass through the join as one bundle, and the matched bundles are dealt out again before
+    they are unpacked. That keeps any busy account from occupying one task. For the accounts known to be busy
+    the state is divided too: each side is split into shares, and each row goes to all shares of the other.
     """
 
+    # What the events of a bundle have in common.
+    bundle_key: ClassVar[tuple[str, ...]] = ("customer", "block")
+
     @cached_property
     def spreads(self) -> tuple[Spread, Spread]:
         """How events and records are split.
@@ -41,34 +56,40 @@ class JoinJob(AppendJob):
         return of_events, of_records
 
     def join(self, events: DataFrame, records: DataFrame, *conditions: Column) -> DataFrame:
-        """Every pair of an event and a record with the same ``customer`` that meets the conditions."""
+        """Every pair of an event and a record with the same ``customer`` that meets the conditions.
+
+        Events must have their :func:`log_block`. Of an event, the conditions may read only the bundle key.
+        """
         of_events, of_records = self.spreads
-        events = events.withColumn("event_share", of_events.one_share(*events.columns))
+        bundles = bundled(events, self.bundle_key).withColumn("event_share", of_events.one_share(*self.bundle_key))
         records = records.withColumn("record_share", of_records.one_share(*records.columns)).drop(*MESSAGE_ID)
-        events = of_records.with_every_share(events, "for_record_share")
+        bundles = of_records.with_every_share(bundles, "for_record_share")
         records = of_events.with_every_share(records, "for_event_share").withColumnRenamed("customer", "email")
         same_key = [
             F.col("customer") == F.col("email"),
             F.col("event_share") == F.col("for_event_share"),
             F.col("for_record_share") == F.col("record_share"),
         ]
-        return events.join(records, [*same_key, *conditions])
+        matched = bundles.join(records, [*same_key, *conditions])
+        dealt = matched.repartition(shuffle_partitions(self.spark), *self.bundle_key, "record_share")
+        return unbundled(dealt, events.drop(*self.bundle_key).columns)
 
 
 class DistinctYearsJoin(JoinJob):
     """Pairs each event once with each distinct birth year of its customer, however often that is saved."""
 
     name = "stream_join_distinct_years"
+    bundle_key = (*JoinJob.bundle_key, "partition_id")
 
     def build(self) -> DataFrame:
-        events = decode.customer_events(self.risk, "score").select(*MESSAGE_ID, "customer", "score")
+        events = decode.customer_events(self.risk, "score").select(log_block(), *MESSAGE_ID, "customer", "score")
         records, (_, of_records) = recorded_years(self.store), self.spreads
         if of_records.hot:
             # Thin out the repeats share by share, so that they do not all pass through one task.
             share = of_records.one_share(*MESSAGE_ID).alias("share")
             records = records.select("customer", "birthYear", share).distinct()
         years = records.select("customer", "birthYear").distinct()
-        return self.join(events, years).select(*events.columns, "birthYear")
+        return self.join(events, years).select(*MESSAGE_ID, "customer", "score", "birthYear")
 
 
 def stream_join_distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +104,23 @@ class TimeBoundedJoin(JoinJob):
     """
 
     name = "stream_join_time_bounded"
+    bundle_key = (*JoinJob.bundle_key, "hour_end")
     look_back = timedelta(days=30)
     look_ahead = timedelta(hours=1)
 
     def build(self) -> DataFrame:
-        events = decode.customer_events(self.on_time(self.risk), "score").select(
-            *MESSAGE_ID, "customer", "score", F.col("msg_ts").alias("event_ts")
+        # Bundles go by the end of their hour, which runs up to an hour ahead of the clock.
+        risk = self.on_time(self.risk.withColumn("hour_end", hour_end("msg_ts")), "hour_end", ahead=HOUR)
+        events = decode.customer_events(risk, "score").select(
+            log_block(), "hour_end", "customer", "score", F.col("msg_ts").alias("event_ts")
         )
         records = recorded_years(self.on_time(self.store)).withColumnRenamed("msg_ts", "record_ts")
-        event_ts = F.col("event_ts")
-        in_range = F.col("record_ts").between(event_ts - elapsed(self.look_back), event_ts + elapsed(self.look_ahead))
-        return self.join(events, records, in_range).select("customer", "score", "event_ts", "birthYear", "record_ts")
+        near = self.join(events, records, self._in_range("hour_end", self.look_back + HOUR))
+        pairs = near.where(self._in_range("event_ts", self.look_back))
+        return pairs.select("customer", "score", "event_ts", "birthYear", "record_ts")
+
+    def _in_range(self, time: str, look_back: timedelta) -> Column:
+        return F.col("record_ts").between(F.col(time) - elapsed(look_back), F.col(time) + elapsed(self.look_ahead))
 
 
 def stream_join_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +134,7 @@ def with_exported_year(job: StreamJob, events: DataFrame, how: str) -> DataFrame
     if years.fits_broadcast:
         return events.join(F.broadcast(years.rows), "customer", how)
     spread = Spread.measure(decode.customer_events(probe(job.inputs.risk.backlog(job.spark))), KEY)
-    return spread.join(events, years.rows, how, row_id=MESSAGE_ID)
+    return spread.join(events, years, how, row_id=MESSAGE_ID)
 
 
 class ExportJoin(AppendJob):

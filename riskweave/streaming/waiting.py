@@ -54,7 +54,7 @@ class WaitingRoom:
         candidates = self._table.read(opened).drop(_DAY).unionByName(rows)
         release(candidates.where(_is_before(horizon)))
         staying = candidates.where(~_is_before(horizon)).withColumn(_DAY, F.unix_date(utc_date("msg_ts")))
-        self._table.rewrite(opened, staying, load, horizon=horizon)
+        self._table.rewrite(opened, staying, load, notes={"horizon": horizon})
 
     @property
     def _horizon(self) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.numbers import floor_to_even
+from riskweave.operators import bundles, skew
 from riskweave.operators.components import connected_components
 from riskweave.operators.distributions import clipped_moments, exact_percentiles
 from riskweave.operators.ranking import top_per_group
@@ -59,12 +60,26 @@ def test_spread_splits_only_the_hot_key(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_without_broadcast_equals_a_plain_join(spark, as_if_large, how):
+@pytest.mark.parametrize("hash_table_bytes", [0, skew.HASH_TABLE_BYTES])
+def test_lookup_without_broadcast_equals_a_plain_join(spark, as_if_large, monkeypatch, how, hash_table_bytes):
+    monkeypatch.setattr(skew, "HASH_TABLE_BYTES", hash_table_bytes)
     facts = skewed(spark, 900).selectExpr("if(id % 5 = 0, NULL, key) AS key", "time")
     table = spark.range(150).selectExpr("nullif(int(id % 100), 5) AS key", "id AS detail")
     assert_same_rows(lookup(facts, table, "key", how=how), facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("buffer_bytes", [1000, bundles.BUFFER_BYTES])
+def test_bundles_give_back_their_rows(spark, configure, monkeypatch, buffer_bytes):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    monkeypatch.setattr(bundles, "BUFFER_BYTES", buffer_bytes)
+    rows = skewed(spark, 900).selectExpr(
+        "nullif(key, 1) AS key", "time", "float(if(value % 9 = 0, 'NaN', string(value))) AS value"
+    )
+    packed = bundles.bundled(rows, ["key"])
+    assert packed.where("key = 0").count() < 30
+    assert_same_rows(bundles.unbundled(packed, ["time", "value"]), rows)
+
+
 def test_repeat_rows_in_steps(spark, as_if_large):
     counted = spark.range(1, 9).withColumn("copies", F.col("id"))
     assert Counter(row.id for row in repeat_rows(counted, "copies", 8).collect()) == {n: n for n in range(1, 9)}

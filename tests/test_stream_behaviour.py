@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskweave.sources.recording import Recording
 from riskweave.streaming import drills
@@ -106,6 +107,15 @@ def test_a_job_leaves_the_session_settings_alone_and_respects_its_state_store(sp
     assert not any("rocksdb" in metric for metric in live.progress[0].stateOperators[0].customMetrics)
 
 
+def test_an_account_that_grows_busy_after_the_first_start_is_bundled_and_dealt_out(live, configure):
+    configure("spark.sql.shuffle.partitions", "4")
+    live.run(ResultFeed, ("store", change(member())))
+    job = live.run(ResultFeed, *(("risk", event(), DAY, number % 20) for number in range(2000)))
+    assert live.progress[0].stateOperators[0].numRowsUpdated == 20
+    written = [count for _, count in job.result().groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 2000 and max(written) <= 1000
+
+
 def test_the_bounded_join_keeps_its_limits_for_ten_days_and_then_forgets(live):
     sent = 40 * DAY
     saved = [sent - 30 * DAY - INSTANT, sent - 30 * DAY, sent + HOUR, sent + HOUR + INSTANT]
