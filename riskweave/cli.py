@@ -19,6 +19,7 @@ from riskweave.storage.table import Table
 from riskweave.storage.workspace import scratch
 from riskweave.streaming.feeds import CORE_FEEDS
 from riskweave.streaming.job import DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
+from riskweave.streaming.monitoring import warn_of_late_rows
 from riskweave.streaming.recorder import recorders
 from riskweave.streaming.sinks import open_sink
 
@@ -111,7 +112,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Run streaming jobs side by side until stopped."""
     kinds = options.jobs or list(CORE_FEEDS)
     with _session(*(kind.name for kind in kinds)) as spark:
-        _run(_jobs(spark, kinds, options), options)
+        _run(spark, _jobs(spark, kinds, options), options)
 
 
 def _result(options: argparse.Namespace) -> None:
@@ -124,7 +125,7 @@ def _result(options: argparse.Namespace) -> None:
 def _record(options: argparse.Namespace) -> None:
     """Copy both topics into a recording, for the reports and batch jobs to read."""
     with _session("record") as spark:
-        _run(recorders(_inputs(options), Recording(spark, options.data_dir)), options)
+        _run(spark, recorders(_inputs(options), Recording(spark, options.data_dir)), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -201,8 +202,9 @@ def _jobs(spark: SparkSession, kinds: Sequence[type[StreamJob]], options: argpar
     return [kind(spark, inputs, f"{options.folder}/{kind.name}", **sinks.get(kind.name, {})) for kind in kinds]
 
 
-def _run(jobs: Sequence[StreamJob], options: argparse.Namespace) -> None:
-    run_together(jobs, options.until_drained, timedelta(seconds=options.interval_seconds))
+def _run(spark: SparkSession, jobs: Sequence[StreamJob], options: argparse.Namespace) -> None:
+    with warn_of_late_rows(spark):
+        run_together(jobs, options.until_drained, timedelta(seconds=options.interval_seconds))
 
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:

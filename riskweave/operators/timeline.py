@@ -25,23 +25,46 @@ class Timeline:
     """Rows in ascending ``order`` within each ``key``.
 
     Key and order columns are never null and together identify a row. ``rows`` has the extra column
-    ``SEGMENT``, which is null for the many keys that are left in one piece.
+    ``SEGMENT``, which is null for the many keys that are left in one piece. ``segments`` lists key and number
+    of all other segments, and is missing if no key was cut.
     """
 
     rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    segments: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """Store the rows and cut them into segments."""
         stored = stage(rows)
-        return cls(_in_segments(stored.rows, stored.count, key, order), key, order)
+        return cls._cut(stored.rows, stored.count, key, order)
 
     @classmethod
     def of_stored(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """Cut rows into segments that come straight from files, and so are cheap to read several times."""
-        return cls(_in_segments(rows, rows.count(), key, order), key, order)
+        return cls._cut(rows, rows.count(), key, order)
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, count: int, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Randomly chosen rows become the cuts, so a key gets cuts in proportion to its size.
+
+        Their number follows the shuffle partitions, not the data, which bounds all that a timeline broadcasts.
+        """
+        whole = cls(rows.withColumn(SEGMENT, F.lit(None).cast("int")), key, order)
+        segment_rows = max(MIN_SEGMENT_ROWS, count / (SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)))
+        if count <= segment_rows:
+            return whole
+        chosen = rows.sample(1 / segment_rows, seed=0)
+        cuts = stage(
+            chosen.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
+            most=F.max(F.size("_cuts")),
+        )
+        if not cuts.count:
+            return whole
+        numbered = _number_segments(rows.join(F.broadcast(cuts.rows), list(key), "left"), order, cuts.measures["most"])
+        segments = cuts.rows.select(*key, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(SEGMENT))
+        return cls(numbered, key, order, segments)
 
     @property
     def window(self) -> WindowSpec:
@@ -87,10 +110,14 @@ class Timeline:
         before = (Window.unboundedPreceding, -1)
         earlier_rows = self.window.rowsBetween(*before)
         earlier_segments = Window.partitionBy(*self.key).orderBy(SEGMENT).rowsBetween(*before)
+        given = self._cut_rows().select(*self.key, SEGMENT, *(values[name].alias(carries[name]) for name in values))
+        if self.segments is not None:
+            # Rows without a value add nothing, so one per segment stands in for them.
+            with_value = given.dropna(how="all", subset=list(carries.values()))
+            given = with_value.unionByName(self.segments, allowMissingColumns=True)
         carried = (
-            self._cut_rows()
-            .groupBy(*self.key, SEGMENT)
-            .agg(*(aggregate(value).alias(carries[name]) for name, value in values.items()))
+            given.groupBy(*self.key, SEGMENT)
+            .agg(*(aggregate(F.col(carry)).alias(carry) for carry in carries.values()))
             .withColumns({carry: aggregate(F.col(carry)).over(earlier_segments) for carry in carries.values()})
         )
         rows = (
@@ -104,23 +131,6 @@ class Timeline:
         return self.rows.where(F.col(SEGMENT).isNotNull())
 
 
-def _in_segments(rows: DataFrame, count: int, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Randomly chosen rows become the cuts, so a key gets cuts in proportion to its size.
-
-    The number of cuts follows the shuffle partitions, not the data, which bounds all that a timeline broadcasts.
-    """
-    segments = SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    segment_rows = max(MIN_SEGMENT_ROWS, count / segments)
-    if count <= segment_rows:
-        return rows.withColumn(SEGMENT, F.lit(None).cast("int"))
-    chosen = rows.sample(1 / segment_rows, seed=0)
-    cuts = stage(
-        chosen.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
-        most=F.max(F.size("_cuts")),
-    )
-    return _number_segments(rows.join(F.broadcast(cuts.rows), list(key), "left"), order, cuts.measures["most"] or 0)
-
-
 def _number_segments(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into one projection per step."""
     position, passed = F.struct(*order), F.col("_passed")

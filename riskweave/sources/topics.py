@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol, Self
+from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. ``options`` go to Spark's connector, for security settings and rate limits."""
 
+    connector: ClassVar[str] = "kafka"
+
     brokers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -43,10 +45,11 @@ class KafkaTopic:
         return cls(brokers, name, options or {})
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.readStream.load(format="kafka", **self._read_options()))
+        return _as_messages(spark.readStream.load(format=self.connector, **self._read_options()))
 
     def backlog(self, spark: SparkSession) -> DataFrame:
-        return _as_messages(spark.read.load(format="kafka", **self._read_options()))
+        from_the_start = self._read_options() | {"startingOffsets": "earliest"}
+        return _as_messages(spark.read.load(format=self.connector, **from_the_start))
 
     def connection(self) -> dict[str, str]:
         """The connector options that readers and writers share."""

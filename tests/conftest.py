@@ -14,7 +14,8 @@ from tests.made_up import MadeUpRecording, awkward_recording
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # All cores, and a second attempt for a failed task.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "2m",
         # The tests are many and short, so the optimising compiler would cost more time than it saves.

@@ -1,14 +1,19 @@
-"""The Kafka source and sink up to the connector, which is replaced by a recorder of what it is asked."""
+"""The Kafka source and sink up to the connector, which is replaced by a stand-in."""
 
+import inspect
 from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskweave.cli import main
 from riskweave.sources.topics import FolderTopic, KafkaTopic, open_topic
 from riskweave.streaming.sinks import FolderSink, open_sink
 from tests.compare import rows_of
+from tests.made_up import change, event, member
+from tests.stand_in_kafka import StandInKafka, messages_in, send
 
 # The broker names are made up for the test.
 ADDRESS = "kafka://one.example:9092,two.example:9092/risk-events"
@@ -51,6 +56,25 @@ def test_the_sink_publishes_to_its_topic(spark, monkeypatch, columns, sent):
     assert writer._df.columns == sent
 
 
+def test_the_result_feed_runs_from_topics_to_a_topic_and_resumes(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", "1")
+    cloudpickle.register_pickle_by_value(inspect.getmodule(StandInKafka))
+    spark.dataSource.register(StandInKafka)
+    monkeypatch.setattr(KafkaTopic, "connector", StandInKafka.name())
+    broker = "kafka://one.example:9092"
+    command = ["stream", "risk_result_feed", "--until-drained", "--folder", f"{tmp_path}/jobs"]
+    command += ["--risk", f"{broker}/risk", "--store", f"{broker}/store", "--sink", f"risk_result_feed={broker}/out"]
+    command += ["--kafka-option", f"folder={tmp_path}"]
+
+    for delivery, (scored, saved) in enumerate([("a", "b"), ("b", "a")]):
+        send(tmp_path / "risk", str(delivery), [(None, event(scored, 8)), (None, "plain text")])
+        send(tmp_path / "store", str(delivery), [(None, change(member(saved)))])
+        main(command)
+    assert sorted(messages_in(tmp_path / "out")) == [
+        [email, f'{{"customer":"{email}","score":8.0,"email":"{email}","birthYear":1950}}'] for email in "ab"
+    ]
+
+
 def test_other_addresses_are_folders():
     assert open_topic("hdfs://store/risk") == FolderTopic("hdfs://store/risk")
     assert open_sink("results") == FolderSink("results")
