@@ -17,9 +17,8 @@ from riskweave.sources.recording import Recording
 from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic, open_topic
 from riskweave.storage.table import Table
 from riskweave.storage.workspace import scratch
-from riskweave.streaming.feeds import CORE_FEEDS
+from riskweave.streaming.feeds import CORE_FEEDS, SqlFeed
 from riskweave.streaming.job import DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
-from riskweave.streaming.monitoring import warn_of_late_rows
 from riskweave.streaming.recorder import recorders
 from riskweave.streaming.sinks import open_sink
 
@@ -61,6 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_list)
     stream = add(_stream, topics, kafka, job, running)
     stream.add_argument("jobs", nargs="*", type=_job_kind, help="job names; by default the three core feeds")
+    watch = add(_watch, topics, kafka, running)
+    watch.add_argument("statement")
+    watch.add_argument("--output-mode", choices=["append", "update", "complete"], default="append")
     add(_result, topics, kafka, job, shown).add_argument("job", type=_job_kind)
     add(_record, topics, kafka, recorded, running)
     add(_report, recorded, query, shown).add_argument("name", choices=REPORTS, metavar="name")
@@ -112,7 +114,13 @@ def _stream(options: argparse.Namespace) -> None:
     """Run streaming jobs side by side until stopped."""
     kinds = options.jobs or list(CORE_FEEDS)
     with _session(*(kind.name for kind in kinds)) as spark:
-        _run(spark, _jobs(spark, kinds, options), options)
+        _run(_jobs(spark, kinds, options), options)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    """Print the result of a SQL statement over the live topics; the views are those of the sql command."""
+    with _session("watch") as spark:
+        _run([SqlFeed(spark, _inputs(options), options.statement, options.output_mode)], options)
 
 
 def _result(options: argparse.Namespace) -> None:
@@ -125,7 +133,7 @@ def _result(options: argparse.Namespace) -> None:
 def _record(options: argparse.Namespace) -> None:
     """Copy both topics into a recording, for the reports and batch jobs to read."""
     with _session("record") as spark:
-        _run(spark, recorders(_inputs(options), Recording(spark, options.data_dir)), options)
+        _run(recorders(_inputs(options), Recording(spark, options.data_dir)), options)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -202,9 +210,8 @@ def _jobs(spark: SparkSession, kinds: Sequence[type[StreamJob]], options: argpar
     return [kind(spark, inputs, f"{options.folder}/{kind.name}", **sinks.get(kind.name, {})) for kind in kinds]
 
 
-def _run(spark: SparkSession, jobs: Sequence[StreamJob], options: argparse.Namespace) -> None:
-    with warn_of_late_rows(spark):
-        run_together(jobs, options.until_drained, timedelta(seconds=options.interval_seconds))
+def _run(jobs: Sequence[StreamJob], options: argparse.Namespace) -> None:
+    run_together(jobs, options.until_drained, timedelta(seconds=options.interval_seconds))
 
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Batch jobs that keep stored tables of risk events right. Each can be run again without harm."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.dates import month_start, utc_date
@@ -15,46 +15,62 @@ from riskweave.storage.workspace import new_folder, scratch, stage
 # A sketch of 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
+_SCORE_RANGE = "min_score float, max_score float"
 _DAILY_TOTALS = (
-    "riskDate date, readings bigint, score_sum double, min_score float, max_score float, "
-    "loads int, last_load date, late_readings bigint"
+    f"riskDate date, readings bigint, mean_score double, {_SCORE_RANGE}, loads int, last_load date, "
+    "late_readings bigint, "
+    f"parts array<struct<month: date, readings: bigint, score_sum: double, {_SCORE_RANGE}, late_readings: bigint>>"
 )
 
 
 def daily_totals_table(spark: SparkSession, path: str) -> Table:
-    """The table of score totals, with one partition per ``riskDate``."""
+    """The table of score totals, with one partition per ``riskDate``. ``parts`` is what each month added."""
     return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate", small=True))
 
 
 def load_monthly_increments(totals: Table, risk: DataFrame) -> None:
     """Merge each month of sending into the dates it has readings for, oldest month first.
 
-    A month is loaded once and skipped ever after, so pass only months that have ended.
+    A month that is already loaded is skipped, unless it has gained readings since. Its new parts then take the
+    place of the old ones.
     """
     sent_date = utc_date("msg_ts")
     increments = (
         decode.readings(risk)
-        .groupBy("riskDate", month_start(sent_date).alias("last_load"))
+        .groupBy("riskDate", month_start(sent_date).alias("month"))
         .agg(
             F.count("*").alias("readings"),
             F.sum("score").alias("score_sum"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
-            F.lit(1).alias("loads"),
             F.count_if(sent_date > F.col("riskDate")).alias("late_readings"),
         )
     )
+    parts = F.array(F.struct(*increments.drop("riskDate").columns)).alias("parts")
     with scratch(totals.spark):
-        staged = stage(increments, months=F.collect_set(F.col("last_load").cast("string")))
-        for month in sorted(staged.measures["months"]):
-            totals.merge(staged.rows.where(F.col("last_load") == month), _add_up_totals, Load(month))
+        staged = stage(increments).rows
+        for month, readings in sorted(staged.groupBy("month").sum("readings").collect()):
+            increment = staged.where(F.col("month") == month).select("riskDate", parts)
+            totals.merge(increment, _add_up_parts, Load(month.isoformat(), readings))
 
 
-def _add_up_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("riskDate").agg(
-        *(F.sum(name).alias(name) for name in ("readings", "score_sum", "loads", "late_readings")),
-        *(F.max(name).alias(name) for name in ("max_score", "last_load")),
-        F.min("min_score").alias("min_score"),
+def _add_up_parts(totals: DataFrame) -> DataFrame:
+    fullest_first = Window.partitionBy("riskDate", "month").orderBy(F.desc("readings"))
+    parts = totals.select("riskDate", F.explode("parts").alias("part")).select("*", "part.*").repartition("riskDate")
+    return (
+        parts.withColumn("place", F.row_number().over(fullest_first))
+        .where(F.col("place") == 1)
+        .groupBy("riskDate")
+        .agg(
+            F.sum("readings").alias("readings"),
+            (F.sum("score_sum") / F.sum("readings")).alias("mean_score"),
+            F.min("min_score").alias("min_score"),
+            F.max("max_score").alias("max_score"),
+            F.count("*").alias("loads"),
+            F.max("month").alias("last_load"),
+            F.sum("late_readings").alias("late_readings"),
+            F.collect_list("part").alias("parts"),
+        )
     )
 
 
@@ -62,10 +78,7 @@ def daily_score_restatement(spark: SparkSession, data_dir: str, output: str | No
     """Bring the daily totals up to date, restating the dates that late readings touch, and return them."""
     totals = daily_totals_table(spark, output or new_folder(spark, "daily-totals"))
     load_monthly_increments(totals, Recording(spark, data_dir).risk)
-    mean_score = (F.col("score_sum") / F.col("readings")).alias("mean_score")
-    return totals.read().select(
-        "riskDate", "readings", mean_score, "min_score", "max_score", "loads", "last_load", "late_readings"
-    )
+    return totals.read().drop("parts")
 
 
 def daily_activity(risk: DataFrame) -> DataFrame:

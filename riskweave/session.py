@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark's own default is lower because it is compared with estimates from compressed files, not with measured rows.
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 _SIZE_UNITS = "kmgtp"
 
 
@@ -16,14 +20,22 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks a shuffle is spread over, which is what hot keys are measured against."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks a shuffle is spread over. Unless it is set, one machine uses one per core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes the session allows to be broadcast; negative when broadcasts are switched off."""
-    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    """The most measured bytes that may be broadcast; negative when broadcasts are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or DEFAULT_BROADCAST_LIMIT
+    size = setting.strip().lower().removesuffix("b")
     if size[-1] in _SIZE_UNITS:
         return int(size[:-1]) * 1024 ** (_SIZE_UNITS.index(size[-1]) + 1)
     return int(size)

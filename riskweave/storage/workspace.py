@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from riskweave.session import broadcast_limit
+from riskweave.session import broadcast_limit, is_one_machine
 from riskweave.storage.files import OwnFolder
 
 _BYTES_PER_FIELD = 8
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     temporary = tempfile.mkdtemp(prefix="riskweave-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -74,12 +74,12 @@ class Staged:
         return replace(self, rows=self.rows.toDF(*names))
 
 
-def stage(rows: DataFrame, **measures: Column) -> Staged:
-    """Compute rows once into the shared folder, which also cuts their lineage.
+def stage(rows: DataFrame, path: str | None = None, /, **measures: Column) -> Staged:
+    """Compute rows once into the shared folder, or a new ``path``, which also cuts their lineage.
 
     ``measures`` are aggregates evaluated during the write, at no extra pass.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    path = path or new_folder(rows.sparkSession, "stage")
     observation = Observation()
     measures = {**measures, "count": F.count("*"), "size_bytes": F.sum(_row_bytes(rows))}
     rows.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import decode, encode
 from riskweave.operators.customers import recorded_years
-from riskweave.plans.decoding import complete_birth_years, event_scores
+from riskweave.plans.decoding import complete_birth_years, event_scores, register_risk_view, register_store_views
 from riskweave.sources.recording import Recording
 from riskweave.storage.workspace import new_folder
 from riskweave.streaming.job import AppendJob, Inputs, run_together
@@ -64,6 +64,24 @@ def birth_year_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return BirthYearFeed.replay(spark, data_dir)
 
 
+class SqlFeed(ConsoleFeed):
+    """Shows the new and changed rows of a SQL statement over views of whichever topics are given."""
+
+    name = "sql_feed"
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, statement: str, output_mode: str = "append"):
+        super().__init__(spark, inputs, new_folder(spark, self.name))
+        self.statement = statement
+        self.output_mode = output_mode
+
+    def build(self) -> DataFrame:
+        if self.inputs.risk:
+            register_risk_view(self.risk)
+        if self.inputs.store:
+            register_store_views(self.store)
+        return self.spark.sql(self.statement)
+
+
 class ResultFeed(JoinJob):
     """Publishes a keyed JSON message for every pair of event and record with the same email.
 

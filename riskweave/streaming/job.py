@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskweave.functions.dates import duration_text
-from riskweave.session import default_settings
+from riskweave.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from riskweave.sources.recording import Recording, read_export
 from riskweave.sources.topics import Topic
 from riskweave.storage.files import Files
 from riskweave.storage.table import Load
 from riskweave.storage.workspace import new_folder
+from riskweave.streaming.monitoring import WatchedQuery
 from riskweave.streaming.sinks import BatchSink, FolderSink, Sink
 
 DEFAULT_LATENESS = timedelta(days=10)
@@ -76,7 +77,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
+    output_mode: str = "append"
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, sink: Sink):
         self.spark = spark
@@ -159,7 +160,7 @@ class StreamJob(ABC):
         return self.spark.read.format("statestore").load(self.checkpoint())
 
     def _settings(self, checkpoint: str) -> dict[str, str]:
-        settings = dict(_SETTINGS)
+        settings = _SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         if self.spark.conf.get(_STATE_PROVIDER, None) is None:
             settings |= _ROCKSDB_SETTINGS
         if Files(self.spark).is_mounted(checkpoint):
@@ -209,9 +210,9 @@ def run_together(
     try:
         for job in jobs:
             queries.append(job.start(until_drained, interval))
-        running = queries
+        running = [WatchedQuery(query) for query in queries]
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+            running = [query for query in running if not query.wait(seconds=1)]
     finally:
         for query in queries:
             query.stop()

@@ -1,34 +1,30 @@
 """Warning the operator when a running job loses messages."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import listener
+from pyspark.sql.streaming import StreamingQuery
 
 logger = logging.getLogger(__name__)
 
 
-class _LateRowWarner(listener.StreamingQueryListener):
-    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
-        pass
-
-    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        batch = event.progress
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            logger.warning("%s dropped at least %d rows as too late in batch %d", batch.name, dropped, batch.batchId)
-
-    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
-        pass
-
-
-@contextmanager
-def warn_of_late_rows(spark: SparkSession) -> Iterator[None]:
-    """Within the block, log each batch in which Spark drops rows beyond the lateness limit; it says nothing itself."""
-    warner = _LateRowWarner()
-    spark.streams.addListener(warner)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(warner)
+class WatchedQuery:
+    """A running query whose batches are checked for rows dropped as too late, which Spark does silently."""
+
+    def __init__(self, query: StreamingQuery):
+        self.query = query
+        self._checked_batch = -1
+
+    def wait(self, seconds: int) -> bool:
+        """Wait a while for the query to end, and say whether it has. The error of a failed query is raised."""
+        ended = self.query.awaitTermination(seconds)
+        latest = self.query.lastProgress
+        # An idle query reports progress too, under the number of a batch that has yet to run.
+        has_run = latest and "addBatch" in latest.durationMs
+        if has_run and latest.stateOperators and latest.batchId > self._checked_batch:
+            is_next = latest.batchId == self._checked_batch + 1
+            for batch in [latest] if is_next else self.query.recentProgress:
+                dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+                if dropped and batch.batchId > self._checked_batch:
+                    logger.warning("%s dropped at least %d rows as too late", batch.name, dropped)
+            self._checked_batch = latest.batchId
+        return ended

@@ -1,6 +1,8 @@
 """Where streams deliver their rows."""
 
 import re
+import sys
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,7 +15,10 @@ from pyspark.sql.types import StructType
 from riskweave.functions.text import compact_json
 from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic
 from riskweave.storage.table import Load
-from riskweave.storage.workspace import scratch
+from riskweave.storage.workspace import scratch, stage
+
+# Jobs that run side by side take turns to print.
+_CONSOLE = threading.Lock()
 
 
 class Sink(Protocol):
@@ -27,7 +32,8 @@ class Sink(Protocol):
 class ConsoleSink:
     """Prints the first rows of each batch, and keeps all of them in the folder ``transcript`` if one is given.
 
-    Spark's own console sink gathers a whole batch in one process before it prints as few.
+    Spark's own console sink gathers a whole batch in one process before it prints as few. This one writes the
+    batch out instead; taking only its first rows would leave the state of a stateful stream unsaved.
     """
 
     shown_rows: int = 20
@@ -37,12 +43,12 @@ class ConsoleSink:
         return rows.writeStream.foreachBatch(self._print)
 
     def _print(self, batch: DataFrame, batch_id: int) -> None:
-        if self.transcript:
-            kept = f"{self.transcript}/batch={batch_id}"
-            batch.write.parquet(kept)
-            batch = batch.sparkSession.read.schema(batch.schema).parquet(kept)
-        print(f"Batch {batch_id}")
-        batch.show(self.shown_rows, truncate=False)
+        with scratch(batch.sparkSession):
+            written = stage(batch, self.transcript and f"{self.transcript}/batch={batch_id}")
+            with _CONSOLE:
+                print(f"Batch {batch_id}: {written.count} rows")
+                written.rows.show(self.shown_rows, truncate=False)
+                sys.stdout.flush()
 
 
 @dataclass(frozen=True)

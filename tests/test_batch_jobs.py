@@ -75,6 +75,14 @@ def test_a_late_reading_restates_only_its_own_date(spark, record, tmp_path):
     assert rows_of(totals.read().select("readings", "loads", "late_readings")) == [(1, 1, 0), (2, 2, 1)]
 
 
+def test_a_month_that_has_grown_since_its_load_is_counted_once_and_in_full(spark, record, tmp_path):
+    made_up = small_recording()
+    upkeep.daily_score_restatement(spark, record(made_up).folder, str(tmp_path))
+    data_dir = record(made_up.send("risk", event(score=-4), after=41 * DAY)).folder
+    restated = upkeep.daily_score_restatement(spark, data_dir, str(tmp_path))
+    assert_same_rows(restated, by_sql("daily_score_restatement", data_dir))
+
+
 def test_a_purge_deletes_only_removed_customers_and_only_once(spark, record, tmp_path):
     made_up = MadeUpRecording()
     for payload in (change(member("gone")), removal(*map(member, ["gone", "back", "idle"])), change(member("back"))):

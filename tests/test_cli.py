@@ -64,6 +64,19 @@ def test_any_appending_job_can_be_watched_on_the_console(recording, tmp_path, ca
     assert capsys.readouterr().out.count("-1.4") == 1
 
 
+def test_watch_runs_sql_over_both_streams(recording, capsys):
+    statement = "SELECT score, year(birthDay) FROM CustomerRisk AS e JOIN CustomerRecords ON e.customer = email"
+    main(["watch", statement, *topics_of(recording), "--until-drained"])
+    assert "|-1.4 |49 " in capsys.readouterr().out
+
+
+def test_the_console_computes_more_of_a_stateful_batch_than_it_prints(spark, awkward_dir, capsys):
+    statement = "SELECT partition_id, msg_offset, count(*) FROM CustomerRisk GROUP BY ALL"
+    recording = Recording(spark, awkward_dir)
+    main(["watch", statement, "--risk", recording.risk_topic.path, "--output-mode", "update", "--until-drained"])
+    assert f"Batch 0: {recording.risk.count()} rows" in capsys.readouterr().out
+
+
 def test_record_copies_each_message_once(spark, recording, tmp_path):
     for _ in range(2):
         main(["record", *topics_of(recording), "--data-dir", str(tmp_path), "--until-drained"])

@@ -89,7 +89,9 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scratch_ends(spark):
     assert not Path(staged.path).exists()
 
 
-def test_broadcast_check_counts_uncompressed_bytes(spark):
+def test_broadcast_check_counts_uncompressed_bytes(spark, configure):
+    assert not stage(spark.range(70).select(F.repeat(F.lit("a"), 1_000_000).alias("text"))).fits_broadcast
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert stage(spark.range(20).select(F.repeat(F.lit("a"), 1_000).alias("text"))).fits_broadcast
     assert not stage(spark.range(20).select(F.repeat(F.lit("a"), 1_000_000).alias("text"))).fits_broadcast
 

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +12,6 @@ from riskweave.streaming import drills
 from riskweave.streaming.feeds import BirthYearFeed, ResultFeed, ScoreFeed
 from riskweave.streaming.job import Inputs, run_together
 from riskweave.streaming.joins import TimeBoundedJoin
-from riskweave.streaming.monitoring import warn_of_late_rows
 from riskweave.streaming.sequences import DeclineAlerts, SmoothedScores, UnmatchedTimeouts
 from riskweave.streaming.sinks import BatchSink
 from riskweave.streaming.windows import SilentCustomers, Sittings
@@ -136,13 +134,9 @@ def test_a_reading_ten_days_late_merges_two_sittings(live):
     assert rows_of(job.result().select("readings")) == [(1,), (3,)]
 
 
-def test_dropping_a_late_reading_is_logged(spark, live, caplog):
+def test_dropping_a_late_reading_is_logged(live, caplog):
     live.run(Sittings, *clock_at(30 * DAY))
-    with warn_of_late_rows(spark):
-        job = live.run(Sittings, ("risk", event()))
-        give_up = monotonic() + 30
-        while "too late" not in caplog.text and monotonic() < give_up:
-            sleep(0.1)
+    job = live.run(Sittings, ("risk", event()))
     assert job.result().isEmpty()
     assert "dropped at least 1 rows as too late" in caplog.text
 
