@@ -20,6 +20,8 @@ SEEDING_STEPS = 40
 SETTLED_SHARE = 0.002
 # Sums differ in their last bits with the order of addition; rounding hides that.
 _DECIMALS = 9
+# Within this squared distance a point lies on its centre, but for that rounding, and cannot found a new cluster.
+_ON_CENTRE = (10 * 10.0**-_DECIMALS) ** 2
 
 
 def nearest_centre(centres: list[Centre]) -> Column:
@@ -56,7 +58,7 @@ def fit_centres(points: DataFrame, clusters: int) -> list[Centre]:
         means = [(cluster.x, cluster.y) for cluster in sorted(found)]
         outlier = max(cluster.farthest for cluster in found)
         moves, size = sum(cluster.moved for cluster in found), sum(cluster.size for cluster in found)
-        if len(found) < clusters and outlier.distance > 0:
+        if len(found) < clusters and outlier.distance > _ON_CENTRE:
             in_use = [centres[cluster.cluster] for cluster in sorted(found)]
             centres, earlier = [*in_use, (outlier.x, outlier.y)], None
         elif (earlier and moves <= SETTLED_SHARE * size) or len(set(means)) < len(means):
