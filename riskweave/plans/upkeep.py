@@ -25,7 +25,7 @@ _DAILY_TOTALS = (
 
 def daily_totals_table(spark: SparkSession, path: str) -> Table:
     """The table of score totals, with one partition per ``riskDate``. ``parts`` is what each month added."""
-    return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate", small=True))
+    return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate"))
 
 
 def load_monthly_increments(totals: Table, risk: DataFrame) -> None:
@@ -56,7 +56,7 @@ def load_monthly_increments(totals: Table, risk: DataFrame) -> None:
 
 def _add_up_parts(totals: DataFrame) -> DataFrame:
     fullest_first = Window.partitionBy("riskDate", "month").orderBy(F.desc("readings"))
-    parts = totals.select("riskDate", F.explode("parts").alias("part")).select("*", "part.*").repartition("riskDate")
+    parts = totals.select("riskDate", F.explode("parts").alias("part")).select("*", "part.*")
     return (
         parts.withColumn("place", F.row_number().over(fullest_first))
         .where(F.col("place") == 1)

@@ -36,32 +36,34 @@ class Load:
 
 @dataclass(frozen=True)
 class ByValue:
-    """One partition per value of a date or integer column, or of an expression given that name.
-
-    ``small`` promises that no partition can outgrow a task. Writing is then bound by the number of files
-    rather than by their size, and is shared among all tasks.
-    """
+    """One partition per value of a date or integer column, or of an expression given that name."""
 
     name: str
     expression: Column | None = None
-    small: bool = False
+
+    @property
+    def key(self) -> Column:
+        """What decides the partition of a row."""
+        return F.col(self.name) if self.expression is None else self.expression
 
     def value(self, _buckets: int) -> Column:
         """The partition of a row."""
-        return F.col(self.name) if self.expression is None else self.expression
+        return self.key
 
 
 @dataclass(frozen=True)
 class ByHash:
-    """Hash buckets of a key, as many as the session had shuffle partitions at the table's first write."""
+    """Hash buckets of a key, as many as the session had shuffle partitions at the table's first write.
+
+    The hash is the one that Spark shuffles by, so a shuffle on the key leaves each bucket in one task.
+    """
 
     key: str
     name: ClassVar[str] = "bucket"
-    small: ClassVar[bool] = False
 
     def value(self, buckets: int) -> Column:
         """The partition of a row."""
-        return F.pmod(F.xxhash64(self.key), F.lit(buckets))
+        return F.pmod(F.hash(self.key), F.lit(buckets))
 
 
 @dataclass(frozen=True)
@@ -148,20 +150,25 @@ class Table:
         self.rewrite(self.partitions, rows, load)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
-        """Fold changes into the partitions they fall in; ``combine`` reduces old and new rows together."""
-        self._update(changes, lambda stored, new: combine(stored.unionByName(new, allowMissingColumns=True)), load)
+        """Fold changes into the partitions they fall in; ``combine`` reduces old and new rows of a key together.
+
+        One shuffle on the layout's key serves both combining and writing. The changes must therefore be
+        reduced to few rows per key already.
+        """
+        if not self.has_loaded(load):
+            changes, touched = self._with_touched(changes)
+            both = self.read(touched).unionByName(changes, allowMissingColumns=True)
+            combined = combine(both.repartition(self._commit.buckets, self._layout.key))
+            self.rewrite(touched, combined, load, shuffle=False)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Put each of the changes in place of the stored row with its key. Null keys are equal."""
-
-        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(new[name]) for name in key]
-            return stored.join(new, same_key, "left_anti").unionByName(new)
-
-        if self.partitions:
-            self._update(changes, overlay, None)
-        else:
-            self.append(changes)
+        changes, touched = self._with_touched(changes)
+        if touched:
+            stored = self.read(touched)
+            same_key = [stored[name].eqNullSafe(changes[name]) for name in key]
+            changes = stored.join(changes, same_key, "left_anti").unionByName(changes)
+        self.rewrite(touched, changes)
 
     def rewrite(
         self,
@@ -200,34 +207,24 @@ class Table:
         }
         return sorted(present - set(self._folders(self.partitions)))
 
-    def _update(
-        self, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame], load: Load | None
-    ) -> None:
-        if self.has_loaded(load):
-            return
-        touched: list[str] = []
-        if self.partitions:
-            staged = stage(changes, touched=F.collect_set(self.partition_name()))
-            if not staged.count:
-                return
-            changes, touched = staged.rows, staged.measures["touched"]
-        self.rewrite(touched, apply(self.read(touched), changes), load)
+    def _with_touched(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The changes, computed only once, and the partitions in which they may meet stored rows."""
+        if not self.partitions:
+            return changes, []
+        staged = stage(changes, touched=F.collect_set(self.partition_name()))
+        return staged.rows, staged.measures["touched"]
 
     def _write(self, rows: DataFrame, folder: str, shuffle: bool) -> list[str]:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self._layout is None:
             rows.write.parquet(folder)
         else:
-            placed = rows.withColumn(self._layout.name, self._layout.value(self._commit.buckets))
-            (self._gathered(placed) if shuffle else placed).write.partitionBy(self._layout.name).parquet(folder)
+            name = self._layout.name
+            placed = rows.withColumn(name, self._layout.value(self._commit.buckets))
+            # Rebalancing gathers a partition into few files but splits one that is too large for a task.
+            (placed.hint("rebalance", name) if shuffle else placed).write.partitionBy(name).parquet(folder)
         return self._partitions_in(folder)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        if self._layout.small:
-            return rows.repartition(shuffle_partitions(self.spark), self.partition_name())
-        # Rebalancing gathers a partition into few files but splits one that is too large for a task.
-        return rows.hint("rebalance", self._layout.name)
-
     def _partitions_in(self, folder: str) -> list[str]:
         """Files that lie directly in a version's folder form the one nameless partition."""
         return sorted({name if "=" in name else "" for name in self._files.names(folder)})

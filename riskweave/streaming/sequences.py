@@ -191,7 +191,7 @@ class UnmatchedTimeouts(TableJob):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         def raise_alerts(settled: DataFrame) -> None:
-            self.known.merge(_records_among(settled), _earliest, load)
+            self.known.merge(_earliest(_records_among(settled)), _earliest, load)
             self.alerts.append(_overdue(settled, self.known.read()), load.number)
 
         if not self.waiting.has_loaded(load):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskweave.session import broadcast_limit
 from riskweave.sources.recording import Recording
 from riskweave.storage.batches import BatchFolder
-from riskweave.storage.table import ByValue, Load, Table
+from riskweave.storage.table import ByHash, ByValue, Load, Table
 from riskweave.storage.workspace import scratch, shared_folder, stage
 from tests.compare import rows_of
 
@@ -44,6 +44,16 @@ def test_merge_rewrites_only_touched_partitions_and_loads_once(spark, tmp_path):
     ]
 
 
+def test_a_merge_writes_one_file_per_bucket_even_if_the_shuffle_partitions_change(spark, configure, tmp_path):
+    days = spark.range(500, numPartitions=3).selectExpr("date_from_unix_date(int(id)) AS day", "1L AS total")
+    for partitions in ("4", "7"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        table = Table(spark, str(tmp_path), SCHEMA, ByHash("day"))
+        table.merge(days, add_up)
+        assert len(table.read().inputFiles()) == 4
+    assert rows_of(table.read().groupBy("total").count()) == [(2, 500)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     rows = spark.createDataFrame([(NEW, 1)], SCHEMA)
     totals(spark, tmp_path).replace(rows)
