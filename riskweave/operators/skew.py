@@ -82,18 +82,20 @@ class Spread:
         return F.coalesce(*of_hot_keys, F.lit(self.base))
 
 
-def lookup(facts: DataFrame, table: DataFrame | Staged, *key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame | Staged, *key: str, how: str = "inner", row_id: Sequence[str] = ()
+) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key.
 
     The table is measured first. Within the session's broadcast limit it is broadcast and the facts are not
-    shuffled at all. Beyond it, the facts' hot keys are split over many tasks.
+    shuffled at all. Beyond it, the facts' hot keys are split over many tasks by the columns ``row_id``, by
+    default all of them, which must tell the rows of a key apart. The facts are never copied.
     """
     if isinstance(table, DataFrame):
         table = stage(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(key), how)
-    stored = stage(facts).rows
-    return Spread.measure(probe(stored), key).join(stored, table, how, row_id=["_metadata.row_index"])
+    return Spread.measure(probe(facts), key).join(facts, table, how, row_id or facts.columns)
 
 
 def repeat_rows(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:
