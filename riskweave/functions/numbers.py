@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # From here on doubles are at least 2 apart, and floor() soon runs out of range.
 _SPARSE_DOUBLES = 2.0**53
+_FLOAT_DIGITS = 9
+# The decimals that give back a power of two reach twice as far above it as below. This factor leads to their middle.
+_MIDDLE_ABOVE_POWER_OF_TWO = 1 + 2.0**-26
 
 
 def is_finite(value: Column) -> Column:
@@ -33,3 +36,12 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 def square(value: Column) -> Column:
     """The value times itself."""
     return value * value
+
+
+def shortest_scientific(value: Column) -> Column:
+    """The fewest digits, in the form ``1.0E7``, that give back a finite 32-bit float. Java 17 may print more."""
+    forms = F.lit(["0E0", *(f"0.{'0' * places}E0" for places in range(1, _FLOAT_DIGITS))])
+    near = [value.cast("double"), value.cast("double") * _MIDDLE_ABOVE_POWER_OF_TWO]
+    texts = F.transform(forms, lambda form: F.array(*(F.call_function("format_number", x, form) for x in near)))
+    shortest = F.get(F.filter(F.flatten(texts), lambda text: text.cast("float") == value), 0)
+    return F.regexp_replace(shortest, r"^(-?\d)E", "$1.0E")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.numbers import is_finite, shortest_scientific
 from riskweave.functions.text import compact_json, to_base64
 from riskweave.schemas import CUSTOMER, CUSTOMER_SET
 
@@ -10,7 +11,11 @@ from riskweave.schemas import CUSTOMER, CUSTOMER_SET
 def result_message() -> list[Column]:
     """``key`` and ``value`` of the message that puts one joined event on the risk graph."""
     value = compact_json("customer", "score", F.col("customer").alias("email"), "birthYear")
-    return [F.col("customer").alias("key"), value.alias("value")]
+    score = F.col("score")
+    has_exponent = is_finite(score) & (score != 0) & ((F.abs(score) < 1e-3) | (F.abs(score) >= 1e7))
+    # Quotes within texts are escaped, so only the field itself can match.
+    shortened = F.regexp_replace(value, F.lit('(?<=,"score":)[^,]+'), shortest_scientific(score))
+    return [F.col("customer").alias("key"), F.when(has_exponent, shortened).otherwise(value).alias("value")]
 
 
 def customer_change() -> Column:

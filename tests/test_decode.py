@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import from_base64, to_base64
@@ -101,6 +102,22 @@ def test_result_messages(spark):
     }
 
 
+def shortest_decimal(number: np.float32) -> str:
+    if number == 0 or np.float32(1e-3) <= abs(number) < 1e7:
+        return np.format_float_positional(number, trim="0")
+    return np.format_float_scientific(number, trim="0", exp_digits=1).upper().replace("+", "")
+
+
+def test_a_score_is_written_as_its_shortest_decimal(spark):
+    drawn = np.random.default_rng(5).integers(0, 2**32, 20_000, np.uint32).view(np.float32)
+    chosen = [3e10, 1e11, 123456790, -0.0, *2.0 ** np.arange(-149, 128), *10.0 ** np.arange(-45, 39)]
+    scores = np.concatenate([drawn[np.isfinite(drawn)], np.array(chosen, np.float32)])
+    rows = [(shortest_decimal(score), float(score), None) for score in scores]
+    pairs = spark.createDataFrame(rows, "customer string, score float, birthYear int")
+    written = pairs.select(*encode.result_message())
+    assert [value for key, value in written.collect() if f'"score":{key},' not in value] == []
+
+
 def test_exported_customers_survive_encoding_and_decoding(record):
     customers = [('"Åke"\\\t😀' * 40, "a@x.example", "", date(49, 1, 2)), (None, "b@x.example", None, None)]
     recording = record(MadeUpRecording(export=[(n, *row) for n, row in enumerate(customers)] * 2))
