@@ -23,8 +23,8 @@ MIN_VARIANCE = 1e-4
 _DIGITS = 8
 
 
-def line_sums(day: Column, score: Column, used: Column) -> list[Column]:
-    """The aggregates per customer that the model reads, over the ``used`` readings. ``day`` is an integer."""
+def line_sums(day: Column, score: Column, weight: Column) -> list[Column]:
+    """The aggregates per customer that the model reads, over weighted readings. ``day`` is an integer."""
     day, score = day.cast("double"), score.cast("double")
     terms = {
         "n": (F.lit(1.0), 1),
@@ -34,7 +34,7 @@ def line_sums(day: Column, score: Column, used: Column) -> list[Column]:
         "sum_ty": (day * score, DAYS_PER_MONTH),
         "sum_yy": (score * score, 1),
     }
-    return [(F.sum(F.when(used, term).otherwise(0.0)) / unit).alias(name) for name, (term, unit) in terms.items()]
+    return [(F.sum(weight * term) / unit).alias(name) for name, (term, unit) in terms.items()]
 
 
 @dataclass(frozen=True)

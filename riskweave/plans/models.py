@@ -17,8 +17,9 @@ from riskweave.storage.workspace import stage
 
 DEFAULT_TARGET_MONTH = date(2024, 3, 1)
 OLDEST_PLAUSIBLE_AGE = 120
-# Older readings say little about a trend, and those of reset clocks would dominate its slope.
-TREND_DAYS = 120
+# Older readings weigh less, by the cube of their age. Their pull on a slope grows only with its square, so those of
+# clocks that were reset to 1970 cannot dominate it.
+FULL_WEIGHT_DAYS = 120
 # Scales the logistic curve to within 0.01 of the normal distribution function.
 _LOGISTIC_AS_NORMAL = 1.702
 
@@ -58,14 +59,15 @@ def score_on_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_regression(recording.risk, recording.store)
 
 
-def monthly_outlook(risk: DataFrame, month: date) -> DataFrame:
-    """Per customer the ``predicted`` mean score of a month, learned from earlier readings only.
+def monthly_outlook(risk: DataFrame, month: date, full_weight_days: int = FULL_WEIGHT_DAYS) -> DataFrame:
+    """Per customer the ``predicted`` mean score of a month, learned from all earlier readings and no others.
 
     ``uncertainty`` is the variance of the prediction and ``noise`` that of a single reading. Beside them
     stand count and mean of the readings in the ``history``, the ``previous`` month and the ``target`` month.
     """
     first_day = F.lit(month.replace(day=1))
     day = F.datediff("riskDate", first_day)
+    weight = F.when(day < 0, F.pow(F.least(full_weight_days / -day, F.lit(1.0)), 3)).otherwise(0.0)
 
     def period(name: str, within: Column) -> list[Column]:
         score = F.when(within, F.col("score"))
@@ -75,7 +77,7 @@ def monthly_outlook(risk: DataFrame, month: date) -> DataFrame:
         decode.readings(risk)
         .groupBy("customer")
         .agg(
-            *line_sums(day, F.col("score"), used=day.between(-TREND_DAYS, -1)),
+            *line_sums(day, F.col("score"), weight),
             *period("history", day < 0),
             *period("previous", month_start("riskDate") == F.add_months(first_day, -1)),
             *period("target", month_start("riskDate") == first_day),
@@ -83,22 +85,30 @@ def monthly_outlook(risk: DataFrame, month: date) -> DataFrame:
     ).rows
     model = TrendModel.fit(customers)
     mid_month = (calendar.monthrange(month.year, month.month)[1] - 1) / 2
-    predicted = F.coalesce(F.when(F.col("n") > 0, F.col("predicted")), "history_mean")
+    # A history that weighs less than one recent reading shows no trend, and is made up for by its plain mean.
+    trust = F.least("n", F.lit(1.0))
+    predicted = F.coalesce(trust * F.col("predicted") + (1 - trust) * F.col("history_mean"), "history_mean")
     return model.predict(customers, mid_month).withColumns({"predicted": predicted, "noise": F.lit(model.noise)})
 
 
-def forecasts(risk: DataFrame, month: date, min_readings: int = 5) -> DataFrame:
+def forecasts(
+    risk: DataFrame, month: date, min_readings: int = 5, full_weight_days: int = FULL_WEIGHT_DAYS
+) -> DataFrame:
     """The ``predicted`` and, where known, the ``actual`` mean score of customers with enough history."""
-    outlook = monthly_outlook(risk, month).where(F.col("history_readings") >= min_readings)
+    outlook = monthly_outlook(risk, month, full_weight_days).where(F.col("history_readings") >= min_readings)
     return outlook.select("customer", "history_readings", "predicted", F.col("target_mean").alias("actual"))
 
 
-def score_forecast(spark: SparkSession, data_dir: str, month: date = DEFAULT_TARGET_MONTH) -> DataFrame:
+def score_forecast(
+    spark: SparkSession, data_dir: str, month: date = DEFAULT_TARGET_MONTH, full_weight_days: int = FULL_WEIGHT_DAYS
+) -> DataFrame:
     """Each customer's forecast for a month."""
-    return forecasts(Recording(spark, data_dir).risk, month)
+    return forecasts(Recording(spark, data_dir).risk, month, full_weight_days=full_weight_days)
 
 
-def decline_risks(risk: DataFrame, month: date, drop: float = 2.0, min_readings: int = 3) -> DataFrame:
+def decline_risks(
+    risk: DataFrame, month: date, drop: float = 2.0, min_readings: int = 3, full_weight_days: int = FULL_WEIGHT_DAYS
+) -> DataFrame:
     """The ``probability`` that a customer's mean score in a month is ``drop`` or more below the last one's.
 
     ``declined`` is what happened, once the month has ``min_readings`` of the customer's readings.
@@ -108,14 +118,16 @@ def decline_risks(risk: DataFrame, month: date, drop: float = 2.0, min_readings:
     deviation = F.sqrt(F.zeroifnull("uncertainty") + F.col("noise") / F.col("previous_readings"))
     probability = 1 / (1 + F.exp(_LOGISTIC_AS_NORMAL * (F.col("predicted") - limit) / deviation))
     declined = F.when(F.col("target_readings") >= min_readings, F.col("target_mean") <= limit)
-    outlook = monthly_outlook(risk, month).where(F.col("previous_readings") >= min_readings)
+    outlook = monthly_outlook(risk, month, full_weight_days).where(F.col("previous_readings") >= min_readings)
     return outlook.select("customer", "previous_mean", probability.alias("probability"), declined.alias("declined"))
 
 
-def decline_prediction(spark: SparkSession, data_dir: str, month: date = DEFAULT_TARGET_MONTH) -> DataFrame:
+def decline_prediction(
+    spark: SparkSession, data_dir: str, month: date = DEFAULT_TARGET_MONTH, full_weight_days: int = FULL_WEIGHT_DAYS
+) -> DataFrame:
     """Whose score will drop markedly in a month, so that carers can act early."""
     month_before = month.replace(day=1) - timedelta(days=1)
-    risks = decline_risks(Recording(spark, data_dir).risk, month)
+    risks = decline_risks(Recording(spark, data_dir).risk, month, full_weight_days=full_weight_days)
     return risks.withColumnRenamed("previous_mean", f"{month_before:%B}_mean".lower())
 
 

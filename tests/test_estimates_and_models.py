@@ -123,6 +123,13 @@ def test_without_any_trend_to_learn_the_forecast_is_the_own_mean(record, day):
     assert dict(predicted.collect()) == pytest.approx({"user0": 3, "user1": -8}, abs=0.01)
 
 
+def test_readings_of_half_a_year_ago_still_move_the_forecast(record):
+    made_up = customers_scoring([[0] * 5], "2024-02-10")
+    without = models.forecasts(record(made_up).risk, MARCH).first().predicted
+    made_up.send("risk", event("user0", 50, "2023-09-01"))
+    assert models.forecasts(record(made_up).risk, MARCH).first().predicted > without + 1
+
+
 def assert_good_segments(segments: pd.DataFrame) -> None:
     scores = segments[["mean_score", "sd_score"]]
     points = ((scores - scores.mean()) / scores.std(ddof=0)).fillna(0)
