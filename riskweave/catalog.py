@@ -9,6 +9,7 @@ from riskweave.plans import (
     arrival,
     cohorts,
     decoding,
+    delivery,
     matching,
     models,
     progress,
@@ -17,7 +18,7 @@ from riskweave.plans import (
     store,
     upkeep,
 )
-from riskweave.streaming import boards, drills, feeds, ingest, joins, sequences, windows
+from riskweave.streaming import boards, drills, feeds, ingest, joins, routing, sequences, windows
 from riskweave.streaming.job import StreamJob
 
 Query = Callable[..., DataFrame]
@@ -54,6 +55,8 @@ REPORTS = _by_name(
     arrival.arrival_delay_profile,
     arrival.resend_gap_profile,
     arrival.join_state_growth,
+    delivery.result_publish_latency,
+    delivery.result_topic_audit,
     cohorts.score_percentiles_by_age,
     cohorts.approx_score_quantiles,
     cohorts.score_histogram_by_decade,
@@ -104,6 +107,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
         joins.ExportJoin,
         ingest.EventLanding,
         ingest.ResendFilter,
+        routing.ChangeRouting,
         windows.HourlyCohortScores,
         windows.FeedHealth,
         windows.Sittings,

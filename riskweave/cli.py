@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskweave.catalog import BATCH_JOBS, REPORTS, STREAM_JOBS, Query
 from riskweave.plans.decoding import register_risk_view, register_store_views
@@ -15,12 +16,13 @@ from riskweave.plans.delivery import delivery_balance
 from riskweave.session import build_session
 from riskweave.sources.recording import Recording
 from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic, open_topic
+from riskweave.storage.files import OwnFolder
 from riskweave.storage.table import Table
 from riskweave.storage.workspace import scratch
 from riskweave.streaming.feeds import CORE_FEEDS, SqlFeed
-from riskweave.streaming.job import DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
+from riskweave.streaming.job import DEFAULT_EVENT_SHARES, DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
 from riskweave.streaming.recorder import recorders
-from riskweave.streaming.sinks import open_sink
+from riskweave.streaming.sinks import Sink, open_sink
 
 _ADDRESS = "kafka://host:port/topic or a folder"
 
@@ -40,9 +42,10 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--files-per-batch", type=int, help="the rate limit for topics in folders")
     job.add_argument("--export", help="the Parquet table of exported customers")
     job.add_argument("--folder", required=True, help="where each job keeps its progress and tables")
-    job.add_argument("--sink", metavar="JOB=ADDRESS", help=f"where a job delivers: console[:rows], {_ADDRESS}", **pairs)
+    job.add_argument("--sink", metavar="JOB=ADDRESS", help=f"console[:rows|:all], {_ADDRESS}", **pairs)
     job.add_argument("--lateness-hours", type=_hours, default=DEFAULT_LATENESS, help="default: 240")
-    job.add_argument("--event-shares", type=int, default=1, help="how far a join divides any account's state")
+    job.add_argument("--event-shares", type=int, default=DEFAULT_EVENT_SHARES, help="a join's shares per account")
+    job.add_argument("--busy-account", action="append", default=[], help="an email to divide among all join tasks")
     running.add_argument("--interval-seconds", type=int, default=0, help="the least time between batches")
     running.add_argument("--until-drained", action="store_true", help="end when the input is used up")
     recorded.add_argument("--data-dir", required=True, help="the folder of recorded tables")
@@ -60,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_list)
     stream = add(_stream, topics, kafka, job, running)
     stream.add_argument("jobs", nargs="*", type=_job_kind, help="job names; by default the three core feeds")
+    stream.add_argument("--finish", action="store_true", help="the input is over for good: deliver what is held back")
     watch = add(_watch, topics, kafka, running)
     watch.add_argument("statement")
     watch.add_argument("--output-mode", choices=["append", "update", "complete"], default="append")
@@ -114,7 +118,12 @@ def _stream(options: argparse.Namespace) -> None:
     """Run streaming jobs side by side until stopped."""
     kinds = options.jobs or list(CORE_FEEDS)
     with _session(*(kind.name for kind in kinds)) as spark:
-        _run(_jobs(spark, kinds, options), options)
+        jobs = _jobs(spark, kinds, options)
+        if options.finish:
+            for job in jobs:
+                job.finish()
+        else:
+            _run(jobs, options)
 
 
 def _watch(options: argparse.Namespace) -> None:
@@ -177,13 +186,14 @@ def _audit(options: argparse.Namespace) -> None:
 def _table(options: argparse.Namespace) -> None:
     """Show a table that a job keeps."""
     with _session("table") as spark:
-        _present(Table.open(spark, options.path).read(), options)
+        versioned = Table.exists(spark, options.path)
+        _present(Table.open(spark, options.path).read() if versioned else spark.read.parquet(options.path), options)
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    """List the folders that are no longer part of a table and may be erased."""
+    """List the folders that are no longer part of a table or output and may be erased."""
     with _session("superseded") as spark:
-        for folder in Table.open(spark, options.path).superseded_folders():
+        for folder in Table(spark, options.path, StructType()).superseded_folders():
             print(folder)
 
 
@@ -203,10 +213,15 @@ def _inputs(options: argparse.Namespace, **more: Any) -> Inputs:
 
 
 def _jobs(spark: SparkSession, kinds: Sequence[type[StreamJob]], options: argparse.Namespace) -> list[StreamJob]:
-    sinks = {name: {"sink": open_sink(address, dict(options.kafka_option))} for name, address in options.sink}
+    def sink_of(name: str, address: str) -> Sink:
+        transcript = OwnFolder(spark, f"{options.folder}/{name}", "transcript").path
+        return open_sink(address, dict(options.kafka_option), transcript)
+
+    sinks = {name: {"sink": sink_of(name, address)} for name, address in options.sink}
     if misplaced := sinks.keys() - {kind.name for kind in kinds if issubclass(kind, AppendJob)}:
         raise SystemExit(f"--sink names no chosen job that appends to a sink: {', '.join(sorted(misplaced))}")
-    inputs = _inputs(options, export=options.export, lateness=options.lateness_hours, event_shares=options.event_shares)
+    shares = {"event_shares": options.event_shares, "busy_accounts": options.busy_account}
+    inputs = _inputs(options, export=options.export, lateness=options.lateness_hours, **shares)
     return [kind(spark, inputs, f"{options.folder}/{kind.name}", **sinks.get(kind.name, {})) for kind in kinds]
 
 

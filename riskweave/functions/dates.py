@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = timedelta(hours=1)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
@@ -15,9 +14,9 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def hour_end(timestamp: Column | str) -> Column:
-    """The next full hour in UTC after a timestamp."""
-    return F.timestamp_seconds((F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR) + 1) * SECONDS_PER_HOUR)
+def hour_start(timestamp: Column | str) -> Column:
+    """A timestamp rounded down to the full hour in UTC."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
 def month_start(day: Column | str) -> Column:

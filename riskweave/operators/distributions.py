@@ -20,9 +20,6 @@ _ROUNDING_ALLOWANCE = 1e-12
 
 def exact_percentiles(tally: DataFrame, group: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group of a stored tally, with its ``total`` weight and an interpolated percentile per name."""
-    timeline = Timeline.of_stored(tally, [group], ["value"])
-    totals = timeline.rows.groupBy(group).agg(F.sum("weight").alias("total"))
-    ranked = timeline.with_sum_before(below=F.col("weight")).rows.join(F.broadcast(totals), group)
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("below") <= rank, F.col("value").cast("double")))
@@ -32,7 +29,22 @@ def exact_percentiles(tally: DataFrame, group: str, fractions: Mapping[str, floa
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (position - F.floor(position)) * (upper - lower)
 
-    return ranked.groupBy(group, "total").agg(*(percentile(at).alias(name) for name, at in fractions.items()))
+    percentiles = (percentile(at).alias(name) for name, at in fractions.items())
+    return _ranked(tally, group).groupBy(group, "total").agg(*percentiles)
+
+
+def ranked_percentiles(tally: DataFrame, group: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group of a stored tally and per name, the least value with that percentage of the weight at or below it."""
+    reached = 100 * (F.col("below") + F.col("weight"))
+    least = (F.min(F.when(reached >= at * F.col("total"), F.col("value"))).alias(name) for name, at in percents.items())
+    return _ranked(tally, group).groupBy(group).agg(*least)
+
+
+def _ranked(tally: DataFrame, group: str) -> DataFrame:
+    """The tally with the weight ``below`` each value and the ``total`` of its group."""
+    timeline = Timeline.of_stored(tally, [group], ["value"])
+    totals = timeline.rows.groupBy(group).agg(F.sum("weight").alias("total"))
+    return timeline.with_sum_before(below=F.col("weight")).rows.join(F.broadcast(totals), group)
 
 
 def clipped_moments(tally: DataFrame, group: str, deviations: float) -> DataFrame:

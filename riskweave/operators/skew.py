@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.session import shuffle_partitions
@@ -17,6 +17,8 @@ MIN_PROBE_ROWS = 20
 SHARES_PER_TASK = 4
 COPIES_PER_STEP = 4096
 HASH_TABLE_BYTES = 32 * 1024 * 1024
+# So few keys are handed to the Parquet reader as a filter.
+MOST_LISTED_KEYS = 1000
 
 _SHARE = "_share"
 
@@ -40,10 +42,10 @@ class Spread:
     base: int = 1
 
     @classmethod
-    def measure(cls, sample: DataFrame, key: Sequence[str], base: int = 1) -> Self:
+    def measure(cls, sample: DataFrame, key: Sequence[str], base: int = 1, least_slots: int = 1) -> Self:
         """Split keys until no share exceeds a fraction of an average task's rows.
 
-        A key is hot if it fills more than one of the slots, so there are fewer hot keys than slots.
+        A key is hot if it fills more than ``least_slots`` of the slots, so there are fewer hot keys than slots.
         """
         slots = SHARES_PER_TASK * shuffle_partitions(sample.sparkSession)
         counts = sample.select(F.xxhash64(*key).alias("key_hash")).rollup("key_hash").count()
@@ -52,11 +54,20 @@ class Spread:
         by_shares: dict[int, list[int]] = {}
         for key_hash, count in largest.items():
             slots_filled = count * slots / total
-            if slots_filled > base and count >= MIN_PROBE_ROWS:
+            if slots_filled > max(base, least_slots) and count >= MIN_PROBE_ROWS:
                 # Powers of two leave few sets of keys to test each row against.
                 by_shares.setdefault(2 ** math.ceil(math.log2(slots_filled)), []).append(key_hash)
         return cls(key, by_shares, base)
 
+    def with_hot(self, spark: SparkSession, values: Sequence[str]) -> Self:
+        """Also give these values of a one-column key a share for every task."""
+        if not values:
+            return self
+        hashes = spark.range(1).select(F.transform(F.lit(list(values)), lambda value: F.xxhash64(value))).first()[0]
+        shares = max(shuffle_partitions(spark), self.base)
+        others = {count: [key for key in keys if key not in hashes] for count, keys in self.hot.items()}
+        return replace(self, hot={**others, shares: [*others.get(shares, []), *hashes]})
+
     def one_share(self, *row_id: Column | str) -> Column:
         """The share of a row. ``row_id`` must be the same when a lost task is run again."""
         return F.pmod(F.hash(*row_id), self._shares())
@@ -83,19 +94,39 @@ class Spread:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame | Staged, *key: str, how: str = "inner", row_id: Sequence[str] = ()
+    facts: DataFrame,
+    table: DataFrame | Staged,
+    *key: str,
+    how: str = "inner",
+    row_id: Sequence[str] = (),
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with few rows per key.
 
     The table is measured first. Within the session's broadcast limit it is broadcast and the facts are not
     shuffled at all. Beyond it, the facts' hot keys are split over many tasks by the columns ``row_id``, by
-    default all of them, which must tell the rows of a key apart. The facts are never copied.
+    default all of them, which must tell the rows of a key apart. Where the facts are costly to compute, give a
+    ``sample`` of their keys that was drawn with :func:`probe` before the costly step.
     """
     if isinstance(table, DataFrame):
         table = stage(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.rows), list(key), how)
-    return Spread.measure(probe(facts), key).join(facts, table, how, row_id or facts.columns)
+    spread = Spread.measure(probe(facts) if sample is None else sample, key)
+    return spread.join(facts, table, how, row_id or facts.columns)
+
+
+def having_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A stored table without the keys that stored ``rows`` lack, by a filter that needs no shuffle.
+
+    If the keys of the rows are too many to broadcast, the table is returned whole.
+    """
+    keys = stage(rows.select(key).distinct())
+    if not keys.fits_broadcast:
+        return table
+    if keys.count <= MOST_LISTED_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in keys.rows.collect()]))
+    return table.join(F.broadcast(keys.rows), key, "left_semi")
 
 
 def repeat_rows(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:

@@ -15,6 +15,15 @@ WITH payloads AS (
         FROM risk_archive
     )
 ),
+arrivals AS (
+    SELECT source, partition_id, msg_offset, msg_ts, arrived_ts IS NOT NULL AS is_logged,
+        coalesce(make_timestamp(epoch_us(arrived_ts)), msg_ts) AS arrival
+    FROM payloads
+    LEFT JOIN (
+        SELECT 'risk_topic' AS source, * FROM risk_arrivals UNION SELECT 'store_topic', * FROM store_arrivals
+    ) USING (source, partition_id, msg_offset)
+    WHERE source <> 'risk_archive'
+),
 store_messages AS (
     SELECT partition_id, msg_offset, msg_ts, body, body ->> '$.key' AS key,
         CASE WHEN json_type(body, '$.zSetEntries') = 'ARRAY' THEN body -> '$.zSetEntries[*]' END AS entries,
@@ -99,6 +108,7 @@ exported AS (
 ),
 result_messages AS (
     SELECT e.source, e.msg_value, e.riskDate, e.msg_ts AS event_ts, r.msg_ts AS record_ts, e.customer AS key,
+        [e.partition_id, e.msg_offset] AS event_id, [r.partition_id, r.msg_offset] AS record_id,
         concat(
             '{"customer":', to_json(e.customer),
             ',"score":' || CASE

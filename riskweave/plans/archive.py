@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from riskweave.functions.dates import month_start
 from riskweave.functions.text import digest
 from riskweave.operators import decode, encode
-from riskweave.operators.skew import lookup, repeat_rows
-from riskweave.plans.matching import pair_with_records
-from riskweave.schemas import ARCHIVE_LINE, RISK_EVENT, ddl
+from riskweave.operators.skew import lookup, probe, repeat_rows
+from riskweave.plans.matching import pair_with_records, sampled_events
+from riskweave.schemas import ARCHIVE_LINE, LINE_ID, MESSAGE_ID, RISK_EVENT, ddl
 from riskweave.sources.recording import Recording
-from riskweave.storage.table import ByValue, Table, publish
+from riskweave.storage.outputs import publish
+from riskweave.storage.table import ByValue, Table
 from riskweave.storage.workspace import new_folder, scratch, stage
 
 _LEDGER = (
@@ -41,7 +42,8 @@ class ArchiveLoader:
         usable, corrupt = reason.isNull(), reason.isin("empty", "not_object")
         with scratch(self.spark):
             if self.ledger.version:
-                archive = lookup(archive, self.ledger.read().select("file_name"), "file_name", how="left_anti")
+                listed = self.ledger.read().select("file_name")
+                archive = lookup(archive, listed, "file_name", how="left_anti", row_id=LINE_ID)
             checked = decode.checked_events(decode.archive_messages(archive.distinct())).drop("msg_value")
             kept = {"line_text": F.when(~usable, F.col("line_text")), "load_no": F.lit(load_no)}
             lines = stage(checked.withColumns(kept))
@@ -93,18 +95,19 @@ def all_result_messages(archive: DataFrame, risk: DataFrame, store: DataFrame) -
     """The result messages, with their ``riskDate``, of the topic and of the archive lines it lacks."""
     archived = decode.customer_events(decode.archive_messages(archive.distinct()), "score", "riskDate")
     in_topic = risk.select(digest(F.col("msg_value")).alias("digest")).distinct()
-    lacking = stage(_payloads_not_in(archived, in_topic).drop("digest"), most=F.max("copies"))
-    only_archived = repeat_rows(lacking.rows, "copies", lacking.measures["most"] or 0)
-    live = decode.customer_events(risk, "score", "riskDate")
-    events = live.select(*RISK_EVENT).unionByName(only_archived)
-    return pair_with_records(events, store).select("riskDate", *encode.result_message())
+    lacking = stage(_payloads_not_in(archived, in_topic), most=F.max("copies"))
+    live = decode.customer_events(risk, "score", "riskDate").select(*RISK_EVENT, F.xxhash64(*MESSAGE_ID), F.lit(1))
+    events = lacking.rows.select(*RISK_EVENT, F.xxhash64("digest").alias("id"), "copies").union(live)
+    sample = probe(lacking.rows).select("customer").union(sampled_events(risk).select("customer"))
+    pairs = repeat_rows(pair_with_records(events, store, sample, ["id"]), "copies", lacking.measures["most"] or 1)
+    return pairs.select("riskDate", *encode.result_message())
 
 
 def risk_result_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild all result messages into one folder per date, in place of any earlier run, and return them."""
     recording = Recording(spark, data_dir)
     messages = all_result_messages(recording.archive, recording.risk, recording.store)
-    return publish(messages, output, ByValue("riskDate"))
+    return publish(messages, output, ["riskDate"])
 
 
 def _payloads_not_in(events: DataFrame, digests: DataFrame) -> DataFrame:

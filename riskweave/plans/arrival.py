@@ -3,24 +3,33 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.dates import utc_date
+from riskweave.functions.dates import elapsed, utc_date
 from riskweave.functions.text import digest
 from riskweave.operators import decode
+from riskweave.operators.arrivals import arrival_order
+from riskweave.operators.skew import lookup
 from riskweave.operators.timeline import Timeline
-from riskweave.schemas import LOG_ORDER
+from riskweave.schemas import LOG_ORDER, MESSAGE_ID
 from riskweave.sources.recording import Recording
+from riskweave.storage.workspace import stage
+from riskweave.streaming.job import DEFAULT_EVENT_SHARES, DEFAULT_LATENESS, WATERMARK_MARGIN
+from riskweave.streaming.joins import TimeBoundedJoin
 
 LATENESS_LIMITS = tuple(timedelta(minutes=minutes) for minutes in (0, 1, 10, 60, 360, 1_440, 4_320, 14_400))
+# What a row of join state takes before compression, besides its email in both key and value.
+STATE_ROW_BYTES = 96
+
 _MICROS_PER_HOUR = 3_600_000_000
+_SOURCES = ("risk_topic", "store_topic")
 
 
 def offset_audit(risk: DataFrame, store: DataFrame) -> DataFrame:
     """Per recorded partition: the offsets that are missing, and how far times fall behind earlier messages."""
     skipped = F.zeroifnull(F.col("msg_offset") - F.col("previous_offset") - 1)
-    by_partition = _in_arrival_order(risk, store).groupBy("source", "partition_id")
+    by_partition = _in_offset_order(risk, store).groupBy("source", "partition_id")
     return by_partition.agg(
         F.count("*").alias("messages"),
         F.min("msg_offset").alias("first_offset"),
@@ -37,13 +46,17 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_audit(*Recording(spark, data_dir).positions)
 
 
-def losses_by_limit(risk: DataFrame, store: DataFrame, limits: Sequence[timedelta] = LATENESS_LIMITS) -> DataFrame:
-    """Per topic and limit, the messages that lag further than that behind an earlier one of their partition."""
+def losses_by_limit(arrivals: DataFrame, limits: Sequence[timedelta] = LATENESS_LIMITS) -> DataFrame:
+    """Per topic and limit, the messages of an :func:`arrival_order` that come behind the topic's watermark.
+
+    The watermark follows the newest time in any partition, and messages that arrive together count in the order
+    of partition and offset. A job that sees each message on arrival drops exactly these; larger batches drop fewer.
+    """
+    topics = Timeline.of(arrivals, ["source"], ["arrival", *MESSAGE_ID]).with_max_before(newest=F.col("msg_ts")).rows
+    late_counts = F.array(*(F.count_if(F.col("msg_ts") <= _watermark(F.col("newest"), limit)) for limit in limits))
     seconds = [int(limit.total_seconds()) for limit in limits]
-    late_counts = F.array(*(F.count_if(F.col("micros_behind") > limit * 1_000_000) for limit in seconds))
     return (
-        _in_arrival_order(risk, store)
-        .groupBy("source")
+        topics.groupBy("source")
         .agg(F.count("*").alias("messages"), F.map_from_arrays(F.lit(seconds), late_counts).alias("late"))
         .select("source", F.explode("late").alias("limit_seconds", "late_messages"), "messages")
         .withColumn("late_share", F.col("late_messages") / F.col("messages"))
@@ -51,11 +64,41 @@ def losses_by_limit(risk: DataFrame, store: DataFrame, limits: Sequence[timedelt
 
 
 def lateness_limit_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each lateness limit up to ten days would cost a live job, to choose one by."""
-    return losses_by_limit(*Recording(spark, data_dir).positions)
+    """The most that each lateness limit up to ten days can cost a live job, to choose one by."""
+    return losses_by_limit(arrival_order(Recording(spark, data_dir)))
+
+
+def behind_watermark(arrivals: DataFrame, lateness: timedelta, interval: timedelta) -> DataFrame:
+    """The messages of an :func:`arrival_order` that are too late for a job on both topics, with its ``watermark``.
+
+    The job works through all that has arrived once per ``interval``.
+    """
+    batch = F.floor(F.unix_micros("arrival") / max(interval // timedelta(microseconds=1), 1))
+    arrivals = stage(arrivals.withColumn("batch", batch)).rows
+    batches = Timeline.of(arrivals.groupBy(F.lit("").alias("job"), "batch").agg(*_newest()), ["job"], ["batch"])
+    seen = batches.with_max_before(**{f"seen_{source}": F.col(source) for source in _SOURCES}).rows
+    watermark = _joint_watermark([F.col(f"seen_{source}") for source in _SOURCES], lateness).alias("watermark")
+    judged = lookup(arrivals, seen.select("batch", watermark), "batch", row_id=MESSAGE_ID)
+    return judged.where(F.col("msg_ts") <= F.col("watermark")).drop("batch")
 
 
-def _in_arrival_order(risk: DataFrame, store: DataFrame) -> DataFrame:
+def _newest() -> list[Column]:
+    """Aggregates: the newest time in each topic, under the topic's name."""
+    return [F.max(F.when(F.col("source") == source, F.col("msg_ts"))).alias(source) for source in _SOURCES]
+
+
+def _watermark(newest: Column, lateness: timedelta) -> Column:
+    """Spark keeps watermarks in whole milliseconds."""
+    return F.timestamp_millis(F.unix_millis(newest)) - elapsed(lateness + WATERMARK_MARGIN)
+
+
+def _joint_watermark(newest: Sequence[Column], lateness: timedelta) -> Column:
+    """That of the slower topic, and null until both have spoken."""
+    risk, store = newest
+    return _watermark(F.when(risk <= store, risk).when(store < risk, store), lateness)
+
+
+def _in_offset_order(risk: DataFrame, store: DataFrame) -> DataFrame:
     """Each message with the ``previous_offset`` of its partition and its ``micros_behind`` the newest before."""
     positions = decode.both_topics(risk, store).select("source", *LOG_ORDER)
     timeline = Timeline.of_stored(positions, ["source", "partition_id"], ["msg_offset"])
@@ -103,27 +146,51 @@ def resend_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return resend_gaps(Recording(spark, data_dir).risk)
 
 
-def held_rows_by_day(risk: DataFrame, store: DataFrame, event_days: int = 11, record_days: int = 41) -> DataFrame:
-    """Per topic and day of sending, the rows that ``arrived`` at a join and those it holds at the day's end.
+def held_rows_by_day(risk: DataFrame, store: DataFrame, lateness: timedelta, event_shares: int) -> DataFrame:
+    """Per topic and day of sending, the messages that ``arrived`` at a join and its state at the day's end.
 
-    ``held_for_ever`` is the state of the result feed. ``held_in_range`` is that of a join which forgets events
-    and records after the given days; the defaults cover the time-bounded join with ten days of lateness.
+    ``held_for_ever`` counts the rows in the state of the result feed and ``held_in_range`` those of the time-bounded
+    join, both started on empty topics. A record is held once for each of the ``event_shares``. The bytes are an
+    estimate, before compression.
     """
-    joinable = decode.both_topics(
-        decode.customer_events(risk).select("msg_ts"), decode.email_records(store).select("msg_ts")
+    day, is_risk = utc_date("msg_ts").alias("day"), F.col("source") == "risk_topic"
+    events = decode.customer_events(risk).select("msg_ts", F.col("customer").alias("email"))
+    copies = F.when(is_risk, 1).otherwise(event_shares).cast("long")
+    size = copies * (STATE_ROW_BYTES + 2 * F.octet_length("email"))
+    joinable = decode.both_topics(events, decode.email_records(store).select(*events.columns))
+    joinable = stage(joinable.select("source", day, "msg_ts", copies.alias("rows"), size.alias("bytes"))).rows
+    totals = [F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")]
+    days = stage(joinable.groupBy("source", "day").agg(F.count("*").alias("arrived"), *totals)).rows
+
+    # There are two clocks per day of the calendar. Each says from which time on the bounded join holds messages.
+    newest = decode.both_topics(risk, store).groupBy(day.alias("sent_date")).agg(*_newest())
+    so_far = Window.partitionBy("source").orderBy("sent_date")
+    watermark = _joint_watermark([F.max(source).over(so_far) for source in _SOURCES], lateness)
+    look_ahead, look_back = elapsed(TimeBoundedJoin.look_ahead), elapsed(TimeBoundedJoin.look_back)
+    oldest = F.when(is_risk, watermark - look_ahead).otherwise(watermark - look_back)
+    clocks = newest.withColumn("source", F.explode(F.lit(list(_SOURCES))))
+    clocks = stage(clocks.select("source", "sent_date", oldest.alias("oldest"))).rows
+
+    in_reach = (F.col("day") <= F.col("sent_date")) & ~(F.col("day") <= utc_date("oldest")).eqNullSafe(True)
+    whole_days = days.join(F.broadcast(clocks), "source").where(in_reach)
+    oldest_day = joinable.join(F.broadcast(clocks.withColumn("day", utc_date("oldest"))), ["source", "day"])
+    in_range = (
+        whole_days.unionByName(oldest_day.where(F.col("msg_ts") >= F.col("oldest")), allowMissingColumns=True)
+        .groupBy("source", "sent_date")
+        .agg(F.sum("rows").alias("held_in_range"), F.sum("bytes").alias("bytes_in_range"))
     )
-    days = joinable.groupBy("source", utc_date("msg_ts").alias("sent_date")).agg(F.count("*").alias("arrived"))
-    calendar = Window.partitionBy("source").orderBy(F.unix_date("sent_date"))
-    events, records = (F.sum("arrived").over(calendar.rangeBetween(1 - span, 0)) for span in (event_days, record_days))
-    return days.withColumns(
-        {
-            "held_for_ever": F.sum("arrived").over(calendar),
-            "held_in_range": F.when(F.col("source") == "risk_topic", events).otherwise(records),
-        }
+    return (
+        clocks.join(days.withColumnRenamed("day", "sent_date"), ["source", "sent_date"], "left")
+        .join(in_range, ["source", "sent_date"], "left")
+        .withColumns({"held_for_ever": F.sum("rows").over(so_far), "bytes_for_ever": F.sum("bytes").over(so_far)})
+        .select("source", "sent_date", "arrived", "held_for_ever", "held_in_range", "bytes_for_ever", "bytes_in_range")
+        .fillna(0)
     )
 
 
-def join_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_state_growth(
+    spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS, event_shares: int = DEFAULT_EVENT_SHARES
+) -> DataFrame:
     """How the state of the streaming joins grows, to size executors by."""
     recording = Recording(spark, data_dir)
-    return held_rows_by_day(recording.risk, recording.store)
+    return held_rows_by_day(recording.risk, recording.store, lateness, event_shares)

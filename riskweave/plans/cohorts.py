@@ -9,7 +9,7 @@ from riskweave.operators import decode
 from riskweave.operators.customers import birth_decade, current_years
 from riskweave.operators.distributions import clipped_moments, exact_percentiles
 from riskweave.operators.ranking import top_per_group
-from riskweave.operators.skew import lookup
+from riskweave.plans.matching import enrich
 from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.storage.workspace import stage
@@ -21,9 +21,8 @@ GRAPH_BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def age_norms(risk: DataFrame, store: DataFrame) -> DataFrame:
     """Exact score percentiles per five-year band of the age at which the reading was taken."""
-    readings = decode.readings(risk).select("customer", "score", F.year("riskDate").alias("year"))
-    age_band = floor_to(F.col("year") - F.col("birthYear"), AGE_BAND_YEARS).alias("age_band")
-    banded = lookup(readings, current_years(store), "customer").select(age_band, "customer", "score")
+    age_band = floor_to(F.year("riskDate") - F.col("birthYear"), AGE_BAND_YEARS).alias("age_band")
+    banded = _cohort_readings(risk, store, "score", "riskDate").select(age_band, "customer", "score")
     # One pass gives both the tally of scores and the distinct customers of each band.
     tallies = stage(
         banded.groupingSets([["age_band", "score"], ["age_band", "customer"]], *banded.columns).count()
@@ -157,4 +156,4 @@ def clipped_cohort_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort_readings(risk: DataFrame, store: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    return lookup(decode.readings(risk).select("customer", *columns), current_years(store), "customer", how=how)
+    return enrich(decode.readings(risk), risk, current_years(store), how=how).select("customer", *columns, "birthYear")

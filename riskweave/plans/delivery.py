@@ -1,10 +1,17 @@
 """Checking what the result feed has published against what its inputs call for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskweave.functions.dates import hour_start
 from riskweave.operators import decode, encode
-from riskweave.plans.matching import pair_with_records
+from riskweave.operators.arrivals import with_arrival
+from riskweave.operators.customers import recorded_years
+from riskweave.operators.distributions import ranked_percentiles
+from riskweave.operators.skew import lookup
+from riskweave.plans.matching import pair_with_records, sampled_events
+from riskweave.sources.recording import Recording
+from riskweave.storage.workspace import stage
 
 
 def delivery_balance(published: DataFrame, risk: DataFrame, store: DataFrame) -> DataFrame:
@@ -13,7 +20,7 @@ def delivery_balance(published: DataFrame, risk: DataFrame, store: DataFrame) ->
     Result messages carry no id and may rightly repeat, so the copies of each distinct message are counted
     on both sides. A lost message is thus not hidden by a different one that was published twice.
     """
-    due = pair_with_records(decode.customer_events(risk, "score").select("customer", "score"), store)
+    due = pair_with_records(decode.customer_events(risk, "score"), store, sampled_events(risk))
     both = due.select(*encode.result_message(), F.lit(True).alias("is_due")).union(
         published.select(F.col("key").cast("string"), F.col("value").cast("string"), F.lit(False))
     )
@@ -29,3 +36,52 @@ def delivery_balance(published: DataFrame, risk: DataFrame, store: DataFrame) ->
             F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus"),
         )
     )
+
+
+def result_topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, how many of the recorded result messages were lost, repeated or never called for."""
+    recording = Recording(spark, data_dir)
+    key = F.make_valid_utf8(F.col("msg_key").cast("string")).alias("key")
+    published = recording.results.select(key, F.col("msg_value").alias("value"))
+    return delivery_balance(published, recording.risk, recording.store)
+
+
+def due_results(risk: DataFrame, store: DataFrame, risk_log: DataFrame, store_log: DataFrame) -> DataFrame:
+    """Each distinct result message, with the time from which it was ``due``.
+
+    Its earliest pair is that of the first event with its score and the first record with its year, so each side is
+    reduced to those before the join and the other pairs are never formed.
+    """
+    first = F.min("arrival")
+    # Grouping the score's text keeps -0.0 apart from 0.0, as the messages do.
+    events = with_arrival(decode.customer_events(risk, "score"), risk_log)
+    scores = events.groupBy("customer", F.col("score").cast("string").alias("score")).agg(first.alias("scored"))
+    years = with_arrival(recorded_years(store), store_log).groupBy("customer", "birthYear").agg(first.alias("saved"))
+    pairs = lookup(stage(scores).rows, years, "customer").withColumn("score", F.col("score").cast("float"))
+    return pairs.select(*encode.result_message(), F.greatest("scored", "saved").alias("due"))
+
+
+def publish_latency(due: DataFrame, published: DataFrame) -> DataFrame:
+    """Per hour, the :func:`due_results`, how many never came out, and the others' waits in whole milliseconds.
+
+    A result waits until the first message with its very key and value. Clocks differ, so a wait may be negative.
+    """
+    firsts = published.groupBy("msg_key", "msg_value").agg(F.min("msg_ts").alias("msg_ts"))
+    as_bytes = {f"msg_{part}": F.col(part).cast("binary") for part in ("key", "value")}
+    wait = F.unix_millis(F.timestamp_micros(F.unix_micros("msg_ts") - F.unix_micros("due")))
+    waits = stage(
+        due.withColumns(as_bytes)
+        .join(firsts, list(as_bytes), "left")
+        .groupBy(hour_start("due").alias("due_hour"), wait.alias("value"))
+        .agg(F.count("*").alias("weight"))
+    ).rows
+    unpublished = F.sum(F.when(F.col("value").isNull(), F.col("weight")).otherwise(0))
+    counts = waits.groupBy("due_hour").agg(F.sum("weight").alias("results"), unpublished.alias("unpublished"))
+    percents = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+    return counts.join(ranked_percentiles(waits.dropna(), "due_hour", percents), "due_hour", "left")
+
+
+def result_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long results take from their inputs' arrival to the result topic, hour by hour, which exposes outages."""
+    recording = Recording(spark, data_dir)
+    return publish_latency(due_results(recording.risk, recording.store, *recording.arrival_logs), recording.results)

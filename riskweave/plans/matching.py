@@ -1,5 +1,7 @@
 """The ways of matching risk events with customer records, and what the matching loses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,37 +9,53 @@ from riskweave.functions.ordering import last_in_log
 from riskweave.functions.text import fold_email
 from riskweave.operators import decode
 from riskweave.operators.customers import current_years, known_customers, recorded_years
-from riskweave.operators.skew import lookup, repeat_rows
+from riskweave.operators.skew import lookup, probe, repeat_rows
 from riskweave.operators.timeline import Timeline
 from riskweave.operators.typos import one_edit_pairs
 from riskweave.schemas import LOG_ORDER, MESSAGE_ID
 from riskweave.sources.recording import Recording
-from riskweave.storage.workspace import stage
+from riskweave.storage.workspace import Staged, stage
 
 EVENT = (*MESSAGE_ID, "customer", "score")
 
 
-def pair_with_records(events: DataFrame, store: DataFrame) -> DataFrame:
+def sampled_events(risk: DataFrame) -> DataFrame:
+    """The ``customer`` and ``folded`` email of a few events, drawn before parsing, to find busy accounts by."""
+    return decode.customer_events(probe(risk)).select("customer", fold_email(F.col("customer")).alias("folded"))
+
+
+def enrich(
+    events: DataFrame, risk: DataFrame, table: DataFrame | Staged, key: str = "customer", how: str = "inner"
+) -> DataFrame:
+    """Join events that were parsed from ``risk``, and still have their message ids, to a table by email."""
+    return lookup(events, table, key, how=how, row_id=MESSAGE_ID, sample=sampled_events(risk))
+
+
+def pair_with_records(
+    events: DataFrame, store: DataFrame, sample: DataFrame, row_id: Sequence[str] = MESSAGE_ID
+) -> DataFrame:
     """Each event once for every record of its customer, with that record's ``birthYear``.
 
     Most saves repeat the year, so the join sees one counted row per customer and year, and the repeats are
-    restored after it.
+    restored after it. ``sample`` and ``row_id`` are those of :func:`~riskweave.operators.skew.lookup`.
     """
     years = recorded_years(store).groupBy("customer", "birthYear").agg(F.count("*").alias("saves"))
     counted = stage(years, most=F.max("saves"))
-    return repeat_rows(lookup(events, counted, "customer"), "saves", counted.measures["most"] or 0)
+    matched = lookup(events, counted, "customer", row_id=row_id, sample=sample)
+    return repeat_rows(matched, "saves", counted.measures["most"] or 0)
 
 
 def risk_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join behind the risk graph, in one batch: every event with every record of the same email."""
     recording = Recording(spark, data_dir)
-    pairs = pair_with_records(_events(recording.risk).select("customer", "score"), recording.store)
+    risk = recording.risk
+    pairs = pair_with_records(_events(risk), recording.store, sampled_events(risk))
     return pairs.select("customer", "score", F.col("customer").alias("email"), "birthYear")
 
 
 def with_current_year(risk: DataFrame, store: DataFrame) -> DataFrame:
     """Each event whose customer has a birth year, once, with the latest such year."""
-    return lookup(_events(risk), current_years(store), "customer").select(*EVENT, "birthYear")
+    return enrich(_events(risk), risk, current_years(store)).select(*EVENT, "birthYear")
 
 
 def risk_join_current_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +99,8 @@ def with_folded_match(risk: DataFrame, store: DataFrame) -> DataFrame:
         .agg(last_in_log(F.struct(F.col("customer").alias("email"), "birthYear")).alias("record"))
         .select("folded", "record.*")
     )
-    return lookup(_events(risk).withColumn("folded", folded), latest, "folded").select(*EVENT, "email", "birthYear")
+    matched = enrich(_events(risk).withColumn("folded", folded), risk, latest, "folded")
+    return matched.select(*EVENT, "email", "birthYear")
 
 
 def risk_join_folded_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +120,9 @@ def events_without_record(risk: DataFrame, store: DataFrame, export: DataFrame)
     folded = fold_email(F.col("customer")).alias("folded")
     spellings = known.rows.select(folded, F.lit("spelling").alias("misspelt")).distinct()
 
-    lost = lookup(_events(risk), known, "customer", how="left_anti")
-    lost = lookup(lost, exported, "customer", how="left")
-    lost = lookup(lost.select("*", folded), spellings, "folded", how="left")
+    lost = enrich(_events(risk), risk, known, how="left_anti")
+    lost = enrich(lost, risk, exported, how="left")
+    lost = enrich(lost.select("*", folded), risk, spellings, "folded", how="left")
     return lost.select(*EVENT, F.coalesce("exported", "misspelt", F.lit("unknown")).alias("cause"))
 
 
@@ -140,7 +159,7 @@ def coverage_by_email(risk: DataFrame, store: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.min("msg_ts").alias("first_record_ts"))
     )
     events = (
-        lookup(decode.customer_events(risk).select("customer", "msg_ts"), records, "customer", how="left")
+        enrich(decode.customer_events(risk), risk, records, how="left")
         .groupBy("customer")
         .agg(F.count("*").alias("events"), F.count_if(F.col("msg_ts") < F.col("first_record_ts")).alias("early_events"))
     )

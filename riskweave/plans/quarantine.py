@@ -1,15 +1,21 @@
 """Setting unusable risk messages aside, and mending those whose meaning is plain."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.dates import utc_date
-from riskweave.functions.numbers import is_finite
-from riskweave.functions.text import compact_json
 from riskweave.operators import decode
 from riskweave.schemas import LOG_ORDER, MESSAGE_ID, RISK_EVENT
 from riskweave.sources.recording import Recording
-from riskweave.storage.table import publish
+from riskweave.storage.outputs import publish
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A string, which takes a plain value along if it is a name; or a bracket; or what lies between those.
+_JSON_PART = rf'{_STRING}(?:\s*:\s*(?:{_STRING}|[\w.+-]++)?)?|[\[\]{{}}]|[^"\[\]{{}}]++'
+_QUOTED_SCORE = r'^("score"\s*:\s*)"(-?)0*(\d+(?:\.\d+)?)"\z'
+_SLASHED_DATE = r'^"riskDate"\s*:\s*"(\d\d?)/(\d\d?)/(\d{4})"\z'
+_EPOCH_DATE = r'^"riskDate"\s*:\s*"?(\d{13})"?\z'
 
 
 def rejected_messages(risk: DataFrame) -> DataFrame:
@@ -28,30 +34,41 @@ def repaired_messages(rejects: DataFrame) -> DataFrame:
     """The rejects that become readings once known slips of senders are undone, with a new payload as ``value``.
 
     ``repairs`` names the fields that were mended: a customer sent as ``Customer``, a score sent in quotes, and
-    a date sent as month/day/year or as milliseconds since 1970. Nothing that is missing is guessed.
+    a date sent as month/day/year or as milliseconds since 1970. Nothing that is missing is guessed, and the rest of
+    the payload stays as it is, so different events remain different.
     """
-    as_written = dict.fromkeys(["Customer", "score", "riskDate"], "string")
-    names = ["capital_customer", "score_text", "date_text"]
-    both = decode.with_json_fields(decode.events(rejects), decode.payload_text(), as_written, names)
-    score, day = F.col("score_text"), F.col("date_text")
-    slashed = r"^(\d\d?)/(\d\d?)/(\d{4})\z"
-    mended = {
-        "customer": F.col("capital_customer"),
-        "score": F.when(score.rlike(r"^-?\d+(\.\d+)?\z"), score.try_cast("float")),
-        "riskDate": F.coalesce(
-            F.when(day.rlike(slashed), F.regexp_replace(day, slashed, "$3-$1-$2").try_cast("date")),
-            F.when(day.rlike(r"^\d{13}\z"), utc_date(F.timestamp_millis(day.try_cast("bigint")))),
-        ),
-    }
-    return (
-        both.withColumn("repairs", F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in RISK_EVENT)))
-        .withColumns({name: F.coalesce(name, value) for name, value in mended.items()})
-        .dropna(subset=list(RISK_EVENT))
-        .where(is_finite(F.col("score")))
-        .select(*MESSAGE_ID, "repairs", compact_json(*RISK_EVENT).alias("value"))
+    broken = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in RISK_EVENT))
+    value = _with_top_level_fields(F.make_valid_utf8(decode.payload_text()), _mended_field)
+    mended = decode.events(rejects).select(*MESSAGE_ID, broken.alias("repairs"), value.alias("value"))
+    return decode.with_json_fields(mended, F.col("value"), RISK_EVENT).where(decode.is_reading()).drop(*RISK_EVENT)
+
+
+def _mended_field(field: Column) -> Column:
+    day = F.regexp_replace(field, _SLASHED_DATE, "$3-$1-$2").try_cast("date").cast("string")
+    millis = F.regexp_extract(field, _EPOCH_DATE, 1).try_cast("bigint")
+    moment = F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
+    written = F.when(field.rlike(_SLASHED_DATE), day).otherwise(F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
+    # The two spellings change places, so that a null under the right one does not hide the customer.
+    swapped = F.concat(F.translate(F.left(field, F.lit(2)), "Cc", "cC"), F.substr(field, F.lit(3)))
+    return F.coalesce(
+        F.when(F.col("customer").isNull() & field.rlike(r'^"[Cc]ustomer"\s*:'), swapped),
+        F.concat(F.regexp_extract(field, r"^[^:]*:\s*", 0), F.lit('"'), written, F.lit('"')),
+        F.regexp_replace(field, _QUOTED_SCORE, "$1$2$3"),
     )
 
 
+def _with_top_level_fields(text: Column, change: Callable[[Column], Column]) -> Column:
+    """A JSON object with ``change`` applied to the text of each of its own fields, and not to nested ones."""
+
+    def append(done: Column, part: Column) -> Column:
+        depth = done["depth"] + F.when(part.isin("{", "["), 1).when(part.isin("}", "]"), -1).otherwise(0)
+        changed = F.when(done["depth"] == 1, change(part)).otherwise(part)
+        return F.struct(depth.alias("depth"), F.concat(done["text"], changed).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PART), 0), start, append)["text"]
+
+
 def risk_event_repairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write mended payloads of the rejected messages, ready to be sent again, and return them."""
     return publish(repaired_messages(rejected_messages(Recording(spark, data_dir).risk)), output)

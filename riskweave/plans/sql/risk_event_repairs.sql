@@ -1,4 +1,5 @@
-WITH mended AS (
+-- Takes the first field of each name, so it is right only for payloads whose nested objects come last.
+WITH slips AS (
     SELECT partition_id, msg_offset,
         concat_ws(
             ',',
@@ -8,14 +9,22 @@ WITH mended AS (
         ) AS repairs,
         coalesce(customer, body ->> '$.Customer') AS new_customer,
         coalesce(score, try_cast(regexp_extract(body ->> '$.score', '^-?\d+(\.\d+)?$') AS FLOAT)) AS new_score,
+        riskDate,
         coalesce(
-            riskDate,
-            try_strptime(regexp_extract(body ->> '$.riskDate', '^\d\d?/\d\d?/\d{4}$'), '%m/%d/%Y')::DATE,
-            epoch_ms(try_cast(regexp_extract(body ->> '$.riskDate', '^\d{13}$') AS BIGINT))::DATE
-        ) AS new_date
+            try_strptime(regexp_extract(body ->> '$.riskDate', '^\d\d?/\d\d?/\d{4}$'), '%m/%d/%Y')::DATE::VARCHAR,
+            strftime(
+                epoch_ms(try_cast(regexp_extract(body ->> '$.riskDate', '^\d{13}$') AS BIGINT)), '%Y-%m-%dT%H:%M:%S.%gZ'
+            )
+        ) AS new_date,
+        regexp_replace(
+            if(customer IS NULL, regexp_replace(body, '"Customer"', '"customer"'), body),
+            '("score"\s*:\s*)"(-?\d+(\.\d+)?)"',
+            '\1\2'
+        ) AS mended
     FROM risk_events
 )
 SELECT partition_id, msg_offset, repairs,
-    concat('{"customer":', to_json(new_customer), ',"score":', new_score, ',"riskDate":"', new_date, '"}') AS value
-FROM mended
-WHERE repairs <> '' AND new_customer IS NOT NULL AND isfinite(new_score) AND new_date IS NOT NULL
+    coalesce(regexp_replace(mended, '("riskDate"\s*:\s*)"?[\d/]+"?', '\1"' || new_date || '"'), mended) AS value
+FROM slips
+WHERE repairs <> '' AND new_customer IS NOT NULL AND isfinite(new_score)
+    AND (riskDate IS NOT NULL OR new_date IS NOT NULL)

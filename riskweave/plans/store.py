@@ -12,7 +12,7 @@ from riskweave.operators.skew import lookup
 from riskweave.operators.timeline import Timeline
 from riskweave.schemas import CUSTOMER, LOG_ORDER
 from riskweave.sources.recording import Recording
-from riskweave.storage.table import publish
+from riskweave.storage.outputs import publish
 from riskweave.storage.workspace import stage
 
 DETAILS = ("customerName", "phone", "birthDay")

@@ -1,76 +1,66 @@
 """Batch jobs that keep stored tables of risk events right. Each can be run again without harm."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.dates import month_start, utc_date
 from riskweave.functions.ordering import last_in_log
 from riskweave.operators import decode
 from riskweave.operators.skew import lookup
-from riskweave.schemas import CUSTOMER_SET, LOG_ORDER, RISK_EVENT, ddl
+from riskweave.schemas import CUSTOMER_SET, LOG_ORDER, MESSAGE_ID, RISK_EVENT, ddl
 from riskweave.sources.recording import Recording
-from riskweave.storage.table import ByHash, ByValue, Load, Table
+from riskweave.storage.loaded import LoadedMessages
+from riskweave.storage.table import ByHash, ByValue, Table
 from riskweave.storage.workspace import new_folder, scratch, stage
 
 # A sketch of 2^14 registers takes 16 KB at most and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
 
-_SCORE_RANGE = "min_score float, max_score float"
 _DAILY_TOTALS = (
-    f"riskDate date, readings bigint, mean_score double, {_SCORE_RANGE}, loads int, last_load date, "
-    "late_readings bigint, "
-    f"parts array<struct<month: date, readings: bigint, score_sum: double, {_SCORE_RANGE}, late_readings: bigint>>"
+    "riskDate date, readings bigint, mean_score double, min_score float, max_score float, loads int, last_load date, "
+    "late_readings bigint, score_sum double, months array<date>"
 )
 
 
 def daily_totals_table(spark: SparkSession, path: str) -> Table:
-    """The table of score totals, with one partition per ``riskDate``. ``parts`` is what each month added."""
+    """The table of score totals, with one partition per ``riskDate``. ``months`` are those that added to it."""
     return Table(spark, path, _DAILY_TOTALS, ByValue("riskDate"))
 
 
 def load_monthly_increments(totals: Table, risk: DataFrame) -> None:
     """Merge each month of sending into the dates it has readings for, oldest month first.
 
-    A month that is already loaded is skipped, unless it has gained readings since. Its new parts then take the
-    place of the old ones.
+    Messages are known by partition and offset, so each counts once, whichever recordings bring it.
     """
-    sent_date = utc_date("msg_ts")
-    increments = (
-        decode.readings(risk)
-        .groupBy("riskDate", month_start(sent_date).alias("month"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("score").alias("score_sum"),
-            F.min("score").alias("min_score"),
-            F.max("score").alias("max_score"),
-            F.count_if(sent_date > F.col("riskDate")).alias("late_readings"),
-        )
-    )
-    parts = F.array(F.struct(*increments.drop("riskDate").columns)).alias("parts")
+    sent_date, loaded = utc_date("msg_ts"), LoadedMessages(totals)
     with scratch(totals.spark):
-        staged = stage(increments).rows
-        for month, readings in sorted(staged.groupBy("month").sum("readings").collect()):
-            increment = staged.where(F.col("month") == month).select("riskDate", parts)
-            totals.merge(increment, _add_up_parts, Load(month.isoformat(), readings))
-
-
-def _add_up_parts(totals: DataFrame) -> DataFrame:
-    fullest_first = Window.partitionBy("riskDate", "month").orderBy(F.desc("readings"))
-    parts = totals.select("riskDate", F.explode("parts").alias("part")).select("*", "part.*")
-    return (
-        parts.withColumn("place", F.row_number().over(fullest_first))
-        .where(F.col("place") == 1)
-        .groupBy("riskDate")
-        .agg(
-            F.sum("readings").alias("readings"),
-            (F.sum("score_sum") / F.sum("readings")).alias("mean_score"),
-            F.min("min_score").alias("min_score"),
-            F.max("max_score").alias("max_score"),
-            F.count("*").alias("loads"),
-            F.max("month").alias("last_load"),
-            F.sum("late_readings").alias("late_readings"),
-            F.collect_list("part").alias("parts"),
-        )
+        new = loaded.unseen(risk).withColumn("month", month_start(sent_date))
+        increments = stage(
+            decode.readings(new)
+            .groupBy("riskDate", "month")
+            .agg(
+                F.count("*").alias("readings"),
+                F.sum("score").alias("score_sum"),
+                F.min("score").alias("min_score"),
+                F.max("score").alias("max_score"),
+                F.count_if(sent_date > F.col("riskDate")).alias("late_readings"),
+            )
+        ).rows
+        for (month,) in sorted(increments.select("month").distinct().collect()):
+            increment = increments.where(F.col("month") == month).withColumn("months", F.array("month"))
+            totals.merge(increment, _add_up_totals, notes=loaded.notes_with(new.where(F.col("month") == month)))
+
+
+def _add_up_totals(totals: DataFrame) -> DataFrame:
+    months = F.array_distinct(F.flatten(F.collect_list("months")))
+    return totals.groupBy("riskDate").agg(
+        *(F.sum(name).alias(name) for name in ("readings", "late_readings", "score_sum")),
+        (F.sum("score_sum") / F.sum("readings")).alias("mean_score"),
+        F.min("min_score").alias("min_score"),
+        F.max("max_score").alias("max_score"),
+        F.size(months).alias("loads"),
+        F.array_max(months).alias("last_load"),
+        months.alias("months"),
     )
 
 
@@ -78,7 +68,8 @@ def daily_score_restatement(spark: SparkSession, data_dir: str, output: str | No
     """Bring the daily totals up to date, restating the dates that late readings touch, and return them."""
     totals = daily_totals_table(spark, output or new_folder(spark, "daily-totals"))
     load_monthly_increments(totals, Recording(spark, data_dir).risk)
-    return totals.read().drop("parts")
+    totals.tidy()
+    return totals.read().drop("score_sum", "months")
 
 
 def daily_activity(risk: DataFrame) -> DataFrame:
@@ -105,11 +96,15 @@ def active_customer_estimates(activity: DataFrame, days: int = 7) -> DataFrame:
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a summary of each recorded day and return the estimates for all stored days."""
-    summaries = daily_activity(Recording(spark, data_dir).risk)
-    activity = Table(spark, output or new_folder(spark, "activity"), summaries.schema)
+    """Add the messages not yet counted to the stored summary of their day, and return the estimates for all days."""
+    activity = Table(spark, output or new_folder(spark, "activity"), "sent_date date, events bigint, customers binary")
+    loaded = LoadedMessages(activity)
     with scratch(spark):
-        activity.upsert(summaries, ["sent_date"])
+        new = loaded.unseen(Recording(spark, data_dir).risk)
+        days = activity.read().union(daily_activity(new)).groupBy("sent_date")
+        summaries = days.agg(F.sum("events").alias("events"), F.hll_union_agg("customers").alias("customers"))
+        activity.replace(summaries, notes=loaded.notes_with(new))
+    activity.tidy()
     return active_customer_estimates(activity.read())
 
 
@@ -142,25 +137,33 @@ def removed_customers(store: DataFrame) -> DataFrame:
 def purge_customers(events: Table, customers: DataFrame) -> DataFrame:
     """Delete the events of distinct ``customers``, and return those with their ``deleted_events``.
 
-    Only buckets that hold such events are rewritten. Their earlier files remain until they are erased; see
+    Only buckets that hold such events are rewritten. Their old files are removed if this run wrote them. Those of
+    earlier runs are set aside, where no reader finds them, until they are erased; see
     :meth:`~riskweave.storage.table.Table.superseded_folders`.
     """
     gone = stage(customers)
-    doomed = lookup(events.read().select("customer"), gone, "customer", how="left_semi")
+    doomed = lookup(events.read(), gone, "customer", how="left_semi", row_id=MESSAGE_ID)
     deleted = stage(
         doomed.groupBy("customer").agg(F.count("*").alias("deleted_events")),
         buckets=F.collect_set(events.partition_name()),
     )
     if buckets := deleted.measures["buckets"]:
         with scratch(events.spark):
-            kept = lookup(events.read(buckets), gone, "customer", how="left_anti")
+            kept = lookup(events.read(buckets), gone, "customer", how="left_anti", row_id=MESSAGE_ID)
             events.rewrite(buckets, kept, shuffle=not gone.fits_broadcast)
+    events.tidy()
     return gone.rows.join(deleted.rows, "customer", "left").fillna({"deleted_events": 0})
 
 
 def removed_customer_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the events unless they are stored, purge removed customers, and report the deletions."""
+    """Store the events not seen before, purge removed customers, and report the deletions.
+
+    A purged event still counts as seen, so no later run brings it back.
+    """
     recording = Recording(spark, data_dir)
     events = events_table(spark, output or new_folder(spark, "events"))
-    events.append(decode.events(recording.risk), Load("recording"))
+    loaded = LoadedMessages(events)
+    with scratch(spark):
+        new = loaded.unseen(recording.risk)
+        events.append(decode.events(new), notes=loaded.notes_with(new))
     return purge_customers(events, removed_customers(recording.store)).withColumnRenamed("customer", "email")

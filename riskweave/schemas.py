@@ -15,10 +15,12 @@ STORE_CHANGE: Fields = {
 }
 CUSTOMER: Fields = {"customerName": "string", "email": "string", "phone": "string", "birthDay": "date"}
 
-# The sorted set in which the store keeps its customers.
+# The sorted sets in which the store keeps its customers and their exercises.
 CUSTOMER_SET = "Customer"
+EXERCISE_SET = "Exercise"
 
 MESSAGE = "partition_id bigint, msg_offset bigint, msg_ts timestamp, msg_key binary, msg_value binary"
+ARRIVAL = "partition_id bigint, msg_offset bigint, arrived_ts timestamp"
 EXPORT_ROW = "member_id bigint, customer_name string, email string, phone string, birth_day date"
 ARCHIVE_LINE = "file_name string, line_no bigint, line_text string"
 

@@ -1,7 +1,7 @@
 """Creating a session and reading its settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +41,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(size)
 
 
-@contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
     """Within the block, apply those of ``defaults`` that the session's owner has not set."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    return forced_settings(spark, {name: defaults[name] for name in defaults if spark.conf.get(name, None) is None})
+
+
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply ``settings`` whatever the session says."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskweave.schemas import ARCHIVE_LINE, EXPORT_ROW, LINE_ID, LOG_ORDER, MESSAGE_ID
+from riskweave.schemas import ARCHIVE_LINE, ARRIVAL, EXPORT_ROW, LINE_ID, LOG_ORDER, MESSAGE_ID
 from riskweave.sources.small_files import dealt_out
 from riskweave.sources.text_files import read_numbered_lines
 from riskweave.sources.topics import FolderTopic
@@ -18,7 +18,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recording:
-    """The four tables ``<folder>/<name>.parquet``. Each may be one file or a folder of files."""
+    """The tables ``<folder>/<name>.parquet``. Each may be one file or a folder of files."""
 
     spark: SparkSession
     folder: str
@@ -48,6 +48,17 @@ class Recording:
         """Time, partition and offset of the risk and of the store messages, for work that parses no payload."""
         return [topic.backlog(self.spark).select(*LOG_ORDER) for topic in (self.risk_topic, self.store_topic)]
 
+    @property
+    def arrival_logs(self) -> list[DataFrame]:
+        """The broker's logs of when the risk and the store messages came in. A missing log is an empty one."""
+        paths, files = map(self._path, ["risk_arrivals", "store_arrivals"]), Files(self.spark)
+        return [self.spark.read.schema(ARRIVAL).parquet(*filter(files.exists, [path])) for path in paths]
+
+    @property
+    def results(self) -> DataFrame:
+        """The messages that the result feed has published."""
+        return FolderTopic(self._path("result_topic")).backlog(self.spark)
+
     @property
     def export_path(self) -> str:
         """Where the export lies."""

@@ -9,10 +9,10 @@ from riskweave.storage.files import Files, OwnFolder
 class BatchFolder:
     """Plain Parquet with one subfolder ``batch=<id>`` per batch, which appears whole and only once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -20,12 +20,16 @@ class BatchFolder:
 
         They are computed even then, for that is what saves the state of a stateful stream.
         """
-        draft, target = OwnFolder(self.spark, self.path, "_draft"), f"{self.path}/batch={batch_id}"
+        draft = OwnFolder(self.spark, self.path, "_draft")
         rows.to(self.schema).write.parquet(draft.path)
-        if self._files.exists(target):
-            draft.remove()
-        else:
-            self._files.publish(draft.path, target)
+        self.adopt(draft.path, batch_id)
+        draft.remove()
+
+    def adopt(self, written: str, batch_id: int) -> None:
+        """Make a finished folder of rows the batch, unless an earlier attempt has added it."""
+        target = f"{self.path}/batch={batch_id}"
+        if not self._files.exists(target):
+            self._files.publish(written, target)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Where a job sets aside what an earlier run wrote and this one replaced. Readers skip such names.
+SUPERSEDED = "_superseded"
+
 
 class Files:
     """The session's Hadoop file systems, addressed by path."""
@@ -69,6 +72,7 @@ class Files:
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         system, location = self._locate(path)
+        system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(draft), location):
             raise FileExistsError(f"{path} was created by another writer")
 
@@ -81,7 +85,13 @@ class OwnFolder:
         self.name = f"{prefix}-{uuid4().hex[:16]}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
-    def remove(self) -> None:
-        """Remove the folder with everything written into it."""
-        system, location = Files(self._spark)._locate(self.path)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or the named part of it, with everything written into it."""
+        system, location = Files(self._spark)._locate(f"{self.path}/{part}")
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder, to last until the application ends."""
+        system, location = Files(self._spark)._locate(self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)

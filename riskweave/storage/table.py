@@ -10,20 +10,25 @@ file that lists the folders now in force::
 A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskweave.session import shuffle_partitions
-from riskweave.storage.files import Files, OwnFolder
-from riskweave.storage.workspace import new_folder, stage
+from riskweave.storage.files import SUPERSEDED, Files, OwnFolder
+from riskweave.storage.workspace import stage
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MOST_VERSIONS = 10**10
+
+# Small facts to save along with rows, or a function that makes them from the number of rows written.
+Notes = Mapping[str, Any] | Callable[[int], Mapping[str, Any]] | None
 
 
 @dataclass(frozen=True)
@@ -77,8 +82,14 @@ class _Commit:
 
     @classmethod
     def latest(cls, files: Files, path: str) -> Self | None:
-        names = files.names(f"{path}/_commits")
-        return cls(**files.read_json(f"{path}/_commits/{names[-1]}")) if names else None
+        """Versions have no gaps, so the last is found by bisection, without listing them all."""
+        versions = range(1, _MOST_VERSIONS if files.exists(cls.file(path, 1)) else 1)
+        last = bisect_left(versions, True, key=lambda version: not files.exists(cls.file(path, version)))
+        return cls(**files.read_json(cls.file(path, last))) if last else None
+
+    @staticmethod
+    def file(path: str, version: int) -> str:
+        return f"{path}/_commits/{version:010}.json"
 
     def versions(self) -> set[str]:
         return {version for versions in self.folders.values() for version in versions}
@@ -99,6 +110,11 @@ class Table:
         empty = _Commit(self.schema.jsonValue(), buckets=shuffle_partitions(spark))
         self._commit = _Commit.latest(self._files, self.path) or empty
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether some job has written a table at the path."""
+        return Files(spark).exists(_Commit.file(path, 1))
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """A table that some job has written, for reading."""
@@ -141,15 +157,21 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None, notes: Notes = None) -> None:
         """Add rows, leaving the stored files as they are."""
-        self.rewrite((), rows, load)
+        self.rewrite((), rows, load, notes)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+    def replace(self, rows: DataFrame, load: Load | None = None, notes: Notes = None) -> None:
         """Put rows in place of everything stored."""
-        self.rewrite(self.partitions, rows, load)
+        self.rewrite(self.partitions, rows, load, notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+        notes: Notes = None,
+    ) -> None:
         """Fold changes into the partitions they fall in; ``combine`` reduces old and new rows of a key together.
 
         One shuffle on the layout's key serves both combining and writing. The changes must therefore be
@@ -159,7 +181,7 @@ class Table:
             changes, touched = self._with_touched(changes)
             both = self.read(touched).unionByName(changes, allowMissingColumns=True)
             combined = combine(both.repartition(self._commit.buckets, self._layout.key))
-            self.rewrite(touched, combined, load, shuffle=False)
+            self.rewrite(touched, combined, load, notes, shuffle=False)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Put each of the changes in place of the stored row with its key. Null keys are equal."""
@@ -175,7 +197,7 @@ class Table:
         partitions: Collection[str],
         rows: DataFrame,
         load: Load | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes = None,
         shuffle: bool = True,
     ) -> None:
         """Drop the named partitions, add ``rows`` and save ``notes``, in one step.
@@ -187,8 +209,13 @@ class Table:
         before, dropped = self._commit, set(partitions)
         target = OwnFolder(self.spark, self.path, f"table_version={before.version + 1}")
         folders = {name: versions for name, versions in before.folders.items() if name not in dropped}
+        written = Observation()
+        if callable(notes):
+            rows = rows.observe(written, F.count("*").alias("rows"))
         for name in self._write(rows, target.path, shuffle):
             folders[name] = [*folders.get(name, []), target.name]
+        if callable(notes):
+            notes = notes(written.get["rows"])
         loads = {**before.loads, load.series: load.number} if load else before.loads
         after = replace(before, version=before.version + 1, folders=folders, loads=loads, notes=notes or before.notes)
         self._files.create_json(f"{self.path}/_commits/{after.version:010}.json", asdict(after))
@@ -199,13 +226,30 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that are on disk but no longer part of the table, for a retention job to erase."""
-        present = {
-            f"{self.path}/{version}/{partition}"
+        aside = [f"{SUPERSEDED}/{name}" for name in self._files.names(f"{self.path}/{SUPERSEDED}")]
+        return [f"{self.path}/{name}" for name in [*aside, *map("/".join, self._outdated())]]
+
+    def tidy(self) -> None:
+        """Leave only current rows where a plain Parquet reader looks. Readers of earlier versions must be done.
+
+        Outdated partitions that this writer made are removed. Those of earlier runs are set aside.
+        """
+        own = {folder.name: folder for folder in self._written}
+        for version, partition in self._outdated():
+            if version in own:
+                own[version].remove(partition)
+            else:
+                name = f"{version}/{partition}"
+                self._files.publish(f"{self.path}/{name}", f"{self.path}/{SUPERSEDED}/{name}")
+
+    def _outdated(self) -> list[tuple[str, str]]:
+        return [
+            (version, partition)
             for version in self._files.names(self.path)
             if version.startswith("table_version=")
             for partition in self._partitions_in(f"{self.path}/{version}")
-        }
-        return sorted(present - set(self._folders(self.partitions)))
+            if version not in self._commit.folders.get(partition, [])
+        ]
 
     def _with_touched(self, changes: DataFrame) -> tuple[DataFrame, list[str]]:
         """The changes, computed only once, and the partitions in which they may meet stored rows."""
@@ -238,11 +282,3 @@ class Table:
             if folder.name not in keep:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in keep]
-
-
-def publish(rows: DataFrame, path: str | None, layout: ByValue | ByHash | None = None) -> DataFrame:
-    """Make rows the whole content of the table at ``path``, or of a new table, and read them back."""
-    spark = rows.sparkSession
-    table = Table(spark, path or new_folder(spark, "table"), rows.schema, layout)
-    table.replace(rows)
-    return table.read()

@@ -18,6 +18,7 @@ from riskweave.storage.files import OwnFolder
 
 _BYTES_PER_FIELD = 8
 _scratch_path: ContextVar[str | None] = ContextVar("scratch_path", default=None)
+_application_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +39,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of an unused folder in the shared folder."""
-    return OwnFolder(spark, _scratch_path.get() or shared_folder(spark), label).path
+    """The path of an unused folder in the shared folder. It goes when its :func:`scratch` or the application ends."""
+    return OwnFolder(spark, _scratch_path.get() or _application_folder(spark), label).path
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders.setdefault(shared, OwnFolder(spark, shared, "application")).remove_at_exit()
+    return _application_folders[shared].path
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Jobs that keep a live table per customer.
 
 Their rows merge by sums and by latest log position, in any order, so they need neither a lateness limit nor
-any state besides the table.
+any state besides the table. A batch appends a row for each customer it changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +12,9 @@ from riskweave.functions.ordering import stamp_type, stamped
 from riskweave.operators import decode
 from riskweave.operators.customers import dated_years, latest_exported
 from riskweave.schemas import CUSTOMER, ddl, only
-from riskweave.storage.table import ByHash, Load, Table
+from riskweave.storage.merged import MergedTable
+from riskweave.storage.table import Load, Table
+from riskweave.storage.workspace import stage
 from riskweave.streaming.job import Inputs, TableJob
 
 _DETAILS = only(CUSTOMER, "customerName", "phone", "birthDay")
@@ -27,21 +29,18 @@ class CurrentCustomers(TableJob):
         super().__init__(spark, inputs, folder)
         saved = ddl({name: stamp_type(data_type) for name, data_type in _DETAILS.items()})
         schema = f"email string, exported struct<{ddl(_DETAILS)}>, {saved}"
-        self.customers = Table(spark, f"{folder}/customers", schema, ByHash("email"))
+        self.customers = MergedTable(spark, f"{folder}/customers", schema, "email", _latest_details)
 
     def prepare(self) -> None:
         exported = latest_exported(self.export).select("email", F.struct(*_DETAILS).alias("exported"))
-        self.customers.append(exported.withColumns(dict.fromkeys(_DETAILS, F.lit(None))), Load("export"))
+        self.customers.add(exported.withColumns(dict.fromkeys(_DETAILS, F.lit(None))), Load("export"))
 
     def build(self) -> DataFrame:
         saved = (stamped(F.col(name)).alias(name) for name in _DETAILS)
         return decode.customer_saves(self.store).select("email", *saved)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        def latest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("email").agg(*(F.max(name).alias(name) for name in rows.drop("email").columns))
-
-        self.customers.merge(latest(batch), latest, load)
+        self.customers.add(_latest_details(batch).withColumn("exported", F.lit(None)), load)
 
     def result(self) -> DataFrame:
         current = [F.coalesce(f"{name}.value", f"exported.{name}").alias(name) for name in _DETAILS]
@@ -53,6 +52,10 @@ class CurrentCustomers(TableJob):
         return self.customers.read().select("email", *current, status.alias("status"))
 
 
+def _latest_details(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("email").agg(*(F.max(name).alias(name) for name in rows.drop("email").columns))
+
+
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current customers, marked as new, changed or unchanged since the export."""
     return CurrentCustomers.replay(spark, data_dir)
@@ -66,7 +69,7 @@ class CustomerBoard(TableJob):
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
         super().__init__(spark, inputs, folder)
         schema = f"customer string, readings bigint, score {stamp_type('float')}, year {stamp_type('int')}"
-        self.board = Table(spark, f"{folder}/board", schema, ByHash("customer"))
+        self.board = MergedTable(spark, f"{folder}/board", schema, "customer", _board_rows)
 
     def build(self) -> DataFrame:
         scores = decode.readings(self.risk).select("customer", stamped(F.col("score")).alias("score"))
@@ -75,12 +78,7 @@ class CustomerBoard(TableJob):
         return both.withColumn("readings", F.col("score").isNotNull().cast("int"))
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("customer").agg(
-                F.sum("readings").alias("readings"), F.max("score").alias("score"), F.max("year").alias("year")
-            )
-
-        self.board.merge(combine(batch), combine, load)
+        self.board.add(_board_rows(batch), load)
 
     def result(self) -> DataFrame:
         return self.board.read().select(
@@ -92,6 +90,12 @@ class CustomerBoard(TableJob):
         )
 
 
+def _board_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer").agg(
+        F.sum("readings").alias("readings"), F.max("score").alias("score"), F.max("year").alias("year")
+    )
+
+
 def stream_customer_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live row of each customer."""
     return CustomerBoard.replay(spark, data_dir)
@@ -102,7 +106,8 @@ class RiskGraph(TableJob):
 
     The pairs are never formed. The table ``summaries`` holds, per customer, one row with the moments of
     their scores (``birthYear`` null) and one row per birth year with the number of records. A customer
-    contributes their moments to a year once for each of those records.
+    contributes their moments to a year once for each of those records. A batch adds to the figures only its new
+    pairs, for which it needs the summaries of its own customers.
     """
 
     name = "stream_risk_graph"
@@ -112,7 +117,7 @@ class RiskGraph(TableJob):
         extremes = "min_score float, max_score float"
         summary = f"customer string, birthYear int, count bigint, mean double, variance double, {extremes}"
         figures = f"birthYear int, points bigint, mean_score double, sd_score double, {extremes}"
-        self.summaries = Table(spark, f"{folder}/summaries", summary, ByHash("customer"))
+        self.summaries = MergedTable(spark, f"{folder}/summaries", summary, "customer", _pool_summaries)
         self.figures = Table(spark, f"{folder}/figures", figures)
 
     def build(self) -> DataFrame:
@@ -121,6 +126,8 @@ class RiskGraph(TableJob):
         return scores.select("customer", "score").unionByName(years, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
+        if self.summaries.has_loaded(load):
+            return
         summaries = batch.groupBy("customer", "birthYear").agg(
             F.count("*").alias("count"),
             F.avg("score").alias("mean"),
@@ -128,8 +135,15 @@ class RiskGraph(TableJob):
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
         )
-        self.summaries.merge(summaries, _pool_summaries, load)
-        self.figures.replace(_figures_per_year(self.summaries.read()), load)
+        new = stage(summaries).rows
+        # The figures go first: their new pairs are worked out from the summaries as they were before this batch.
+        if not self.figures.has_loaded(load):
+            pairs = _pairs(new, new)
+            if self.figures.version:
+                old = stage(self.summaries.read_for(new)).rows
+                pairs = pairs.union(_pairs(new, old)).union(_pairs(old, new)).unionByName(_moments(self.figures.read()))
+            self.figures.replace(_figures_per_year(pairs), load)
+        self.summaries.add(new, load)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -153,11 +167,22 @@ def _pool_summaries(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("pooled_mean", mean).groupBy("customer", "birthYear").agg(*_pooled_moments())
 
 
-def _figures_per_year(summaries: DataFrame) -> DataFrame:
+def _pairs(of_scores: DataFrame, of_records: DataFrame) -> DataFrame:
+    """Per customer and year, the moments of the pairs between the scores and the records of two sets of summaries."""
     count, is_year = F.col("count"), F.col("birthYear").isNotNull()
-    years = summaries.where(is_year).select("customer", "birthYear", count.alias("records"))
-    scores = summaries.where(~is_year).drop("birthYear")
-    shares = scores.join(years, "customer").withColumn("count", count * F.col("records"))
+    years = of_records.where(is_year).select("customer", "birthYear", count.alias("records"))
+    pairs = of_scores.where(~is_year).drop("birthYear").join(years, "customer")
+    return pairs.withColumn("count", count * F.col("records")).drop("customer", "records")
+
+
+def _moments(figures: DataFrame) -> DataFrame:
+    variance = F.zeroifnull(square(F.col("sd_score")) * (F.col("points") - 1) / F.col("points"))
+    named = figures.withColumn("variance", variance).withColumnsRenamed({"points": "count", "mean_score": "mean"})
+    return named.drop("sd_score")
+
+
+def _figures_per_year(shares: DataFrame) -> DataFrame:
+    count = F.col("count")
     # One row per year of the calendar at most.
     means = F.broadcast(shares.groupBy("birthYear").agg(weighted_mean(F.col("mean"), count).alias("pooled_mean")))
     return (

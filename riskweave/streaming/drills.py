@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskweave.functions.dates import hour_end
 from riskweave.operators import decode
-from riskweave.operators.skew import lookup
+from riskweave.operators.arrivals import arrival_order
+from riskweave.plans.arrival import behind_watermark
 from riskweave.plans.delivery import delivery_balance
 from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.sources.topics import FolderTopic
 from riskweave.storage.files import Files
 from riskweave.storage.table import Load
-from riskweave.storage.workspace import new_folder
+from riskweave.storage.workspace import new_folder, stage
 from riskweave.streaming.feeds import ResultFeed
 from riskweave.streaming.job import DEFAULT_LATENESS, Inputs
 from riskweave.streaming.joins import TimeBoundedJoin
@@ -122,39 +122,27 @@ def stream_late_drop_report(
     data_dir: str,
     output: str | None = None,
     lateness: timedelta = timedelta(minutes=1),
-    deliveries: int = 3,
+    interval: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
-    """Run the time-bounded join with a tight lateness limit and list the events and records it drops.
+    """List the events and records that the time-bounded join drops under a tight lateness limit, and run it so.
 
-    The recording arrives in offset order, in deliveries that span equal times. A record is dropped if it is
-    not newer than the ``watermark`` that the job had reached before its delivery, and an event if its whole
-    hour is not. Lateness within a delivery does no harm, so more deliveries come closer to a live job.
+    The job is taken to work through whatever has arrived once per ``interval``. That makes far too many batches to
+    run, so the ``watermark`` that each message meets is computed from the order of arrival. The real join then
+    gets the punctual messages first and the late ones after them. It drops the same ones that way, and leaves under
+    ``output`` exactly the pairs that the live job would publish.
     """
     recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output, lateness)
-    messages = decode.both_topics(recording.risk_topic.backlog(spark), recording.store_topic.backlog(spark))
-    arrivals = _in_deliveries(messages, deliveries)
-    is_risk = F.col("source") == "risk_topic"
-    watermarks = [F.lit(None).cast("timestamp")]
-    for delivery in range(deliveries):
-        rehearsal.deliver(arrivals.where(is_risk), arrivals.where(~is_risk), F.col("delivery") == delivery)
-        query = TimeBoundedJoin(spark, rehearsal.inputs, rehearsal.folder).drain()
-        watermarks.append(F.lit(query.lastProgress.eventTime.get("watermark")).cast("timestamp"))
-
-    late = arrivals.withColumn("watermark", F.array(*watermarks)[F.col("delivery")]).where(
-        F.when(is_risk, hour_end("msg_ts")).otherwise(F.col("msg_ts")) <= F.col("watermark")
+    late = stage(behind_watermark(arrival_order(recording), lateness, interval).drop("msg_ts")).rows
+    risk, store = (
+        topic.backlog(spark).join(late.where(F.col("source") == source), list(MESSAGE_ID), "left")
+        for source, topic in {"risk_topic": recording.risk_topic, "store_topic": recording.store_topic}.items()
     )
+    is_late = F.col("watermark").isNotNull()
+    for delivery in (~is_late, is_late):
+        rehearsal.deliver(risk, store, delivery)
+        TimeBoundedJoin(spark, rehearsal.inputs, rehearsal.folder).drain()
+
     late_by = (F.unix_millis("watermark") - F.unix_millis("msg_ts")).alias("late_by_ms")
-    report = ["source", *MESSAGE_ID, "customer", "msg_ts", "delivery", "watermark", late_by]
-    records = decode.email_records(late.where(~is_risk)).withColumnRenamed("email", "customer")
-    return decode.customer_events(late.where(is_risk)).select(*report).union(records.select(*report))
-
-
-def _in_deliveries(messages: DataFrame, deliveries: int) -> DataFrame:
-    """Number each message's ``delivery``: a partition moves on with its first message of a later period."""
-    sent = F.unix_micros("msg_ts")
-    first, last = messages.agg(F.zeroifnull(F.min(sent)), F.zeroifnull(F.max(sent))).first()
-    period = F.floor((sent - first) / (last - first + 1) * deliveries)
-    starts = (F.min(F.when(period >= number, F.col("msg_offset"))) for number in range(deliveries))
-    partitions = messages.groupBy("source", "partition_id").agg(F.array(*starts).alias("starts"))
-    delivery = F.size(F.filter("starts", lambda start: start <= F.col("msg_offset"))) - 1
-    return lookup(messages, partitions, "source", "partition_id").withColumn("delivery", delivery).drop("starts")
+    report = ["source", *MESSAGE_ID, "customer", "msg_ts", "arrival", "watermark", late_by]
+    records = decode.email_records(store.where(is_late)).withColumnRenamed("email", "customer")
+    return decode.customer_events(risk.where(is_late)).select(*report).union(records.select(*report))

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from riskweave.operators import decode, encode
 from riskweave.operators.customers import recorded_years
 from riskweave.plans.decoding import complete_birth_years, event_scores, register_risk_view, register_store_views
+from riskweave.schemas import MESSAGE_ID
 from riskweave.sources.recording import Recording
-from riskweave.storage.workspace import new_folder
+from riskweave.storage.workspace import new_folder, shared_folder
 from riskweave.streaming.job import AppendJob, Inputs, run_together
-from riskweave.streaming.joins import JoinJob, log_block
+from riskweave.streaming.joins import JoinJob
 from riskweave.streaming.sinks import ConsoleSink, FolderSink, Sink
 
 
 class ConsoleFeed(AppendJob):
     """A feed for watching a topic. On the console it keeps no progress: every start reads from the beginning."""
 
-    def default_sink(self, folder: str) -> Sink:
-        return ConsoleSink()
+    def default_sink(self, spark: SparkSession, folder: str) -> Sink:
+        return ConsoleSink.under(spark, folder)
 
     def checkpoint(self) -> str:
         if isinstance(self.sink, ConsoleSink):
@@ -30,10 +31,8 @@ class ConsoleFeed(AppendJob):
     def replay(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """Run the feed over a recording, to the console, and return every row that went there."""
         feed = cls(spark, Inputs.of(Recording(spark, data_dir)), new_folder(spark, cls.name))
-        transcript = f"{feed.folder}/transcript"
-        feed.sink = ConsoleSink(transcript=transcript)
         feed.drain()
-        return spark.read.schema(feed.rows.schema).parquet(transcript).drop("batch")
+        return spark.read.schema(feed.rows.schema).parquet(feed.sink.transcript).drop("batch")
 
 
 class ScoreFeed(ConsoleFeed):
@@ -70,7 +69,7 @@ class SqlFeed(ConsoleFeed):
     name = "sql_feed"
 
     def __init__(self, spark: SparkSession, inputs: Inputs, statement: str, output_mode: str = "append"):
-        super().__init__(spark, inputs, new_folder(spark, self.name))
+        super().__init__(spark, inputs, shared_folder(spark))
         self.statement = statement
         self.output_mode = output_mode
 
@@ -91,7 +90,7 @@ class ResultFeed(JoinJob):
     name = "risk_result_feed"
 
     def build(self) -> DataFrame:
-        events = decode.customer_events(self.risk, "score").select(log_block(), "customer", "score")
+        events = decode.customer_events(self.risk, "score").select(*MESSAGE_ID, "customer", "score")
         records = recorded_years(self.store).drop("msg_ts")
         return self.join(events, records).select(*encode.result_message())
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import digest
 from riskweave.operators import decode
 from riskweave.schemas import MESSAGE_ID, RISK_EVENT, ddl
-from riskweave.storage.batches import BatchFolder
 from riskweave.storage.table import Load
-from riskweave.streaming.job import AppendJob, Inputs, TableJob
+from riskweave.streaming.job import AppendJob, StepJob
 from riskweave.streaming.sinks import FolderSink, Sink
 
 
@@ -21,7 +20,7 @@ class EventLanding(AppendJob):
     name = "risk_event_landing"
     layout = ("zone", "riskDate")
 
-    def default_sink(self, folder: str) -> Sink:
+    def default_sink(self, spark: SparkSession, folder: str) -> Sink:
         return FolderSink(f"{folder}/output", self.layout)
 
     def build(self) -> DataFrame:
@@ -52,7 +51,7 @@ def risk_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return EventLanding.replay(spark, data_dir)
 
 
-class ResendFilter(TableJob):
+class ResendFilter(StepJob):
     """Appends each distinct payload that names a customer once, however far apart its copies arrive.
 
     Streaming ``dropDuplicates`` would send every copy to the task that owns the payload, so a sender stuck
@@ -60,12 +59,9 @@ class ResendFilter(TableJob):
     """
 
     name = "stream_dedup_events"
+    columns = ddl(RISK_EVENT)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
-        super().__init__(spark, inputs, folder)
-        self.events = BatchFolder(spark, f"{folder}/events", ddl(RISK_EVENT))
-
     def build(self) -> DataFrame:
         # In a stream this is the time saved with the batch, so it names the batch even when that is redone.
         batch_time = F.current_timestamp()
@@ -78,10 +74,7 @@ class ResendFilter(TableJob):
         )
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.events.append(batch, load.number)
-
-    def result(self) -> DataFrame:
-        return self.events.read()
+        self.deliver(batch, load)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

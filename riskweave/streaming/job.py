@@ -4,17 +4,20 @@ import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from typing import Any, ClassVar, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskweave.functions.dates import duration_text
-from riskweave.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
+from riskweave.schemas import MESSAGE
+from riskweave.session import SHUFFLE_PARTITIONS, default_settings, forced_settings, shuffle_partitions
 from riskweave.sources.recording import Recording, read_export
-from riskweave.sources.topics import Topic
+from riskweave.sources.topics import FolderTopic, Topic
 from riskweave.storage.files import Files
 from riskweave.storage.table import Load
 from riskweave.storage.workspace import new_folder
@@ -22,6 +25,13 @@ from riskweave.streaming.monitoring import WatchedQuery
 from riskweave.streaming.sinks import BatchSink, FolderSink, Sink
 
 DEFAULT_LATENESS = timedelta(days=10)
+DEFAULT_EVENT_SHARES = 8
+# Spark drops what lies on the watermark, so a message that is exactly as late as allowed needs this margin.
+WATERMARK_MARGIN = timedelta(seconds=1)
+# The time of the empty message that marks the end of the input, and of those that move the watermark past it.
+END_OF_INPUT = datetime(5000, 1, 1, tzinfo=UTC)
+_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
+_END_FOLDER = "end_of_input"
 
 # These settings apply where the session says nothing else.
 _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -48,14 +58,15 @@ class Inputs:
     """The topics and the path of the export that jobs read, and what they must expect of them.
 
     ``lateness`` is how far a message's time may lag behind messages that came before it. The joins divide the
-    state of every customer into ``event_shares``, for accounts that grow busy only after the first start.
+    events of every customer into ``event_shares``, and those of the ``busy_accounts`` among all their tasks.
     """
 
     risk: Topic | None = None
     store: Topic | None = None
     export: str | None = None
     lateness: timedelta = DEFAULT_LATENESS
-    event_shares: int = 1
+    event_shares: int = DEFAULT_EVENT_SHARES
+    busy_accounts: Sequence[str] = ()
 
     @classmethod
     def of(cls, recording: Recording) -> Self:
@@ -78,6 +89,8 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: str = "append"
+    # Whether rows wait for the watermark, so that the last of them come out only when the input is declared over.
+    holds_back: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, sink: Sink):
         self.spark = spark
@@ -89,7 +102,8 @@ class StreamJob(ABC):
     def replay(cls, spark: SparkSession, data_dir: str) -> DataFrame:
         """Run the job over a recording, in a new folder, and return its result."""
         job = cls(spark, Inputs.of(Recording(spark, data_dir)), new_folder(spark, cls.name))
-        job.drain()
+        # A recording is read in one batch, so its end may be announced along with it.
+        job.finish(caught_up=True)
         return job.result()
 
     @abstractmethod
@@ -98,7 +112,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has produced, as if its input ended here. Read it when the job has stopped cleanly."""
+        """What the job has produced so far, as read back from its sink or tables."""
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -118,7 +132,7 @@ class StreamJob(ABC):
         checkpoint = self.checkpoint()
         trigger = {"availableNow": True} if until_drained else {"processingTime": duration_text(interval)}
         writer = (
-            self.sink.writer(self.rows)
+            self._writer()
             .queryName(f"{self.name}-{zlib.crc32(checkpoint.encode()):08x}")
             .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
@@ -131,6 +145,19 @@ class StreamJob(ABC):
         """Process everything that the topics hold now, and return the ended query."""
         return run_together([self], until_drained=True)[0]
 
+    def finish(self, caught_up: bool = False) -> None:
+        """Drain the topics, declare the input over, and deliver all that was held back. It is safe to repeat.
+
+        Empty messages move the watermark to the end of time, so anything sent afterwards is too late.
+        """
+        if not (caught_up and self.holds_back):
+            self.drain()
+        if self.holds_back:
+            with forced_settings(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}):
+                # A watermark takes effect in the next batch. Spark runs one without input, but not for every source.
+                if self._announce_end().lastProgress.numInputRows:
+                    self._announce_end()
+
     @property
     def risk(self) -> DataFrame:
         """The stream of risk messages."""
@@ -146,18 +173,22 @@ class StreamJob(ABC):
         """The customer export."""
         return read_export(self.spark, self.inputs.needed("export"))
 
-    def on_time(self, rows: DataFrame, time: str = "msg_ts", ahead: timedelta = timedelta(0)) -> DataFrame:
-        """Declare the lateness limit on a column that may run ``ahead`` of the messages' own time.
+    def on_time(self, messages: DataFrame) -> DataFrame:
+        """Declare the lateness limit on the messages' time."""
+        if self.holds_back:
+            # As a pattern, the folder need not exist yet.
+            end = self.spark.readStream.schema(MESSAGE).parquet(f"{self.folder}/{{{_END_FOLDER}}}")
+            messages = messages.unionByName(end)
+        return messages.withWatermark("msg_ts", duration_text(self.inputs.lateness + WATERMARK_MARGIN))
 
-        Spark drops what lies on the watermark, hence the extra second.
-        """
-        return rows.withWatermark(time, duration_text(self.inputs.lateness + ahead + timedelta(seconds=1)))
+    def _announce_end(self) -> StreamingQuery:
+        end = FolderTopic(f"{self.folder}/{_END_FOLDER}")
+        times = [_END_OF_TIME] if Files(self.spark).names(end.path) else [END_OF_INPUT, _END_OF_TIME]
+        end.deliver(self.spark.range(1, numPartitions=1).select(F.explode(F.lit(times)).alias("msg_ts")))
+        return self.drain()
 
-    def open_state(self) -> DataFrame | None:
-        """``key`` and ``value`` of the groups that the job's aggregation still holds; none before a batch."""
-        if not Files(self.spark).names(f"{self.checkpoint()}/commits"):
-            return None
-        return self.spark.read.format("statestore").load(self.checkpoint())
+    def _writer(self) -> DataStreamWriter:
+        return self.sink.writer(self.rows)
 
     def _settings(self, checkpoint: str) -> dict[str, str]:
         settings = _SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
@@ -172,9 +203,9 @@ class AppendJob(StreamJob):
     """A job that appends each row once to a sink, by default the folder ``output``."""
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, sink: Sink | None = None):
-        super().__init__(spark, inputs, folder, sink or self.default_sink(folder))
+        super().__init__(spark, inputs, folder, sink or self.default_sink(spark, folder))
 
-    def default_sink(self, folder: str) -> Sink:
+    def default_sink(self, spark: SparkSession, folder: str) -> Sink:
         """The sink used when none is given."""
         return FolderSink(f"{folder}/output")
 
@@ -182,11 +213,35 @@ class AppendJob(StreamJob):
         """The rows in the sink, which must be a folder."""
         if not isinstance(self.sink, FolderSink):
             raise TypeError(f"{self.name} delivers to a sink that cannot be read back")
-        return self.sink.read(self.spark, self.rows.schema)
+        return self.sink.read(self.spark, self._delivered_schema())
 
     def result(self) -> DataFrame:
         return self.delivered()
 
+    def _delivered_schema(self) -> StructType:
+        return self.rows.schema
+
+
+class StepJob(AppendJob):
+    """An appending job that works on each batch before it delivers, such as by consulting a stored table."""
+
+    # The schema of what is delivered.
+    columns: ClassVar[str]
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        """Like :meth:`TableJob.apply`, and call :meth:`deliver` at most once."""
+
+    def deliver(self, rows: DataFrame, load: Load) -> None:
+        """Hand the outcome of a batch to the sink."""
+        self.sink.put(rows.to(self._delivered_schema()), load.number)
+
+    def _writer(self) -> DataStreamWriter:
+        return BatchSink(self.apply).writer(self.rows)
+
+    def _delivered_schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
 
 class TableJob(StreamJob):
     """A job that works each batch into stored tables."""

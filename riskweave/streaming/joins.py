@@ -2,94 +2,73 @@
 
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.dates import HOUR, elapsed, hour_end
+from riskweave.functions.dates import elapsed
 from riskweave.operators import decode
-from riskweave.operators.bundles import bundled, unbundled
 from riskweave.operators.customers import exported_years, recorded_years
-from riskweave.operators.skew import Spread, probe
+from riskweave.operators.skew import Spread, having_keys, lookup, probe
 from riskweave.schemas import MESSAGE_ID
-from riskweave.session import shuffle_partitions
 from riskweave.storage.files import Files
-from riskweave.storage.workspace import stage
-from riskweave.streaming.job import AppendJob, StreamJob
+from riskweave.storage.table import Load
+from riskweave.storage.workspace import Staged, stage
+from riskweave.streaming.job import AppendJob, StepJob
 
 KEY = ("customer",)
-# A block spans 2^14 offsets of one partition, which bounds the size of a bundle.
-_BLOCK_BITS = 14
-
-
-def log_block() -> Column:
-    """Names the stretch of its partition in which a message lies."""
-    return F.xxhash64("partition_id", F.shiftright("msg_offset", _BLOCK_BITS)).alias("block")
 
 
 class JoinJob(AppendJob):
     """A job that joins the two streams on the customer's email, keeping both sides as state.
 
-    Spark does not rebalance a streaming join, and pays for every row of state. A customer's events of one
-    block therefore pass through the join as one bundle, and the matched bundles are dealt out again before
-    they are unpacked. That keeps any busy account from occupying one task. For the accounts known to be busy
-    the state is divided too: each side is split into shares, and each row goes to all shares of the other.
+    Spark does not rebalance a streaming join, and any account may grow busy. The events of every customer are
+    therefore divided into shares by message id, and the far fewer records go to all shares. Accounts that are named
+    as busy, or are so in the backlog, get more shares, and their records are divided too if those are many.
     """
 
-    # What the events of a bundle have in common.
-    bundle_key: ClassVar[tuple[str, ...]] = ("customer", "block")
-
     @cached_property
     def spreads(self) -> tuple[Spread, Spread]:
-        """How events and records are split.
-
-        This is measured on the backlog at the first start and then saved, since the state is laid out by it.
-        """
-        files, path = Files(self.spark), f"{self.folder}/spreads.json"
+        """How events and records are split. It is fixed at the first start, since the state is laid out by it."""
+        files, path, inputs = Files(self.spark), f"{self.folder}/spreads.json", self.inputs
         if not files.exists(path):
-            events = decode.customer_events(probe(self.inputs.risk.backlog(self.spark)))
-            records = recorded_years(probe(self.inputs.store.backlog(self.spark)))
-            measured = [Spread.measure(events, KEY, self.inputs.event_shares), Spread.measure(records, KEY)]
-            files.create_json(path, [{"hot": list(side.hot.items()), "base": side.base} for side in measured])
+            events = decode.customer_events(probe(inputs.risk.backlog(self.spark)))
+            records = recorded_years(probe(inputs.store.backlog(self.spark)))
+            of_events = Spread.measure(events, KEY, inputs.event_shares).with_hot(self.spark, inputs.busy_accounts)
+            sides = [of_events, Spread.measure(records, KEY, least_slots=inputs.event_shares)]
+            files.create_json(path, [{"hot": list(side.hot.items()), "base": side.base} for side in sides])
         of_events, of_records = (Spread(KEY, dict(side["hot"]), side["base"]) for side in files.read_json(path))
         return of_events, of_records
 
-    def join(self, events: DataFrame, records: DataFrame, *conditions: Column) -> DataFrame:
+    def join(self, events: DataFrame, records: DataFrame, *conditions: Column, ids: bool = False) -> DataFrame:
         """Every pair of an event and a record with the same ``customer`` that meets the conditions.
 
-        Events must have their :func:`log_block`. Of an event, the conditions may read only the bundle key.
+        The events' message ids choose their share, and enter the state only if ``ids`` is set.
         """
         of_events, of_records = self.spreads
-        bundles = bundled(events, self.bundle_key).withColumn("event_share", of_events.one_share(*self.bundle_key))
+        events = events.withColumn("event_share", of_events.one_share(*MESSAGE_ID)).drop(*(() if ids else MESSAGE_ID))
         records = records.withColumn("record_share", of_records.one_share(*records.columns)).drop(*MESSAGE_ID)
-        bundles = of_records.with_every_share(bundles, "for_record_share")
+        events = of_records.with_every_share(events, "for_record_share")
         records = of_events.with_every_share(records, "for_event_share").withColumnRenamed("customer", "email")
         same_key = [
             F.col("customer") == F.col("email"),
             F.col("event_share") == F.col("for_event_share"),
             F.col("for_record_share") == F.col("record_share"),
         ]
-        matched = bundles.join(records, [*same_key, *conditions])
-        dealt = matched.repartition(shuffle_partitions(self.spark), *self.bundle_key, "record_share")
-        return unbundled(dealt, events.drop(*self.bundle_key).columns)
+        return events.join(records, [*same_key, *conditions])
 
 
 class DistinctYearsJoin(JoinJob):
     """Pairs each event once with each distinct birth year of its customer, however often that is saved."""
 
     name = "stream_join_distinct_years"
-    bundle_key = (*JoinJob.bundle_key, "partition_id")
 
     def build(self) -> DataFrame:
-        events = decode.customer_events(self.risk, "score").select(log_block(), *MESSAGE_ID, "customer", "score")
-        records, (_, of_records) = recorded_years(self.store), self.spreads
-        if of_records.hot:
-            # Thin out the repeats share by share, so that they do not all pass through one task.
-            share = of_records.one_share(*MESSAGE_ID).alias("share")
-            records = records.select("customer", "birthYear", share).distinct()
-        years = records.select("customer", "birthYear").distinct()
-        return self.join(events, years).select(*MESSAGE_ID, "customer", "score", "birthYear")
+        events = decode.customer_events(self.risk, "score").select(*MESSAGE_ID, "customer", "score")
+        # The repeats are thinned out share by share, so that they do not all pass through one task.
+        share = self.spreads[0].one_share(*MESSAGE_ID).alias("share")
+        years = recorded_years(self.store).select("customer", "birthYear", share).distinct().drop("share").distinct()
+        return self.join(events, years, ids=True).select(*events.columns, "birthYear")
 
 
 def stream_join_distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,23 +83,16 @@ class TimeBoundedJoin(JoinJob):
     """
 
     name = "stream_join_time_bounded"
-    bundle_key = (*JoinJob.bundle_key, "hour_end")
     look_back = timedelta(days=30)
     look_ahead = timedelta(hours=1)
 
     def build(self) -> DataFrame:
-        # Bundles go by the end of their hour, which runs up to an hour ahead of the clock.
-        risk = self.on_time(self.risk.withColumn("hour_end", hour_end("msg_ts")), "hour_end", ahead=HOUR)
-        events = decode.customer_events(risk, "score").select(
-            log_block(), "hour_end", "customer", "score", F.col("msg_ts").alias("event_ts")
-        )
+        sent = F.col("event_ts")
+        events = decode.customer_events(self.on_time(self.risk), "score").withColumnRenamed("msg_ts", "event_ts")
         records = recorded_years(self.on_time(self.store)).withColumnRenamed("msg_ts", "record_ts")
-        near = self.join(events, records, self._in_range("hour_end", self.look_back + HOUR))
-        pairs = near.where(self._in_range("event_ts", self.look_back))
-        return pairs.select("customer", "score", "event_ts", "birthYear", "record_ts")
-
-    def _in_range(self, time: str, look_back: timedelta) -> Column:
-        return F.col("record_ts").between(F.col(time) - elapsed(look_back), F.col(time) + elapsed(self.look_ahead))
+        in_range = F.col("record_ts").between(sent - elapsed(self.look_back), sent + elapsed(self.look_ahead))
+        pairs = self.join(events.select(*MESSAGE_ID, "customer", "score", sent), records, in_range)
+        return pairs.select("customer", "score", sent, "birthYear", "record_ts")
 
 
 def stream_join_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,23 +100,37 @@ def stream_join_time_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return TimeBoundedJoin.replay(spark, data_dir)
 
 
-def with_exported_year(job: StreamJob, events: DataFrame, how: str) -> DataFrame:
-    """Join a stream of events to the ``birthYear`` in the export, as it is when the job starts."""
-    years = stage(exported_years(job.export))
-    if years.fits_broadcast:
-        return events.join(F.broadcast(years.rows), "customer", how)
-    spread = Spread.measure(decode.customer_events(probe(job.inputs.risk.backlog(job.spark))), KEY)
-    return spread.join(events, years, how, row_id=MESSAGE_ID)
+def stored_years(export: DataFrame) -> Staged:
+    """The exported birth years, written in order of email so that a read for a few emails skips most pages."""
+    return stage(exported_years(export).sortWithinPartitions("customer"))
 
 
-class ExportJoin(AppendJob):
+def with_exported_year(events: DataFrame, years: Staged, how: str) -> DataFrame:
+    """Join one batch of events to the :func:`stored_years`.
+
+    A large export is first cut down to the batch's emails, so it is shuffled only for a batch of its own order of
+    size. Busy accounts are then found in that batch.
+    """
+    if not years.fits_broadcast:
+        events = stage(events).rows
+        years = stage(having_keys(years.rows, events, "customer"))
+    return lookup(events, years, "customer", how=how, row_id=MESSAGE_ID)
+
+
+class ExportJoin(StepJob):
     """Gives each event the birth year that the export has for its customer. It keeps no join state."""
 
     name = "stream_static_join"
+    columns = "partition_id bigint, msg_offset bigint, customer string, score float, birthYear int"
+
+    def prepare(self) -> None:
+        self.years = stored_years(self.export)
 
     def build(self) -> DataFrame:
-        events = decode.customer_events(self.risk, "score").select(*MESSAGE_ID, "customer", "score")
-        return with_exported_year(self, events, "inner").select(*events.columns, "birthYear")
+        return decode.customer_events(self.risk, "score").select(*MESSAGE_ID, "customer", "score")
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self.deliver(with_exported_year(batch, self.years, "inner"), load)
 
 
 def stream_static_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Jobs whose outcome depends on the order of messages, although those arrive out of order.
 
-State keyed by customer would have to buffer a busy account's last ten days in one row. These jobs instead
-keep messages in a waiting room until nothing earlier can arrive. What it releases follows in time on what it
-released before, so each release continues from a small stored summary per customer.
+Spark holds the messages in windows of event time and emits a window once its watermark has passed it. What a
+batch emits therefore follows in time on all earlier batches, and continues from a small stored summary per
+customer.
 """
 
-from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 from operator import and_
 
@@ -17,78 +17,59 @@ from pyspark.sql import functions as F
 from riskweave.functions.dates import elapsed
 from riskweave.functions.ordering import stamp_type, stamped
 from riskweave.operators import decode
-from riskweave.operators.ranking import top_per_group
 from riskweave.operators.skew import lookup
 from riskweave.operators.timeline import SEGMENT, Timeline
 from riskweave.schemas import LOG_ORDER, MESSAGE_ID
-from riskweave.storage.batches import BatchFolder
-from riskweave.storage.table import ByHash, Load, Table
+from riskweave.storage.merged import MergedTable
+from riskweave.storage.table import Load
 from riskweave.storage.workspace import stage
-from riskweave.streaming.job import Inputs, TableJob
-from riskweave.streaming.waiting import WaitingRoom
+from riskweave.streaming.job import Inputs, StepJob, TableJob
+from riskweave.streaming.sinks import Sink
 
-_SENDER = "partition_id bigint, msg_offset bigint, customer string"
-_READING = f"{_SENDER}, msg_ts timestamp, score float"
-
-
-class ScoreSequenceJob(TableJob):
-    """A job over each customer's scores in log order.
-
-    A reading that exceeds the lateness limit and has been overtaken is set aside in ``too_late``.
-    """
-
-    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
-        super().__init__(spark, inputs, folder)
-        self.waiting = WaitingRoom(spark, f"{folder}/waiting", _READING, inputs.lateness)
-        self.too_late = BatchFolder(spark, f"{folder}/too_late", _READING)
+WINDOW = "1 hour"
+# A row of state holds messages from at most 2^12 offsets of one partition, however busy their customer is.
+OFFSET_BITS = 12
 
-    @abstractmethod
-    def advance(self, settled: DataFrame, load: Load) -> None:
-        """Update the tables with stored readings that are later than all readings before."""
+_SENDER = "partition_id bigint, msg_offset bigint, customer string"
 
-    def build(self) -> DataFrame:
-        # Messages that are no readings stay, without a customer, to tell the time.
-        customer = F.when(decode.is_reading(), F.col("customer")).alias("customer")
-        return decode.events(self.risk).select(*LOG_ORDER, customer, "score")
 
-    def apply(self, batch: DataFrame, load: Load) -> None:
-        if self.waiting.has_loaded(load):
-            return
-        is_reading, overtaken = F.col("customer").isNotNull(), self.waiting.is_overtaken()
-        arrived = stage(batch, clock=F.max(F.unix_seconds("msg_ts")), too_late=F.count_if(is_reading & overtaken))
-        readings = arrived.rows.where(is_reading)
-        if arrived.measures["too_late"]:
-            self.too_late.append(readings.where(overtaken), load.number)
-        in_time = readings.where(~overtaken)
-        self.waiting.admit(in_time, arrived.measures["clock"], partial(self.advance, load=load), load)
+def once_settled(rows: DataFrame, key: Sequence[str] = ("customer",)) -> DataFrame:
+    """Each row of a stream with a watermark on ``msg_ts``, in the batch in which its window closes."""
+    key = [*key, "partition_id"]
+    held = [name for name in rows.columns if name not in key]
+    groups = rows.groupBy(F.window("msg_ts", WINDOW), *key, F.shiftright("msg_offset", OFFSET_BITS))
+    return groups.agg(F.collect_list(F.struct(*held)).alias("held")).select(*key, F.inline("held"))
 
 
-class DeclineAlerts(ScoreSequenceJob):
+class DeclineAlerts(StepJob):
     """Raises one alert per run of falling scores, at its third fall."""
 
     name = "stream_decline_alerts"
+    columns = f"{_SENDER}, msg_ts timestamp, from_score float, score float"
+    holds_back = True
     falls = 3
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
-        super().__init__(spark, inputs, folder)
-        alert = f"{_SENDER}, msg_ts timestamp, from_score float, score float"
-        self.alerts = BatchFolder(spark, f"{folder}/alerts", alert)
-        self.recent = Table(spark, f"{folder}/recent", _READING, ByHash("customer"))
+    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, sink: Sink | None = None):
+        super().__init__(spark, inputs, folder, sink)
+        reading = f"{_SENDER}, msg_ts timestamp, score float"
+        self.recent = MergedTable(spark, f"{folder}/recent", reading, "customer", self._most_recent)
 
-    def advance(self, settled: DataFrame, load: Load) -> None:
-        judged = stage(self._judged(settled).where(F.col("is_alert") | F.col("is_recent"))).rows
-        # Alerts go first: they are worked out from the recent readings as they were before this batch.
-        self.alerts.append(judged.where("is_alert"), load.number)
-        self.recent.merge(judged.where("is_recent").select(*settled.columns), self._most_recent, load)
+    def build(self) -> DataFrame:
+        return once_settled(decode.readings(self.on_time(self.risk)).select(*LOG_ORDER, "customer", "score"))
 
-    def result(self) -> DataFrame:
-        pending = self._judged(self.waiting.rows()).where("is_alert")
-        return self.alerts.read().union(pending.to(self.alerts.schema))
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        settled = stage(batch)
+        if settled.count and not self.recent.has_loaded(load):
+            judged = stage(self._judged(settled.rows).where(F.col("is_alert") | F.col("is_recent"))).rows
+            # Alerts go first: they are worked out from the recent readings as they were before this batch.
+            self.deliver(judged.where("is_alert"), load)
+            self.recent.add(judged.where("is_recent"), load)
 
     def _judged(self, readings: DataFrame) -> DataFrame:
         """Mark the readings that raise an alert, and those that may be among their customer's last."""
-        continued = self.recent.read().unionByName(readings.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-        timeline, depth = Timeline.of_stored(continued, ["customer"], LOG_ORDER), self.falls + 1
+        new = readings.withColumn("is_new", F.lit(True))
+        continued = self.recent.read_for(readings).unionByName(new, allowMissingColumns=True)
+        timeline, depth = Timeline.of(continued, ["customer"], LOG_ORDER), self.falls + 1
         scores = [F.col("score"), *(F.col("previous")[n] for n in range(depth))]
         *in_run, before_run = (later < earlier for later, earlier in pairwise(scores))
         marks = {
@@ -99,7 +80,8 @@ class DeclineAlerts(ScoreSequenceJob):
         return timeline.with_previous("previous", F.col("score"), depth).rows.withColumns(marks).where("is_new")
 
     def _most_recent(self, readings: DataFrame) -> DataFrame:
-        return top_per_group(readings, ["customer"], [F.desc(name) for name in LOG_ORDER], self.falls + 1)
+        place = F.row_number().over(Window.partitionBy("customer").orderBy(*map(F.desc, LOG_ORDER)))
+        return readings.withColumn("place", place).where(F.col("place") <= self.falls + 1).drop("place")
 
 
 def stream_decline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +89,7 @@ def stream_decline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return DeclineAlerts.replay(spark, data_dir)
 
 
-class SmoothedScores(ScoreSequenceJob):
+class SmoothedScores(TableJob):
     """Keeps each customer's exponentially smoothed score.
 
     A stretch of ``n`` readings turns a level ``x`` into ``retained ** n * x + added``. Stretches can
@@ -115,21 +97,26 @@ class SmoothedScores(ScoreSequenceJob):
     """
 
     name = "stream_smoothed_score"
+    holds_back = True
     retained = 0.8
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
         super().__init__(spark, inputs, folder)
         stretch = f"customer string, first {stamp_type('float')}, readings bigint, added double, last_ts timestamp"
-        self.levels = Table(spark, f"{folder}/levels", stretch, ByHash("customer"))
+        self.levels = MergedTable(spark, f"{folder}/levels", stretch, "customer", self._chain)
+
+    def build(self) -> DataFrame:
+        return once_settled(decode.readings(self.on_time(self.risk)).select(*LOG_ORDER, "customer", "score"))
 
-    def advance(self, settled: DataFrame, load: Load) -> None:
-        self.levels.merge(self._stretches(settled), self._chain, load)
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        settled = stage(batch)
+        if settled.count:
+            self.levels.add(self._stretches(settled.rows), load)
 
     def result(self) -> DataFrame:
-        whole = self._chain(self.levels.read().unionByName(self._stretches(self.waiting.rows())))
         # Starting from the first score is right because that reading leaves such a level unchanged.
         level = F.pow(self.retained, "readings") * F.col("first.value") + F.col("added")
-        return whole.select("customer", "readings", level.alias("smoothed_score"), "last_ts")
+        return self.levels.read().select("customer", "readings", level.alias("smoothed_score"), "last_ts")
 
     def _stretches(self, readings: DataFrame) -> DataFrame:
         timeline = Timeline.of_stored(readings, ["customer"], LOG_ORDER)
@@ -166,58 +153,44 @@ def stream_smoothed_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return SmoothedScores.replay(spark, data_dir)
 
 
-class UnmatchedTimeouts(TableJob):
+class UnmatchedTimeouts(StepJob):
     """Raises an alert for each event whose customer still has no record a day after it was sent.
 
     An event waits under its deadline rather than its own time, so every record that could answer it is
-    released no later. Only the store topic moves the clock: while it lags, no alert is raised. Per customer
+    emitted no later. The slower topic sets the clock: while either lags, no alert is raised. Per customer
     only the time of the first record is kept.
     """
 
     name = "stream_unmatched_timeouts"
+    columns = f"{_SENDER}, deadline timestamp"
+    holds_back = True
     patience = timedelta(hours=24)
 
-    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
-        super().__init__(spark, inputs, folder)
-        held = f"{_SENDER}, msg_ts timestamp, from_store boolean"
-        self.waiting = WaitingRoom(spark, f"{folder}/waiting", held, inputs.lateness)
-        self.alerts = BatchFolder(spark, f"{folder}/alerts", f"{_SENDER}, deadline timestamp")
-        self.known = Table(spark, f"{folder}/known", "customer string, known_since timestamp", ByHash("customer"))
+    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, sink: Sink | None = None):
+        super().__init__(spark, inputs, folder, sink)
+        known = "customer string, known_since timestamp"
+        self.known = MergedTable(spark, f"{folder}/known", known, "customer", _earliest)
 
     def build(self) -> DataFrame:
-        due = self.risk.withColumn("msg_ts", F.col("msg_ts") + elapsed(self.patience))
-        events = decode.customer_events(due).select(*LOG_ORDER, "customer", F.lit(False).alias("from_store"))
-        return events.union(decode.first_members(self.store).select(*LOG_ORDER, "email", F.lit(True)))
+        due = self.on_time(self.risk.withColumn("msg_ts", F.col("msg_ts") + elapsed(self.patience)))
+        events = decode.customer_events(due).select(*LOG_ORDER, "customer", F.lit(False).alias("is_record"))
+        records = decode.email_records(self.on_time(self.store)).select(*LOG_ORDER, "email", F.lit(True))
+        return once_settled(events.union(records), ["customer", "is_record"])
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        def raise_alerts(settled: DataFrame) -> None:
-            self.known.merge(_earliest(_records_among(settled)), _earliest, load)
-            self.alerts.append(_overdue(settled, self.known.read()), load.number)
-
-        if not self.waiting.has_loaded(load):
-            arrived = stage(batch, clock=F.max(F.when(F.col("from_store"), F.unix_seconds("msg_ts"))))
-            self.waiting.admit(arrived.rows.dropna(subset="customer"), arrived.measures["clock"], raise_alerts, load)
-
-    def result(self) -> DataFrame:
-        waiting = self.waiting.rows()
-        known = _earliest(self.known.read().union(_records_among(waiting)))
-        return self.alerts.read().unionByName(_overdue(waiting, known))
-
-
-def _records_among(rows: DataFrame) -> DataFrame:
-    return rows.where("from_store").select("customer", F.col("msg_ts").alias("known_since"))
+        settled = stage(batch)
+        if not settled.count:
+            return
+        self.known.add(_earliest(settled.rows.where("is_record").withColumnRenamed("msg_ts", "known_since")), load)
+        events = settled.rows.where(~F.col("is_record")).withColumnRenamed("msg_ts", "deadline")
+        answered = lookup(events, self.known.read_for(events), "customer", how="left", row_id=MESSAGE_ID)
+        self.deliver(answered.where(F.col("known_since").isNull() | (F.col("known_since") > F.col("deadline"))), load)
 
 
 def _earliest(known: DataFrame) -> DataFrame:
     return known.groupBy("customer").agg(F.min("known_since").alias("known_since"))
 
 
-def _overdue(rows: DataFrame, known: DataFrame) -> DataFrame:
-    events = rows.where(~F.col("from_store")).select(*MESSAGE_ID, "customer", F.col("msg_ts").alias("deadline"))
-    unanswered = F.col("known_since").isNull() | (F.col("known_since") > F.col("deadline"))
-    return lookup(events, known, "customer", how="left").where(unanswered).select(*events.columns)
-
-
 def stream_unmatched_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose customer was still unknown a day later."""
     return UnmatchedTimeouts.replay(spark, data_dir)

@@ -5,7 +5,7 @@ import sys
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 
 from riskweave.functions.text import compact_json
 from riskweave.sources.topics import KAFKA_SCHEME, KafkaTopic
+from riskweave.storage.batches import BatchFolder
+from riskweave.storage.files import OwnFolder
 from riskweave.storage.table import Load
 from riskweave.storage.workspace import scratch, stage
 
+SHOWN_ROWS = 20
+
 # Jobs that run side by side take turns to print.
 _CONSOLE = threading.Lock()
 
@@ -26,45 +30,63 @@ class Sink(Protocol):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that lacks only its checkpoint and trigger."""
+        return rows.writeStream.foreachBatch(self.put)
+
+    def put(self, batch: DataFrame, batch_id: int) -> None:
+        """Deliver the rows of one batch."""
 
 
 @dataclass(frozen=True)
-class ConsoleSink:
-    """Prints the first rows of each batch, and keeps all of them in the folder ``transcript`` if one is given.
+class ConsoleSink(Sink):
+    """Prints the first rows of each batch, or all, and keeps all of them in the folder ``transcript``.
 
-    Spark's own console sink gathers a whole batch in one process before it prints as few. This one writes the
-    batch out instead; taking only its first rows would leave the state of a stateful stream unsaved.
+    Spark's own console sink gathers a whole batch in one process before it prints a few rows. This one writes the
+    batch out, and prints from there.
     """
 
-    shown_rows: int = 20
-    transcript: str | None = None
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._print)
-
-    def _print(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch(batch.sparkSession):
-            written = stage(batch, self.transcript and f"{self.transcript}/batch={batch_id}")
-            with _CONSOLE:
-                print(f"Batch {batch_id}: {written.count} rows")
+    transcript: str
+    shown_rows: int | None = SHOWN_ROWS
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str, shown_rows: int | None = SHOWN_ROWS) -> Self:
+        """A console with a new transcript in a folder."""
+        return cls(OwnFolder(spark, folder, "transcript").path, shown_rows)
+
+    def put(self, batch: DataFrame, batch_id: int) -> None:
+        written = stage(batch, f"{self.transcript}/batch={batch_id}")
+        with _CONSOLE:
+            print(f"Batch {batch_id}: {written.count} rows, kept in {written.path}")
+            if self.shown_rows is None:
+                for row in written.rows.toLocalIterator():
+                    print(*row, sep="\t")
+            else:
                 written.rows.show(self.shown_rows, truncate=False)
-                sys.stdout.flush()
+            sys.stdout.flush()
 
 
 @dataclass(frozen=True)
-class KafkaSink:
+class KafkaSink(Sink):
     """Publishes at least once. Rows without a ``value`` column are sent as JSON."""
 
     topic: KafkaTopic
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        if "value" not in rows.columns:
-            rows = rows.select(compact_json(*map(F.col, rows.columns)).alias("value"))
-        return rows.writeStream.format(self.topic.connector).options(topic=self.topic.name, **self.topic.connection())
+        return _as_messages(rows).writeStream.format(self.topic.connector).options(**self._options)
+
+    def put(self, batch: DataFrame, batch_id: int) -> None:
+        _as_messages(batch).write.save(format=self.topic.connector, mode="append", **self._options)
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {"topic": self.topic.name, **self.topic.connection()}
+
+
+def _as_messages(rows: DataFrame) -> DataFrame:
+    return rows if "value" in rows.columns else rows.select(compact_json(*map(F.col, rows.columns)).alias("value"))
 
 
 @dataclass(frozen=True)
-class FolderSink:
+class FolderSink(Sink):
     """Appends Parquet files exactly once: readers see only the files of finished batches."""
 
     path: str
@@ -73,29 +95,31 @@ class FolderSink:
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", self.path).partitionBy(*self.partition_by)
 
+    def put(self, batch: DataFrame, batch_id: int) -> None:
+        BatchFolder(batch.sparkSession, self.path, batch.schema).append(batch, batch_id)
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All rows delivered so far."""
-        return spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return BatchFolder(spark, self.path, schema).read()
 
 
 @dataclass(frozen=True)
-class BatchSink:
+class BatchSink(Sink):
     """Hands each batch to a function, with the load that names it. What the function stages is then removed."""
 
     apply: Callable[[DataFrame, Load], None]
 
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def put(self, batch: DataFrame, batch_id: int) -> None:
         with scratch(batch.sparkSession):
             self.apply(batch, Load("stream", batch_id))
 
 
-def open_sink(address: str, kafka_options: Mapping[str, str] | None = None) -> Sink:
-    """The topic at a ``kafka://`` address, the ``console[:rows]``, or the folder that any other address names."""
-    if console := re.fullmatch(r"console(?::(\d+))?", address):
-        return ConsoleSink(int(console[1] or ConsoleSink.shown_rows))
+def open_sink(
+    address: str, kafka_options: Mapping[str, str] | None = None, transcript: str = "transcript"
+) -> Sink:
+    """The topic at a ``kafka://`` address, the ``console[:rows|:all]``, or the folder that any other address names."""
+    if console := re.fullmatch(r"console(?::(\d+|all))?", address):
+        return ConsoleSink(transcript, None if console[1] == "all" else int(console[1] or SHOWN_ROWS))
     if address.startswith(KAFKA_SCHEME):
         return KafkaSink(KafkaTopic.at(address, kafka_options))
     return FolderSink(address)

@@ -1,62 +1,65 @@
 """Jobs that sum up the streams over fixed windows and over sessions."""
 
 from datetime import timedelta
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.functions.dates import duration_text, elapsed, month_start, utc_date
+from riskweave.functions.dates import duration_text, elapsed, hour_start, month_start, utc_date
+from riskweave.functions.numbers import weighted_mean
 from riskweave.functions.text import is_json_object
 from riskweave.operators import decode
 from riskweave.operators.customers import birth_decade
+from riskweave.schemas import LOG_ORDER
+from riskweave.storage.merged import MergedTable
 from riskweave.storage.table import ByValue, Load, Table
 from riskweave.storage.workspace import stage
-from riskweave.streaming.job import AppendJob, Inputs, TableJob
-from riskweave.streaming.joins import with_exported_year
+from riskweave.streaming.job import END_OF_INPUT, AppendJob, Inputs, StepJob, TableJob
+from riskweave.streaming.joins import stored_years, with_exported_year
+from riskweave.streaming.sinks import Sink
 
 
-class WindowJob(TableJob):
-    """Keeps a table of windows, overwriting a window's row whenever a batch adds to it.
+def _by_month(time: str) -> ByValue:
+    return ByValue("month", month_start(utc_date(time)))
 
-    The table is thus current without waiting for the lateness limit, which only clears the state.
+
+class HourlyCohortScores(TableJob):
+    """Keeps score figures per hour and exported birth decade. Unknown customers form a null decade.
+
+    Each batch is added to the stored hours, so a reading counts however late it is.
     """
 
-    output_mode = "update"
-    # The columns that identify a row, beginning with the window's start.
-    key: ClassVar[tuple[str, ...]]
+    name = "stream_hourly_cohort_scores"
 
     def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
         super().__init__(spark, inputs, folder)
-        by_month = ByValue("month", month_start(utc_date(self.key[0])))
-        self.windows = Table(spark, f"{folder}/windows", self.rows.schema, by_month)
-
-    def apply(self, batch: DataFrame, load: Load) -> None:
-        self.windows.upsert(batch, self.key)
+        figures = "readings bigint, mean_score double, min_score float, max_score float"
+        schema = f"hour_start timestamp, birth_decade int, {figures}"
+        self.hours = Table(spark, f"{folder}/hours", schema, _by_month("hour_start"))
 
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
-
-class HourlyCohortScores(WindowJob):
-    """Keeps score figures per hour and exported birth decade. Unknown customers form a null decade."""
-
-    name = "stream_hourly_cohort_scores"
-    key = ("hour_start", "birth_decade")
+    def prepare(self) -> None:
+        self.years = stored_years(self.export)
 
     def build(self) -> DataFrame:
-        return (
-            with_exported_year(self, decode.readings(self.on_time(self.risk)), "left")
-            .groupBy(F.window("msg_ts", "1 hour"), birth_decade())
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("score").alias("mean_score"),
-                F.min("score").alias("min_score"),
-                F.max("score").alias("max_score"),
+        return decode.readings(self.risk).select(*LOG_ORDER, "customer", "score")
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        def add_up(hours: DataFrame) -> DataFrame:
+            return hours.groupBy("hour_start", "birth_decade").agg(
+                F.sum("readings").alias("readings"),
+                weighted_mean(F.col("mean_score"), F.col("readings")).alias("mean_score"),
+                F.min("min_score").alias("min_score"),
+                F.max("max_score").alias("max_score"),
             )
-            .select(F.col("window.start").alias("hour_start"), "*")
-            .drop("window")
+
+        scores = (F.col("score").alias(name) for name in ("mean_score", "min_score", "max_score"))
+        single = with_exported_year(batch, self.years, "left").select(
+            hour_start("msg_ts").alias("hour_start"), birth_decade(), F.lit(1).alias("readings"), *scores
         )
+        self.hours.merge(add_up(single), add_up, load)
+
+    def result(self) -> DataFrame:
+        return self.hours.read()
 
 
 def stream_hourly_cohort_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +67,25 @@ def stream_hourly_cohort_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return HourlyCohortScores.replay(spark, data_dir)
 
 
-class FeedHealth(WindowJob):
-    """Keeps each topic's volume and share of broken payloads for the hour from every quarter hour."""
+class FeedHealth(TableJob):
+    """Keeps each topic's volume and share of broken payloads for the hour from every quarter hour.
+
+    A window's row is overwritten whenever a batch adds to it. The table is thus current without waiting for the
+    lateness limit, which only clears the state.
+    """
 
     name = "stream_feed_health"
-    key = ("window_start", "source")
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str):
+        super().__init__(spark, inputs, folder)
+        self.windows = Table(spark, f"{folder}/windows", self.rows.schema, _by_month("window_start"))
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self.windows.upsert(batch, ["window_start", "source"])
+
+    def result(self) -> DataFrame:
+        return self.windows.read()
 
     def build(self) -> DataFrame:
         # The generator keeps the payload from being parsed again for each of its four windows.
@@ -99,26 +116,15 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeedHealth.replay(spark, data_dir)
 
 
-class SessionJob(AppendJob):
-    """Appends a customer's session once it is too old for a late message to extend it.
+class Sittings(AppendJob):
+    """Groups each customer's readings into sittings, which end after more than 30 minutes without one.
 
-    Sessions are merged within each input partition first, so a busy account reaches the shuffle as a few
-    sessions rather than as all its messages. The rows must be ``customer`` and then plain sums, counts,
-    minima or maxima, which Spark's state holds as they are.
+    A sitting is appended once it is too old for a late reading to extend it. Sessions are merged within each input
+    partition first, so a busy account reaches the shuffle as a few sessions rather than as all its messages.
     """
 
-    def sessions(self) -> DataFrame:
-        """The closed sessions in the sink and the open ones in the state."""
-        state = self.open_state()
-        if state is None:
-            return self.delivered()
-        return self.delivered().union(state.select("value.*").drop("session_window"))
-
-
-class Sittings(SessionJob):
-    """Groups each customer's readings into sittings, which end after more than 30 minutes without one."""
-
     name = "stream_sittings"
+    holds_back = True
     longest_pause = timedelta(minutes=30)
 
     def build(self) -> DataFrame:
@@ -129,31 +135,35 @@ class Sittings(SessionJob):
                 F.min("msg_ts").alias("first_ts"),
                 F.max("msg_ts").alias("last_ts"),
                 F.count("*").alias("readings"),
-                F.sum("score").alias("score_sum"),
+                F.avg("score").alias("mean_score"),
             )
             .drop("session_window")
         )
 
-    def result(self) -> DataFrame:
-        return self.sessions().withColumn("mean_score", F.col("score_sum") / F.col("readings")).drop("score_sum")
-
 
 def stream_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exercise sittings, including those still open."""
     return Sittings.replay(spark, data_dir)
 
 
-class SilentCustomers(SessionJob):
+class SilentCustomers(StepJob):
     """Notices customers who send nothing for more than 14 days.
 
-    A spell of activity reaches the sink when other messages have moved the clock past its end, so the notice
-    needs no further message from the customer. Messages without a customer form spells under a null
-    customer, which makes the end of the latest spell the time of the topic's newest message.
+    A spell of activity closes when other messages have moved the clock past its end, so the notice needs no
+    further message from the customer. If they come back, the silence is delivered again with ``returned_at`` when
+    that next spell closes. Messages without a customer form spells too, which only serve to tell the time.
     """
 
     name = "stream_silent_customers"
+    columns = "customer string, silent_since timestamp, returned_at timestamp"
+    holds_back = True
     longest_pause = timedelta(days=14)
 
+    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, sink: Sink | None = None):
+        super().__init__(spark, inputs, folder, sink)
+        spell = "customer string, active_since timestamp, silent_since timestamp"
+        self.last_spells = MergedTable(spark, f"{folder}/last_spells", spell, "customer", _latest_spell)
+
     def build(self) -> DataFrame:
         return (
             decode.events(self.on_time(self.risk), "customer")
@@ -162,14 +172,29 @@ class SilentCustomers(SessionJob):
             .drop("session_window")
         )
 
-    def result(self) -> DataFrame:
-        spells = stage(self.sessions(), newest=F.max(F.unix_micros("silent_since")))
-        now = F.timestamp_micros(F.lit(spells.measures["newest"] or 0))
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        is_end = F.col("silent_since") >= F.lit(END_OF_INPUT)
+        closed = stage(batch, is_last=F.bool_or(is_end), newest=F.max(F.when(~is_end, F.unix_micros("silent_since"))))
+        if not closed.count or self.last_spells.has_loaded(load):
+            return
+        new = closed.rows.dropna(subset="customer")
         # Spells are over two weeks apart, so a customer has few.
         returned_at = F.lead("active_since").over(Window.partitionBy("customer").orderBy("active_since"))
-        return spells.rows.select("customer", "silent_since", returned_at.alias("returned_at")).where(
-            F.col("customer").isNotNull() & (F.col("silent_since") + elapsed(self.longest_pause) < now)
-        )
+        spells = new.withColumn("is_new", F.lit(True)).unionByName(self.last_spells.read_for(new), True)
+        news = spells.withColumn("returned_at", returned_at).where(F.col("is_new") | F.col("returned_at").isNotNull())
+        if closed.measures["is_last"]:
+            # The end of the input closes every spell, including the one with the newest message.
+            now = F.timestamp_micros(F.lit(closed.measures["newest"] or 0))
+            news = news.where(F.col("silent_since") + elapsed(self.longest_pause) < now)
+        self.deliver(news, load)
+        self.last_spells.add(new, load)
+
+    def result(self) -> DataFrame:
+        return self.delivered().groupBy("customer", "silent_since").agg(F.max("returned_at").alias("returned_at"))
+
+
+def _latest_spell(spells: DataFrame) -> DataFrame:
+    return spells.groupBy("customer").agg(*(F.max(name).alias(name) for name in ("active_since", "silent_since")))
 
 
 def stream_silent_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 
 from riskweave.sql import statements
 
-TABLES = ("risk_topic", "store_topic", "customer_export", "risk_archive")
 TOLERANCE = 1e-9
 
 
 def by_sql(name: str, data_dir: str) -> pa.Table:
     """What the SQL statement of a query returns for a recording."""
+    return run_sql(statements()[name], data_dir)
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """What a statement returns over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(statements()[name]).to_arrow_table()
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -32,6 +32,8 @@ _EXPORT = pa.schema(
         "birth_day": pa.date32(),
     }
 )
+_ARRIVAL = pa.schema({"partition_id": pa.int64(), "msg_offset": pa.int64(), "arrived_ts": pa.timestamp("us", "UTC")})
+_RESULT = _MESSAGE.append(pa.field("msg_key", pa.binary()))
 _ARCHIVE = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
 
 
@@ -58,11 +60,13 @@ def removal(*members: str, key="Customer") -> str:
 
 @dataclass
 class MadeUpRecording:
-    """Messages of both topics in one order of arrival, with export rows and archive lines."""
+    """Messages of both topics in one order of arrival, with export rows, archive lines, logs and results."""
 
     arrivals: list[tuple[str, tuple]] = field(default_factory=list)
     export: list[tuple] = field(default_factory=list)
     archive: list[tuple] = field(default_factory=list)
+    logs: dict[str, list[tuple]] = field(default_factory=lambda: {"risk": [], "store": []})
+    results: list[tuple] = field(default_factory=list)
     _offsets: Counter = field(default_factory=Counter)
 
     def send(self, topic: str, payload: str | bytes | None, after=timedelta(0), partition=0, skip=0):
@@ -72,6 +76,17 @@ class MadeUpRecording:
         self.arrivals.append((topic, (partition, self._offsets[topic, partition], START + after, value)))
         return self
 
+    def arriving(self, after: timedelta):
+        """Log when the last message came in."""
+        topic, (partition, offset, *_) = self.arrivals[-1]
+        self.logs[topic].append((partition, offset, START + after))
+        return self
+
+    def publish(self, key: str | None, value: str, after=timedelta(0)):
+        """Add a message to the result topic."""
+        self.results.append((0, len(self.results), START + after, value.encode(), key and key.encode()))
+        return self
+
     def write(self, folder: Path, delivery: int = 0, of: int = 1) -> str:
         """Write the tables, adding one of several consecutive deliveries to the topics."""
         count = len(self.arrivals)
@@ -79,6 +94,8 @@ class MadeUpRecording:
         for name in ("risk", "store"):
             rows = [row for topic, row in reversed(part) if topic == name]
             _write(rows, _MESSAGE, folder / f"{name}_topic.parquet" / f"{uuid4()}.parquet")
+            _write(self.logs[name], _ARRIVAL, folder / f"{name}_arrivals.parquet")
+        _write(self.results, _RESULT, folder / "result_topic.parquet")
         _write(self.export, _EXPORT, folder / "customer_export.parquet")
         _write(self.archive, _ARCHIVE, folder / "risk_archive.parquet")
         return str(folder)
@@ -130,6 +147,14 @@ def awkward_recording(seed: int, messages: int = 2000) -> MadeUpRecording:
         lines += [lines[0], None, "", "[]", "{}", *dice.sample(in_topic, 4)]
         recording.archive += [(f"day-{day}.jsonl", n, text) for n, text in enumerate(lines, 1)] * (1 + day % 2)
     recording.archive.append(("nothing-usable.jsonl", 1, "plain text"))
+
+    for number, (topic, (partition, offset, *_)) in enumerate(recording.arrivals):
+        came = START + timedelta(days=1 + number // 3 * 270 / messages)
+        recording.logs[topic] += [(partition, offset, came)] * dice.choice([0, *[1] * 20, 2])
+    for _ in range(messages // 10):
+        result = {"customer": BUSY, "score": round(dice.gauss(0, 5), 1), "email": BUSY, "birthYear": 1950}
+        value = json.dumps(result, separators=dice.choice([(",", ":")] * 9 + [None]))
+        recording.publish(dice.choice([BUSY] * 9 + [None]), value, timedelta(days=dice.random() * 90))
     return recording
 
 

@@ -47,12 +47,21 @@ class _Stream(_WithOptions, datasource.SimpleDataSourceStreamReader):
         return iter(_rows(self.options)[start["offset"] : end["offset"]])
 
 
-class _Publisher(_WithOptions, datasource.DataSourceStreamWriter):
+class _Publisher(_WithOptions):
     def write(self, rows):
-        send(Path(self.options["folder"], self.options["topic"]), uuid4().hex, ((row.key, row.value) for row in rows))
+        messages = ((row.asDict().get("key"), row.value) for row in rows)
+        send(Path(self.options["folder"], self.options["topic"]), uuid4().hex, messages)
         return datasource.WriterCommitMessage()
 
 
+class _BatchPublisher(_Publisher, datasource.DataSourceWriter):
+    """Publishes a table."""
+
+
+class _StreamPublisher(_Publisher, datasource.DataSourceStreamWriter):
+    """Publishes a stream."""
+
+
 class StandInKafka(datasource.DataSource):
     """Takes the folder that holds the topics as the option ``folder``."""
 
@@ -66,5 +75,8 @@ class StandInKafka(datasource.DataSource):
     def simpleStreamReader(self, schema):
         return _Stream(self.options)
 
+    def writer(self, schema, overwrite):
+        return _BatchPublisher(self.options)
+
     def streamWriter(self, schema, overwrite):
-        return _Publisher(self.options)
+        return _StreamPublisher(self.options)

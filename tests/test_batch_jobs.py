@@ -1,7 +1,9 @@
 """What the batch jobs store, and that running them again does no harm."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskweave.catalog import BATCH_JOBS
@@ -49,6 +51,30 @@ def test_a_backfill_replaces_the_dates_of_the_one_before(spark, record, tmp_path
     assert all("riskDate=2024-02-02" in file for file in rebuilt.inputFiles())
 
 
+def test_a_plain_reader_sees_each_message_once_after_two_backfills(spark, record, tmp_path):
+    data_dir = record(small_recording()).folder
+    for _ in range(2):
+        archive.risk_result_backfill(spark, data_dir, str(tmp_path))
+    plain = spark.read.parquet(str(tmp_path))
+    assert_same_rows(plain.select("riskDate", "key", "value"), by_sql("risk_result_backfill", data_dir))
+    assert len(plain.columns) == 3 and (tmp_path / "riskDate=2024-01-01").is_dir()
+
+
+def test_a_job_refuses_an_output_folder_with_other_files(spark, record, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        archive.risk_result_backfill(spark, record(small_recording()).folder, str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize("job", [upkeep.daily_score_restatement, upkeep.approx_active_customers])
+def test_interleaved_parts_of_a_month_give_the_totals_of_one_run(spark, awkward, record, tmp_path, job):
+    arrivals = awkward.arrivals[:600]
+    for part in (arrivals[::3], arrivals[1::3] + arrivals[2::3] + arrivals[:30:3]):
+        totals = job(spark, record(MadeUpRecording(part)).folder, str(tmp_path))
+    assert_same_rows(totals, job(spark, record(MadeUpRecording(arrivals)).folder))
+
+
 def test_an_archive_load_that_dies_before_its_ledger_is_done_again_cleanly(spark, record, tmp_path, monkeypatch):
     lines = record(small_recording()).archive
     dying = archive.ArchiveLoader(spark, str(tmp_path))
@@ -97,11 +123,29 @@ def test_a_purge_deletes_only_removed_customers_and_only_once(spark, record, tmp
         assert rows_of(Table.open(spark, str(tmp_path)).read().select("customer")) == [("back",), (None,)]
 
 
+def customers_on_disk(folder: Path) -> set[str]:
+    return {name for file in folder.rglob("bucket=*/*.parquet") for name in pq.read_table(file)["customer"].to_pylist()}
+
+
+def test_a_purge_of_a_growing_recording_accounts_for_every_event_and_leaves_none_readable(spark, record, tmp_path):
+    made_up = MadeUpRecording().send("risk", event("gone")).send("risk", event("later")).send("risk", event("stays"))
+    made_up.send("store", removal(member("gone")))
+    upkeep.removed_customer_purge(spark, record(made_up).folder, str(tmp_path))
+    assert customers_on_disk(tmp_path) == {"later", "stays"}
+
+    made_up.send("risk", event("gone")).send("risk", event("stays")).send("store", removal(member("later")))
+    report = upkeep.removed_customer_purge(spark, record(made_up).folder, str(tmp_path))
+    assert rows_of(report.select("email", "deleted_events")) == [("gone", 1), ("later", 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("customer")) == [("stays",), ("stays",)]
+    (set_aside,) = Table.open(spark, str(tmp_path)).superseded_folders()
+    assert "later" in customers_on_disk(Path(set_aside))
+
+
 def test_the_quarantine_keeps_raw_bytes(spark, awkward_dir, tmp_path):
     listed = quarantine.risk_event_rejects(spark, awkward_dir, str(tmp_path))
     risk = Recording(spark, awkward_dir).risk
     expected = risk.join(listed, ["partition_id", "msg_offset"], "left_semi")
-    assert_same_rows(Table.open(spark, str(tmp_path)).read().select(*risk.columns), expected)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select(*risk.columns), expected)
 
 
 def test_repairs_undo_known_slips_and_guess_nothing(record):
@@ -111,5 +155,13 @@ def test_repairs_undo_known_slips_and_guess_nothing(record):
     repaired = quarantine.repaired_messages(quarantine.rejected_messages(record(made_up).risk))
     assert rows_of(repaired.select("repairs", "value")) == [
         ("customer,score,riskDate", '{"customer":"a","score":-2.5,"riskDate":"2024-01-31"}'),
-        ("riskDate", '{"customer":"b","score":1.5,"riskDate":"2024-01-31"}'),
+        ("riskDate", event("b", day="2024-01-31T23:59:59.999Z")),
     ]
+
+
+def test_repairs_change_only_the_broken_field(record):
+    nested = '{"device":{"score":"7","log":[{"Customer":"}"}]},"note":"\\"score\\":\\"7\\"","customer":"a",'
+    payloads = [f'{nested}"score":%s,"riskDate":"2024-01-31T{hour}:00Z"}}' for hour in ("09", "17")]
+    made_up = MadeUpRecording().send("risk", payloads[0] % '"7"').send("risk", payloads[1] % '"07"')
+    repaired = quarantine.repaired_messages(quarantine.rejected_messages(record(made_up).risk))
+    assert rows_of(repaired.select("value")) == [(payload % 7,) for payload in payloads]

@@ -38,6 +38,19 @@ def test_stream_runs_the_three_feeds_by_default(spark, recording, tmp_path, caps
     assert message in capsys.readouterr().out
 
 
+def test_the_application_is_named_after_its_work_and_logs_only_warnings(spark, recording):
+    spark.sparkContext.setLogLevel("ERROR")
+    main(["report", "customer_records", "--data-dir", recording.folder])
+    assert spark.conf.get("spark.app.name") == "riskweave customer_records"
+    assert spark._jvm.org.apache.logging.log4j.LogManager.getRootLogger().getLevel().toString() == "WARN"
+
+
+def test_finish_delivers_the_last_alerts_to_the_chosen_sink(spark, record, tmp_path):
+    options = [*topics_of(record(MadeUpRecording().send("risk", event("a")))), "--folder", str(tmp_path), "--finish"]
+    main(["stream", "stream_unmatched_timeouts", *options, "--sink", f"stream_unmatched_timeouts={tmp_path}/alerts"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/alerts").select("customer")) == [("a",)]
+
+
 def test_stream_refuses_unknown_jobs_and_misplaced_sinks(spark, tmp_path):
     for arguments in (["no_such_job"], ["stream_risk_graph", "--sink", "stream_risk_graph=out"]):
         with pytest.raises(SystemExit):
@@ -106,4 +119,4 @@ def test_batch_keeps_a_table_that_can_be_shown_and_tidied(recording, tmp_path, c
     assert capsys.readouterr().out.count("not_object") == 1
     main(["superseded", str(tmp_path)])
     (folder,) = capsys.readouterr().out.splitlines()
-    assert folder.startswith(f"{tmp_path}/table_version=1-")
+    assert folder.startswith(f"{tmp_path}/_superseded/")

@@ -56,16 +56,27 @@ def test_the_sink_publishes_to_its_topic(spark, monkeypatch, columns, sent):
     assert writer._df.columns == sent
 
 
-def test_the_result_feed_runs_from_topics_to_a_topic_and_resumes(spark, configure, monkeypatch, tmp_path):
+@pytest.fixture
+def command_for(spark, configure, monkeypatch, tmp_path):
+    """The command that runs a job from the stand-in topics ``risk`` and ``store`` to ``out``."""
     configure("spark.sql.shuffle.partitions", "1")
     cloudpickle.register_pickle_by_value(inspect.getmodule(StandInKafka))
     spark.dataSource.register(StandInKafka)
     monkeypatch.setattr(KafkaTopic, "connector", StandInKafka.name())
     broker = "kafka://one.example:9092"
-    command = ["stream", "risk_result_feed", "--until-drained", "--folder", f"{tmp_path}/jobs"]
-    command += ["--risk", f"{broker}/risk", "--store", f"{broker}/store", "--sink", f"risk_result_feed={broker}/out"]
-    command += ["--kafka-option", f"folder={tmp_path}"]
+    options = ["--risk", f"{broker}/risk", "--store", f"{broker}/store", "--kafka-option", f"folder={tmp_path}"]
+    return lambda job: ["stream", job, *options, "--folder", f"{tmp_path}/jobs", "--sink", f"{job}={broker}/out"]
 
+
+def test_an_alert_reaches_a_topic(command_for, tmp_path):
+    send(tmp_path / "risk", "0", [(None, event("a", score)) for score in (4, 3, 2, 1)])
+    main([*command_for("stream_decline_alerts"), "--finish"])
+    ((_, alert),) = messages_in(tmp_path / "out")
+    assert '"from_score":4.0,"score":1.0' in alert
+
+
+def test_the_result_feed_runs_from_topics_to_a_topic_and_resumes(command_for, tmp_path):
+    command = [*command_for("risk_result_feed"), "--until-drained"]
     for delivery, (scored, saved) in enumerate([("a", "b"), ("b", "a")]):
         send(tmp_path / "risk", str(delivery), [(None, event(scored, 8)), (None, "plain text")])
         send(tmp_path / "store", str(delivery), [(None, change(member(saved)))])

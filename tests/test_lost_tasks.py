@@ -14,6 +14,7 @@ NAMES = [
     "risk_result_feed",
     "risk_event_landing",
     "stream_dedup_events",
+    "store_change_routing",
     "stream_smoothed_score",
     "stream_customer_board",
     "risk_by_birth_year",
@@ -29,9 +30,9 @@ def dying_once(read):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    def read_and_die(topic, spark):
-        messages = read(topic, spark)
-        return messages.mapInArrow(die_at_the_end, messages.schema)
+    def read_and_die(*arguments):
+        rows = read(*arguments)
+        return rows.mapInArrow(die_at_the_end, rows.schema)
 
     return read_and_die
 

@@ -11,11 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.numbers import floor_to_even
-from riskweave.operators import bundles, skew
+from riskweave.operators import skew
 from riskweave.operators.components import connected_components
 from riskweave.operators.distributions import clipped_moments, exact_percentiles
 from riskweave.operators.ranking import top_per_group
-from riskweave.operators.skew import Spread, lookup, probe, repeat_rows
+from riskweave.operators.skew import Spread, having_keys, lookup, probe, repeat_rows
 from riskweave.operators.timeline import SEGMENT, Timeline
 from riskweave.operators.typos import one_edit_pairs
 from tests.compare import assert_same_rows, rows_of
@@ -68,16 +68,11 @@ def test_lookup_without_broadcast_equals_a_plain_join(spark, as_if_large, monkey
     assert_same_rows(lookup(facts, table, "key", how=how), facts.join(table, "key", how))
 
 
-@pytest.mark.parametrize("buffer_bytes", [1000, bundles.BUFFER_BYTES])
-def test_bundles_give_back_their_rows(spark, configure, monkeypatch, buffer_bytes):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
-    monkeypatch.setattr(bundles, "BUFFER_BYTES", buffer_bytes)
-    rows = skewed(spark, 900).selectExpr(
-        "nullif(key, 1) AS key", "time", "float(if(value % 9 = 0, 'NaN', string(value))) AS value"
-    )
-    packed = bundles.bundled(rows, ["key"])
-    assert packed.where("key = 0").count() < 30
-    assert_same_rows(bundles.unbundled(packed, ["time", "value"]), rows)
+@pytest.mark.parametrize("listed_keys", [0, skew.MOST_LISTED_KEYS])
+def test_having_keys_equals_a_semi_join(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "MOST_LISTED_KEYS", listed_keys)
+    table, rows = skewed(spark, 900), spark.range(40).selectExpr("nullif(int(id % 20), 5) AS key")
+    assert_same_rows(having_keys(table, rows, "key"), table.join(rows, "key", "left_semi"))
 
 
 def test_repeat_rows_in_steps(spark, as_if_large):

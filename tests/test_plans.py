@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import decode
 from riskweave.operators.customers import current_years
+from riskweave.operators.skew import having_keys
 from riskweave.plans import decoding, matching
 from riskweave.sources import small_files
 from riskweave.sources.recording import Recording
+from riskweave.streaming.joins import stored_years, with_exported_year
 
 
 @pytest.fixture
@@ -52,6 +54,22 @@ def test_beyond_the_broadcast_limit_the_join_is_salted(spark, awkward_dir, confi
     assert re.search(r"hashpartitioning\(customer#\d+, _share", plan)
 
 
+def test_a_salted_join_reads_the_events_from_their_topic_and_not_from_a_copy(spark, awkward_dir, as_if_large):
+    read = set(matching.unmatched_risk_events(spark, awkward_dir).inputFiles())
+    assert set(Recording(spark, awkward_dir).risk.inputFiles()) <= read
+
+
+def test_a_small_batch_does_not_shuffle_an_export_too_large_to_broadcast(spark, recorded_dir, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "5k")
+    years = stored_years(Recording(spark, recorded_dir).export)
+    batch = years.rows.limit(30).selectExpr("customer", "0 AS partition_id", "0 AS msg_offset")
+    assert not years.fits_broadcast
+    assert "PushedFilters: [In(customer" in plan_of(having_keys(years.rows, batch, "customer"))
+    enriched = with_exported_year(batch, years, "inner")
+    assert "Exchange hashpartitioning" not in plan_of(enriched)
+    assert enriched.count() == 30
+
+
 def test_only_a_small_lone_file_is_dealt_out_before_parsing(spark, recorded_dir, plan_of, monkeypatch):
     several_cores = spark.sparkContext.defaultParallelism > 1
     assert ("Exchange" in plan_of(Recording(spark, recorded_dir).risk)) == several_cores

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskweave.session import broadcast_limit
 from riskweave.sources.recording import Recording
+from riskweave.storage import merged
 from riskweave.storage.batches import BatchFolder
 from riskweave.storage.table import ByHash, ByValue, Load, Table
 from riskweave.storage.workspace import scratch, shared_folder, stage
@@ -54,6 +55,19 @@ def test_a_merge_writes_one_file_per_bucket_even_if_the_shuffle_partitions_chang
     assert rows_of(table.read().groupBy("total").count()) == [(2, 500)]
 
 
+def test_a_merged_table_stays_right_and_small_through_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "MOST_RECENT_PARTS", 3)
+    sizes = [6, 1, 0, 1, 1, 1, 5, 2, 1]
+    for number, size in enumerate(sizes):
+        days = spark.range(size, numPartitions=1).selectExpr("date_from_unix_date(int(id)) AS day", "1L AS total")
+        for _ in range(2):
+            table = merged.MergedTable(spark, str(tmp_path), SCHEMA, "day", add_up)
+            table.add(days, Load("stream", number))
+        assert len(table.read().inputFiles()) <= 4
+    totals = [row.total for row in table.read().orderBy("day").collect()]
+    assert totals == [sum(size > day for size in sizes) for day in range(6)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     rows = spark.createDataFrame([(NEW, 1)], SCHEMA)
     totals(spark, tmp_path).replace(rows)

@@ -1,22 +1,28 @@
 """What streaming jobs do while they run: when they emit, what they forget, and how they end."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from riskweave.plans import arrival
 from riskweave.sources.recording import Recording
 from riskweave.streaming import drills
+from riskweave.streaming.boards import CurrentCustomers, CustomerBoard, RiskGraph
 from riskweave.streaming.feeds import BirthYearFeed, ResultFeed, ScoreFeed
 from riskweave.streaming.job import Inputs, run_together
 from riskweave.streaming.joins import TimeBoundedJoin
+from riskweave.streaming.routing import ChangeRouting
 from riskweave.streaming.sequences import DeclineAlerts, SmoothedScores, UnmatchedTimeouts
-from riskweave.streaming.sinks import BatchSink
+from riskweave.streaming.sinks import BatchSink, open_sink
 from riskweave.streaming.windows import SilentCustomers, Sittings
 from tests.compare import assert_same_rows, by_sql, rows_of
-from tests.made_up import HALF_HOUR, MadeUpRecording, change, event, member
+from tests.made_up import HALF_HOUR, MadeUpRecording, change, encoded, event, member, removal
 
 DAY, HOUR, INSTANT = timedelta(days=1), timedelta(hours=1), timedelta(microseconds=1)
 
@@ -43,9 +49,9 @@ class Live:
         inputs = replace(Inputs.of(Recording(self.spark, str(self.data_dir))), **changes)
         return kind(self.spark, inputs, str(self.folder / kind.name), *sink)
 
-    def run(self, kind, *messages):
+    def run(self, kind, *messages, **changes):
         self.deliver(*messages)
-        job = self.job(kind)
+        job = self.job(kind, **changes)
         self.progress = job.drain().recentProgress
         return job
 
@@ -68,6 +74,16 @@ def test_a_console_feed_prints_and_starts_from_the_beginning_every_time(live, ca
     assert "first@x.example" in printed and "second@x.example" in printed
 
 
+@pytest.mark.parametrize(("address", "shown"), [("console", 20), ("console:all", 50)])
+def test_the_console_keeps_every_row_and_says_where(spark, live, capsys, address, shown):
+    live.deliver(*[("risk", event())] * 50)
+    transcript = str(live.folder / "transcript")
+    live.job(ScoreFeed, open_sink(address, transcript=transcript)).drain()
+    printed = capsys.readouterr().out
+    assert printed.count("ada@x.example") == shown and transcript in printed
+    assert spark.read.parquet(transcript).count() == 50
+
+
 def test_a_started_job_runs_until_it_is_stopped(live):
     live.deliver(("risk", event("a", 8)))
     job = live.job(ResultFeed)
@@ -107,13 +123,60 @@ def test_a_job_leaves_the_session_settings_alone_and_respects_its_state_store(sp
     assert not any("rocksdb" in metric for metric in live.progress[0].stateOperators[0].customMetrics)
 
 
-def test_an_account_that_grows_busy_after_the_first_start_is_bundled_and_dealt_out(live, configure):
-    configure("spark.sql.shuffle.partitions", "4")
-    live.run(ResultFeed, ("store", change(member())))
-    job = live.run(ResultFeed, *(("risk", event(), DAY, number % 20) for number in range(2000)))
-    assert live.progress[0].stateOperators[0].numRowsUpdated == 20
+def join_state(job, side):
+    return job.spark.read.format("statestore").option("joinSide", side).load(job.checkpoint())
+
+
+@pytest.mark.parametrize("changes", [{}, {"event_shares": 1, "busy_accounts": ["ada@x.example"]}])
+def test_the_state_of_an_account_that_grows_busy_after_the_first_start_is_divided(live, configure, changes):
+    configure("spark.sql.shuffle.partitions", "8")
+    live.run(ResultFeed, ("store", change(member())), **changes)
+    job = live.run(ResultFeed, *[("risk", event())] * 2000)
+    held = [count for _, count in join_state(job, "left").groupBy("partition_id").count().collect()]
     written = [count for _, count in job.result().groupBy(F.input_file_name()).count().collect()]
-    assert sum(written) == 2000 and max(written) <= 1000
+    assert sum(held) == sum(written) == 2000 and max(*held, *written) <= 1000
+
+
+def test_the_state_report_agrees_with_the_state_store(spark, live, awkward):
+    data_dir = awkward.write(live.data_dir)
+    report = arrival.join_state_growth(spark, data_dir).orderBy(F.desc("sent_date"), "source").take(2)
+    for kind, column in {ResultFeed: "held_for_ever", TimeBoundedJoin: "held_in_range"}.items():
+        job = live.job(kind)
+        job.drain()
+        assert [join_state(job, side).count() for side in ("left", "right")] == [row[column] for row in report]
+
+
+def stored_rows(folder: Path) -> dict[Path, int]:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
+@pytest.mark.parametrize("kind", [CurrentCustomers, CustomerBoard, RiskGraph])
+def test_a_small_batch_writes_few_rows_to_a_large_table(live, kind):
+    def messages(customers, born):
+        emails = [f"user{number}" for number in range(customers)]
+        return [sent for email in emails for sent in [("risk", event(email)), ("store", change(member(email, born)))]]
+
+    live.run(kind, *messages(2000, "1950"))
+    before = stored_rows(live.folder / kind.name)
+    job = live.run(kind, *messages(15, "1951"))
+    assert 0 < sum(rows for file, rows in stored_rows(live.folder / kind.name).items() if file not in before) <= 32
+    assert_same_rows(job.result(), by_sql(kind.name, str(live.data_dir)))
+
+
+def test_each_route_has_its_own_table_and_only_the_quarantine_keeps_bytes(spark, live):
+    exercise = json.dumps({"customer": {"email": "a"}, "steps": 7, "startTime": 5, "stopTime": 25})
+    garbled = json.dumps({"customer": [1], "steps": "7", "startTime": -(2**63), "stopTime": 1})
+    write = json.dumps({"key": encoded("k"), "value": encoded("v")})
+    payloads = [change(exercise, garbled, key="Exercise"), change(member()), removal("x"), write, change(), b"\xff"]
+    job = live.run(ChangeRouting, *(("store", payload) for payload in payloads))
+
+    def table(route, *columns):
+        return rows_of(spark.read.parquet(f"{job.folder}/{route}").select(*columns))
+
+    assert table("exercise", "email", "steps", "duration_ms") == [("a", 7, 20), (None, None, None)]
+    assert table("customer", "email", "msg_value") == [("ada@x.example", None)]
+    assert table("removal", "content") + table("write", "content") == [("x",), ("v",)]
+    assert set(table("quarantine", "msg_value")) == {(change().encode(),), (b"\xff",)}
 
 
 def test_the_bounded_join_keeps_its_limits_for_ten_days_and_then_forgets(live):
@@ -131,12 +194,14 @@ def test_the_bounded_join_keeps_its_limits_for_ten_days_and_then_forgets(live):
 def test_a_reading_ten_days_late_merges_two_sittings(live):
     live.run(Sittings, ("risk", event()), ("risk", event(), 2 * HALF_HOUR), *clock_at(10 * DAY + HALF_HOUR))
     job = live.run(Sittings, ("risk", event(), HALF_HOUR), ("risk", event(), 3 * HALF_HOUR + INSTANT))
-    assert rows_of(job.result().select("readings")) == [(1,), (3,)]
+    job.finish()
+    assert rows_of(job.delivered().select("readings", "mean_score")) == [(1, 1.5), (3, 1.5)]
 
 
 def test_dropping_a_late_reading_is_logged(live, caplog):
     live.run(Sittings, *clock_at(30 * DAY))
     job = live.run(Sittings, ("risk", event()))
+    job.finish()
     assert job.result().isEmpty()
     assert "dropped at least 1 rows as too late" in caplog.text
 
@@ -145,45 +210,54 @@ def test_a_silence_is_noticed_without_a_word_from_the_customer(live):
     job = live.run(SilentCustomers, ("risk", event("quiet")), *clock_at(14 * DAY))
     assert job.result().isEmpty()
     job = live.run(SilentCustomers, *clock_at(25 * DAY))
-    assert rows_of(job.delivered().select("customer")) == [("quiet",)]
-    assert rows_of(job.result().select("customer", "returned_at")) == [("quiet", None)]
+    assert rows_of(job.delivered().select("customer", "returned_at")) == [("quiet", None)]
+    job = live.run(SilentCustomers, ("risk", event("quiet"), 26 * DAY))
+    job.finish()
+    assert_same_rows(job.result(), by_sql(job.name, str(live.data_dir)))
 
 
 def test_a_run_of_falls_is_carried_from_batch_to_batch(live):
     live.run(DeclineAlerts, ("risk", event(score=9)), ("risk", event(score=8), DAY), *clock_at(12 * DAY))
     later = [("risk", event(score=score), day * DAY) for score, day in ((5, 5), (6, 4), (7, 2))]
     job = live.run(DeclineAlerts, *later, *clock_at(30 * DAY))
-    assert rows_of(job.alerts.read().select("from_score", "score")) == [(9.0, 6.0)]
+    assert rows_of(job.delivered().select("from_score", "score")) == [(9.0, 6.0)]
 
 
-def test_a_reading_beyond_the_lateness_limit_is_set_aside(live):
+def test_a_reading_beyond_the_lateness_limit_is_logged_and_upsets_no_order(live, caplog):
     live.run(SmoothedScores, ("risk", event(score=10)), *clock_at(12 * DAY))
-    job = live.run(SmoothedScores, ("risk", event(score=99), 2 * DAY - INSTANT), ("risk", event(score=0), 2 * DAY))
-    assert rows_of(job.too_late.read().select("score")) == [(99.0,)]
+    job = live.run(SmoothedScores, ("risk", event(score=99), 2 * DAY - 2 * HOUR), ("risk", event(score=0), 2 * DAY))
+    job.finish()
+    assert "dropped at least 1 rows as too late" in caplog.text
     assert rows_of(job.result().select("readings", "smoothed_score")) == [(2, pytest.approx(8.0))]
 
 
-def test_waiting_days_are_left_alone_until_they_come_due(live):
-    first = live.run(SmoothedScores, *(("risk", event(), day * DAY) for day in (11, 15, 20)))
-    before = set(first.waiting.rows().inputFiles())
+def test_readings_wait_in_bounded_rows_of_state_until_the_watermark_passes_them(spark, live):
+    live.run(SmoothedScores, ("risk", event(), 11 * DAY), *[("risk", event(), 15 * DAY)] * 9000)
     job = live.run(SmoothedScores, *clock_at(23 * DAY))
-    assert rows_of(job.levels.read().select("readings")) == [(1,)]
-    assert job.waiting.rows().count() == 2
-    assert set(job.waiting.rows().inputFiles()) < before
+    assert rows_of(job.result().select("readings")) == [(1,)]
+    assert spark.read.format("statestore").load(job.checkpoint()).count() == 3
+
+
+def test_the_end_of_the_input_delivers_every_alert_once(live):
+    job = live.run(UnmatchedTimeouts, ("risk", event("a")), ("risk", event("b"), DAY))
+    assert job.delivered().isEmpty()
+    for _ in range(2):
+        live.job(UnmatchedTimeouts).finish()
+        assert rows_of(job.delivered().select("customer")) == [("a",), ("b",)]
 
 
 def test_no_alert_is_raised_while_the_store_topic_lags(live):
     job = live.run(UnmatchedTimeouts, ("risk", event("a")), ("risk", event("b"), 50 * DAY), ("store", None))
-    assert job.alerts.read().isEmpty()
-    job = live.run(UnmatchedTimeouts, ("store", change(member("a")), HOUR), ("store", None, 70 * DAY))
-    assert rows_of(job.alerts.read().select("customer")) == [("b",)]
+    assert job.delivered().isEmpty()
+    job = live.run(UnmatchedTimeouts, ("store", change(member("a")), HOUR), *clock_at(70 * DAY))
+    assert rows_of(job.delivered().select("customer")) == [("b",)]
 
 
 def test_a_late_record_from_the_deadline_itself_prevents_the_alert(live):
     live.run(UnmatchedTimeouts, ("risk", event("in time")), ("risk", event("too late")), *clock_at(11 * DAY))
     records = [("store", change(member("in time")), DAY), ("store", change(member("too late")), DAY + INSTANT)]
     job = live.run(UnmatchedTimeouts, *records, *clock_at(12 * DAY))
-    assert rows_of(job.alerts.read().select("customer")) == [("too late",)]
+    assert rows_of(job.delivered().select("customer")) == [("too late",)]
 
 
 def test_the_late_drop_report_lists_exactly_what_the_join_lost(spark, awkward_dir, tmp_path):
@@ -198,6 +272,33 @@ def test_the_late_drop_report_lists_exactly_what_the_join_lost(spark, awkward_di
     assert_same_rows(joined, by_sql("stream_join_time_bounded", survivors))
 
 
+def test_the_reports_on_lateness_agree_with_a_job_that_gets_the_messages_as_they_arrived(spark, live, record):
+    # Hours of sending, in order of arrival. Each of the two partitions is in order by itself.
+    sent, limit, whole = [(10, 0), (5, 1), (9, 1), (20, 0), (12, 1)], HOUR, MadeUpRecording()
+    deliveries = [[("store", change(member())), ("store", None, 30 * HOUR)]]
+    deliveries += [[("risk", event(score=hour), hour * HOUR, partition)] for hour, partition in sent]
+    live.deliver()
+    job = live.job(TimeBoundedJoin, lateness=limit)
+    query = job.start()
+    try:
+        for minute, delivery in enumerate(deliveries):
+            live.deliver(*delivery)
+            # The first wait may end with a look at the topics that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            for message in delivery:
+                whole.send(*message).arriving(DAY + timedelta(minutes=minute))
+    finally:
+        query.stop()
+    assert {row.score for row in job.result().collect()} == {10, 9, 20}
+
+    data_dir = record(whole).folder
+    dropped = drills.stream_late_drop_report(spark, data_dir, lateness=limit)
+    assert {hour for (hour,) in dropped.select(F.hour("msg_ts")).collect()} == {5, 12}
+    losses = arrival.lateness_limit_losses(spark, data_dir).where(F.col("limit_seconds") == limit.total_seconds())
+    assert rows_of(losses.select("source", "late_messages")) == [("risk_topic", 2), ("store_topic", 0)]
+
+
 def test_a_drill_refuses_a_used_folder(spark, awkward_dir):
     with pytest.raises(FileExistsError):
         drills.risk_result_restart(spark, awkward_dir, awkward_dir)

@@ -32,6 +32,7 @@ def run_in_deliveries(spark, kind, made_up, folder: Path):
         job.drain()
         if delivery == 1:
             forget_last_commit(job.checkpoint())
+    job.finish()
     return job.result().toArrow()
 
 
