@@ -11,7 +11,7 @@ from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm.frames import WHITE_SPACE, attach, once, or_empty, unused_name, with_fields
@@ -41,7 +41,8 @@ class LineRule:
         # lower() is much faster than translate(), but would fold other alphabets too.
         is_ascii = F.length("line") == F.octet_length("line")
         key = F.when(is_ascii, F.lower("line")).otherwise(F.translate("line", ascii_uppercase, ascii_lowercase))
-        return lines.where(F.length("line") >= self.least_chars).withColumn("line_hash", F.unhex(F.md5(key))).drop("line")
+        long_enough = lines.where(F.length("line") >= self.least_chars)
+        return long_enough.withColumn("line_hash", F.unhex(F.md5(key))).drop("line")
 
 
 class LineIndex:
@@ -74,8 +75,8 @@ class LineIndex:
         holders = occurrences.select("line_hash", "doc_id").distinct()
         news = holders.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         for run in self._runs():
-            settled = run.where(F.col("n_docs") >= self._rule.least_docs).toDF("known_hash", "known_docs", "known_keeper")
-            tells_nothing = (F.col("line_hash") == F.col("known_hash")) & (F.col("keeper") <= F.col("known_keeper"))
+            settled = run.where(F.col("n_docs") >= self._rule.least_docs).toDF("old_hash", "old_docs", "old_keeper")
+            tells_nothing = (F.col("line_hash") == F.col("old_hash")) & (F.col("keeper") <= F.col("old_keeper"))
             news = news.join(settled.hint("merge"), tells_nothing, "left_anti")
 
         levels = self._compacted(self.levels, self._write(news))
@@ -94,7 +95,7 @@ class LineIndex:
         losses = stage(losing.groupBy("doc_id", "text_hash").agg(numbers))
         rows = attach(docs, losses, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")})
 
-        def without(lines, dropped):
+        def without(lines: Column, dropped: Column) -> Column:
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
             rebuilt = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
             return F.struct(

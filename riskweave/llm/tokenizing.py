@@ -61,4 +61,5 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> D
 
 def _stream(transducer: Encoder | Decoder, value: str | bytes) -> list:
     *starts, last = range(0, len(value) + 1, CHUNK_LENGTH)
-    return [transducer.feed(value[start : start + CHUNK_LENGTH]) for start in starts] + [transducer.finish(value[last:])]
+    outputs = [transducer.feed(value[start : start + CHUNK_LENGTH]) for start in starts]
+    return [*outputs, transducer.finish(value[last:])]
