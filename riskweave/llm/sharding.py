@@ -7,14 +7,15 @@ bins are the shards. Row offsets come back down the same tree, so no task has to
 """
 
 import math
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.frames import join_side, or_empty, unused_name, word_count
-from riskweave.storage.workspace import Staged, stage
+from riskweave.storage.workspace import stage
 
 ROW_OVERHEAD_BYTES = 16
 # The measures of a load, and their say in the dot product when they cannot all be balanced.
@@ -22,6 +23,8 @@ IMPORTANCE = {"bytes": 32.0, "tokens": 4.0, "rows": 1.0}
 LANE_ITEMS = 8192
 LEAST_ITEMS_PER_SHARD = 64
 SLICES_PER_GROUP = 1024
+# Short and long texts go into different parcels, so that the next level can still trade one measure for another.
+PARCEL_KINDS = 8
 
 
 def stored_size(text: Column) -> Column:
@@ -54,14 +57,13 @@ def assign_shards(
     keyed = docs.withColumns(
         {digest: F.unhex(F.md5(group)), part: F.pmod(F.xxhash64("doc_id"), F.lit(SLICES_PER_GROUP))}
     )
-    loads = keyed.groupBy(digest, part).agg(F.sum(stored_size(text)), F.sum(tokens), F.count("*"))
-    slices = _as_items(loads.toDF("digest", "slice", *IMPORTANCE), shards)
+    loads = keyed.select(digest, part, stored_size(text), tokens, F.lit(1)).toDF("group", "slice", *IMPORTANCE)
+    loads = stage(loads, bytes=F.zeroifnull(F.sum("bytes")))
+    packer = _Packer(loads.measures["bytes"] / shards, max(loads.count / shards, SLICES_PER_GROUP))
+    starts = _place(loads.rows, loads.count, packer, shards, max(lane_items, LEAST_ITEMS_PER_SHARD * shards))
 
-    lane_items = max(lane_items, LEAST_ITEMS_PER_SHARD * shards)
-    placed = slices.join(_place(_summed(slices, "item"), shards, lane_items), "item")
-    starts = stage(placed.select("digest", "slice", "shard", (F.col("offset") + F.col("inset")).alias("slot")))
-
-    rows = keyed.drop("shard", "slot").join(join_side(starts.renamed(digest, part, "shard", "slot")), [digest, part])
+    starts = join_side(replace(loads, rows=starts.toDF(digest, part, "shard", "slot")))
+    rows = keyed.drop("shard", "slot").join(starts, [digest, part])
     earlier = F.row_number().over(Window.partitionBy(digest, part).orderBy("doc_id")) - 1
     return rows.withColumn("slot", F.col("slot") + earlier).drop(digest, part)
 
@@ -72,53 +74,53 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _as_items(loads: DataFrame, shards: int) -> DataFrame:
-    """Give each slice the ``item`` it is packed in, as a rule its whole group, and its row ``inset`` there."""
-    slices = stage(loads, bytes=F.sum("bytes"), rows=F.sum("rows"))
-    most_bytes = (slices.measures["bytes"] or 0) / shards
-    most_rows = max((slices.measures["rows"] or 0) / shards, SLICES_PER_GROUP)
-    in_group = Window.partitionBy("digest").orderBy("slice")
-    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fits = (F.sum("bytes").over(whole) <= most_bytes) & (F.sum("rows").over(whole) <= most_rows)
-    alone = F.concat("digest", F.col("slice").cast("string").cast("binary"))
-    item = F.when(fits, F.col("digest")).otherwise(alone)
-    inset = F.when(fits, F.sum("rows").over(in_group) - F.col("rows")).otherwise(0)
-    return slices.rows.withColumns({"item": item, "inset": inset})
+@dataclass(frozen=True)
+class _Packer:
+    """Packs the slices of a group as one item, unless the group has more than so many bytes or rows."""
+
+    most_bytes: float
+    most_rows: float
+
+    def pack(self, lane: pd.DataFrame, bins: int, kinds: int) -> pd.DataFrame:
+        """The slices of a lane with their ``bin``, and as ``inset`` the rows that lie before them in it."""
+        group = lane.groupby("group")[["bytes", "rows"]].transform("sum")
+        fits = (group["bytes"] <= self.most_bytes) & (group["rows"] <= self.most_rows)
+        lane = lane.assign(item=lane.groupby(["group", lane["slice"].mask(fits, 0)]).ngroup())
+        items = lane.groupby("item")[list(IMPORTANCE)].sum()
+        by_length = np.argsort(items["bytes"].values / items["rows"].values, kind="stable")
+        chosen = np.zeros(len(items), np.int64)
+        for kind, alike in enumerate(np.array_split(by_length, kinds)):
+            chosen[alike] = kind + kinds * _by_dot_product(items.values[alike], bins // kinds)
+        lane = lane.assign(bin=chosen[lane["item"]]).sort_values(["item", "slice"])
+        return lane.assign(inset=lane.groupby("bin")["rows"].cumsum() - lane["rows"]).drop(columns="item")
 
 
-def _summed(loads: DataFrame, key: str) -> Staged:
-    return stage(loads.groupBy(key).sum(*IMPORTANCE).toDF("item", *IMPORTANCE))
+def _by_dot_product(loads: np.ndarray, bins: int) -> np.ndarray:
+    """The bin of each item. Every bin has the capacity for an equal share of each measure."""
+    demands = loads / np.maximum(loads.sum(axis=0), 1) * bins
+    pulls = demands * list(IMPORTANCE.values())
+    residual, chosen = np.ones((bins, len(IMPORTANCE))), np.zeros(len(loads), np.int64)
+    for item in np.argsort(-pulls.sum(axis=1), kind="stable"):
+        chosen[item] = (residual @ pulls[item]).argmax()
+        residual[chosen[item]] -= demands[item]
+    return chosen
 
 
-def _place(items: Staged, shards: int, lane_items: int) -> DataFrame:
-    """The ``shard`` of each ``item`` and the ``offset`` of its first row."""
-    lanes = max(1, math.ceil(items.count / lane_items))
+def _place(loads: DataFrame, count: int, packer: _Packer, shards: int, lane_items: int) -> DataFrame:
+    """For each ``group`` and ``slice``, of which there are at most ``count``, its ``shard`` and first ``slot``."""
+    lanes = max(1, math.ceil(count / lane_items))
     # Parcels are as small as the next level can take, since the last level balances only to within one of them.
     bins = shards if lanes == 1 else lane_items // min(lanes, LEAST_ITEMS_PER_SHARD)
-    in_lanes = items.rows.withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(lanes)))
-    schema = in_lanes.schema.toNullable().add("bin", "long").add("inset", "long")
-    packed = in_lanes.groupBy("lane").applyInArrow(lambda lane: _pack_lane(lane, bins), schema)
+    kinds = 1 if lanes == 1 else min(PARCEL_KINDS, bins)
+    slices = loads.groupBy("group", "slice").agg(*(F.sum(measure).alias(measure) for measure in IMPORTANCE))
+    slices = slices.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
+    schema = slices.schema.toNullable().add("bin", "integer").add("inset", "long")
+    packed = slices.groupBy("lane").applyInPandas(lambda lane: packer.pack(lane, bins, kinds), schema)
     if lanes == 1:
-        return packed.select("item", F.col("bin").cast("int").alias("shard"), F.col("inset").alias("offset"))
+        return packed.select("group", "slice", F.col("bin").alias("shard"), F.col("inset").alias("slot"))
 
     packed = stage(packed.withColumn("parcel", F.col("lane") * bins + F.col("bin"))).rows
-    parcels = stage(_place(_summed(packed, "parcel"), shards, lane_items)).renamed("parcel", "shard", "offset")
-    offset = (F.col("offset") + F.col("inset")).alias("offset")
-    return packed.join(join_side(parcels), "parcel").select("item", "shard", offset)
-
-
-def _pack_lane(lane: pa.Table, bins: int) -> pa.Table:
-    """Add each item's ``bin`` and the rows that were in it before. A bin's capacity is its share of the lane."""
-    lane = lane.sort_by([("bytes", "descending"), ("item", "ascending")])
-    loads = np.column_stack([lane[measure].to_numpy() for measure in IMPORTANCE])
-    demands = loads / np.maximum(loads.sum(axis=0), 1) * bins
-    pulls = demands * list(IMPORTANCE.values())
-    residual, filled = np.ones((bins, len(IMPORTANCE))), [0] * bins
-    chosen, insets = [], []
-    for demand, pull, rows in zip(demands, pulls, lane["rows"].to_pylist(), strict=True):
-        best = int((residual @ pull).argmax())
-        chosen.append(best)
-        insets.append(filled[best])
-        residual[best] -= demand
-        filled[best] += rows
-    return lane.append_column("bin", pa.array(chosen, pa.int64())).append_column("inset", pa.array(insets, pa.int64()))
+    parcels = packed.select(F.col("parcel").alias("group"), F.lit(0).alias("slice"), *IMPORTANCE)
+    parcels = _place(parcels, lanes * bins, packer, shards, lane_items).drop("slice").toDF("parcel", "shard", "start")
+    slot = (F.col("start") + F.col("inset")).alias("slot")
+    return packed.join(parcels, "parcel").select("group", "slice", "shard", slot)
