@@ -17,6 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.frames import once, or_empty, with_fields
+from riskweave.operators.skew import lookup
+
+# About a million tokens, which is more than a model is trained on at once.
+PART_BYTES = 4 << 20
+_BYTES_PER_TURN = 16
 
 
 @dataclass(frozen=True)
@@ -97,29 +102,23 @@ INSTRUCT = ChatTemplate(
 
 
 def format_chats(
-    turns: DataFrame,
-    template: ChatTemplate = INSTRUCT,
-    trained_role: str = "assistant",
-    turns_per_part: int | None = None,
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, trained_role: str = "assistant", part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training text per conversation.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (``start`` and exclusive ``end``, in code points,
-    of each text of the trained role) and ``n_escaped`` (the turns that needed escaping). Turns are rendered before
-    the only shuffle. The assembled text is parsed once more, and the job fails rather than return a wrong one.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``formatted``, ``loss_spans`` (``start`` and exclusive ``end``, in code
+    points, of each text of the trained role) and ``n_escaped`` (the turns that needed escaping). Turns are rendered
+    before they are shuffled. The assembled text is parsed once more, and the job fails rather than return a wrong one.
 
-    A text is one value, so it must fit in a task. Where a runaway conversation may not, ``turns_per_part`` cuts
-    it by turn number into parts that are assembled independently; otherwise ``part`` is 0.
+    A conversation of more than ``part_bytes`` is cut into ``n_parts`` equal ranges of turn numbers, which are
+    assembled independently and give the whole text in order of ``part``. So no task gathers a runaway conversation.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text, and a repeated
     row is a repeated turn. Rows without ``conv_id`` form one conversation. Other columns are ignored, and no rows
     give no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    source = turns.select(
-        "conv_id", part.alias("part"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
-    rendered = with_fields(source, _faithful_rendering(template, F.col("role"), F.col("text")))
+    source = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    rendered = with_fields(_in_parts(source, part_bytes), _faithful_rendering(template, F.col("role"), F.col("text")))
     rendered = rendered.withColumn("source_hash", F.xxhash64("role", "text")).drop("text")
 
     order = [F.asc_nulls_last("turn"), "role", template.unescape(F.col("body"))]
@@ -128,7 +127,7 @@ def format_chats(
     placed = rendered.withColumn("end", F.sum(F.length(whole)).over(so_far) - F.length("tail"))
     start = (F.col("end") - F.length("body")).alias("start")
     piece = F.struct(start, "end", whole.alias("whole"), "role", "source_hash", "escaped")
-    chats = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    chats = placed.groupBy("conv_id", "part", "n_parts").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
 
     def verified(formatted: Column) -> Column:
         recovered = F.transform(template.parse(formatted), lambda turn: F.xxhash64(turn["role"], turn["text"]))
@@ -140,6 +139,7 @@ def format_chats(
     return chats.select(
         "conv_id",
         "part",
+        "n_parts",
         once(F.array_join("pieces.whole", ""), verified).alias("formatted"),
         spans.alias("loss_spans"),
         F.size(F.filter("pieces", lambda piece: piece["escaped"])).cast("long").alias("n_escaped"),
@@ -147,7 +147,10 @@ def format_chats(
 
 
 def read_back(chats: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Counts and digests of the turns and of the text under the loss mask, from the formatted texts alone."""
+    """Per conversation, counts and digests of its turns and of the text under the loss mask, from the output alone.
+
+    A digest cannot be put together from those of parts, so the texts of a conversation that was cut must meet here.
+    """
 
     def masked(span: Column) -> Column:
         return template.unescape(F.substring("formatted", span["start"] + 1, span["end"] - span["start"]))
@@ -155,15 +158,36 @@ def read_back(chats: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     loss = F.array_join(F.transform("loss_spans", masked), "")
     parsed = with_fields(chats, F.struct(template.parse(F.col("formatted")).alias("turns"), loss.alias("loss")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return parsed.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "n_escaped",
+    texts, is_whole = {"turns": F.array_join(lines, ""), "loss": F.col("loss")}, F.col("n_parts") == 1
+    carried = (F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias(name) for name, text in texts.items())
+    parts = F.sort_array(F.collect_list(F.struct("part", *carried)))
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(parts[name], "")
+        return F.when(is_whole, joined).otherwise(F.sha2(joined, 256)).alias(f"{name}_sha256")
+
+    counted = parsed.groupBy("conv_id", "n_parts").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_escaped").alias("n_escaped"),
+    )
+    return counted.drop("n_parts")
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The turns with their ``part`` and the ``n_parts`` of their conversation."""
+    keyed, number = turns.withColumn("conv_hash", F.xxhash64("conv_id")), F.col("turn").cast("double")
+    sizes = keyed.groupBy("conv_hash").agg(
+        F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_TURN) / part_bytes).alias("n_parts"),
+        F.min(number).alias("first"),
+        (F.max(number) - F.min(number) + 1).alias("numbers"),
     )
+    cut = lookup(keyed, sizes.where(F.col("n_parts") > 1), "conv_hash", how="left").fillna(1, "n_parts")
+    part = F.floor((number - F.col("first")) / F.col("numbers") * F.col("n_parts"))
+    return cut.select(*turns.columns, F.least(part, F.col("n_parts") - 1).alias("part"), "n_parts")
 
 
 def _faithful_rendering(template: ChatTemplate, role: Column, text: Column) -> Column:

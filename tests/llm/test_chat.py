@@ -64,11 +64,15 @@ def test_any_turns_survive_the_round_trip(spark, template):
     assert {row[0]: row[1:5] for row in recovered} == digests_of(turns)
 
 
-def test_a_runaway_conversation_can_be_cut_into_parts(spark):
-    turns = frame(spark, [(1, turn, "user", str(turn)) for turn in range(250)], TURN)
-    parts = format_chats(turns, turns_per_part=100).orderBy("part").collect()
-    assert len(parts) == 3
-    assert "".join(part.formatted for part in parts) == format_chats(turns).first().formatted
+def test_only_a_runaway_conversation_is_cut_into_parts(spark, as_if_large):
+    turns = [(None, 10 * turn or None, "assistant", f"{turn:084}") for turn in range(250)]
+    turns += [(2, 10**15 * turn, "user", "short") for turn in range(3)]
+    chats = format_chats(frame(spark, turns, TURN), part_bytes=10_000)
+    *parts, short = chats.orderBy("conv_id", "part").collect()
+    assert [len(part.loss_spans) for part in parts] == pytest.approx([83] * 3, abs=1) and short.n_parts == 1
+    whole = format_chats(frame(spark, turns[:250], TURN)).first()
+    assert "".join(part.formatted for part in parts) == whole.formatted
+    assert {row[0]: row[1:5] for row in read_back(chats).collect()} == digests_of(turns)
 
 
 def test_the_parser_rejects_whatever_breaks_the_grammar(spark):
