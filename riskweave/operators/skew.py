@@ -130,12 +130,18 @@ def having_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:
-    """Give each row as often as its column ``copies`` says, which is 1 to ``most_copies`` times.
+    """Give each row as often as its column ``copies`` says, which is 1 to ``most_copies`` times."""
+    return numbered_copies(rows, copies, most_copies).drop(copies)
+
+
+def numbered_copies(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:
+    """Like :func:`repeat_rows`, with the number of each copy, from 0, in place of ``copies``.
 
     Very large counts are first cut into steps and dealt out, so that no task expands one alone.
     """
+    left, rows = F.col("_left"), rows.withColumnRenamed(copies, "_left")
     if most_copies > COPIES_PER_STEP:
-        steps = rows.withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_STEP))))
-        dealt = steps.repartition(shuffle_partitions(rows.sparkSession))
-        rows = dealt.withColumn(copies, F.least("_left", F.lit(COPIES_PER_STEP))).drop("_left")
-    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+        steps = rows.withColumn("_left", F.explode(F.sequence(left, F.lit(1), F.lit(-COPIES_PER_STEP))))
+        rows = steps.repartition(shuffle_partitions(rows.sparkSession))
+    numbers = F.sequence(F.greatest(left - COPIES_PER_STEP, F.lit(0)), left - 1)
+    return rows.withColumn(copies, F.explode(numbers)).drop("_left")

@@ -15,7 +15,7 @@ from riskweave.operators import skew
 from riskweave.operators.components import connected_components
 from riskweave.operators.distributions import clipped_moments, exact_percentiles
 from riskweave.operators.ranking import top_per_group
-from riskweave.operators.skew import Spread, having_keys, lookup, probe, repeat_rows
+from riskweave.operators.skew import Spread, having_keys, lookup, numbered_copies, probe, repeat_rows
 from riskweave.operators.timeline import SEGMENT, Timeline
 from riskweave.operators.typos import one_edit_pairs
 from tests.compare import assert_same_rows, rows_of
@@ -78,6 +78,7 @@ def test_having_keys_equals_a_semi_join(spark, monkeypatch, listed_keys):
 def test_repeat_rows_in_steps(spark, as_if_large):
     counted = spark.range(1, 9).withColumn("copies", F.col("id"))
     assert Counter(row.id for row in repeat_rows(counted, "copies", 8).collect()) == {n: n for n in range(1, 9)}
+    assert rows_of(numbered_copies(counted, "copies", 8)) == [(n, copy) for n in range(1, 9) for copy in range(n)]
 
 
 def test_top_per_group_equals_a_plain_window(spark):
