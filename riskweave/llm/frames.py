@@ -55,9 +55,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def join_side(table: Staged) -> DataFrame:
-    """A measured table with the cheapest join that its size allows: broadcast, hashed per task, or merged."""
-    if table.fits_broadcast:
-        return F.broadcast(table.rows)
+    """A table that grows with the corpus, and so is never broadcast. Hashing it spares the texts a sort."""
     bytes_per_task = table.size_bytes / shuffle_partitions(table.rows.sparkSession)
     return table.rows.hint("shuffle_hash" if bytes_per_task <= HASH_TABLE_BYTES else "merge")
 
