@@ -12,7 +12,8 @@ from riskweave.llm.frames import read_table
 from riskweave.llm.line_dedup import dedup_lines
 from riskweave.llm.near_duplicates import drop_near_duplicates
 from riskweave.llm.queries import MIX_BUDGET, MIX_EPOCHS, SOURCE_WEIGHTS, with_token_digests
-from riskweave.storage.workspace import stage
+from riskweave.storage.files import OwnFolder
+from riskweave.storage.workspace import new_folder, scratch, stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,9 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads what its predecessor wrote to the shared folder as Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each reads what its predecessor wrote to the shared folder as Parquet.
+
+    A stage's input and working files go as soon as its output is written, so at most two copies of the corpus exist.
+    """
+    docs, written = read_table(spark, sf_dir, "documents"), None
     *earlier, (_, last) = STAGES
-    for _, apply in earlier:
-        docs = stage(apply(spark, docs, sf_dir)).rows
+    for name, apply in earlier:
+        read, written = written, OwnFolder(spark, new_folder(spark, "pipeline"), name)
+        with scratch(spark):
+            docs = stage(apply(spark, docs, sf_dir), written.path).rows
+        if read:
+            read.remove()
     return last(spark, docs, sf_dir)
