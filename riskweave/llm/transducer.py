@@ -5,12 +5,12 @@ Tokenization" (2023). Token ids travel as little-endian unsigned 32-bit integers
 """
 
 import codecs
-import heapq
 import json
 import re
 import struct
 import unicodedata
-from itertools import pairwise
+from collections import defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ SPLIT_LOOKAHEAD = 4
 # How a byte-level tokenizer splits text unless its file has a pattern.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Latin letters and common punctuation are in normal form as they stand, and alike in all versions of Unicode.
-_UNCOMMON = re.compile(r"[^\x00-\u02ff\u2010-\u2027]")
+_COMMON = "".join(map(chr, [*range(0x300), *range(0x2010, 0x2028)]))
+_UNCOMMON = re.compile(f"[^{re.escape(_COMMON)}]")
 # Hangul vowels and final consonants, which combine with the letter before them.
 _TRAILING_JAMO = range(0x1160, 0x1200)
 
@@ -39,7 +40,8 @@ class Vocabulary:
         unusual += [token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized")]
         if model["type"] != "BPE" or any(unusual):
             raise ValueError("Only plain BPE with plain special tokens can be streamed.")
-        self.lowers, self.pattern = _plain_rules(definition)
+        self.lowers, pattern = _plain_rules(definition)
+        self.common_split = _for_common_text(pattern)
         ids = model["vocab"]
         self.word_end = model.get("end_of_word_suffix") or ""
         self.special = {token["content"]: token["id"] for token in added}
@@ -47,33 +49,29 @@ class Vocabulary:
         self.inner_symbols = {byte: ids[sign] for sign, byte in _byte_of_sign().items()}
         self.last_symbols = {byte: ids[sign + self.word_end] for sign, byte in _byte_of_sign().items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-        self.widths, self.lookahead = self._measure()
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.widths, self.lookahead = self._measure(merges)
+        self._products = [token for _, _, token in merges]
+        self._ranks: dict[int, dict[int, int]] = defaultdict(dict)
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
         self.has_decoder = definition["decoder"] is not None
         self.text_rules = json.dumps(definition | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Apply the merges, lowest rank first and then leftmost."""
-        merges, tokens = self.merges, [*symbols, None]
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
-        queue = [(rule, place) for place, rule in enumerate(map(merges.get, pairwise(symbols))) if rule]
-        heapq.heapify(queue)
-        while queue:
-            rule, place = heapq.heappop(queue)
-            right = after[place]
-            if merges.get((tokens[place], tokens[right])) is not rule:
-                continue
-            token = tokens[place] = rule[1]
-            tokens[right] = None
-            left, right = before[place], after[right]
-            after[place], before[right] = right, place
-            if rule := merges.get((tokens[left], token)):
-                heapq.heappush(queue, (rule, left))
-            if rule := merges.get((token, tokens[right])):
-                heapq.heappush(queue, (rule, place))
-        return [token for token in tokens if token is not None]
-
-    def _measure(self) -> tuple[dict[int, int], int]:
+        """Apply the merges to a bounded number of symbols, lowest rank first and then leftmost."""
+        after, products, never, tokens = self._ranks, self._products, len(self._products), [*symbols, None]
+        ranks = list(map(dict.get, map(after.__getitem__, symbols), tokens[1:], repeat(never)))
+        while (rank := min(ranks)) != never:
+            place = ranks.index(rank)
+            del tokens[place], ranks[place]
+            token = tokens[place] = products[rank]
+            ranks[place] = after[token].get(tokens[place + 1], never)
+            if place:
+                ranks[place - 1] = after[tokens[place - 1]].get(token, never)
+        return tokens[:-1]
+
+    def _measure(self, merges: list[tuple[int, int, int]]) -> tuple[dict[int, int], int]:
         """The symbols in each token, and the most symbols back that unseen input can change a token.
 
         Doubt starts at the end of what was seen. A merge whose right part is in doubt carries it back over its left
@@ -82,7 +80,7 @@ class Vocabulary:
         """
         widths = dict.fromkeys([*self.inner_symbols.values(), *self.last_symbols.values()], 1)
         doubt = dict.fromkeys(widths, 0)
-        for (left, right), (_, token) in self.merges.items():
+        for left, right, token in merges:
             if left not in widths or right not in widths or token in widths:
                 raise ValueError("Each merge must make a new token from earlier ones, or no lookahead is known.")
             widths[token] = widths[left] + widths[right]
@@ -100,8 +98,9 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
+        # Room for the longest token ensures progress, and as many stable symbols as doubtful ones keep work linear.
+        self._window = vocabulary.lookahead + max(vocabulary.lookahead, *vocabulary.widths.values())
         self._rules = Tokenizer.from_str(vocabulary.text_rules)
-        self._pattern = regex.compile(vocabulary.pattern)
         specials = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
         self._longest_special = len(specials[0]) if specials else 1
@@ -155,7 +154,7 @@ class Encoder:
         ids = [self._end_piece(pieces.pop(0))] if pieces and self._unmerged else []
         known = self._known.get
         ids += [known(piece) or self._learn(piece) for piece in pieces]
-        return b"".join(ids) + self._extend_piece(begun)
+        return b"".join(ids) + self._extend_piece(begun.encode())
 
     def _normalised(self, text: str) -> str:
         if self._rules.normalizer and _UNCOMMON.search(text):
@@ -165,7 +164,7 @@ class Encoder:
     def _pieces(self, text: str) -> list[str]:
         if _UNCOMMON.search(text):
             return [text[start:end] for _, (start, end) in self._rules.pre_tokenizer.pre_tokenize_str(text)]
-        return self._pattern.findall(text)
+        return self._vocabulary.common_split.findall(text)
 
     def _learn(self, piece: str) -> bytes:
         ids = self._end_piece(piece)
@@ -176,22 +175,25 @@ class Encoder:
         return ids
 
     def _end_piece(self, rest: str) -> bytes:
-        vocabulary, data, begun, self._unmerged = self._vocabulary, rest.encode(), self._unmerged, []
-        inner = map(vocabulary.inner_symbols.get, data[:-1])
-        return _packed(vocabulary.merge([*begun, *inner, vocabulary.last_symbols[data[-1]]]))
-
-    def _extend_piece(self, more: str) -> bytes:
-        """Emit the tokens that end at least the lookahead before the last symbol."""
-        vocabulary = self._vocabulary
-        self._unmerged += map(vocabulary.inner_symbols.get, more.encode())
-        stable, ids, used = len(self._unmerged) - vocabulary.lookahead, [], 0
-        # Waiting for as many stable symbols as doubtful ones keeps the work linear.
-        for token in vocabulary.merge(self._unmerged) if stable > vocabulary.lookahead else []:
-            if used + vocabulary.widths[token] > stable:
-                break
-            ids.append(token)
-            used += vocabulary.widths[token]
-        del self._unmerged[:used]
+        data = rest.encode()
+        stable = self._extend_piece(data[:-1])
+        symbols, self._unmerged = [*self._unmerged, self._vocabulary.last_symbols[data[-1]]], []
+        return stable + _packed(self._vocabulary.merge(symbols))
+
+    def _extend_piece(self, more: bytes) -> bytes:
+        """Merge each full window of symbols, and emit the tokens that end at least the lookahead before its end."""
+        vocabulary, symbols = self._vocabulary, self._unmerged
+        symbols += map(vocabulary.inner_symbols.get, more)
+        if len(symbols) < self._window:
+            return b""
+        ids, used = [], 0
+        while (end := used + self._window) <= len(symbols):
+            for token in vocabulary.merge(symbols[used:end]):
+                if used + vocabulary.widths[token] > end - vocabulary.lookahead:
+                    break
+                ids.append(token)
+                used += vocabulary.widths[token]
+        del symbols[:used]
         return _packed(ids)
 
 
@@ -256,6 +258,15 @@ def _plain_rules(definition: dict) -> tuple[bool, str]:
     return {"type": "Lowercase"} in steps, pattern
 
 
+def _for_common_text(pattern: str) -> re.Pattern:
+    """A pattern with each character class spelled out for the common characters, which is several times faster."""
+
+    def spelled_out(members: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(members[0], _COMMON)))}]"
+
+    return re.compile(re.sub(r"\[[^\]]+\]|\\p\{\w+\}|\\[sS]", spelled_out, pattern))
+
+
 def _byte_of_sign() -> dict[str, int]:
     """Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others from U+0100 on."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
