@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.components import connected_components
 from riskweave.operators.skew import lookup
-from riskweave.storage.workspace import stage
+from riskweave.storage.workspace import Staged, stage
 
 LINKS_PER_TASK = 500_000
 
@@ -27,16 +27,15 @@ def smallest_linked(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.
     return nodes, nodes[root]
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``root`` of every id that the two-column ``links`` connect to another.
+def smallest_reachable(links: Staged) -> DataFrame:
+    """``doc_id`` and ``root`` of every id that links from ``doc_id`` to ``root`` connect to another.
 
-    The links are counted first. Up to ``LINKS_PER_TASK`` are resolved in one step, and more by contraction.
+    Up to ``LINKS_PER_TASK`` links are resolved in one step, and more by contraction.
     """
-    ends = links.select(F.greatest(*links.columns).alias("one"), F.least(*links.columns).alias("other"))
-    distinct = stage(ends.where(F.col("one") != F.col("other")).distinct())
-    if distinct.count <= LINKS_PER_TASK:
-        return distinct.rows.coalesce(1).mapInArrow(_resolve, "doc_id long, root long")
-    labels = stage(connected_components(distinct.rows)).rows
+    ends = links.rows.select("doc_id", "root").where(F.col("doc_id") != F.col("root"))
+    if links.count <= LINKS_PER_TASK:
+        return ends.coalesce(1).mapInArrow(_resolve, "doc_id long, root long")
+    labels = stage(connected_components(ends)).rows
     roots = labels.groupBy("component").agg(F.min("node").alias("root"))
     return lookup(labels, roots, "component").select(F.col("node").alias("doc_id"), "root")
 
@@ -44,5 +43,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)
-        resolved = smallest_linked(links["one"].to_numpy(), links["other"].to_numpy())
+        resolved = smallest_linked(links["doc_id"].to_numpy(), links["root"].to_numpy())
         yield pa.record_batch(list(resolved), names=["doc_id", "root"])

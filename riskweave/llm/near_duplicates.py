@@ -8,7 +8,7 @@
    that they alone hold rule out any link. No link within a family is lost, and no list of pairs is ever written.
 """
 
-from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from riskweave.llm.forest import Forest, candidate_links, signature
 from riskweave.llm.frames import attach, join_side, map_bytes
 from riskweave.llm.graph import smallest_linked, smallest_reachable
 from riskweave.llm.shingles import Likeness
-from riskweave.operators.skew import lookup
+from riskweave.operators.skew import lookup, numbered_copies
 from riskweave.session import shuffle_partitions
-from riskweave.storage.workspace import stage
+from riskweave.storage.workspace import Staged, stage
 
 BLOCK_BYTES = 4 << 20
 # What a text adds to a block beyond its bytes. This bounds the texts in a block, and so the matrix of their pairs.
@@ -49,11 +49,11 @@ def near_duplicates(
     first = [F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels"), F.first("sketch").alias("sketch")]
     sets = stage(signed.dropna(subset="digest").groupBy("digest").agg(*first, F.count("*").alias("copies")))
 
-    candidates = stage(candidate_links(sets, forest, likeness.percent / 100)).rows
-    members = _family_texts(texts, candidates)
+    members = _family_texts(texts, stage(candidate_links(sets, forest, likeness.percent / 100)))
     roots = stage(smallest_reachable(_confirmed_links(members, likeness, block_bytes)))
 
-    classes = sets.rows.join(join_side(roots), "doc_id", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    not_alone = F.col("root").isNotNull() | (F.col("copies") > 1)
+    classes = sets.rows.join(join_side(roots), "doc_id", "left").where(not_alone)
     classes = classes.select("digest", F.coalesce("root", "doc_id").alias("root"))
     rows = lookup(signed.select("doc_id", "n_shingles", "digest"), classes, "digest", how="left")
     component = F.coalesce("root", "doc_id")
@@ -82,29 +82,30 @@ def _sign(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
     return signed.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.col("digest")))
 
 
-def _family_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+def _family_texts(texts: DataFrame, candidates: Staged) -> DataFrame:
     """``doc_id``, ``text``, ``weight``, ``family`` and summed crowd ``depth`` of the documents with candidates."""
-    families = smallest_reachable(candidates.select("doc_id", "root")).withColumnRenamed("root", "family")
-    depths = candidates.groupBy("doc_id").agg(F.sum("depth").alias("depth"))
-    members = texts.join(join_side(stage(families.join(depths, "doc_id"))), "doc_id")
+    families = smallest_reachable(candidates).withColumnRenamed("root", "family")
+    depths = candidates.rows.groupBy("doc_id").agg(F.sum("depth").alias("depth"))
+    members = texts.join(join_side(replace(candidates, rows=families.join(depths, "doc_id"))), "doc_id")
     members = members.where(F.col("text").rlike(r"\S")).withColumn("text", F.col("text").cast("binary")).distinct()
     return stage(members.withColumn("weight", F.length("text").cast("long") + BYTES_PER_TEXT)).rows
 
 
-def _confirmed_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
+def _confirmed_links(members: DataFrame, likeness: Likeness, block_bytes: int) -> Staged:
     """Links from ``doc_id`` to ``root`` with the same components as all links between alike members of a family."""
     anchor = F.min_by("doc_id", F.struct(-F.col("depth"), "doc_id")).alias("anchor")
     families = members.groupBy("family").agg(anchor, _blocks_for(F.col("weight"), block_bytes).alias("blocks"))
-    is_anchor = F.col("doc_id") == F.col("anchor")
-    places = F.when(is_anchor, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-    placed = lookup(members, families, "family", row_id=["doc_id"]).withColumn("block", F.explode(places))
-    resolved = _resolve_blocks(placed.withColumn("settles", is_anchor | (F.col("blocks") == 1)), likeness)
+    families = stage(families, most=F.max("blocks"))
+    is_anchor, blocks = F.col("doc_id") == F.col("anchor"), F.col("blocks")
+    places = F.when(is_anchor, _range(F.lit(0), blocks)).otherwise(_range(_own_block(blocks), F.lit(1)))
+    placed = _copied_to(F.array(places), members, families)
+    resolved = _resolve_blocks(placed.withColumn("settles", is_anchor | (blocks == 1)), likeness)
     links = stage(resolved, strays=F.count_if("stray"))
     if not links.measures["strays"]:
-        return links.rows.select("doc_id", "root")
+        return links
     strays = links.rows.where("stray").select("family", "doc_id", "stray")
     more = _links_of_strays(_possible_partners(members, strays, likeness), likeness, block_bytes)
-    return links.rows.unionByName(more).select("doc_id", "root")
+    return stage(links.rows.unionByName(more).select("doc_id", "root"))
 
 
 def _possible_partners(members: DataFrame, strays: DataFrame, likeness: Likeness) -> DataFrame:
@@ -114,15 +115,16 @@ def _possible_partners(members: DataFrame, strays: DataFrame, likeness: Likeness
     crowds which share a template and little else.
     """
     open_families = strays.select("family").distinct()
-    kin = stage(lookup(members, open_families, "family", row_id=["doc_id"]).join(strays, ["family", "doc_id"], "left"))
-    kin = kin.rows.withColumn("member", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    sets = kin.select("family", "member", map_bytes("text", lambda: _signed(likeness), pa.list_(pa.int64())).alias("set"))
+    kin = lookup(members, open_families, "family", row_id=["doc_id"])
+    kin = kin.withColumn("member", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    sets = kin.select("family", "member", _shingle_set(likeness).alias("set"))
     held = sets.select("family", "member.*", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     sole_holder = [F.min(name).alias(name) for name in ("doc_id", "text_hash", "size")]
     alone = held.groupBy("family", "shingle").agg(*sole_holder, F.count("*").alias("holders")).where("holders = 1")
     private = alone.groupBy(F.struct("doc_id", "text_hash").alias("member"), "size").agg(F.count("*").alias("private"))
 
-    kin = stage(kin.join(private, "member", "left").fillna(0, ["size", "private"])).rows
+    kin = kin.join(private, "member", "left").fillna(0, ["size", "private"])
+    kin = stage(kin.join(strays, ["family", "doc_id"], "left")).rows
     least = kin.groupBy("family").agg(F.min("private").alias("least_private"))
     most_common, least_union = F.col("size") - F.col("private"), F.col("size") + F.col("least_private")
     return lookup(kin, least, "family", row_id=["doc_id"]).where(100 * most_common >= likeness.percent * least_union)
@@ -134,13 +136,20 @@ def _links_of_strays(kin: DataFrame, likeness: Likeness, block_bytes: int) -> Da
         _blocks_for(F.col("weight"), block_bytes).alias("blocks"),
         _blocks_for(F.when(F.col("stray"), F.col("weight")), block_bytes).alias("stray_blocks"),
     )
-    as_member = F.transform(_every_block("stray_blocks"), lambda row: row * F.col("blocks") + _own_block("blocks"))
-    as_stray = F.transform(_every_block("blocks"), lambda column: _own_block("stray_blocks") * F.col("blocks") + column)
-    places = F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
-    placed = lookup(kin, sizes.dropna(), "family", row_id=["doc_id"]).withColumn("block", F.explode(places))
+    blocks, stray_blocks = F.col("blocks"), F.col("stray_blocks")
+    as_member = _range(_own_block(blocks), stray_blocks, step=blocks)
+    as_stray = F.when(F.col("stray"), _range(_own_block(stray_blocks) * blocks, blocks))
+    placed = _copied_to(F.array_compact(F.array(as_member, as_stray)), kin, stage(sizes.dropna(), most=F.max(blocks)))
     return _resolve_blocks(placed.withColumn("settles", F.lit(True)), likeness)
 
 
+def _copied_to(ranges: Column, members: DataFrame, families: Staged) -> DataFrame:
+    """Each member, with the columns of its family, once for every ``block`` in an array of ranges."""
+    rows = lookup(members, families, "family", row_id=["doc_id"]).select("*", F.inline(ranges))
+    copies = numbered_copies(rows, "copy", families.measures["most"] or 0)
+    return copies.withColumn("block", F.col("first") + F.col("step") * F.col("copy"))
+
+
 def _resolve_blocks(placed: DataFrame, likeness: Likeness) -> DataFrame:
     """The components within each block. A text is a ``stray`` unless it reaches one that ``settles`` it."""
 
@@ -158,17 +167,20 @@ def _resolve_blocks(placed: DataFrame, likeness: Likeness) -> DataFrame:
     return dealt.groupBy("family", "block").applyInArrow(resolve, "family long, doc_id long, root long, stray boolean")
 
 
-def _signed(likeness: Likeness) -> Callable[[bytes], np.ndarray]:
-    return lambda text: likeness.shingles(text).view(np.int64)
+def _shingle_set(likeness: Likeness) -> Column:
+    def shingles(text: bytes) -> np.ndarray:
+        return likeness.shingles(text).view(np.int64)
+
+    return map_bytes("text", lambda: shingles, pa.list_(pa.int64()))
 
 
 def _blocks_for(weight: Column, block_bytes: int) -> Column:
     return F.ceil(F.sum(weight) / block_bytes)
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+def _own_block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _every_block(blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(blocks) - 1)
+def _range(first: Column, count: Column, step: Column | int = 1) -> Column:
+    return F.struct(first.alias("first"), count.alias("copy"), F.lit(step).alias("step"))
