@@ -12,8 +12,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskweave.operators import skew
 from riskweave.session import shuffle_partitions
-from riskweave.storage.workspace import stage
+from riskweave.storage.workspace import Staged, stage
 
 SEGMENT = "_segment"
 MIN_SEGMENT_ROWS = 5_000
@@ -46,7 +47,18 @@ class Timeline:
         return cls._cut(rows, rows.count(), key, order)
 
     @classmethod
-    def _cut(cls, rows: DataFrame, count: int, key: Sequence[str], order: Sequence[str]) -> Self:
+    def of_probed(cls, rows: DataFrame, sample: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Cut rows into segments without storing them, by a ``sample`` drawn with :func:`skew.probe` at their source.
+
+        This pays where few rows have a value to hand across a cut, for only those are computed twice.
+        """
+        stored = stage(sample.select(*key, *order))
+        return cls._cut(rows, stored.count / skew.PROBE_FRACTION, key, order, stored)
+
+    @classmethod
+    def _cut(
+        cls, rows: DataFrame, count: float, key: Sequence[str], order: Sequence[str], sample: Staged | None = None
+    ) -> Self:
         """Randomly chosen rows become the cuts, so a key gets cuts in proportion to its size.
 
         Their number follows the shuffle partitions, not the data, which bounds all that a timeline broadcasts.
@@ -55,7 +67,8 @@ class Timeline:
         segment_rows = max(MIN_SEGMENT_ROWS, count / (SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession)))
         if count <= segment_rows:
             return whole
-        chosen = rows.sample(1 / segment_rows, seed=0)
+        pool, pool_rows = (sample.rows, sample.count) if sample else (rows, count)
+        chosen = pool.sample(min(1.0, count / segment_rows / pool_rows), seed=1)
         cuts = stage(
             chosen.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")),
             most=F.max(F.size("_cuts")),

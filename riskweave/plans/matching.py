@@ -70,12 +70,16 @@ def with_record_in_force(risk: DataFrame, store: DataFrame) -> DataFrame:
     Events and records are laid on one timeline and the latest record is carried forward, so an event is
     never compared with all records of its customer.
     """
-    records = recorded_years(store).select(
-        "customer", *LOG_ORDER, F.lit(False).alias("is_event"), F.struct(*LOG_ORDER, "birthYear").alias("record")
-    )
-    events = decode.customer_events(risk, "score").select(*EVENT, "msg_ts", F.lit(True).alias("is_event"))
-    both = records.unionByName(events, allowMissingColumns=True)
-    timeline = Timeline.of(both, ["customer"], ["msg_ts", "is_event", *MESSAGE_ID])
+
+    def in_one_log(risk_messages: DataFrame, years: DataFrame) -> DataFrame:
+        events = decode.customer_events(risk_messages, "score").select(*EVENT, "msg_ts", F.lit(True).alias("is_event"))
+        record = F.struct(*LOG_ORDER, "birthYear").alias("record")
+        records = years.select("customer", *LOG_ORDER, F.lit(False).alias("is_event"), record)
+        return records.unionByName(events, allowMissingColumns=True)
+
+    years = stage(recorded_years(store)).rows
+    both, sample = in_one_log(risk, years), in_one_log(probe(risk), probe(years))
+    timeline = Timeline.of_probed(both, sample, ["customer"], ["msg_ts", "is_event", *MESSAGE_ID])
     return (
         timeline.with_max_before(in_force=F.col("record"))
         .rows.where("is_event")
