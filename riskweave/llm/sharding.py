@@ -88,8 +88,9 @@ class _Packer:
         lane = lane.assign(item=lane.groupby(["group", lane["slice"].mask(fits, 0)]).ngroup())
         items = lane.groupby("item")[list(IMPORTANCE)].sum()
         by_length = np.argsort(items["bytes"].values / items["rows"].values, kind="stable")
-        chosen = np.zeros(len(items), np.int64)
-        for kind, alike in enumerate(np.array_split(by_length, kinds)):
+        so_far, chosen = items["bytes"].values[by_length].cumsum(), np.zeros(len(items), np.int64)
+        kind_ends = np.searchsorted(so_far, so_far[-1] / kinds * np.arange(1, kinds))
+        for kind, alike in enumerate(np.split(by_length, kind_ends)):
             chosen[alike] = kind + kinds * _by_dot_product(items.values[alike], bins // kinds)
         lane = lane.assign(bin=chosen[lane["item"]]).sort_values(["item", "slice"])
         return lane.assign(inset=lane.groupby("bin")["rows"].cumsum() - lane["rows"]).drop(columns="item")
