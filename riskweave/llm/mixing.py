@@ -7,24 +7,34 @@ target by less than one document, where independent draws miss by the square roo
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.llm.frames import attach, or_empty, unused_name, word_count
 from riskweave.operators.skew import lookup
-from riskweave.storage.workspace import stage
+from riskweave.operators.timeline import Timeline
+from riskweave.storage.workspace import Staged, stage
 
 FAN_IN = 1024
 
+# Decimals add up to the same total in any order, which keeps the targets independent of partitioning.
+_WEIGHT = "decimal(38,18)"
+
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``, going round ``cycle`` over the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """``source`` and ``weight``, going round ``cycle`` over the sources in code point order, null last.
+
+    Sources may be as many as web hosts, so they are numbered in ranges and not by one task.
+    """
+    order = {"is_null": F.isnull("source"), "name": or_empty("source")}
+    sources = docs.select("source").distinct().withColumns({"corpus": F.lit(0), **order})
+    numbered = Timeline.of(sources, ["corpus"], list(order)).with_sum_before(place=F.lit(1)).rows
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("place") % len(cycle)).cast("int")]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -42,13 +52,13 @@ def plan_mix(
 
     Null is a source like any other, and a source without a positive weight gets nothing. A null or wordless text
     has size 0 and no copies. Rows that share source and ``doc_id``, null included, are one document of their summed
-    size. Other columns are ignored, and no rows give no rows.
+    size. Weights count to 18 decimal places. Other columns are ignored, and no rows give no rows.
     """
     if fan_in < 2 or budget < 0 or max_epochs <= 0:
         raise ValueError("A mix needs fan_in >= 2, budget >= 0 and max_epochs > 0.")
     sizes = docs.groupBy("doc_id", "source").agg(F.sum(word_count(or_empty("text"))).alias("size"))
     sizes = stage(sizes.withColumn("source_key", _source_key())).rows
-    targets = stage(_targets(sizes, weights, budget, max_epochs), most_docs=F.max("n_docs"))
+    targets = _targets(sizes, weights, budget, max_epochs)
 
     epochs = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_epochs)))
     epochs = F.coalesce(epochs, F.lit(0.0))
@@ -90,25 +100,34 @@ def _coin(seed: int, level: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), "source_key", "doc_id"), 11) / 2.0**53
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Water-filling over one row per source.
+def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> Staged:
+    """``source_size``, ``n_docs`` and ``target`` of every ``source_key``, and as a measure the ``most_docs``."""
+    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.max("weight").cast(_WEIGHT).alias("weight"))
+    sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    sources = stage(
+        sources.join(weights.where(F.col("weight") > 0).hint("merge"), "source_key", "left"),
+        words=F.zeroifnull(F.sum("source_size")),
+        most_docs=F.max("n_docs"),
+    )
+    level = _water_level(sources.rows, budget * sources.measures["words"], max_epochs)
+    target = F.least(F.col("source_size") * float(max_epochs), F.zeroifnull(F.col("weight") * level))
+    return replace(sources, rows=sources.rows.withColumn("target", target).drop("weight"))
 
-    Sources fill up in the order of their ceiling per weight. Supposing that those before some source are full and
-    no others never overstates the words per unit of weight, and is exact for one source, so the maximum is right.
+
+def _water_level(sources: DataFrame, words: float, max_epochs: float) -> float:
+    """The words per unit of weight at which the sources hold ``words`` together, or are all full.
+
+    Each pass shares among the open sources what the full ones cannot take, and needs only two sums for that. This is
+    Newton's method on a concave, piecewise linear function, so it reaches the exact level from below in a few passes.
     """
-    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.max("weight").cast("double").alias("weight"))
-    sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-    sources = sources.join(weights.where(F.col("weight") > 0), "source_key", "left")
-
-    ceiling = F.col("source_size") * float(max_epochs)
-    filling = Window.orderBy((ceiling / F.col("weight")).asc_nulls_last(), "source_key")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = F.sum("source_size").over(everyone) * budget - F.zeroifnull(F.sum(ceiling).over(earlier))
-    weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(earlier))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least(ceiling, F.zeroifnull(F.max("level").over(everyone) * F.col("weight")))
-    return levels.select("source_key", "source_size", "n_docs", target.alias("target"))
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        is_full = size * float(max_epochs) <= weight * level
+        full_size, open_weight = sources.select(F.sum(F.when(is_full, size)), F.sum(F.when(~is_full, weight))).first()
+        higher = (words - (full_size or 0) * max_epochs) / float(open_weight) if open_weight else level
+        if higher <= level:
+            return level
+        level = higher
 
 
 def _hold_duels(node: pa.Table) -> pa.Table:

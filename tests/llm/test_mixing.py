@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.llm import queries
+from riskweave.llm import mixing, queries
 from riskweave.llm.frames import read_table
 from riskweave.llm.mixing import cycling_weights, mix, plan_mix
+from riskweave.storage.workspace import stage
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, frame, with_clashing_columns
 
@@ -55,6 +56,16 @@ def test_a_deep_tree_meets_every_target_within_one_document_however_rows_are_par
     assert_same_rows(plan, again)
 
 
+def test_many_sources_get_their_targets_without_meeting_in_one_task(spark, as_if_large, monkeypatch):
+    dice, written = random.Random(3), []
+    monkeypatch.setattr(mixing, "stage", lambda rows, **measures: written.append(rows) or stage(rows, **measures))
+    sources = [None, "", *(f"{dice.choice('aZé😀')}{number}.example" for number in range(2000))]
+    rows = [(number, "w " * int(dice.lognormvariate(3, 1.5)), "en", source) for number, source in enumerate(sources)]
+    docs = documents(spark, rows)
+    assert_targets_are_met(plan_mix(docs, cycling_weights(docs, (5, 2, 1)), 1.5, 2).collect())
+    assert not any("SinglePartition" in rows._jdf.queryExecution().executedPlan().toString() for rows in written)
+
+
 def test_every_document_is_taken_with_its_own_probability_whatever_its_size(spark):
     sizes = [1, 2, 3, 10, 40]
     docs = documents(spark, [(size, "w " * size, "en", f"s{source}") for source in range(600) for size in sizes])
