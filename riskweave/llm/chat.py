@@ -9,7 +9,7 @@ they are identical. The grammar is::
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import permutations
 
@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.frames import once, or_empty, with_fields
-from riskweave.operators.skew import lookup
+from riskweave.operators.skew import lookup, numbered_copies
+from riskweave.operators.timeline import Timeline
+from riskweave.storage.workspace import stage
 
 # About a million tokens, which is more than a model is trained on at once.
 PART_BYTES = 4 << 20
 _BYTES_PER_TURN = 16
+# So much of a role and of a text decides which task sorts a turn. This bounds the size of the cuts between tasks.
+_CUT_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -110,8 +114,9 @@ def format_chats(
     points, of each text of the trained role) and ``n_escaped`` (the turns that needed escaping). Turns are rendered
     before they are shuffled. The assembled text is parsed once more, and the job fails rather than return a wrong one.
 
-    A conversation of more than ``part_bytes`` is cut into ``n_parts`` equal ranges of turn numbers, which are
-    assembled independently and give the whole text in order of ``part``. So no task gathers a runaway conversation.
+    A conversation of more than ``part_bytes`` is cut between turns into ``n_parts`` of equal bytes, however its turns
+    are numbered. These are assembled independently and give the whole text in order of ``part``, so no task gathers
+    a runaway conversation. A turn belongs to the part where it begins, and a part in which none begins is left out.
 
     A null role or text is empty. Turns without a number come last, ties go by role and then text, and a repeated
     row is a repeated turn. Rows without ``conv_id`` form one conversation. Other columns are ignored, and no rows
@@ -179,15 +184,36 @@ def read_back(chats: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
 
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """The turns with their ``part`` and the ``n_parts`` of their conversation."""
-    keyed, number = turns.withColumn("conv_hash", F.xxhash64("conv_id")), F.col("turn").cast("double")
-    sizes = keyed.groupBy("conv_hash").agg(
-        F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_TURN) / part_bytes).alias("n_parts"),
-        F.min(number).alias("first"),
-        (F.max(number) - F.min(number) + 1).alias("numbers"),
-    )
-    cut = lookup(keyed, sizes.where(F.col("n_parts") > 1), "conv_hash", how="left").fillna(1, "n_parts")
-    part = F.floor((number - F.col("first")) / F.col("numbers") * F.col("n_parts"))
-    return cut.select(*turns.columns, F.least(part, F.col("n_parts") - 1).alias("part"), "n_parts")
+    size = F.octet_length("text").cast("long") + _BYTES_PER_TURN
+    keyed = turns.withColumns({"conv_hash": F.xxhash64("conv_id"), "bytes": size})
+    totals = keyed.groupBy("conv_hash").agg(F.sum("bytes").alias("total"))
+    runaway = stage(totals.where(F.col("total") > part_bytes))
+    in_one_part = [*turns.columns, F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("n_parts")]
+    if not runaway.count:
+        return turns.select(in_one_part)
+
+    n_parts = F.ceil(F.col("total") / part_bytes)
+    part = F.floor(F.col("offset") / F.col("total") * n_parts)
+    cut = _with_offsets(lookup(keyed, runaway, "conv_hash")).select(*turns.columns, part, n_parts)
+    return lookup(keyed, runaway, "conv_hash", how="left_anti").select(in_one_part).union(cut)
+
+
+def _with_offsets(turns: DataFrame) -> DataFrame:
+    """Add as ``offset`` the bytes before each turn in its conversation. Equal rows are sorted as one, with a count."""
+    role_is_whole = F.length("role") < _CUT_CHARS
+    rough_order = {
+        "unnumbered": F.isnull("turn"),
+        "number": F.zeroifnull("turn"),
+        "role_start": F.substring("role", 1, _CUT_CHARS),
+        "text_start": F.when(role_is_whole, F.substring("text", 1, _CUT_CHARS)).otherwise(""),
+    }
+    counted = turns.groupBy(turns.columns).agg(F.count("*").alias("copy"))
+    counted = stage(counted.withColumns(rough_order), most=F.max("copy"))
+    ranges = Timeline.of_stored(counted.rows, ["conv_hash"], list(rough_order))
+    in_order = replace(ranges, order=["unnumbered", "number", "role", "text"])
+    firsts = in_order.with_sum_before(offset=F.col("copy") * F.col("bytes")).rows
+    copies = numbered_copies(firsts, "copy", counted.measures["most"])
+    return copies.withColumn("offset", F.col("offset") + F.col("copy") * F.col("bytes"))
 
 
 def _faithful_rendering(template: ChatTemplate, role: Column, text: Column) -> Column:

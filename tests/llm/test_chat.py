@@ -75,6 +75,16 @@ def test_only_a_runaway_conversation_is_cut_into_parts(spark, as_if_large):
     assert {row[0]: row[1:5] for row in read_back(chats).collect()} == digests_of(turns)
 
 
+def test_parts_stay_small_when_turn_numbers_are_tied_missing_or_far_apart(spark, as_if_large):
+    turns = [(1, number, "assistant", f"{turn:<84}") for number in (3, None) for turn in range(60)]
+    turns += [(1, 5, role, f"{turn:084}") for role in ("user", "r" * 70 + "a", "r" * 70 + "b") for turn in range(20)]
+    turns += [(1, 4, "assistant", "x" * 84)] * 59 + [(1, 10**15, "user", "y" * 84)]
+    chats = format_chats(frame(spark, turns, TURN), part_bytes=2_000)
+    sizes = [size for (size,) in chats.select(F.size(INSTRUCT.parse(F.col("formatted")))).collect()]
+    assert sizes == pytest.approx([20] * 12, abs=1)
+    assert {row[0]: row[1:5] for row in read_back(chats).collect()} == digests_of(turns)
+
+
 def test_the_parser_rejects_whatever_breaks_the_grammar(spark):
     broken = ["x<s>a</s>", "<s>a</s>x", "<s>a", "<s>a[/INST]", "</s>a<s>", "<s><s>a</s></s>", "[TURN]no role[/TURN]"]
     parsed = frame(spark, [(text,) for text in broken], "text string").select(INSTRUCT.parse(F.col("text")))
