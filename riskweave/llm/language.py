@@ -7,6 +7,7 @@ takes the share of a text that is in no known language.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,9 +30,12 @@ PENALTY = 8.0
 # Proportions are refined until none moves by more than this, and smaller ones are not worth a trial.
 TOLERANCE = 2e-3
 LEAST_SHARE = 0.02
+# The n-grams of so many bytes are formed at once, however long the text.
+WINDOW_BYTES = 1 << 16
 
 _BUCKETS = 1 << BUCKET_BITS
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
+_SPACES = re.compile(b"  +")
 _SHARES = pa.list_(pa.struct({"lang": pa.string(), "share": pa.float64()}))
 _GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": _SHARES})
 
@@ -47,7 +51,7 @@ class LanguageModel:
         """The main language of a text, its proportion, and all selected languages by falling proportion."""
         if not self.languages or not any(map(str.isalpha, text.decode(errors="replace"))):
             return UNDETERMINED, 0.0, []
-        buckets, counts = np.unique(_ngrams(text), return_counts=True)
+        buckets, counts = _tally(text)
         # Every position begins one n-gram of each order, and should count only once.
         weights = counts.astype(np.float32) / len(ORDERS)
         shares = _select(np.ascontiguousarray(self.probabilities.take(buckets, axis=0).T), weights)
@@ -98,12 +102,22 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     return guessed.where(F.col(guess)["score"] > least_score).drop(guess)
 
 
-def _ngrams(text: bytes) -> np.ndarray:
-    """The bucket of every n-gram, after folding ASCII case and turning each run of other ASCII signs into a space."""
-    data = b" " + b" ".join(text.translate(_FOLDED).split()) + b" "
-    windows = np.ndarray(len(data), "<u4", data + b"\0\0\0", strides=1).copy()
-    grams = np.concatenate([windows[: len(data) - order + 1] << np.uint32(32 - 8 * order) for order in ORDERS])
-    return (grams ^ (grams >> 15)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
+def _ngrams(text: bytes) -> Iterator[np.ndarray]:
+    """The bucket of every n-gram, window by window. ASCII case is folded, and a run of other ASCII signs is a space."""
+    data = _SPACES.sub(b" ", b" %b " % text.translate(_FOLDED))
+    four_bytes = np.ndarray(len(data), "<u4", data + b"\0\0\0", strides=1)
+    for start in range(0, len(data), WINDOW_BYTES):
+        window, left = four_bytes[start : start + WINDOW_BYTES].copy(), len(data) - start
+        grams = np.concatenate([window[: max(left - order + 1, 0)] << np.uint32(32 - 8 * order) for order in ORDERS])
+        yield (grams ^ (grams >> 15)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)
+
+
+def _tally(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text's n-grams fall in, and how many in each. Sorting is faster only for short texts."""
+    if len(text) < WINDOW_BYTES:
+        return np.unique(np.concatenate(list(_ngrams(text))), return_counts=True)
+    counts = sum(np.bincount(buckets, minlength=_BUCKETS) for buckets in _ngrams(text))
+    return np.flatnonzero(counts), counts[counts > 0]
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +132,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for part in small_slices(batch["text"]):
             for example in batch[part].to_pylist():
-                np.add.at(counts[example["lang"]], _ngrams(example["text"]), 1)
+                for buckets in _ngrams(example["text"]):
+                    np.add.at(counts[example["lang"]], buckets, 1)
                 if len(counts) > MOST_LANGUAGES // 2:
                     yield from drain()
     yield from drain()

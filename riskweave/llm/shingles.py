@@ -1,12 +1,16 @@
 """Sets of word shingles and their exact Jaccard similarity."""
 
+import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import xxhash
 
 COLUMNS_PER_PRODUCT = 2048
 
+# A text is split piece by piece, for a list of all its words would take ten times its bytes. No piece ends in a word.
+_PIECE = re.compile(rb"(?s).{1,65536}\S*")
 _STIR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
 
@@ -23,12 +27,12 @@ class Likeness:
 
         Words lie between ASCII white space, and only A to Z are lower-cased.
         """
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
+        words = chain.from_iterable(piece[0].lower().split() for piece in _PIECE.finditer(text))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+        if not len(hashes):
             return hashes
-        width = min(self.words, len(words))
-        count = len(words) - width + 1
+        width = min(self.words, len(hashes))
+        count = len(hashes) - width + 1
         shingles = hashes[:count]
         for place in range(1, width):
             shingles = (shingles ^ (shingles >> _HALF)) * _STIR + hashes[place : place + count]

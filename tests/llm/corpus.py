@@ -1,7 +1,8 @@
 """Builders for test corpora. All texts here are made up for the tests."""
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def words(dice: random.Random, count: int, syllables: str = "ka lo mi nu pe ra s
     return ["".join(dice.choices(syllables.split(), k=dice.randint(2, 4))) for _ in range(count)]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that some work holds at once."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def runs_python(rows: DataFrame) -> bool:
     """Whether the plan calls a Python function."""
     plan = rows._jdf.queryExecution().executedPlan().toString()

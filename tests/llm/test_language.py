@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskweave.llm import language, queries
 from riskweave.llm.frames import read_table
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, with_clashing_columns, words
+from tests.llm.corpus import documents, peak_bytes, with_clashing_columns, words
 
 SYLLABLES = {"ka": "ka lo mi nu pe ra", "sch": "sch ün ge ber tz ei", "ou": "ou é que ai ç lo"}
 
@@ -53,6 +53,19 @@ def test_the_whole_of_a_very_long_text_counts(model):
     assert model.guess((prose("ka", 50_000) + prose("sch", 150_000)).encode())[0] == "sch"
 
 
+def test_a_very_long_text_takes_little_more_memory_than_its_bytes(model):
+    text = prose("ka", 1000).encode() * 1000
+    assert peak_bytes(lambda: model.guess(text)) < 5 * len(text)
+
+
+@pytest.mark.parametrize("window_bytes", [1, 3, 100])
+def test_no_ngram_is_lost_between_windows(model, monkeypatch, window_bytes):
+    text = (prose("ka", 40) + " \n\n" + prose("sch", 30)).encode()
+    at_once = model.guess(text)
+    monkeypatch.setattr(language, "WINDOW_BYTES", window_bytes)
+    assert model.guess(text) == at_once
+
+
 def test_texts_without_letters_or_in_no_known_language_are_rejected(spark, model):
     texts = [None, "", "12 + 3 = 15 😀", "Это совсем другой язык, и модель его не знает. " * 5, prose("ou", 2)]
     rows = [*enumerate(texts), (None, prose("ka", 9)), (None, prose("ka", 9))]

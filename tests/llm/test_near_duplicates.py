@@ -12,7 +12,7 @@ from riskweave.llm.near_duplicates import drop_near_duplicates
 from riskweave.llm.shingles import Likeness
 from riskweave.storage.workspace import stage
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import documents, frame, with_clashing_columns, words
+from tests.llm.corpus import documents, frame, peak_bytes, with_clashing_columns, words
 
 
 def brute_force(texts: list[str | None], width: int = 5) -> list[tuple]:
@@ -81,6 +81,11 @@ def test_short_empty_and_very_long_texts(spark):
     assert found_in(spark, texts) == brute_force(texts)
 
 
+def test_the_words_of_a_very_long_text_are_never_held_all_at_once():
+    text = " ".join(words(random.Random(11), 1000) * 500).encode()
+    assert peak_bytes(lambda: Likeness().shingles(text)) < 6 * len(text)
+
+
 def test_dropping_keeps_whole_rows_with_null_and_repeated_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "A B"), (None, "a b"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows), "kept", "root", "digest", "_their_doc_id")
