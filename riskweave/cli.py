@@ -20,7 +20,7 @@ from riskweave.storage.files import OwnFolder
 from riskweave.storage.table import Table
 from riskweave.storage.workspace import scratch
 from riskweave.streaming.feeds import CORE_FEEDS, SqlFeed
-from riskweave.streaming.job import DEFAULT_EVENT_SHARES, DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
+from riskweave.streaming.job import DEFAULT_LATENESS, AppendJob, Inputs, StreamJob, run_together
 from riskweave.streaming.recorder import recorders
 from riskweave.streaming.sinks import Sink, open_sink
 
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--folder", required=True, help="where each job keeps its progress and tables")
     job.add_argument("--sink", metavar="JOB=ADDRESS", help=f"console[:rows|:all], {_ADDRESS}", **pairs)
     job.add_argument("--lateness-hours", type=_hours, default=DEFAULT_LATENESS, help="default: 240")
-    job.add_argument("--event-shares", type=int, default=DEFAULT_EVENT_SHARES, help="a join's shares per account")
+    job.add_argument("--event-shares", type=int, help="a join's shares per account; by default more on more tasks")
     job.add_argument("--busy-account", action="append", default=[], help="an email to divide among all join tasks")
     running.add_argument("--interval-seconds", type=int, default=0, help="the least time between batches")
     running.add_argument("--until-drained", action="store_true", help="end when the input is used up")

@@ -15,7 +15,7 @@ from riskweave.operators.timeline import Timeline
 from riskweave.schemas import LOG_ORDER, MESSAGE_ID
 from riskweave.sources.recording import Recording
 from riskweave.storage.workspace import stage
-from riskweave.streaming.job import DEFAULT_EVENT_SHARES, DEFAULT_LATENESS, WATERMARK_MARGIN
+from riskweave.streaming.job import DEFAULT_LATENESS, WATERMARK_MARGIN, default_event_shares
 from riskweave.streaming.joins import TimeBoundedJoin
 
 LATENESS_LIMITS = tuple(timedelta(minutes=minutes) for minutes in (0, 1, 10, 60, 360, 1_440, 4_320, 14_400))
@@ -189,8 +189,8 @@ def held_rows_by_day(risk: DataFrame, store: DataFrame, lateness: timedelta, eve
 
 
 def join_state_growth(
-    spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS, event_shares: int = DEFAULT_EVENT_SHARES
+    spark: SparkSession, data_dir: str, lateness: timedelta = DEFAULT_LATENESS, event_shares: int | None = None
 ) -> DataFrame:
     """How the state of the streaming joins grows, to size executors by."""
     recording = Recording(spark, data_dir)
-    return held_rows_by_day(recording.risk, recording.store, lateness, event_shares)
+    return held_rows_by_day(recording.risk, recording.store, lateness, event_shares or default_event_shares(spark))

@@ -3,6 +3,7 @@ WITH held AS (
     FROM risk_events
     WHERE customer IS NOT NULL
     UNION ALL
+    -- With up to 80 shuffle partitions, a record is held in eight shares.
     SELECT 'store_topic', msg_ts, msg_ts + INTERVAL 720 HOUR, 8, email FROM records WHERE email IS NOT NULL
 ), newest AS (
     SELECT msg_ts::DATE AS sent_date,

@@ -1,5 +1,6 @@
 """What all streaming jobs share: their inputs, how they start, and where their progress is saved."""
 
+import math
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -25,7 +26,7 @@ from riskweave.streaming.monitoring import WatchedQuery
 from riskweave.streaming.sinks import BatchSink, FolderSink, Sink
 
 DEFAULT_LATENESS = timedelta(days=10)
-DEFAULT_EVENT_SHARES = 8
+LEAST_EVENT_SHARES = 8
 # Spark drops what lies on the watermark, so a message that is exactly as late as allowed needs this margin.
 WATERMARK_MARGIN = timedelta(seconds=1)
 # The time of the empty message that marks the end of the input, and of those that move the watermark past it.
@@ -53,19 +54,29 @@ _MOUNTED_SETTINGS = {
 }
 
 
+def default_event_shares(spark: SparkSession) -> int:
+    """Into how many shares a streaming join divides each customer's events unless it is told.
+
+    More shares spread an account that grows busy over more tasks, but each holds a copy of the customer's records.
+    The load of the busiest task is least near the square root of the number of tasks.
+    """
+    return max(LEAST_EVENT_SHARES, math.isqrt(shuffle_partitions(spark)))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The topics and the path of the export that jobs read, and what they must expect of them.
 
     ``lateness`` is how far a message's time may lag behind messages that came before it. The joins divide the
-    events of every customer into ``event_shares``, and those of the ``busy_accounts`` among all their tasks.
+    events of every customer into ``event_shares`` (see :func:`default_event_shares`), and those of the
+    ``busy_accounts`` among all their tasks.
     """
 
     risk: Topic | None = None
     store: Topic | None = None
     export: str | None = None
     lateness: timedelta = DEFAULT_LATENESS
-    event_shares: int = DEFAULT_EVENT_SHARES
+    event_shares: int | None = None
     busy_accounts: Sequence[str] = ()
 
     @classmethod

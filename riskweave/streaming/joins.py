@@ -14,7 +14,7 @@ from riskweave.schemas import MESSAGE_ID
 from riskweave.storage.files import Files
 from riskweave.storage.table import Load
 from riskweave.storage.workspace import Staged, stage
-from riskweave.streaming.job import AppendJob, StepJob
+from riskweave.streaming.job import AppendJob, StepJob, default_event_shares
 
 KEY = ("customer",)
 
@@ -34,8 +34,9 @@ class JoinJob(AppendJob):
         if not files.exists(path):
             events = decode.customer_events(probe(inputs.risk.backlog(self.spark)))
             records = recorded_years(probe(inputs.store.backlog(self.spark)))
-            of_events = Spread.measure(events, KEY, inputs.event_shares).with_hot(self.spark, inputs.busy_accounts)
-            sides = [of_events, Spread.measure(records, KEY, least_slots=inputs.event_shares)]
+            shares = inputs.event_shares or default_event_shares(self.spark)
+            of_events = Spread.measure(events, KEY, shares).with_hot(self.spark, inputs.busy_accounts)
+            sides = [of_events, Spread.measure(records, KEY, least_slots=shares)]
             files.create_json(path, [{"hot": list(side.hot.items()), "base": side.base} for side in sides])
         of_events, of_records = (Spread(KEY, dict(side["hot"]), side["base"]) for side in files.read_json(path))
         return of_events, of_records

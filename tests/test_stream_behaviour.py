@@ -15,7 +15,7 @@ from riskweave.sources.recording import Recording
 from riskweave.streaming import drills
 from riskweave.streaming.boards import CurrentCustomers, CustomerBoard, RiskGraph
 from riskweave.streaming.feeds import BirthYearFeed, ResultFeed, ScoreFeed
-from riskweave.streaming.job import Inputs, run_together
+from riskweave.streaming.job import Inputs, default_event_shares, run_together
 from riskweave.streaming.joins import TimeBoundedJoin
 from riskweave.streaming.routing import ChangeRouting
 from riskweave.streaming.sequences import DeclineAlerts, SmoothedScores, UnmatchedTimeouts
@@ -137,6 +137,16 @@ def test_the_state_of_an_account_that_grows_busy_after_the_first_start_is_divide
     assert sum(held) == sum(written) == 2000 and max(*held, *written) <= 1000
 
 
+def test_more_tasks_divide_every_account_further_and_a_restart_keeps_the_layout(spark, live, awkward, configure):
+    awkward.write(live.data_dir)
+    configure("spark.sql.shuffle.partitions", "400")
+    of_events, _ = live.job(ResultFeed).spreads
+    events = spark.range(2000).withColumn("customer", F.lit("newly.busy@x.example"))
+    configure("spark.sql.shuffle.partitions", "8")
+    assert events.select(of_events.one_share("id")).distinct().count() == 20
+    assert live.job(ResultFeed).spreads[0] == of_events
+
+
 def test_the_state_report_agrees_with_the_state_store(spark, live, awkward):
     data_dir = awkward.write(live.data_dir)
     report = arrival.join_state_growth(spark, data_dir).orderBy(F.desc("sent_date"), "source").take(2)
@@ -188,7 +198,7 @@ def test_the_bounded_join_keeps_its_limits_for_ten_days_and_then_forgets(live):
     assert job.result().count() == 2
     assert_same_rows(job.result(), by_sql(job.name, str(live.data_dir)))
     forgotten = sum(batch.stateOperators[0].numRowsRemoved for batch in live.progress)
-    assert forgotten == 1 + len(saved) * job.inputs.event_shares
+    assert forgotten == 1 + len(saved) * default_event_shares(job.spark)
 
 
 def test_a_reading_ten_days_late_merges_two_sittings(live):
