@@ -9,7 +9,7 @@ from riskweave.operators import decode
 from riskweave.operators.skew import lookup
 from riskweave.schemas import CUSTOMER_SET, LOG_ORDER, MESSAGE_ID, RISK_EVENT, ddl
 from riskweave.sources.recording import Recording
-from riskweave.storage.loaded import LoadedMessages
+from riskweave.storage.loaded import LoadedMessages, message_bits
 from riskweave.storage.table import ByHash, ByValue, Table
 from riskweave.storage.workspace import new_folder, scratch, stage
 
@@ -46,9 +46,10 @@ def load_monthly_increments(totals: Table, risk: DataFrame) -> None:
                 F.count_if(sent_date > F.col("riskDate")).alias("late_readings"),
             )
         ).rows
+        bits = stage(message_bits(new, "month")).rows
         for (month,) in sorted(increments.select("month").distinct().collect()):
             increment = increments.where(F.col("month") == month).withColumn("months", F.array("month"))
-            totals.merge(increment, _add_up_totals, notes=loaded.notes_with(new.where(F.col("month") == month)))
+            totals.merge(increment, _add_up_totals, notes=loaded.notes_with(bits.where(F.col("month") == month)))
 
 
 def _add_up_totals(totals: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, output: str | No
         new = loaded.unseen(Recording(spark, data_dir).risk)
         days = activity.read().union(daily_activity(new)).groupBy("sent_date")
         summaries = days.agg(F.sum("events").alias("events"), F.hll_union_agg("customers").alias("customers"))
-        activity.replace(summaries, notes=loaded.notes_with(new))
+        activity.replace(summaries, notes=loaded.notes_with(message_bits(new)))
     activity.tidy()
     return active_customer_estimates(activity.read())
 
@@ -165,5 +166,5 @@ def removed_customer_purge(spark: SparkSession, data_dir: str, output: str | Non
     loaded = LoadedMessages(events)
     with scratch(spark):
         new = loaded.unseen(recording.risk)
-        events.append(decode.events(new), notes=loaded.notes_with(new))
+        events.append(decode.events(new), notes=loaded.notes_with(message_bits(new)))
     return purge_customers(events, removed_customers(recording.store)).withColumnRenamed("customer", "email")

@@ -21,19 +21,25 @@ class LoadedMessages:
         self._table = table
 
     def unseen(self, messages: DataFrame) -> DataFrame:
-        """The messages that no load has covered."""
+        """The messages that no load has covered.
+
+        Only bits within the messages' own offsets are joined, so a long history makes new messages cost no shuffle.
+        """
         if not self._names:
             return messages
         reader = self._table.spark.read.schema("partition_id bigint, word bigint, bits bigint")
         loads = reader.parquet(*(f"{self._table.path}/{name}" for name in self._names))
-        seen = loads.groupBy("partition_id", "word").agg(F.bit_or("bits").alias("bits"))
-        marked = lookup(messages.select("*", _word()), seen, "partition_id", "word", how="left", row_id=MESSAGE_ID)
+        worded = messages.select("*", _word())
+        spans = worded.groupBy("partition_id").agg(F.min("word").alias("first"), F.max("word").alias("last"))
+        nearby = lookup(loads, spans, "partition_id").where(F.col("word").between(F.col("first"), F.col("last")))
+        seen = nearby.groupBy("partition_id", "word").agg(F.bit_or("bits").alias("bits"))
+        marked = lookup(worded, seen, "partition_id", "word", how="left", row_id=MESSAGE_ID)
         return marked.where(F.zeroifnull("bits").bitwiseAND(_bit()) == 0).select(*messages.columns)
 
-    def notes_with(self, messages: DataFrame) -> dict[str, Any]:
-        """Write the bits of some messages, and return the notes to commit along with what was made of them."""
+    def notes_with(self, bits: DataFrame) -> dict[str, Any]:
+        """Write :func:`message_bits`, and return the notes to commit along with what was made of those messages."""
         folder = OwnFolder(self._table.spark, self._table.path, "_loaded")
-        messages.groupBy("partition_id", _word()).agg(F.bit_or(_bit()).alias("bits")).write.parquet(folder.path)
+        bits.select("partition_id", "word", "bits").write.parquet(folder.path)
         return {"loaded": [*self._names, folder.name]}
 
     @property
@@ -41,6 +47,11 @@ class LoadedMessages:
         return self._table.notes.get("loaded", [])
 
 
+def message_bits(messages: DataFrame, *by: str) -> DataFrame:
+    """The ids of messages in words of 64 bits, apart for each value of the columns ``by``."""
+    return messages.groupBy(*by, "partition_id", _word()).agg(F.bit_or(_bit()).alias("bits"))
+
+
 def _word() -> Column:
     return F.shiftright("msg_offset", 6).alias("word")
 

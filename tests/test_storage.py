@@ -12,6 +12,7 @@ from riskweave.session import broadcast_limit
 from riskweave.sources.recording import Recording
 from riskweave.storage import merged
 from riskweave.storage.batches import BatchFolder
+from riskweave.storage.loaded import LoadedMessages, message_bits
 from riskweave.storage.table import ByHash, ByValue, Load, Table
 from riskweave.storage.workspace import scratch, shared_folder, stage
 from tests.compare import rows_of
@@ -93,6 +94,19 @@ def test_a_writer_removes_only_outdated_versions_of_its_own(spark, tmp_path):
     assert versions == ["table_version=1", "table_version=3", "table_version=4"]
 
 
+def test_a_long_history_of_loads_does_not_make_new_messages_shuffle(spark, configure, tmp_path):
+    def messages(first: int, end: int):
+        return spark.range(first, end).selectExpr("id % 2 AS partition_id", "id + id % 2 * 1000000 AS msg_offset")
+
+    table = totals(spark, tmp_path)
+    loaded = LoadedMessages(table)
+    table.append(table.read(), notes=loaded.notes_with(message_bits(messages(0, 100_000))))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    unseen = loaded.unseen(messages(99_900, 100_100))
+    assert "hashpartitioning" not in unseen._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(unseen) == rows_of(messages(100_000, 100_100))
+
+
 def test_a_batch_appears_once_and_only_when_it_is_whole(spark, tmp_path):
     folder, rows = BatchFolder(spark, f"{tmp_path}/out", SCHEMA), spark.createDataFrame([(NEW, 1)], SCHEMA)
     assert folder.read().isEmpty()
