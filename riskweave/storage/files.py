@@ -1,6 +1,8 @@
 """Small file operations on whichever file system a path names (HDFS, an object store, local disk)."""
 
 import json
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
 
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 # Where a job sets aside what an earlier run wrote and this one replaced. Readers skip such names.
 SUPERSEDED = "_superseded"
 
+_MOST_VERSIONS = 10**10
+
 
 class Files:
     """The session's Hadoop file systems, addressed by path."""
@@ -49,6 +53,11 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_version(self, path_of: Callable[[int], str]) -> int:
+        """The last of the files that are numbered from 1 without gaps, or 0. Bisection spares listing them all."""
+        versions = range(1, _MOST_VERSIONS if self.exists(path_of(1)) else 1)
+        return bisect_left(versions, True, key=lambda version: not self.exists(path_of(version)))
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, location = self._locate(path)

@@ -10,7 +10,6 @@ file that lists the folders now in force::
 A table has one writer at a time.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, ClassVar, Self
@@ -25,7 +24,6 @@ from riskweave.storage.workspace import stage
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MOST_VERSIONS = 10**10
 
 # Small facts to save along with rows, or a function that makes them from the number of rows written.
 Notes = Mapping[str, Any] | Callable[[int], Mapping[str, Any]] | None
@@ -82,9 +80,7 @@ class _Commit:
 
     @classmethod
     def latest(cls, files: Files, path: str) -> Self | None:
-        """Versions have no gaps, so the last is found by bisection, without listing them all."""
-        versions = range(1, _MOST_VERSIONS if files.exists(cls.file(path, 1)) else 1)
-        last = bisect_left(versions, True, key=lambda version: not files.exists(cls.file(path, version)))
+        last = files.last_version(lambda version: cls.file(path, version))
         return cls(**files.read_json(cls.file(path, last))) if last else None
 
     @staticmethod
@@ -218,7 +214,7 @@ class Table:
             notes = notes(written.get["rows"])
         loads = {**before.loads, load.series: load.number} if load else before.loads
         after = replace(before, version=before.version + 1, folders=folders, loads=loads, notes=notes or before.notes)
-        self._files.create_json(f"{self.path}/_commits/{after.version:010}.json", asdict(after))
+        self._files.create_json(_Commit.file(self.path, after.version), asdict(after))
         self._commit = after
         self._written.append(target)
         # The previous version stays for readers that are still at work on it.
