@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.frames import WHITE_SPACE, attach, once, or_empty, unused_name, with_fields
 from riskweave.operators.skew import lookup
 from riskweave.session import shuffle_partitions
-from riskweave.storage.files import Files
+from riskweave.storage.files import Files, OwnFolder
 from riskweave.storage.workspace import new_folder, stage
 
 _RUN = "line_hash binary, n_docs long, keeper long"
@@ -49,7 +49,8 @@ class LineIndex:
     """The runs in a folder. Open it again in a later job to go on with further batches.
 
     A small manifest per batch names the current runs, so a crash in the middle of a batch changes nothing.
-    Runs that were merged stay on disk, for readers that still use them.
+    A run that was merged stays for one more batch, for readers that still use it. It is then removed, unless an
+    earlier job wrote it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: LineRule = LineRule(), runs_per_level: int = 3):
@@ -58,13 +59,15 @@ class LineIndex:
         self._spark, self._folder, self._rule, self._runs_per_level = spark, folder, rule, runs_per_level
         self._files = Files(spark)
         saved = {"batch": -1, "buckets": shuffle_partitions(spark), "rule": asdict(rule), "levels": []}
-        if manifests := self._files.names(f"{folder}/manifests"):
-            saved = self._files.read_json(f"{folder}/manifests/{manifests[-1]}")
+        self._version = self._files.last_version(self._manifest)
+        if self._version:
+            saved = self._files.read_json(self._manifest(self._version))
         if saved["rule"] != asdict(rule):
             raise ValueError(f"{folder} was built with {saved['rule']}.")
         self.last_batch: int = saved["batch"]
         self.levels: list[list[str]] = saved["levels"]
         self._buckets: int = saved["buckets"]
+        self._own_runs: dict[str, OwnFolder] = {}
 
     def add(self, batch: int, occurrences: DataFrame) -> None:
         """Take in the lines of documents that no earlier batch had. Repeating the last batch changes nothing."""
@@ -81,8 +84,11 @@ class LineIndex:
 
         levels = self._compacted(self.levels, self._write(news))
         manifest = {"batch": batch, "buckets": self._buckets, "rule": asdict(self._rule), "levels": levels}
-        self._files.create_json(f"{self._folder}/manifests/{batch:012d}.json", manifest)
-        self.last_batch, self.levels = batch, levels
+        self._files.create_json(self._manifest(self._version + 1), manifest)
+        in_use = {name for level in [*self.levels, *levels] for name in level}
+        self._version, self.last_batch, self.levels = self._version + 1, batch, levels
+        for name in self._own_runs.keys() - in_use:
+            self._own_runs.pop(name).remove()
 
     def clean(self, docs: DataFrame, occurrences: DataFrame) -> DataFrame:
         """The documents as :func:`dedup_lines` returns them, judged by all batches so far."""
@@ -117,6 +123,9 @@ class LineIndex:
         self.add(batch, occurrences)
         return self.clean(docs, occurrences)
 
+    def _manifest(self, version: int) -> str:
+        return f"{self._folder}/manifests/{version:010}.json"
+
     def _compacted(self, levels: list[list[str]], run: str) -> list[list[str]]:
         """The levels with one more run in the lowest."""
         lowest, higher = [*(levels[0] if levels else []), run], levels[1:]
@@ -132,11 +141,12 @@ class LineIndex:
 
     # Spark knows of buckets only through its catalog. The entries are external: dropping them leaves the files.
     def _write(self, tallies: DataFrame) -> str:
-        name = f"run_{uuid4().hex}"
+        entry, run = f"run_{uuid4().hex}", OwnFolder(self._spark, self._folder, "run")
+        self._own_runs[run.name] = run
         writer = tallies.repartition(self._buckets, "line_hash").write.bucketBy(self._buckets, "line_hash")
-        writer.sortBy("line_hash").saveAsTable(name, format="parquet", path=f"{self._folder}/{name}")
-        self._spark.sql(f"DROP TABLE {name}")
-        return name
+        writer.sortBy("line_hash").saveAsTable(entry, format="parquet", path=run.path)
+        self._spark.sql(f"DROP TABLE {entry}")
+        return run.name
 
     def _open(self, name: str) -> DataFrame:
         entry = f"run_{uuid4().hex}"

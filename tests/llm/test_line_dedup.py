@@ -70,3 +70,15 @@ def test_runs_are_sorted_levelled_and_hold_only_what_is_not_settled(spark, tmp_p
         index.ingest(1, docs)
     with pytest.raises(ValueError, match="was built with"):
         LineIndex(spark, str(tmp_path))
+
+
+def test_an_index_removes_the_merged_runs_that_it_wrote_and_no_others(spark, tmp_path):
+    line = "This line is made up and is long enough to be counted."
+    earlier = LineIndex(spark, str(tmp_path), runs_per_level=2)
+    earlier.add(0, LineRule().occurrences(documents(spark, [(9, line), (8, line), (7, line)])))
+    index = LineIndex(spark, str(tmp_path), runs_per_level=2)
+    index.add(10, LineRule().occurrences(documents(spark, [(6, line)])))
+    assert index.ingest(20, documents(spark, [(5, line)])).first().n_dropped == 1
+    named = {name for level in [*earlier.levels, *index.levels] for name in level}
+    assert {run.name for run in tmp_path.glob("run-*")} == named and len(named) == 3
+    assert LineIndex(spark, str(tmp_path)).last_batch == 20
