@@ -60,9 +60,10 @@ def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's matches of the base patterns, and as kind ``live`` the credentials that one owner alone holds.
 
-    The table knows no repositories, so a document stands for one, and its source for the owner.
+    The table knows no repositories, so a document stands for one, and its source for the owner. Every row gets the
+    spans of its own text, even if its id is null or repeated.
     """
-    docs = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.scan_texts(read_table(spark, data_dir, "documents"), repository="doc_id", owner="source")
     base = [detector.kind for detector in secret_scan.BASE_DETECTORS]
     kinds = [*base, "live"]
 
@@ -74,14 +75,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(F.sort_array(spans), lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
         return F.array_join(texts, ",")
 
+    def counted(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.struct("kind", "start")))).cast("long")
+
     matched = F.collect_set(F.when(F.col("kind").isin(base), span(F.col("kind"), "start")))
     live = F.collect_set(F.when(F.col("verdict") == "live", span(F.lit("live"), "value_start")))
-    counts = {f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in base}
-    verdicts = {"n_live": F.size(live).cast("long"), "n_example": F.count_if(F.col("verdict") == "example")}
+    counts = {f"n_{kind}": counted(F.col("kind") == kind) for kind in base}
+    verdicts = {"n_live": F.size(live).cast("long"), "n_example": counted(F.col("verdict") == "example")}
     columns = {**counts, **verdicts, "base": listed(matched), "spans": listed(F.concat(matched, live))}
-    findings = secret_scan.find_secrets(docs, repository="doc_id", owner="source")
-    per_doc = findings.groupBy("doc_id").agg(*(value.alias(name) for name, value in columns.items()))
-    rows = attach(docs.select("doc_id"), stage(per_doc), {"doc_id": F.col("doc_id")}).fillna(0, [*counts, *verdicts])
+    keys = {name: F.col(name) for name in ("doc_id", "text_hash")}
+    findings = secret_scan.judge_matches(scanned)
+    per_text = findings.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
+    rows = attach(scanned.select(*keys), stage(per_text), keys).fillna(0, [*counts, *verdicts])
     digest = F.sha2(or_empty("base"), 256).alias("base_sha256")
     return rows.select("doc_id", *counts, digest, or_empty("spans").alias("spans"), *verdicts)
 

@@ -38,6 +38,10 @@ LOOSE_DETECTORS = (
 PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{6}|12345678"
 LEAST_RANDOM_LENGTH = 10
 LEAST_DISTINCT_CHARACTERS = 7
+EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 10
+
+_ORIGIN = ["doc_id", "repository", "owner", "text_hash"]
 
 
 def find_secrets(
@@ -45,12 +49,12 @@ def find_secrets(
     repository: str,
     owner: str,
     detectors: Sequence[Detector] = BASE_DETECTORS + LOOSE_DETECTORS,
-    example_owners: int = 3,
-    example_repositories: int = 10,
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
 ) -> DataFrame:
     """One row for every candidate in the whole texts, with what the corpus says about it.
 
-    Returns ``doc_id``, ``kind``, ``start``, ``value_start`` and exclusive ``end`` (code points from 0),
+    Returns ``doc_id``, ``text_hash``, ``kind``, ``start``, ``value_start`` and exclusive ``end`` (code points from 0),
     ``value_sha256``, ``n_repositories``, ``n_owners`` and the first ``verdict`` that applies:
 
     - ``example``: ``example_owners`` owners hold it, or several owners in ``example_repositories`` repositories.
@@ -59,10 +63,30 @@ def find_secrets(
     - ``shared``: a few owners hold it.
 
     Matches are leftmost and do not overlap within a kind; one that is too short still uses up its text. A null or
-    empty text has no candidates. Null counts as one repository, owner or id. A repeated row is reported once.
-    Columns other than the four named are ignored, and no rows give no rows.
+    empty text has no candidates. Null counts as one repository, owner or id. A repeated row is reported once, and
+    ``text_hash``, the ``xxhash64`` of the text, tells different texts under one id apart. Columns other than the
+    four named are ignored, and no rows give no rows.
+    """
+    return judge_matches(scan_texts(docs, repository, owner, detectors), example_owners, example_repositories)
+
+
+def scan_texts(
+    docs: DataFrame, repository: str, owner: str, detectors: Sequence[Detector] = BASE_DETECTORS + LOOSE_DETECTORS
+) -> DataFrame:
+    """For every row its ``doc_id``, ``repository``, ``owner``, ``text_hash`` and hashed ``matches``.
+
+    This is the only pass over the texts. Keep the scans of a growing corpus, and judge their union as it grows.
     """
-    candidates = stage(_candidates(docs, repository, owner, detectors)).rows
+    texts = docs.select("doc_id", repository, owner, F.xxhash64("text"), "text").toDF(*_ORIGIN, "text")
+    found = F.flatten(F.array_compact(F.array(*(_matches(F.col("text"), detector) for detector in detectors))))
+    return stage(texts.select(*_ORIGIN, found.alias("matches"))).rows
+
+
+def judge_matches(
+    scanned: DataFrame, example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES
+) -> DataFrame:
+    """The findings, as :func:`find_secrets` describes them, in rows of :func:`scan_texts`."""
+    candidates = stage(_candidates(scanned)).rows
 
     # Each step is combined before its shuffle, so a value in a third of all documents overloads no task.
     holdings = candidates.select("value_sha256", "owner", "repository").distinct()
@@ -76,21 +100,18 @@ def find_secrets(
         .when(owners == 1, "live")
         .otherwise("shared")
     )
-    return lookup(candidates, reach, "value_sha256", row_id=["doc_id", "start"]).select(
-        "doc_id", "kind", "start", "value_start", "end", "value_sha256", repositories, owners, verdict.alias("verdict")
-    )
+    judged = lookup(candidates, reach, "value_sha256", row_id=["doc_id", "text_hash", "start"])
+    place = ["doc_id", "text_hash", "kind", "start", "value_start", "end"]
+    return judged.select(*place, "value_sha256", repositories, owners, verdict.alias("verdict"))
 
 
-def _candidates(docs: DataFrame, repository: str, owner: str, detectors: Sequence[Detector]) -> DataFrame:
+def _candidates(scanned: DataFrame) -> DataFrame:
     """Spark reports no match positions, so they are running sums over the matches and the gaps before them."""
-    origin = ["doc_id", "repository", "owner", "text_hash"]
-    texts = docs.select("doc_id", repository, owner, F.xxhash64("text"), "text").toDF(*origin, "text")
-    found = F.flatten(F.array_compact(F.array(*(_matches(F.col("text"), detector) for detector in detectors))))
-    matches = texts.select(*origin, F.inline(found)).repartition(*origin).distinct()
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy(*origin, "kind").orderBy("ordinal"))
+    matches = scanned.select(*_ORIGIN, F.inline("matches")).repartition(*_ORIGIN).distinct()
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy(*_ORIGIN, "kind").orderBy("ordinal"))
     placed = matches.withColumn("end", end).where("long_enough")
     starts = {"start": F.col("end") - F.col("length"), "value_start": F.col("end") - F.col("value_length")}
-    return placed.withColumns(starts).drop("text_hash", "ordinal", "gap", "length", "value_length", "long_enough")
+    return placed.withColumns(starts).drop("ordinal", "gap", "length", "value_length", "long_enough")
 
 
 def _matches(text: Column, detector: Detector) -> Column:

@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from riskweave.llm import queries, secret_scan
 from riskweave.llm.frames import read_table
-from riskweave.llm.secret_scan import find_secrets
+from riskweave.llm.secret_scan import find_secrets, judge_matches, scan_texts
 from riskweave.storage.workspace import stage
 from tests.llm.corpus import documents, frame, runs_python, with_clashing_columns
 
@@ -49,6 +50,16 @@ def test_the_query_finds_the_base_spans_of_awkward_texts(spark, tmp_path):
     assert_base_spans_are_right(spark, str(tmp_path))
 
 
+def test_rows_that_share_an_id_get_the_spans_of_their_own_text(spark, tmp_path):
+    first, second = "token=abcdef", "and secret: ghijklm"
+    rows = [(None, first), (None, second), (None, None), (1, first), (1, first), (1, "clean")]
+    rows += [(2, second, "en", "web"), (2, second, "en", "mail")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "spans").collect()
+    expected = ((doc_id, base_spans(text or "")) for doc_id, text, *_ in rows)
+    assert Counter(found) == Counter((doc_id, len(spans), ",".join(spans)) for doc_id, spans in expected)
+
+
 def test_owners_tell_examples_from_live_credentials(spark, as_if_large):
     holders = {
         "token=q8Zr41mXw7Lp": [(f"r{n}", f"o{n % 3}") for n in range(300)],
@@ -73,6 +84,13 @@ def test_owners_tell_examples_from_live_credentials(spark, as_if_large):
     }
 
 
+def test_a_later_scan_turns_a_live_credential_into_an_example(spark):
+    first, *later = [(number, "token=q8Zr41mXw7Lp", f"r{number}", f"o{number}") for number in range(3)]
+    old, new = (scan_texts(frame(spark, rows, OWNED), "repo", "owner") for rows in ([first], later))
+    assert [row.verdict for row in judge_matches(old).collect()] == ["live"]
+    assert [row.verdict for row in judge_matches(old.union(new)).collect()] == ["example"] * 3
+
+
 def test_no_secret_is_written_and_no_python_runs(spark, monkeypatch):
     written = []
     monkeypatch.setattr(secret_scan, "stage", lambda rows: written.append(rows) or stage(rows))
