@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,10 @@ COPIES_PER_STEP = 4096
 HASH_TABLE_BYTES = 32 * 1024 * 1024
 # So few keys are handed to the Parquet reader as a filter.
 MOST_LISTED_KEYS = 1000
+# A Bloom filter is kept in words of 64 bits. Beyond the most words it only sends more rows to the exact join.
+FILTER_BITS_PER_KEY = 3
+KEYS_PER_FILTER_WORD = 4
+MOST_FILTER_WORDS = 2**20
 
 _SHARE = "_share"
 
@@ -116,6 +121,25 @@ def lookup(
     return spread.join(facts, table, how, row_id or facts.columns)
 
 
+def sparse_lookup(facts: DataFrame, table: DataFrame, *key: str) -> DataFrame:
+    """Left join stored facts, which are wide and have no hot keys, to a stored table that matches few of them.
+
+    A Bloom filter of the table's keys, bounded in size, clears most facts where they lie. Only the others are
+    joined, and only once however often the result is read, so the table need not fit a broadcast. The keys are
+    hashed, and must therefore have the same types on both sides.
+    """
+    words = min(table.count() // KEYS_PER_FILTER_WORD + 1, MOST_FILTER_WORDS)
+    word, one = F.pmod(F.xxhash64(*key), F.lit(words)), F.lit(1).cast("long")
+    places = (F.pmod(F.hash(*key, F.lit(number)), F.lit(64)) for number in range(FILTER_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    bloom = stage(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))).rows
+
+    tested = facts.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, cleared = (tested.where(chosen).drop("_word", "_bits") for chosen in (may_match, ~may_match))
+    return stage(candidates.join(table, list(key), "left")).rows.unionByName(cleared, allowMissingColumns=True)
+
+
 def having_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """A stored table without the keys that stored ``rows`` lack, by a filter that needs no shuffle.
 

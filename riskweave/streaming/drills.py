@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave.operators import decode
 from riskweave.operators.arrivals import arrival_order
+from riskweave.operators.skew import sparse_lookup
 from riskweave.plans.arrival import behind_watermark
 from riskweave.plans.delivery import delivery_balance
 from riskweave.schemas import MESSAGE_ID
@@ -134,7 +135,7 @@ def stream_late_drop_report(
     recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output, lateness)
     late = stage(behind_watermark(arrival_order(recording), lateness, interval).drop("msg_ts")).rows
     risk, store = (
-        topic.backlog(spark).join(late.where(F.col("source") == source), list(MESSAGE_ID), "left")
+        sparse_lookup(topic.backlog(spark), late.where(F.col("source") == source), *MESSAGE_ID)
         for source, topic in {"risk_topic": recording.risk_topic, "store_topic": recording.store_topic}.items()
     )
     is_late = F.col("watermark").isNotNull()

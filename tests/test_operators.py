@@ -15,7 +15,7 @@ from riskweave.operators import skew
 from riskweave.operators.components import connected_components
 from riskweave.operators.distributions import clipped_moments, exact_percentiles
 from riskweave.operators.ranking import top_per_group
-from riskweave.operators.skew import Spread, having_keys, lookup, numbered_copies, probe, repeat_rows
+from riskweave.operators.skew import Spread, having_keys, lookup, numbered_copies, probe, repeat_rows, sparse_lookup
 from riskweave.operators.timeline import SEGMENT, Timeline
 from riskweave.operators.typos import one_edit_pairs
 from tests.compare import assert_same_rows, rows_of
@@ -68,6 +68,14 @@ def test_lookup_without_broadcast_equals_a_plain_join(spark, as_if_large, monkey
     assert_same_rows(lookup(facts, table, "key", how=how), facts.join(table, "key", how))
 
 
+@pytest.mark.parametrize("filter_words", [1, skew.MOST_FILTER_WORDS])
+def test_sparse_lookup_equals_a_left_join_even_with_a_full_filter(spark, as_if_large, monkeypatch, filter_words):
+    monkeypatch.setattr(skew, "MOST_FILTER_WORDS", filter_words)
+    facts = skewed(spark, 900).selectExpr("time", "if(id % 5 = 0, NULL, key) AS key")
+    table = spark.range(60).selectExpr("nullif(int(id % 40), 5) AS key", "id AS detail")
+    assert_same_rows(sparse_lookup(facts, table, "key"), facts.join(table, "key", "left"))
+
+
 @pytest.mark.parametrize("listed_keys", [0, skew.MOST_LISTED_KEYS])
 def test_having_keys_equals_a_semi_join(spark, monkeypatch, listed_keys):
     monkeypatch.setattr(skew, "MOST_LISTED_KEYS", listed_keys)

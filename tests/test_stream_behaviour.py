@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskweave.plans import arrival
 from riskweave.sources.recording import Recording
+from riskweave.sources.topics import FolderTopic
 from riskweave.streaming import drills
 from riskweave.streaming.boards import CurrentCustomers, CustomerBoard, RiskGraph
 from riskweave.streaming.feeds import BirthYearFeed, ResultFeed, ScoreFeed
@@ -282,6 +283,18 @@ def test_the_late_drop_report_lists_exactly_what_the_join_lost(spark, awkward_di
     assert_same_rows(joined, by_sql("stream_join_time_bounded", survivors))
 
 
+def test_the_late_drop_report_delivers_the_topics_without_shuffling_them(spark, awkward_dir, as_if_large, monkeypatch):
+    deliver, plans = FolderTopic.deliver, []
+
+    def deliver_and_note(topic, messages):
+        plans.append(messages._jdf.queryExecution().executedPlan().toString())
+        deliver(topic, messages)
+
+    monkeypatch.setattr(FolderTopic, "deliver", deliver_and_note)
+    assert drills.stream_late_drop_report(spark, awkward_dir).count()
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0] * 4
+
+
 def test_the_reports_on_lateness_agree_with_a_job_that_gets_the_messages_as_they_arrived(spark, live, record):
     # Hours of sending, in order of arrival. Each of the two partitions is in order by itself.
     sent, limit, whole = [(10, 0), (5, 1), (9, 1), (20, 0), (12, 1)], HOUR, MadeUpRecording()
