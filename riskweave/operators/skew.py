@@ -47,10 +47,13 @@ class Spread:
     base: int = 1
 
     @classmethod
-    def measure(cls, sample: DataFrame, key: Sequence[str], base: int = 1, least_slots: int = 1) -> Self:
+    def measure(
+        cls, sample: DataFrame, key: Sequence[str], base: int = 1, least_slots: int = 1, least_shares: int = 1
+    ) -> Self:
         """Split keys until no share exceeds a fraction of an average task's rows.
 
         A key is hot if it fills more than ``least_slots`` of the slots, so there are fewer hot keys than slots.
+        It then gets ``least_shares`` or more.
         """
         slots = SHARES_PER_TASK * shuffle_partitions(sample.sparkSession)
         counts = sample.select(F.xxhash64(*key).alias("key_hash")).rollup("key_hash").count()
@@ -61,7 +64,8 @@ class Spread:
             slots_filled = count * slots / total
             if slots_filled > max(base, least_slots) and count >= MIN_PROBE_ROWS:
                 # Powers of two leave few sets of keys to test each row against.
-                by_shares.setdefault(2 ** math.ceil(math.log2(slots_filled)), []).append(key_hash)
+                shares = max(2 ** math.ceil(math.log2(slots_filled)), least_shares)
+                by_shares.setdefault(shares, []).append(key_hash)
         return cls(key, by_shares, base)
 
     def with_hot(self, spark: SparkSession, values: Sequence[str]) -> Self:

@@ -17,13 +17,14 @@ from riskweave.operators.skew import sparse_lookup
 from riskweave.plans.arrival import behind_watermark
 from riskweave.plans.delivery import delivery_balance
 from riskweave.schemas import MESSAGE_ID
+from riskweave.session import default_settings
 from riskweave.sources.recording import Recording
 from riskweave.sources.topics import FolderTopic
 from riskweave.storage.files import Files
 from riskweave.storage.table import Load
 from riskweave.storage.workspace import new_folder, stage
 from riskweave.streaming.feeds import ResultFeed
-from riskweave.streaming.job import DEFAULT_LATENESS, Inputs
+from riskweave.streaming.job import DEFAULT_LATENESS, STATE_CHANGELOG, Inputs, StreamJob
 from riskweave.streaming.joins import TimeBoundedJoin
 from riskweave.streaming.sinks import BatchSink, FolderSink
 
@@ -32,20 +33,30 @@ _RESULT_WITH_RUN = "run int, key string, value string"
 
 
 class _Rehearsal:
-    """Two empty topics and a job folder."""
+    """Two empty topics that will get the messages of a recording, and a job folder."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, lateness: timedelta = DEFAULT_LATENESS):
-        self.folder = folder or new_folder(spark, "drill")
-        if Files(spark).names(self.folder):
+    def __init__(self, recording: Recording, folder: str | None, lateness: timedelta = DEFAULT_LATENESS):
+        self.folder = folder or new_folder(recording.spark, "drill")
+        if Files(recording.spark).names(self.folder):
             raise FileExistsError(f"A drill starts from nothing, but {self.folder} is not empty")
         self._risk, self._store = FolderTopic(f"{self.folder}/risk"), FolderTopic(f"{self.folder}/store")
-        self.inputs = Inputs(self._risk, self._store, lateness=lateness)
+        self.inputs = Inputs(self._risk, self._store, lateness=lateness, foreseen=recording)
 
     def deliver(self, risk: DataFrame, store: DataFrame, chosen: Column) -> None:
         self._risk.deliver(risk.where(chosen))
         self._store.deliver(store.where(chosen))
 
 
+def _drain(job: StreamJob) -> None:
+    """Run a job through a delivery, saving its state as snapshots unless the session says otherwise.
+
+    A drill restarts its job after every delivery. From a log of changes, each start would write all state anew,
+    row by row.
+    """
+    with default_settings(job.spark, {STATE_CHANGELOG: "false"}):
+        job.drain()
+
+
 @dataclass(frozen=True)
 class _NumberedRun(FolderSink):
     """A folder whose rows say which run wrote them."""
@@ -64,12 +75,13 @@ def risk_result_restart(
     Run 1 sees the messages before ``cut``, run 2 also the rest, and run 3 nothing new. Progress, join state
     and results are kept under ``output``.
     """
-    recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output)
+    recording = Recording(spark, data_dir)
+    rehearsal = _Rehearsal(recording, output)
     early, results = F.col("msg_ts") < F.lit(cut), f"{rehearsal.folder}/results"
     for run, delivery in enumerate([early, ~early, None], start=1):
         if delivery is not None:
             rehearsal.deliver(recording.risk, recording.store, delivery)
-        ResultFeed(spark, rehearsal.inputs, rehearsal.folder, _NumberedRun(results, run=run)).drain()
+        _drain(ResultFeed(spark, rehearsal.inputs, rehearsal.folder, _NumberedRun(results, run=run)))
     return spark.read.schema(_RESULT_WITH_RUN).parquet(results)
 
 
@@ -86,7 +98,8 @@ def risk_result_crash_delivery(
     before ``cut``. Run 2 publishes the rest and crashes, and run 3 publishes those once more. So every
     message arrives at least once, and only those of the interrupted batch twice.
     """
-    recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output)
+    recording = Recording(spark, data_dir)
+    rehearsal = _Rehearsal(recording, output)
     results = f"{rehearsal.folder}/results"
 
     def run_feed(run: int, crash: bool = False) -> None:
@@ -96,7 +109,7 @@ def risk_result_crash_delivery(
                 raise PlannedCrash
 
         try:
-            ResultFeed(spark, rehearsal.inputs, rehearsal.folder, BatchSink(publish)).drain()
+            _drain(ResultFeed(spark, rehearsal.inputs, rehearsal.folder, BatchSink(publish)))
         except StreamingQueryException as failure:
             if not (crash and PlannedCrash.__name__ in str(failure)):
                 raise
@@ -132,7 +145,8 @@ def stream_late_drop_report(
     gets the punctual messages first and the late ones after them. It drops the same ones that way, and leaves under
     ``output`` exactly the pairs that the live job would publish.
     """
-    recording, rehearsal = Recording(spark, data_dir), _Rehearsal(spark, output, lateness)
+    recording = Recording(spark, data_dir)
+    rehearsal = _Rehearsal(recording, output, lateness)
     late = stage(behind_watermark(arrival_order(recording), lateness, interval).drop("msg_ts")).rows
     risk, store = (
         sparse_lookup(topic.backlog(spark), late.where(F.col("source") == source), *MESSAGE_ID)
@@ -141,7 +155,7 @@ def stream_late_drop_report(
     is_late = F.col("watermark").isNotNull()
     for delivery in (~is_late, is_late):
         rehearsal.deliver(risk, store, delivery)
-        TimeBoundedJoin(spark, rehearsal.inputs, rehearsal.folder).drain()
+        _drain(TimeBoundedJoin(spark, rehearsal.inputs, rehearsal.folder))
 
     late_by = (F.unix_millis("watermark") - F.unix_millis("msg_ts")).alias("late_by_ms")
     report = ["source", *MESSAGE_ID, "customer", "msg_ts", "arrival", "watermark", late_by]

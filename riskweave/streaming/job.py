@@ -37,11 +37,12 @@ _END_FOLDER = "end_of_input"
 # These settings apply where the session says nothing else.
 _SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # RocksDB keeps state on disk, so it may outgrow the heap. Join format 3 needs one store per task, not four.
 _ROCKSDB_SETTINGS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    STATE_CHANGELOG: "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted file system Spark's usual manager starts a shell process for every rename, and Hadoop already
@@ -69,7 +70,8 @@ class Inputs:
 
     ``lateness`` is how far a message's time may lag behind messages that came before it. The joins divide the
     events of every customer into ``event_shares`` (see :func:`default_event_shares`), and those of the
-    ``busy_accounts`` among all their tasks.
+    ``busy_accounts`` among all their tasks. If all that the topics will ever get is ``foreseen`` in a recording, no
+    account can grow busy unnoticed, and by default only those are divided that are busy there.
     """
 
     risk: Topic | None = None
@@ -78,6 +80,7 @@ class Inputs:
     lateness: timedelta = DEFAULT_LATENESS
     event_shares: int | None = None
     busy_accounts: Sequence[str] = ()
+    foreseen: Recording | None = None
 
     @classmethod
     def of(cls, recording: Recording) -> Self:

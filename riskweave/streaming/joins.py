@@ -24,7 +24,8 @@ class JoinJob(AppendJob):
 
     Spark does not rebalance a streaming join, and any account may grow busy. The events of every customer are
     therefore divided into shares by message id, and the far fewer records go to all shares. Accounts that are named
-    as busy, or are so in the backlog, get more shares, and their records are divided too if those are many.
+    as busy, or are so in the backlog, get more shares, and their records are divided too if those are many. Where
+    the whole input is foreseen, the other accounts stay in one piece, and each of their records is held once.
     """
 
     @cached_property
@@ -32,10 +33,14 @@ class JoinJob(AppendJob):
         """How events and records are split. It is fixed at the first start, since the state is laid out by it."""
         files, path, inputs = Files(self.spark), f"{self.folder}/spreads.json", self.inputs
         if not files.exists(path):
-            events = decode.customer_events(probe(inputs.risk.backlog(self.spark)))
-            records = recorded_years(probe(inputs.store.backlog(self.spark)))
+            whole = inputs.foreseen
+            risk, store = (whole.risk_topic, whole.store_topic) if whole else (inputs.risk, inputs.store)
+            events = decode.customer_events(probe(risk.backlog(self.spark)))
+            records = recorded_years(probe(store.backlog(self.spark)))
             shares = inputs.event_shares or default_event_shares(self.spark)
-            of_events = Spread.measure(events, KEY, shares).with_hot(self.spark, inputs.busy_accounts)
+            base = 1 if whole and not inputs.event_shares else shares
+            measured = Spread.measure(events, KEY, base, least_shares=shares)
+            of_events = measured.with_hot(self.spark, inputs.busy_accounts)
             sides = [of_events, Spread.measure(records, KEY, least_slots=shares)]
             files.create_json(path, [{"hot": list(side.hot.items()), "base": side.base} for side in sides])
         of_events, of_records = (Spread(KEY, dict(side["hot"]), side["base"]) for side in files.read_json(path))

@@ -322,6 +322,26 @@ def test_the_reports_on_lateness_agree_with_a_job_that_gets_the_messages_as_they
     assert rows_of(losses.select("source", "late_messages")) == [("risk_topic", 2), ("store_topic", 0)]
 
 
+def test_a_drill_divides_only_busy_accounts_and_resumes_from_snapshots(spark, record, tmp_path, configure, as_if_large):
+    configure("spark.sql.shuffle.partitions", "8")
+    made_up, busy, folder = MadeUpRecording(), "ada@x.example", tmp_path / "drill"
+    for email in (busy, "quiet"):
+        made_up.send("store", change(member(email))).send("risk", event(email))
+    # The account grows busy only after the first run.
+    for _ in range(2000):
+        made_up.send("risk", event(busy), 60 * DAY)
+    data_dir, settings = record(made_up).folder, spark.conf.getAll
+    audit = drills.risk_result_delivery_audit(spark, data_dir, str(folder))
+    assert rows_of(audit) == [(busy, 2001, 4001, 0, 2000), ("quiet", 1, 1, 0, 0)]
+    assert spark.conf.getAll == settings
+
+    job = ResultFeed(spark, Inputs(), str(folder))
+    held = [count for _, count in join_state(job, "left").groupBy("partition_id").count().collect()]
+    assert sum(held) == 2002 and max(held) <= 1000
+    assert join_state(job, "right").where("value.email = 'quiet'").count() == 1
+    assert not list(folder.rglob("*.changelog"))
+
+
 def test_a_drill_refuses_a_used_folder(spark, awkward_dir):
     with pytest.raises(FileExistsError):
         drills.risk_result_restart(spark, awkward_dir, awkward_dir)
