mistyped_email_matches: shuffle a few wide keys per email

Symptom: Suggesting corrections for 0.09 GB of messages wrote and read 141 MB of shuffle.
Evidence: 120 MB of that fed one join, which got a key for every character of every known email and three for every character of a stray, 6,914,518 rows for 10,408 pairs.
Fix: Emails are keyed by what surrounds each quarter of them, and a quarter gets a key per character only where more than 16 known emails share its key; every candidate is still confirmed by edit distance.
Effect: at 1 GB of input CPU 851 -> 709 s, shuffle 2.41 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 269 -> 134 MB; at 6 GB of input CPU 3088 -> 2151 s, shuffle 14.93 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.62 GB, longest task 57 -> 52 s, peak JVM execution memory of a task 302 -> 269 MB; with hot keys, at 1 GB of input CPU 799 -> 738 s, shuffle 2.41 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.60 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 269 -> 134 MB.

@@ -1,11 +1,16 @@
 """All pairs of texts that are one edit apart, found by an equi-join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.skew import lookup
 from riskweave.session import shuffle_partitions
+from riskweave.storage.workspace import Staged, stage
 
-# Texts up to this length get one hole per character. Longer ones get wider holes, so work stays linear.
+WIDE_HOLES = 4
+# A wide hole is divided if more intended texts than this agree on all that surrounds it.
+MOST_TEXTS_PER_HOLE = 16
+# In texts up to this length a divided hole gives one hole per character. Longer ones get fewer, so work stays linear.
 MOST_HOLES = 64
 
 
@@ -14,24 +19,53 @@ def one_edit_pairs(typed: DataFrame, intended: DataFrame) -> DataFrame:
 
     Each intended text is indexed by what surrounds a hole, for holes that together cover it. A single edit
     falls into one of the holes and leaves both sides of it intact, so the typed text produces the same key
-    when it is cut as if it had the intended length. Texts that merely share a domain or a name never meet.
+    when it is cut as if it had the intended length.
+
+    A few wide holes tell most texts apart, and so few keys are shuffled. Where many texts differ only within a wide
+    hole, as numbered accounts do, both sides divide it, so a typed text never meets that whole crowd. Finding
+    those holes takes a pass of its own, so the tables should be stored.
     """
     (typed_text,), (intended_text,) = typed.columns, intended.columns
     length = F.length(typed_text)
-    guesses = typed.withColumn("length", F.explode(F.sequence(F.greatest(length - 1, F.lit(0)), length + 1)))
-    index = intended.withColumn("length", F.length(intended_text))
+    guesses = _wide_holes(typed, typed_text, F.explode(F.sequence(F.greatest(length - 1, F.lit(0)), length + 1)))
+    index = _wide_holes(intended, intended_text, F.length(intended_text))
+    crowds = index.groupBy("wide_key").agg(F.count("*").alias("crowd"))
+    crowded = stage(crowds.where(F.col("crowd") > MOST_TEXTS_PER_HOLE))
+    typed_keys, intended_keys = _hole_keys(guesses, typed_text, crowded), _hole_keys(index, intended_text, crowded)
     # Size estimates ignore the many keys per text, so the hint keeps Spark from broadcasting a side.
-    candidates = _hole_keys(guesses, typed_text).hint("merge").join(_hole_keys(index, intended_text), "hole_key")
+    candidates = typed_keys.hint("merge").join(intended_keys, "hole_key")
     one_edit = F.levenshtein(typed_text, intended_text, 1) == 1
     return candidates.where(one_edit).select(typed_text, intended_text).distinct()
 
 
-def _hole_keys(texts: DataFrame, text: str) -> DataFrame:
-    length, hole = F.col("length").cast("bigint"), F.col("hole")
-    holes = F.greatest(F.least(length, F.lit(MOST_HOLES)), F.lit(1))
-    before = F.floor(hole * length / holes).cast("int")
-    after = (length - F.floor((hole + 1) * length / holes)).cast("int")
-    key = F.xxhash64(length, hole, F.left(text, before), F.right(text, after))
-    # The keys far outnumber the texts, so even a table that is read by one task is worth dealing out.
-    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), text)
-    return dealt.withColumn("hole", F.explode(F.sequence(F.lit(0), holes - 1))).select(text, key.alias("hole_key"))
+def _wide_holes(texts: DataFrame, text: str, length: Column) -> DataFrame:
+    """A row per text, assumed ``length`` and wide hole, which spans the narrow holes from ``first`` to ``last``."""
+    first, final, span = F.col("first"), _narrow_holes() - 1, F.ceil(_narrow_holes() / WIDE_HOLES)
+    # The keys outnumber the texts, so even a table that is read by one task is worth dealing out.
+    return (
+        texts.repartition(shuffle_partitions(texts.sparkSession), text)
+        .withColumn("length", length)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), final, span)))
+        .withColumn("last", F.least(first + span - 1, final))
+        .withColumn("wide_key", _key_around(text, first, F.col("last")))
+    )
+
+
+def _hole_keys(wide_holes: DataFrame, text: str, crowded: Staged) -> DataFrame:
+    """The key of each wide hole or, if that is crowded, the keys of the narrow holes within it."""
+    hole, narrow = F.col("hole"), F.when(F.col("crowd").isNotNull(), F.sequence("first", "last"))
+    key = F.when(hole.isNull(), F.col("wide_key")).otherwise(_key_around(text, hole, hole))
+    marked = lookup(wide_holes, crowded, "wide_key", how="left", row_id=[text])
+    return marked.withColumn("hole", F.explode_outer(narrow)).select(text, key.alias("hole_key"))
+
+
+def _key_around(text: str, first: Column, last: Column) -> Column:
+    length = F.col("length").cast("bigint")
+    before = F.floor(first * length / _narrow_holes()).cast("int")
+    after = (length - F.floor((last + 1) * length / _narrow_holes())).cast("int")
+    return F.xxhash64(length, first, last, F.left(text, before), F.right(text, after))
+
+
+def _narrow_holes() -> Column:
+    """How many narrow holes cover a text of ``length``."""
+    return F.greatest(F.least("length", F.lit(MOST_HOLES)), F.lit(1))

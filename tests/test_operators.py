@@ -124,6 +124,44 @@ def test_one_edit_pairs_of_short_and_long_texts(spark):
     assert found == Counter(pair for pair in itertools.permutations(texts, 2) if is_one_edit(*pair))
 
 
+def texts_of(spark, name, texts):
+    return spark.createDataFrame([(text,) for text in texts], f"{name} string")
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_one_edit_pairs_in_crowds_and_among_null_empty_and_repeated_texts(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    dice, texts = random.Random(4), ["", " ", "a"]
+    for length in (3, 13, 30, 64, 150):
+        text = "".join(dice.choices("abé😀", k=length))
+        for at, count in ((0, 90), (length // 4, 12), (length // 2 + 1, 90), (length - 3, 90)):
+            fillings = ("".join(dice.choices("abé😀", k=dice.choice([2, 3, 3, 4]))) for _ in range(count))
+            texts += [text[:at] + filling + text[at + 3 :] for filling in fillings]
+    typed, intended = texts_of(spark, "typed", [None, *texts[::2]]), texts_of(spark, "intended", [None] * 20 + texts)
+    found = Counter(map(tuple, one_edit_pairs(typed, intended).collect()))
+    assert found == Counter(pair for pair in itertools.product(set(texts[::2]), set(texts)) if is_one_edit(*pair))
+
+
+def shuffled_rows(plan) -> int:
+    """The rows that the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.mark.parametrize(("name", "least", "most"), [("md5(string(id))", 4, 6), ("lpad(string(id), 32, '0')", 14, 18)])
+def test_one_edit_pairs_shuffles_a_key_per_character_only_where_texts_crowd(spark, name, least, most):
+    # The emails are made up for the test.
+    intended = spark.range(1000).selectExpr(f"concat({name}, '@x.example') AS intended")
+    pairs = one_edit_pairs(texts_of(spark, "typed", [f"{intended.first()[0]}s"]), intended)
+    assert len(pairs.collect()) == 1
+    assert least <= shuffled_rows(pairs._jdf.queryExecution().executedPlan()) / 1000 <= most
+
+
 def tally(spark, groups):
     rows = [(name, float(value), n) for name, values in groups.items() for value, n in Counter(values).items()]
     return spark.createDataFrame(rows, "name string, value double, weight bigint")
